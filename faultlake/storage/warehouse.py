@@ -1,0 +1,74 @@
+"""The warehouse: every table that the jobs write, under one root folder."""
+
+from pyspark.sql import SparkSession
+
+from faultlake.sources.bronze import Bronze
+from faultlake.sources.dataset import table_path
+from faultlake.storage.catalog import EQUIPMENT, GOLD, READINGS, SENSORS, SILVER
+from faultlake.storage.database import Database, DatabaseTable
+from faultlake.storage.definition import Definition
+from faultlake.storage.parquet import ArchivedTable, Journal, ParquetTable
+from faultlake.storage.scratch import scratch_path
+
+Table = ParquetTable | DatabaseTable
+
+
+class Warehouse:
+    """The bronze, silver and gold tables, and a place for quarantines, reports and stream state.
+
+    With ``archive_dir``, the bronze tables continue those of that data folder. With
+    ``database``, the five layer tables live there and only the others under ``root``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        archive_dir: str | None = None,
+        database: Database | None = None,
+    ):
+        if archive_dir and database:
+            raise ValueError("tables in a database cannot continue a Parquet archive")
+        self.spark = spark
+        self.root = root
+
+        def layer(definition: Definition, archived_as: str | None = None) -> Table:
+            if database:
+                return DatabaseTable(spark, database, definition)
+            if archive_dir and archived_as:
+                archive = table_path(archive_dir, archived_as)
+                return ArchivedTable(spark, root, definition, archive, definition is EQUIPMENT)
+            return self.table(definition)
+
+        self.equipment = layer(EQUIPMENT, "bronze_equipment")
+        self.sensors = layer(SENSORS, "bronze_sensors")
+        self.readings = layer(READINGS, "bronze_readings")
+        self.silver = layer(SILVER)
+        self.gold = layer(GOLD)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, archive_dir: str | None = None) -> "Warehouse":
+        """A new warehouse in the shared scratch folder, gone when the application ends."""
+        return cls(spark, scratch_path(spark, "warehouse"), archive_dir)
+
+    @property
+    def layers(self) -> list[Table]:
+        """The five layer tables, in the order in which they are loaded."""
+        return [self.equipment, self.sensors, self.readings, self.silver, self.gold]
+
+    def table(self, definition: Definition) -> ParquetTable:
+        """A Parquet table under the root."""
+        return ParquetTable(self.spark, self.root, definition)
+
+    def journal(self, definition: Definition) -> Journal:
+        """A per-batch table under the root."""
+        return Journal(self.spark, self.root, definition)
+
+    def bronze(self) -> Bronze:
+        """The bronze tables as they are now."""
+        return Bronze(self.readings.read(), self.sensors.read(), self.equipment.read())
+
+    def register_views(self) -> None:
+        """Expose the layers to ``spark.sql`` as views named like ``bronze_equipment``."""
+        for table in self.layers:
+            table.read().createOrReplaceTempView(table.definition.name.replace(".", "_"))
