@@ -36,20 +36,19 @@ def conditions_before_episodes(bronze: Bronze, lookback: timedelta = DAY) -> Dat
     Warnings and episodes meet per equipment and stretch of ``lookback``. Episodes start over half
     an hour apart, so for one day a warning is compared with 96 of them at most.
     """
-    start, stretch = F.col("started_at"), slot_of("started_at", lookback)
-    episodes = episode_spans(bronze).select(
-        "equipment_id", "started_at", F.explode(F.array(stretch - 1, stretch)).alias("stretch")
-    )
-    warnings = lookup(bronze.readings.where(is_warning()), bronze.sensors, ["sensor_id"])
-    warnings = warnings.withColumnRenamed("equipment_id", "warned_on")
-    precedes = (
-        (F.col("warned_on") == F.col("equipment_id"))
-        & (slot_of("ts_utc", lookback) == F.col("stretch"))
-        & (F.col("ts_utc") >= start - span(lookback))
-        & (F.col("ts_utc") < start)
+    start, time, stretch = F.col("started_at"), F.col("ts_utc"), slot_of("started_at", lookback)
+    episodes = snapshot(episode_spans(bronze).select("equipment_id", "started_at"))
+    stretches = episodes.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+    preceding = (
+        lookup(bronze.readings.where(is_warning()), bronze.sensors, ["sensor_id"])
+        .withColumn("stretch", slot_of(time, lookback))
+        .join(stretches, ["equipment_id", "stretch"])
+        .where((time >= start - span(lookback)) & (time < start))
     )
+    # The union keeps episodes without warnings. In an outer join, Spark could not split a
+    # stretch that is crowded with warnings.
     return (
-        episodes.join(warnings.hint("merge"), precedes, "left")
+        preceding.unionByName(episodes, allowMissingColumns=True)
         .groupBy("equipment_id", "started_at")
         .agg(
             F.count("sensor_id").alias("warnings"),

@@ -1,16 +1,15 @@
-"""MLlib regressions that hand back a column expression, so that scoring is a plain projection."""
+"""Regressions that hand back a column expression, so that scoring is a plain projection."""
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import AFTSurvivalRegression, LinearRegression
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.storage.scratch import counted_snapshot, tallied_snapshot
-
 # Just enough shrinkage to keep a fit finite when features repeat or separate the classes.
 _RIDGE = 1e-3
 # Below this many examples of an outcome, features are ignored and only the base rate is learnt.
@@ -19,21 +18,22 @@ _MIN_EXAMPLES = 20
 
 def fit_chance(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """The chance of a boolean ``outcome``, by logistic regression."""
+    hits, misses = training.agg(F.count_if(outcome), F.count_if(~outcome)).first()
+    if min(hits, misses) < _MIN_EXAMPLES:
+        return F.lit((hits + 1) / (hits + misses + 2))
     examples = training.select(_vector(features), outcome.cast("int").alias("label"))
-    examples, counts = tallied_snapshot(examples, "label", ["0", "1"])
-    if min(counts.values()) < _MIN_EXAMPLES:
-        return F.lit((counts["1"] + 1) / (sum(counts.values()) + 2))
     model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(examples)
     return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 
 def fit_value(training: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """The expected ``target``, by least squares in one pass."""
-    examples, count = counted_snapshot(training.select(_vector(features), target.alias("label")))
-    if count < _MIN_EXAMPLES:
-        return F.lit(examples.agg(F.avg("label")).first()[0] or 0.0)
-    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
-    return _linear(features, model.coefficients, model.intercept)
+    """The expected ``target``, by least squares: one aggregation gives the normal equations."""
+    examples = training.select(F.array(F.lit(1.0), *features, target).alias("row"))
+    row, size = F.col("row"), len(features) + 1
+    products = (F.avg(row[one] * row[other]) for one in range(size) for other in range(size + 1))
+    moments = np.array([mean or 0.0 for mean in examples.agg(*products).first()]).reshape(size, -1)
+    intercept, *weights = np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-10)[0]
+    return _linear(features, weights, float(intercept))
 
 
 def fit_lifetime(
@@ -47,15 +47,12 @@ def fit_lifetime(
 
     A row that has not ``ended`` is censored: it lasted at least its positive ``duration``.
     """
-    examples = training.select(
-        _vector(features), duration.alias("label"), ended.cast("int").alias("censor")
-    )
-    examples, counts = tallied_snapshot(examples, "censor", ["1"])
-    if counts["1"] < _MIN_EXAMPLES:
-        exposure = examples.agg(F.sum("label")).first()[0] or 0.0
-        scale, spread = F.lit(exposure / (counts["1"] + 1)), 1.0
+    endings, exposure = training.agg(F.count_if(ended), F.sum(duration)).first()
+    if endings < _MIN_EXAMPLES:
+        scale, spread = F.lit((exposure or 0.0) / (endings + 1)), 1.0
     else:
-        model = AFTSurvivalRegression(tol=1e-5).fit(examples)
+        labels = duration.alias("label"), ended.cast("int").alias("censor")
+        model = AFTSurvivalRegression(tol=1e-4).fit(training.select(_vector(features), *labels))
         scale, spread = F.exp(_linear(features, model.coefficients, model.intercept)), model.scale
     return [scale * (-math.log1p(-share)) ** spread for share in shares]
 

@@ -32,6 +32,8 @@ def k_means(
     ``SETTLED_SHARE`` of the rows are nearest to the mean of their own cluster.
     """
     points, total = numbered(rows, start_order, "_place")
+    # Declaring the features filled keeps the generated code small enough for the JVM to compile.
+    points = points.fillna(0.0, list(features))
     assigned = _band(F.col("_place"), total, clusters)
     means = _means(points, features, assigned, assigned)
     while means:
@@ -57,9 +59,11 @@ def _means(points: DataFrame, features: Sequence[str], now: Column, before: Colu
 
 
 def _nearest(means: list[Row], features: Sequence[str]) -> Column:
+    """Of |x - m|^2 = |x|^2 - 2 x.m + |m|^2, only the last two terms differ between means."""
+
     def option(mean: Row) -> str:
-        offsets = (f"({name} - ({mean[name]!r}D))" for name in features)
-        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        return f"struct({distance} AS distance, {mean['cluster']} AS cluster)"
+        terms = [f"{-2 * mean[name]!r}D * {name}" for name in features]
+        length = sum(mean[name] ** 2 for name in features)
+        return f"struct({length!r}D + {' + '.join(terms)} AS cost, {mean['cluster']} AS cluster)"
 
     return F.expr(f"array_min(array({', '.join(map(option, means))})).cluster")

@@ -5,15 +5,23 @@ would break a rule of the table.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import MICROSECOND, slot_of
+from faultlake.functions.messages import message_id
 from faultlake.operators.joins import lookup
 from faultlake.operators.ranking import first_per_key
-from faultlake.plans.loading import Load, RefusedInputError, commit_insert, prepare_insert
+from faultlake.plans.loading import (
+    INSERTED,
+    UPDATED,
+    Load,
+    RefusedInputError,
+    commit_insert,
+    prepare_insert,
+)
 from faultlake.session import side_by_side
 from faultlake.sources.deliveries import EQUIPMENT_LIST, LOG, SENSOR_MAP, Deliveries
 from faultlake.sources.logs import BAD_CALENDAR, REASONS, UNKNOWN_LEVEL, screen_lines
@@ -32,7 +40,6 @@ from faultlake.storage.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 LOSING_CONFLICT = "losing_conflict"
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 _QUARANTINES = {EQUIPMENT_LIST: REFUSED_EQUIPMENT, SENSOR_MAP: REFUSED_SENSORS}
 
@@ -56,7 +63,7 @@ def load_logs(deliveries: Deliveries, warehouse: Warehouse, strict: bool = False
     )
     if strict:
         _refuse_faults(LOG, skipped, refused[BAD_CALENDAR] + refused[UNKNOWN_LEVEL])
-    return commit_insert(load, sum(refused.values()), skipped)
+    return commit_insert(replace(load, skipped_folders=skipped))
 
 
 def prepare_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[Load, dict[str, int]]:
@@ -65,15 +72,15 @@ def prepare_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[Load, dict[st
     Also returns the number of refused lines by reason. Among lines with one id an ERROR beats a
     WARNING, so no failure is lost to a warning in the same second; then the lowest readings win.
     """
-    screened = screen_lines(lines.select("file_id", "raw_line"))
+    screened = screen_lines(lines.select("file_id", "raw_line")).drop("id")
     screened, refused = tallied_snapshot(screened, "reason", REASONS)
-    valid = screened.where(F.isnull("reason")).select(*READINGS.columns)
+    valid = READINGS.conform(screened.where("reason IS NULL").withColumn("id", message_id()))
     load, _ = side_by_side(
         warehouse.spark,
         lambda: prepare_insert(warehouse.readings, valid, ["type_msg", "temperature", "vibration"]),
         lambda: warehouse.table(REFUSED_LINES).append_unseen(screened.where("reason IS NOT NULL")),
     )
-    return load, refused
+    return replace(load, quarantined=sum(refused.values())), refused
 
 
 @dataclass(frozen=True)
@@ -126,7 +133,7 @@ def _load_records(
     )
     if strict:
         _refuse_faults(kind, skipped, faults)
-    return commit_insert(load, faults, skipped)
+    return commit_insert(replace(load, quarantined=faults, skipped_folders=skipped))
 
 
 def _prepare_records(records: DataFrame, table: Table) -> tuple[Load, DataFrame]:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from faultlake.operators.joins import lookup
 from faultlake.operators.ranking import rank_tiers
-from faultlake.plans.bronze_loads import INSERTED, UPDATED
-from faultlake.plans.loading import Load
+from faultlake.plans.loading import INSERTED, UPDATED, Load
 from faultlake.storage.catalog import GOLD
 from faultlake.storage.definition import Definition
 from faultlake.storage.scratch import snapshot

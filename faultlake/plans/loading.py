@@ -6,18 +6,21 @@ the preview then all see the same rows, which a lazy anti-join against the targe
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
 from faultlake.operators.ranking import first_per_key
-from faultlake.storage.scratch import counted_snapshot
+from faultlake.storage.scratch import snapshot
 from faultlake.storage.warehouse import Table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 50
 
+# What a merge did with a row.
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
 
 class RefusedInputError(RuntimeError):
     """A strict load met input that a lenient one would only quarantine."""
@@ -53,17 +56,15 @@ def prepare_insert(table: Table, candidates: DataFrame, prefer: Sequence[Column
     definition, key = table.definition, list(table.definition.key)
     stored = table.read_near(candidates)
     winners = first_per_key(candidates, key, prefer) if prefer else candidates
-    rows, row_count = counted_snapshot(definition.conform(winners.join(stored, key, "left_anti")))
-    definition.check(rows)
-    return Load(table, rows, row_count)
+    rows = snapshot(definition.conform(winners.join(stored, key, "left_anti")))
+    return Load(table, rows, definition.check(rows))
 
 
-def commit_insert(load: Load, quarantined: int = 0, skipped_folders: int = 0) -> Load:
+def commit_insert(load: Load) -> Load:
     """Append a prepared load and report it. With no new rows, the table is not touched."""
     if load.row_count:
         load.table.append(load.rows)
-    done = replace(load, quarantined=quarantined, skipped_folders=skipped_folders)
-    log.info("%s", done)
-    if done.row_count and log.isEnabledFor(logging.INFO):
-        log.info("first inserted rows:\n%s", "\n".join(map(str, done.preview().collect())))
-    return done
+    log.info("%s", load)
+    if load.row_count and log.isEnabledFor(logging.INFO):
+        log.info("first inserted rows:\n%s", "\n".join(map(str, load.preview().collect())))
+    return load

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from faultlake.functions.clock import month_of
 from faultlake.operators.search import search
 from faultlake.plans import assignments, bronze_loads, extracts, gold, reports, silver
-from faultlake.plans.bronze_loads import UNCHANGED
-from faultlake.plans.loading import Load
+from faultlake.plans.loading import UNCHANGED, Load
 from faultlake.plans.medallion import run_stages
 from faultlake.session import side_by_side
 from faultlake.settings import Settings

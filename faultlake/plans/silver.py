@@ -6,15 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.functions.messages import is_error
 from faultlake.operators.joins import lookup
 from faultlake.plans.bronze_loads import load_logs
 from faultlake.plans.gold import rebuild_gold
-from faultlake.plans.loading import Load, RefusedInputError, commit_insert, prepare_insert
-from faultlake.session import side_by_side
-from faultlake.sources.bronze import Bronze
+from faultlake.plans.loading import Load, RefusedInputError, commit_insert
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import ORPHANS, READINGS, SILVER
-from faultlake.storage.scratch import counted_snapshot, measured_snapshot
+from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
 from faultlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,26 +29,19 @@ def load_silver(warehouse: Warehouse, strict: bool = False) -> Load:
     if bronze.readings.isEmpty():
         log.info("%s: skipped, bronze is empty", SILVER.name)
         return Load(warehouse.silver, bronze.failures(), 0)
-    failures, orphans, orphan_count = _split_errors(bronze)
-    load, _ = side_by_side(
-        warehouse.spark,
-        lambda: prepare_insert(warehouse.silver, failures),
-        lambda: warehouse.table(ORPHANS).replace(orphans),
-    )
-    if strict and orphan_count:
-        raise RefusedInputError(f"{orphan_count} error(s) of unknown sensors or equipment")
-    return commit_insert(load, orphan_count)
+    load, orphans = _prepare(warehouse, bronze.readings)
+    warehouse.table(ORPHANS).replace(orphans)
+    if strict and load.quarantined:
+        raise RefusedInputError(f"{load.quarantined} error(s) of unknown sensors or equipment")
+    return commit_insert(load)
 
 
 def extend_silver(warehouse: Warehouse, readings: DataFrame) -> Load:
     """Add the failures and orphans among some readings, touching only their months."""
-    failures, orphans, orphan_count = _split_errors(warehouse.bronze().with_readings(readings))
-    load, _ = side_by_side(
-        warehouse.spark,
-        lambda: prepare_insert(warehouse.silver, failures),
-        lambda: warehouse.table(ORPHANS).append_unseen(orphans),
-    )
-    return commit_insert(load, orphan_count)
+    load, orphans = _prepare(warehouse, readings)
+    if load.quarantined:
+        warehouse.table(ORPHANS).append_unseen(orphans)
+    return commit_insert(load)
 
 
 def backfill_silver(deliveries: Deliveries, warehouse: Warehouse, closed_before: date) -> Load:
@@ -74,9 +66,8 @@ def replay_orphans(warehouse: Warehouse) -> Load:
     Silver is written first, so a stop in between leaves a row in both places, never in neither.
     """
     quarantine = warehouse.table(ORPHANS)
-    waiting = quarantine.read().select(*READINGS.columns)
-    released, orphans, orphan_count = _split_errors(warehouse.bronze().with_readings(waiting))
-    load = commit_insert(prepare_insert(warehouse.silver, released), orphan_count)
+    load, orphans = _prepare(warehouse, quarantine.read().select(*READINGS.columns))
+    commit_insert(load)
     quarantine.replace(orphans)
     return load
 
@@ -99,7 +90,14 @@ def restate_silver(warehouse: Warehouse) -> Load:
     return Load(warehouse.silver, changed, row_count)
 
 
-def _split_errors(bronze: Bronze) -> tuple[DataFrame, DataFrame, int]:
-    """The failures, the orphans and the number of orphans, from one pass over the readings."""
-    errors, orphan_count = measured_snapshot(bronze.judged_errors(), F.count("reason"))
-    return errors.where("reason IS NULL"), errors.where("reason IS NOT NULL"), orphan_count
+def _prepare(warehouse: Warehouse, readings: DataFrame) -> tuple[Load, DataFrame]:
+    """The checked insert of the failures among ``readings`` that silver lacks, and the orphans."""
+    silver, errors = warehouse.silver, readings.where(is_error())
+    if silver.has_data():
+        errors = snapshot(errors.join(silver.read_near(errors), "id", "left_anti"))
+    judged, orphan_count = measured_snapshot(
+        warehouse.bronze().with_readings(errors).judged_errors(), F.count("reason")
+    )
+    failures = SILVER.conform(judged.where("reason IS NULL"))
+    load = Load(silver, failures, SILVER.check(failures), quarantined=orphan_count)
+    return load, judged.where("reason IS NOT NULL")

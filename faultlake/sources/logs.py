@@ -11,7 +11,7 @@ gets a reason instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.messages import has_known_level, message_id
+from faultlake.functions.messages import METRICS, has_known_level, message_id
 from faultlake.functions.text import SPACE, strip
 
 # Why a line is refused, in the order in which the reasons are tried.
@@ -40,6 +40,9 @@ _SENSOR = r"\[(\d++)\]"
 _NUMBER = r"[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:e[+-]?\d++)?|inf|infinity)|nan"
 _ENDS_IN_NUMBER = rf"(?is)\A(?:.*{SPACE})?(?:[+-](?=nan))?({_NUMBER}){SPACE}*+\z"
 _ENDS_IN_ERR = rf"(?is)\A(?:.*{SPACE})?err{SPACE}*+\z"
+_USUAL_LINE = (
+    _STAMP + r"\t\w++\tsensor\[\d++\]:\t\(temperature\t-?\d++\.\d++, vibration\t\d++\.\d++\)\z"
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -48,33 +51,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a readable line, whatever its level. A refused line keeps the values
     that could be read, so one refused for ``vibration_err`` lacks only its vibration.
     """
-    fields, pieces = F.col("_fields"), F.col("_pieces")
-    cut = (
-        lines.withColumn("_line", strip(F.col("raw_line")))
-        .withColumn("_fields", F.split("_line", "\t", 4))
-        .withColumn("_metrics", strip(F.get(fields, 3)))
-        .withColumn("_pieces", F.split(_without_parentheses(F.col("_metrics")), ",", 3))
-        .withColumns(
-            {
-                "_stamp": F.regexp_extract(F.get(fields, 0), _STAMP, 1),
-                "_sensor": F.regexp_extract(F.get(fields, 2), _SENSOR, 1),
-                "_temperature": F.regexp_extract(F.get(pieces, 0), _ENDS_IN_NUMBER, 1),
-                "_vibration": F.regexp_extract(F.get(pieces, 1), _ENDS_IN_NUMBER, 1),
-            }
-        )
-        .withColumns({"_time": _time(F.col("_stamp")), "_sensor_id": _found("_sensor", "bigint")})
+    line, usual = F.col("raw_line"), F.col("_usual")
+    # Nearly all lines have the usual form, which is cut up several times faster. The general
+    # rules then see a null and cost nothing.
+    cut = _cut_any_line(lines.withColumn("_usual", line.rlike(_USUAL_LINE)), F.when(~usual, line))
+    typed = cut.withColumn("_text", F.when(usual, _usual_texts(line)).otherwise(_any_texts()))
+    typed = typed.withColumns(
+        {"_time": _time(F.col("_text.stamp")), "_sensor_id": _found("_text.sensor", "bigint")}
     )
     message = F.struct(
-        F.get(fields, 1).alias("type_msg"),
+        F.col("_text.level").alias("type_msg"),
         F.col("_sensor_id").alias("sensor_id"),
-        _found("_temperature", "double").cast("float").alias("temperature"),
-        _found("_vibration", "double").cast("float").alias("vibration"),
+        *(_found(f"_text.{name}", "double").cast("float").alias(name) for name in METRICS),
         F.col("_time").alias("ts_utc"),
         _reason().alias("reason"),
     )
     # Filters cannot pass a generator. Without one, Catalyst would copy the whole parse into
     # every filter on its result and run it many times per line.
-    parsed = cut.select(*lines.columns, F.inline(F.array(message)))
+    parsed = typed.select(*lines.columns, F.inline(F.array(message)))
     return parsed.withColumn("id", message_id())
 
 
@@ -101,9 +95,45 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_parentheses(text: Column) -> Column:
-    enclosed = text.startswith("(") & text.endswith(")")
-    return F.when(enclosed, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
+def _texts(*texts: Column) -> Column:
+    names = ("stamp", "level", "sensor", *METRICS)
+    return F.struct(*(text.alias(name) for text, name in zip(texts, names, strict=True)))
+
+
+def _usual_texts(line: Column) -> Column:
+    def enclosed(opener: str, closer: str, nth_closer: int) -> Column:
+        return F.substring_index(F.substring_index(line, closer, nth_closer), opener, -1)
+
+    return _texts(
+        enclosed("[", "]", 1),
+        enclosed("\t", "\t", 2),
+        enclosed("[", "]", 2),
+        enclosed("\t", ",", 1),
+        enclosed("\t", ")", 1),
+    )
+
+
+def _cut_any_line(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the stripped ``_line``, its four ``_fields``, and the ``_pieces`` of the last one."""
+    metrics = F.col("_metrics")
+    enclosed = metrics.startswith("(") & metrics.endswith(")")
+    bare = F.when(enclosed, metrics.substr(F.lit(2), F.length(metrics) - 2)).otherwise(metrics)
+    return (
+        lines.withColumn("_line", strip(line))
+        .withColumn("_fields", F.split("_line", "\t", 4))
+        .withColumn("_metrics", strip(F.get("_fields", 3)))
+        .withColumn("_pieces", F.split(bare, ",", 3))
+    )
+
+
+def _any_texts() -> Column:
+    return _texts(
+        F.regexp_extract(F.get("_fields", 0), _STAMP, 1),
+        F.get("_fields", 1),
+        F.regexp_extract(F.get("_fields", 2), _SENSOR, 1),
+        F.regexp_extract(F.get("_pieces", 0), _ENDS_IN_NUMBER, 1),
+        F.regexp_extract(F.get("_pieces", 1), _ENDS_IN_NUMBER, 1),
+    )
 
 
 def _time(stamp: Column) -> Column:
@@ -117,13 +147,14 @@ def _found(match: str, data_type: str) -> Column:
 
 
 def _reason() -> Column:
-    malformed = F.isnull("_sensor_id") | (F.size("_pieces") != 2) | (F.col("_temperature") == "")
+    """For a usual line, the tests on ``_line``, ``_fields`` and ``_pieces`` are null, not true."""
+    no_temperature, no_vibration = (F.col(f"_text.{name}") == "" for name in METRICS)
     reports_err = F.get("_pieces", 1).rlike(_ENDS_IN_ERR)
     return (
-        F.when(F.isnull("_line") | (F.col("_line") == ""), BLANK)
-        .when(F.col("_stamp") == "", BAD_TIMESTAMP)
+        F.when(F.isnull("raw_line") | (F.col("_line") == ""), BLANK)
+        .when(F.col("_text.stamp") == "", BAD_TIMESTAMP)
         .when(F.isnull("_time"), BAD_CALENDAR)
-        .when(F.size("_fields") < 4, TOO_FEW_FIELDS)
-        .when(malformed, UNPARSABLE)
-        .when(F.col("_vibration") == "", F.when(reports_err, VIBRATION_ERR).otherwise(UNPARSABLE))
+        .when(F.array_size("_fields") < 4, TOO_FEW_FIELDS)
+        .when(F.isnull("_sensor_id") | (F.array_size("_pieces") != 2) | no_temperature, UNPARSABLE)
+        .when(no_vibration, F.when(reports_err, VIBRATION_ERR).otherwise(UNPARSABLE))
     )

@@ -112,6 +112,11 @@ class DatabaseTable:
             if not metadata.getTables(None, schema, table, None).next():
                 sql.execute(create_statement(self.definition))
 
+    def has_data(self) -> bool:
+        """Whether the table holds any row."""
+        first_row = f"SELECT 1 AS present FROM {self.definition.name} FETCH FIRST 1 ROWS ONLY"
+        return not self._query(first_row).isEmpty()
+
     def read(self) -> DataFrame:
         """All rows, in parallel slices. Filters and column choices reach the database."""
         columns = ", ".join(

@@ -86,15 +86,18 @@ class Definition:
         ]
         return F.coalesce(*nulls, *strays)
 
-    def check(self, rows: DataFrame) -> None:
-        """Raise :class:`ConstraintError` unless ``rows`` obey every rule of this keyed table."""
+    def check(self, rows: DataFrame) -> int:
+        """Count ``rows``; raise :class:`ConstraintError` if they break a rule or repeat a key."""
         judged = rows.withColumn("_rule", self.broken_rule())
         per_key = judged.groupBy(*self.key).agg(
             F.count("*").alias("_copies"), F.count("_rule").alias("_broken")
         )
-        repeated, broken = per_key.agg(F.count_if(F.col("_copies") > 1), F.sum("_broken")).first()
+        total, broken, repeated = per_key.agg(
+            F.sum("_copies"), F.sum("_broken"), F.count_if(F.col("_copies") > 1)
+        ).first()
         if broken:
             rules = judged.agg(F.sort_array(F.collect_set("_rule"))).first()[0]
             raise ConstraintError(f"{self.name}: {broken} row(s) refused for {', '.join(rules)}")
         if repeated:
             raise ConstraintError(f"{self.name}: {repeated} repeated key(s) in {self.key}")
+        return total or 0

@@ -37,7 +37,9 @@ class ParquetTable:
     def partitions_of(self, rows: DataFrame) -> list | None:
         """The layout folders that ``rows`` belong in: some months or hash buckets."""
         layout = self.definition.layout
-        return rows.agg(F.collect_set(layout.value())).first()[0] if layout else None
+        if not layout:
+            return None
+        return [value for (value,) in rows.select(layout.value()).distinct().collect()]
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``: those in the same folders."""
@@ -103,7 +105,9 @@ class ParquetTable:
 
     def _within(self, rows: DataFrame, partitions: Sequence | None) -> DataFrame:
         if partitions is not None:
-            rows = rows.where(F.col(self.definition.layout.column).isin(list(partitions)))
+            layout = self.definition.layout
+            wanted = [F.lit(value).cast(layout.data_type) for value in partitions]
+            rows = rows.where(F.col(layout.column).isin(wanted))
         return rows.select(*self.definition.columns)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
@@ -163,6 +167,11 @@ class Journal(ParquetTable):
         """The rows recorded for one batch."""
         return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
+    def read_beside(self, batch_id: int) -> DataFrame:
+        """The rows of all batches in the layout folders that one batch wrote to."""
+        column = self.definition.layout.column
+        return self.read(self._folder().partition_values(column, f"/batch_id={batch_id}"))
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has rows, in a journal without a layout."""
         return Folder(self.spark, f"{self.path}/batch_id={batch_id}").has_data()

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from faultlake.analytics.precursors import escalations
 from faultlake.functions.clock import HOUR, MINUTE, month_of, slot_of, slot_start, span
-from faultlake.functions.messages import has_known_level, is_error, is_warning
+from faultlake.functions.messages import has_known_level, is_error
 from faultlake.operators.joins import lookup
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from faultlake.storage.definition import Definition, by_month
-from faultlake.storage.scratch import snapshot
+from faultlake.storage.parquet import Journal
+from faultlake.storage.scratch import measured_snapshot, snapshot
 from faultlake.storage.warehouse import Warehouse
 from faultlake.streaming.runner import StreamJob
 
@@ -25,8 +26,9 @@ _SPAN = "started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint, erro
 FLOOD_STEP = timedelta(minutes=5)
 FLOOD_JOURNAL = Definition(
     "live.flood_journal",
-    f"equipment_id bigint, sensor_id bigint, slot bigint, {_SPAN}, batch_id bigint",
-    layout=by_month("started_at"),
+    "equipment_id bigint, sensor_id bigint, ts_utc timestamp_ntz, messages bigint, errors bigint,"
+    " filed_in date, batch_id bigint",
+    layout=by_month("filed_in"),
 )
 FLOODS = Definition(
     "live.alarm_floods",
@@ -51,8 +53,9 @@ BURSTS = Definition(
 
 ESCALATION_JOURNAL = Definition(
     "live.escalation_journal",
-    "id string, type_msg string, sensor_id bigint, ts_utc timestamp_ntz, batch_id bigint",
-    layout=by_month("ts_utc"),
+    "id string, type_msg string, sensor_id bigint, ts_utc timestamp_ntz, filed_in date,"
+    " batch_id bigint",
+    layout=by_month("filed_in"),
 )
 ESCALATIONS = Definition(
     "live.warning_escalations",
@@ -67,24 +70,26 @@ ESCALATIONS = Definition(
 def alarm_floods(readings: DataFrame, warehouse: Warehouse, limit: int = 10) -> StreamJob:
     """Alert on equipment with over ``limit`` messages in a period of two five-minute steps."""
     journal, alerts = warehouse.journal(FLOOD_JOURNAL), warehouse.table(FLOODS)
+    step, period = F.col("ts_utc"), F.col("period_start")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        located = warehouse.bronze().locate(batch)
-        by = ["equipment_id", "sensor_id"]
-        journal.record(batch_id, slot_spans(located, by, "ts_utc", FLOOD_STEP, *_counts()))
-        arrived, slot = journal.batch(batch_id), F.col("slot")
-
-        nearby = journal.read_near(_shifted(arrived, "started_at", FLOOD_STEP))
-        period = F.explode(F.array(slot - 1, slot)).alias("period")
-        touched = arrived.select("equipment_id", period).distinct()
-        floods = (
-            nearby.select("*", period)
-            .join(touched, ["equipment_id", "period"], "left_semi")
-            .groupBy("equipment_id", slot_start("period", FLOOD_STEP).alias("period_start"))
-            .agg(*_sums(), F.count_distinct("sensor_id").alias("sensors"))
-            .where(F.col("messages") > limit)
+        steps = (
+            warehouse.bronze()
+            .locate(batch)
+            .withColumn("ts_utc", slot_start(slot_of(step, FLOOD_STEP), FLOOD_STEP))
+            .groupBy("equipment_id", "sensor_id", "ts_utc")
+            .agg(*_counts())
+        )
+        periods = (
+            _record_and_recall(journal, batch_id, steps, "equipment_id", FLOOD_STEP)
+            .withColumn("period_start", F.explode(F.array(step - span(FLOOD_STEP), step)))
+            .where(_is_affected(period))
         )
-        alerts.upsert(snapshot(floods))
+        floods = periods.groupBy(*FLOODS.key).agg(*_sums()).where(F.col("messages") > limit)
+        floods = snapshot(floods)
+        involved = periods.select(*FLOODS.key, "sensor_id").join(floods, list(FLOODS.key))
+        sensors = F.count_distinct("sensor_id").alias("sensors")
+        alerts.upsert(snapshot(involved.groupBy(*floods.columns).agg(sensors)))
 
     return StreamJob("alarm_floods", warehouse, _events(readings), apply)
 
@@ -104,15 +109,14 @@ def chattering_sensors(readings: DataFrame, warehouse: Warehouse, min_messages:
         sensors = snapshot(arrived.select("sensor_id").distinct())
 
         # A run too short to be stored as a burst ends within this distance of a row it joins.
-        surroundings = _shifted(arrived, "started_at", BURST_GAP * (min_messages + 1))
-        near = surroundings.agg(F.collect_set(month_of("started_at"))).first()[0]
-        if not near:
-            return
+        reach = BURST_GAP * (min_messages + 1)
+        months = arrived.select(_months_around("started_at", reach, reach).alias("started_at"))
+        months, near = measured_snapshot(months.distinct(), F.collect_list("started_at"))
         reaches_near = F.exists(spanned, lambda month: month.isin(near))
         outdated = lookup(bursts.read().where(reaches_near), sensors, ["sensor_id"], "left_semi")
         outdated = snapshot(outdated)
 
-        needed = surroundings.union(outdated.select(F.explode(spanned)))
+        needed = months.union(outdated.select(F.explode(spanned)))
         history = lookup(journal.read_near(needed), sensors, ["sensor_id"], "left_semi")
         slots = snapshot(merge_spans(history, ["sensor_id", "slot"], *_sums()))
         runs = merge_spans(
@@ -129,24 +133,11 @@ def warning_escalations(
 ) -> StreamJob:
     """Keep each warning's outcome: the sensor's next error within ``horizon``, if any so far."""
     journal, outcomes = warehouse.journal(ESCALATION_JOURNAL), warehouse.table(ESCALATIONS)
-    slot = slot_of("ts_utc", horizon)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal.record(batch_id, batch)
-        arrived = journal.batch(batch_id)
-
-        # A row can change the warnings of its slot and the one before. Their errors lie up to
-        # one slot further on.
-        step = F.col("step")
-        slots = (
-            arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("sensor_id", (slot + step).alias("slot"))
-            .agg(F.bool_or(step <= 0).alias("may_change"))
-        )
-        nearby = journal.read_near(_shifted(arrived, "ts_utc", 2 * horizon))
-        relevant = nearby.withColumn("slot", slot).join(slots, ["sensor_id", "slot"])
-        relevant = snapshot(relevant.where(F.col("may_change") | ~is_warning()))
-        outcomes.upsert(snapshot(escalations(relevant, horizon)))
+        recalled = _record_and_recall(journal, batch_id, batch, "sensor_id", horizon)
+        relevant = recalled.where(is_error() | _is_affected(F.col("ts_utc")))
+        outcomes.upsert(snapshot(escalations(snapshot(relevant.select(batch.columns)), horizon)))
 
     events = _events(readings.where(has_known_level()), "id")
     return StreamJob("warning_escalations", warehouse, events, apply)
@@ -165,7 +156,29 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("messages", "errors")]
 
 
-def _shifted(rows: DataFrame, time: str, margin: timedelta) -> DataFrame:
-    """The times ``margin`` before and after each row, which may lie in a neighbouring month."""
-    ends = F.array(F.col(time) - span(margin), F.col(time) + span(margin))
-    return rows.select(F.explode(ends).alias(time))
+def _record_and_recall(
+    journal: Journal, batch_id: int, rows: DataFrame, key: str, reach: timedelta
+) -> DataFrame:
+    """Record a batch, and return the journal rows needed to redo the results it affects.
+
+    A result depends on its key's rows from its own time to ``reach`` later. A row just after the
+    turn of a month is filed in both months, so each month's folder is complete in itself.
+    """
+    time, months = F.col("ts_utc"), _months_around("ts_utc", reach, timedelta(0))
+    journal.record(batch_id, rows.withColumn("filed_in", months))
+    arrived = journal.batch(batch_id).groupBy(key)
+    affected = arrived.agg((F.min(time) - span(reach)).alias("since"), F.max(time).alias("until"))
+    history = lookup(journal.read_beside(batch_id), snapshot(affected), [key])
+    return history.where(time.between(F.col("since"), F.col("until") + span(reach)))
+
+
+def _is_affected(result_time: Column) -> Column:
+    """Whether a result is to be redone from a recalled row, in the month it is filed in."""
+    in_range = result_time.between(F.col("since"), F.col("until"))
+    return in_range & (month_of(result_time) == F.col("filed_in"))
+
+
+def _months_around(time: str, before: timedelta, after: timedelta) -> Column:
+    """One row for each of the one or two months that a short stretch around ``time`` touches."""
+    ends = (F.col(time) - span(before), F.col(time) + span(after))
+    return F.explode(F.array_distinct(F.array(*map(month_of, ends))))

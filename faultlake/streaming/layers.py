@@ -32,13 +32,12 @@ def log_ingest(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         load, refused = prepare_lines(batch, warehouse)
-        rejected = sum(refused.values())
         log.info("batch %d: refused lines by reason: %s", batch_id, refused)
         # Logged once and before the append: a replay would find fewer new rows.
         if not batches.has_batch(batch_id):
-            counts = {"inserted": F.lit(load.row_count), "rejected": F.lit(rejected)}
+            counts = {"inserted": F.lit(load.row_count), "rejected": F.lit(load.quarantined)}
             batches.record(batch_id, warehouse.spark.range(0, 1, 1, 1).withColumns(counts))
-        commit_insert(load, rejected)
+        commit_insert(load)
 
     return StreamJob("log_ingest", warehouse, lines, apply)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import DAY, HOUR, slot_of, slot_start, span
-from faultlake.functions.messages import METRICS, has_known_level, is_error, is_warning
+from faultlake.functions.messages import METRICS, has_known_level, is_error, is_warning, message_id
 from faultlake.session import side_by_side
 from faultlake.sources.logs import readable_lines
 from faultlake.storage.catalog import READINGS
@@ -23,7 +23,8 @@ HOURLY_LEVELS = Definition(
     layout=by_month("hour_start"),
 )
 LATE_LINES = Definition(
-    "live.late_lines", f"file_id bigint, received_at timestamp_ntz, {READINGS.ddl}, batch_id bigint"
+    "live.late_lines",
+    f"file_id bigint, received_at timestamp_ntz, {READINGS.ddl}, copies bigint, batch_id bigint",
 )
 SENSOR_STATUS = Definition(
     "live.sensor_status",
@@ -50,25 +51,32 @@ def hourly_levels(lines: DataFrame, warehouse: Warehouse, patience: timedelta =
         "late_lines": is_late,
     }
 
-    def add_counts(messages: DataFrame, batch_id: int) -> None:
-        by_hour = messages.groupBy(slot_start(slot_of("ts_utc", HOUR), HOUR).alias("hour_start"))
-        counts = snapshot(by_hour.agg(*(F.count_if(tallies[name]).alias(name) for name in tallies)))
+    def per_hour(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in tallies)
+        return counts.groupBy("hour_start").agg(*sums, F.max("last_batch").alias("last_batch"))
+
+    def add_counts(counts: DataFrame, batch_id: int) -> None:
         stored = hours.read_near(counts)
         done = stored.where(F.col("last_batch") >= batch_id)
-        added = counts.join(done, "hour_start", "left_anti").withColumn("last_batch", F.lit(batch_id))
-        sums = [F.sum(name).alias(name) for name in tallies]
-        merged = stored.unionByName(added).groupBy("hour_start")
-        hours.upsert(snapshot(merged.agg(*sums, F.max("last_batch").alias("last_batch"))))
+        counts = counts.withColumn("last_batch", F.lit(batch_id))
+        added = per_hour(counts).join(done, "hour_start", "left_anti")
+        hours.upsert(snapshot(per_hour(stored.unionByName(added))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        messages = snapshot(batch, warehouse.spark)
+        # One aggregation serves both tables, so the lines are parsed once.
+        hour = slot_start(slot_of("ts_utc", HOUR), HOUR).alias("hour_start")
+        late_line = F.when(is_late, F.struct(*batch.columns)).alias("line")
+        counts = (F.count_if(counted).alias(name) for name, counted in tallies.items())
+        grouped = snapshot(batch.groupBy(hour, late_line).agg(*counts), warehouse.spark)
+        late = grouped.where("line IS NOT NULL").selectExpr("line.*", "late_lines AS copies")
         side_by_side(
             warehouse.spark,
-            lambda: add_counts(messages, batch_id),
-            lambda: late_lines.record(batch_id, messages.where(is_late)),
+            lambda: add_counts(grouped, batch_id),
+            lambda: late_lines.record(batch_id, late.withColumn("id", message_id())),
         )
 
-    return StreamJob("hourly_levels", warehouse, readable_lines(lines).drop("raw_line"), apply)
+    messages = readable_lines(lines).drop("raw_line", "id")
+    return StreamJob("hourly_levels", warehouse, messages, apply)
 
 
 def sensor_status(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
