@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlake.functions.clock import HOUR, MINUTE, elapsed, moment
+from faultlake.functions.clock import HOUR, MINUTE, elapsed, moment, months_spanned
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from faultlake.sources.bronze import Bronze
 
@@ -26,8 +26,8 @@ def episode_spans(bronze: Bronze) -> DataFrame:
 
 def sensor_slots(failures: DataFrame, *measures: Column) -> DataFrame:
     """Failures aggregated per sensor and half hour, with the start of their ``episode``."""
-    by = ["equipment_id", "sensor_id"]
-    cells = slot_spans(failures, by, "ts_utc", EPISODE_GAP, F.count("*").alias("failures"), *measures)
+    by, counted = ["equipment_id", "sensor_id"], F.count("*").alias("failures")
+    cells = slot_spans(failures, by, "ts_utc", EPISODE_GAP, counted, *measures)
     slots = merge_spans(cells, ["equipment_id", "slot"])
     labels = label_sessions(slots, ["equipment_id"], EPISODE_GAP)
     labels = labels.select("equipment_id", "slot", F.col("session").alias("episode"))
@@ -62,6 +62,27 @@ def spells(bronze: Bronze, report_date: date) -> DataFrame:
     )
 
 
+def availability(bronze: Bronze, report_date: date) -> DataFrame:
+    """The share of each month with a breakdown that the equipment spent outside episodes.
+
+    An episode that crosses the turn of a month counts in both, with the minutes that fall in each.
+    """
+    month = F.col("month_start")
+    opens = month.cast("timestamp_ntz")
+    closes = F.least(F.add_months(month, 1).cast("timestamp_ntz"), moment(report_date))
+    down = F.sum(elapsed(F.greatest("started_at", opens), F.least("ended_at", closes), MINUTE))
+    return (
+        episode_spans(bronze.as_of(report_date))
+        .withColumn("month_start", F.explode(months_spanned("started_at", "ended_at")))
+        .groupBy("equipment_id", "group_name", "month_start")
+        .agg(
+            F.count("*").alias("episodes"),
+            down.alias("down_minutes"),
+            (1 - down / elapsed(opens, closes, MINUTE)).alias("availability"),
+        )
+    )
+
+
 def time_between_failures(bronze: Bronze, report_date: date) -> DataFrame:
     """Every equipment's number of episodes, their mean length, and the uptimes between them."""
     uptime = F.when(F.col("completed"), elapsed("ended_at", "up_until", HOUR))

@@ -17,7 +17,8 @@ from faultlake.storage.scratch import snapshot
 def lead_times(readings: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
     """Each error with its sensor's last warning within ``horizon``, and the notice it gave."""
     errors = readings.where(is_error()).select("id", "sensor_id", "ts_utc")
-    matched = asof_join(errors, _warnings(readings), ["sensor_id"], "ts_utc", "warned_at", strict=True)
+    warnings = _warnings(readings)
+    matched = asof_join(errors, warnings, ["sensor_id"], "ts_utc", "warned_at", strict=True)
     return _within(matched, errors.columns, "warning_id", "lead_seconds", horizon)
 
 
@@ -31,6 +32,25 @@ def escalations(readings: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     return _within(matched, warnings.columns, "error_id", "delay_seconds", horizon)
 
 
+def warning_value(readings: DataFrame, horizon: timedelta = DAY) -> DataFrame:
+    """For each sensor that warns, the share of its warnings that an error follows in ``horizon``.
+
+    A sensor with many warnings and a low ``confirmed_share`` is a nuisance whose limits need work.
+    """
+    confirmed = F.count("error_id")
+    return (
+        escalations(readings, horizon)
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("warnings"),
+            confirmed.alias("confirmed"),
+            (confirmed / F.count("*")).alias("confirmed_share"),
+            F.count_distinct("error_id").alias("errors_announced"),
+            F.avg("delay_seconds").alias("avg_notice_seconds"),
+        )
+    )
+
+
 def conditions_before_episodes(bronze: Bronze, lookback: timedelta = DAY) -> DataFrame:
     """A summary of the warnings that each episode's equipment gave in the time before it.
 

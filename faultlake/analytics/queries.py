@@ -52,11 +52,21 @@ def equipment_mtbf(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.time_between_failures(Bronze.open(spark, data_dir), REPORT_DATE)
 
 
+def equipment_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each equipment's minutes in breakdown, and its availability, month by month."""
+    return episodes.availability(Bronze.open(spark, data_dir), REPORT_DATE)
+
+
 def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error with the notice that its sensor's last warning gave."""
     return precursors.lead_times(read_table(spark, data_dir, "bronze_readings"))
 
 
+def warning_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an error confirms each sensor's warnings within a day, to find nuisance alarms."""
+    return precursors.warning_value(read_table(spark, data_dir, "bronze_readings"))
+
+
 def pre_failure_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings in the 24 hours before each breakdown."""
     return precursors.conditions_before_episodes(Bronze.open(spark, data_dir))

@@ -64,6 +64,13 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def months_spanned(start: Column | str, end: Column | str) -> Column:
+    """The first days of all months from that of ``start`` to that of ``end``."""
+    first = month_of(start)
+    later = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    return F.transform(F.sequence(F.lit(0), later), lambda months: F.add_months(first, months))
+
+
 def in_utc(instant: Column) -> Column:
     """An ordinary ``timestamp`` as the zoneless time that a UTC clock shows."""
     return moment(date(1970, 1, 1)) + span(MICROSECOND) * F.unix_micros(instant)

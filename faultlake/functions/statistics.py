@@ -1,11 +1,17 @@
 """Aggregates and array sums that the statistics and models share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def tally(column: str, values: Sequence[str]) -> Column:
+    """A map from each of the ``values`` to the number of rows that have it in ``column``."""
+    entries = (f"{value!r}, count_if({column} = {value!r})" for value in values)
+    return F.expr(f"map({', '.join(entries)})")
+
+
 def is_constant(value: Column | str) -> Column:
     """Whether all of a group's values are equal; a computed variance is rarely exactly 0."""
     return F.min(value) == F.max(value)

@@ -56,7 +56,7 @@ def describe_modes(episodes: DataFrame) -> DataFrame:
     path = ["equipment_id", "first_sensor_id", "last_sensor_id"]
     paths = episodes.groupBy("mode_no", *path).agg(F.count("*").alias("episodes"))
     commonest = first_per_key(paths, ["mode_no"], [-F.col("episodes"), *path])
-    typical = commonest.withColumnsRenamed({name: f"typical_{name}" for name in [*path, "episodes"]})
+    typical = commonest.toDF("mode_no", *(f"typical_{name}" for name in [*path, "episodes"]))
     return modes.join(typical, "mode_no").orderBy(F.desc("episodes"), "mode_no")
 
 
@@ -75,7 +75,8 @@ def _episode_traits(bronze: Bronze) -> DataFrame:
     ]
     counted = F.sum("failures").alias("failures")
     episode = ["equipment_id", "episode"]
-    per_sensor = merge_spans(sensor_slots(failures, *course), [*episode, "sensor_id"], counted, *course)
+    cells = sensor_slots(failures, *course)
+    per_sensor = merge_spans(cells, [*episode, "sensor_id"], counted, *course)
     per_episode = merge_spans(
         per_sensor,
         episode,

@@ -51,7 +51,8 @@ def _weighted_mean(start: int, end: int, half_life: float) -> Column:
 
 def _best_half_life(history: DataFrame) -> float:
     observed = _weighted_mean(-BACKTEST_WEEKS, 0, math.inf)
-    misses = (_weighted_mean(-HISTORY_WEEKS, -BACKTEST_WEEKS, life) - observed for life in HALF_LIVES)
+    expected = (_weighted_mean(-HISTORY_WEEKS, -BACKTEST_WEEKS, life) for life in HALF_LIVES)
+    misses = (forecast - observed for forecast in expected)
     per_group = history.groupBy("group_name").agg(F.array(*misses).alias("misses"))
     squared = (F.zeroifnull(F.sum(F.col("misses")[at] ** 2)) for at in range(len(HALF_LIVES)))
     errors = list(per_group.agg(*squared).first())

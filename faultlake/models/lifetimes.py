@@ -1,18 +1,22 @@
-"""How long each group's equipment runs between breakdowns."""
+"""How long equipment runs between breakdowns, and whether that is changing."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlake.analytics.episodes import spells
-from faultlake.functions.clock import DAY, HOUR, elapsed, whole_units
+from faultlake.analytics.episodes import episode_spans, spells
+from faultlake.functions.clock import DAY, HOUR, elapsed, moment, whole_units
 from faultlake.functions.statistics import array_sum, bind, is_constant
 from faultlake.operators.joins import lookup
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
 
 MIN_COMPLETED = 10
+MIN_TREND_EPISODES = 5
+
+# One in twenty pieces of equipment with a steady rate scores beyond this, up or down.
+_TREND_SCORE = 1.96
 
 # Shortfalls within 0.01% of each other are pooled at their mean. That moves a fit by about one
 # part in a billion, and double precision leaves room for fewer than 400,000 pools.
@@ -79,6 +83,30 @@ def weibull_fits(bronze: Bronze, report_date: date) -> DataFrame:
     )
 
 
+def breakdown_trends(bronze: Bronze, report_date: date) -> DataFrame:
+    """Whether each equipment's breakdowns come ever more often, by Laplace's test.
+
+    At a steady rate, the episodes after the first lie evenly between it and ``report_date``.
+    ``trend_score`` says by how many standard errors they lie later than that on average.
+    """
+    age = elapsed("started_at", moment(report_date), DAY)
+    repeats, watched = F.count("*") - 1, F.max(age)
+    mean_age = F.try_divide(F.sum(age) - watched, repeats)
+    score = F.col("trend_score")
+    trend = F.when(score > _TREND_SCORE, "worsening").when(score < -_TREND_SCORE, "improving")
+    return (
+        episode_spans(bronze.as_of(report_date))
+        .groupBy("equipment_id", "group_name")
+        .agg(
+            F.count("*").alias("episodes"),
+            watched.alias("days_watched"),
+            ((0.5 - mean_age / watched) * F.sqrt(12 * repeats)).alias("trend_score"),
+        )
+        .where(F.col("episodes") >= MIN_TREND_EPISODES)
+        .withColumn("trend", trend.otherwise("steady"))
+    )
+
+
 def _weight(pool: Column, beta: Column) -> Column:
     return pool["spells"] * F.exp(-beta * pool["shortfall"])
 

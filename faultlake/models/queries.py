@@ -79,6 +79,11 @@ def group_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.weibull_fits(Bronze.open(spark, data_dir), REPORT_DATE)
 
 
+def equipment_breakdown_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each equipment's breakdowns are growing more frequent, rarer, or neither."""
+    return lifetimes.breakdown_trends(Bronze.open(spark, data_dir), REPORT_DATE)
+
+
 def failure_mode_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring kinds of breakdown, each described in words and figures."""
     return failure_modes.describe_modes(failure_modes.episode_modes(Bronze.open(spark, data_dir)))

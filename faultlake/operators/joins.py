@@ -1,20 +1,16 @@
-"""Joins of many rows to a dimension that may be too large to broadcast."""
+"""Joins that hold up when one key has much of the rows, or when one side dwarfs the other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.operators.sizing import fits_broadcast
+
 # A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size of ``frame`` is within the session's broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,3 +39,15 @@ def salted_join(
     salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(salts))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def keys_to_compare(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``stored`` that an anti-join of ``batch`` with it has to see.
+
+    An anti-join cannot broadcast its left side, so even a tiny batch would shuffle every stored
+    key. A batch that fits a broadcast therefore filters the stored keys first, as they are read.
+    """
+    stored_keys, batch_keys = stored.select(*key), batch.select(*key)
+    if not fits_broadcast(stored_keys) and fits_broadcast(batch_keys):
+        return stored_keys.join(batch_keys, list(key), "left_semi")
+    return stored_keys

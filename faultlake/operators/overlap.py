@@ -78,7 +78,7 @@ class _Attendance:
     def of(cls, rows: DataFrame, scope: Sequence[str], member: str, busy_above: int):
         is_busy = F.count("*").over(Window.partitionBy(*scope, member)) > busy_above
         rows = snapshot(rows.withColumn("_busy", is_busy))
-        busy, ordinary = (rows.where(F.col("_busy") == flag).drop("_busy") for flag in (True, False))
+        busy, ordinary = (rows.where(kind).drop("_busy") for kind in ("_busy", "NOT _busy"))
         return cls(scope, member, busy, ordinary)
 
     @property

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from faultlake.errors import SettingsError
+
 
 def search(rows: DataFrame, patterns: Mapping[str, str], literal: bool = False) -> DataFrame:
     """The rows in which each column, read as text, contains its pattern.
@@ -13,7 +15,7 @@ def search(rows: DataFrame, patterns: Mapping[str, str], literal: bool = False)
     """
     unknown = sorted(set(patterns) - set(rows.columns))
     if unknown:
-        raise ValueError(f"cannot search {unknown}; the columns are {rows.columns}")
+        raise SettingsError(f"cannot search {unknown}; the columns are {rows.columns}")
     for column, pattern in patterns.items():
         if pattern:
             expression = _quoted(pattern) if literal else pattern

@@ -32,7 +32,8 @@ def split_heavy(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFra
     heavy, found = counted_snapshot(sizes.where(F.col("_size") > block_rows(rows)).drop("_size"))
     if not found:
         return rows, None
-    return rows.join(heavy, list(key), "left_anti"), rows.join(heavy, list(key), "left_semi")
+    light, heavy = (rows.join(heavy, list(key), how) for how in ("left_anti", "left_semi"))
+    return light.select(rows.columns), heavy.select(rows.columns)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

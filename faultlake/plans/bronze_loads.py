@@ -5,13 +5,14 @@ would break a rule of the table.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import MICROSECOND, slot_of
-from faultlake.functions.messages import message_id
+from faultlake.functions.statistics import tally
 from faultlake.operators.joins import lookup
 from faultlake.operators.ranking import first_per_key
 from faultlake.plans.loading import (
@@ -34,7 +35,7 @@ from faultlake.storage.catalog import (
     REFUSED_SENSORS,
     SKIPPED_FOLDERS,
 )
-from faultlake.storage.scratch import snapshot, tallied_snapshot
+from faultlake.storage.scratch import measured_snapshot, snapshot
 from faultlake.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,9 @@ log = logging.getLogger(__name__)
 LOSING_CONFLICT = "losing_conflict"
 
 _QUARANTINES = {EQUIPMENT_LIST: REFUSED_EQUIPMENT, SENSOR_MAP: REFUSED_SENSORS}
+# Among lines with one id an ERROR beats a WARNING, so that no failure is lost to a warning in the
+# same second. Then the lowest readings win.
+_WINNING_LINE = ("type_msg", "temperature", "vibration")
 
 
 def load_equipment(deliveries: Deliveries, warehouse: Warehouse, strict: bool = False) -> Load:
@@ -56,29 +60,34 @@ def load_sensor_maps(deliveries: Deliveries, warehouse: Warehouse, strict: bool
 
 def load_logs(deliveries: Deliveries, warehouse: Warehouse, strict: bool = False) -> Load:
     """Add each message of the selected logs that is not stored yet, once."""
+    quarantine = warehouse.table(REFUSED_LINES).append_unseen
     skipped, (load, refused) = side_by_side(
         warehouse.spark,
         lambda: _report_skipped_folders(deliveries, warehouse, LOG),
-        lambda: prepare_lines(deliveries.selected_lines(), warehouse),
+        lambda: prepare_lines(deliveries.selected_lines(), warehouse.readings, quarantine),
     )
     if strict:
         _refuse_faults(LOG, skipped, refused[BAD_CALENDAR] + refused[UNKNOWN_LEVEL])
     return commit_insert(replace(load, skipped_folders=skipped))
 
 
-def prepare_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[Load, dict[str, int]]:
-    """Parse log lines once, quarantine the refused ones, and prepare the insert of the others.
+def prepare_lines(
+    lines: DataFrame, readings: Table, quarantine: Callable[[DataFrame], object]
+) -> tuple[Load, dict[str, int]]:
+    """Parse log lines once, ``quarantine`` the refused ones, and prepare the insert of the others.
 
-    Also returns the number of refused lines by reason. Among lines with one id an ERROR beats a
-    WARNING, so no failure is lost to a warning in the same second; then the lowest readings win.
+    Also returns the number of refused lines by reason.
     """
-    screened = screen_lines(lines.select("file_id", "raw_line")).drop("id")
-    screened, refused = tallied_snapshot(screened, "reason", REASONS)
-    valid = READINGS.conform(screened.where("reason IS NULL").withColumn("id", message_id()))
+    screened, refused, months = measured_snapshot(
+        screen_lines(lines.select("file_id", "raw_line")),
+        tally("reason", REASONS),
+        READINGS.partitions(),
+    )
+    valid = READINGS.conform(screened.where("reason IS NULL"))
     load, _ = side_by_side(
-        warehouse.spark,
-        lambda: prepare_insert(warehouse.readings, valid, ["type_msg", "temperature", "vibration"]),
-        lambda: warehouse.table(REFUSED_LINES).append_unseen(screened.where("reason IS NOT NULL")),
+        readings.spark,
+        lambda: prepare_insert(readings, valid, _WINNING_LINE, months),
+        lambda: quarantine(screened.where("reason IS NOT NULL")),
     )
     return replace(load, quarantined=sum(refused.values())), refused
 
@@ -102,12 +111,11 @@ def merge_equipment(deliveries: Deliveries, warehouse: Warehouse) -> Merge:
     labels = F.struct("name", "group_name")
     stored = warehouse.equipment.read().select("equipment_id", labels.alias("stored"))
     change_type = F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
-    changes, counts = tallied_snapshot(
+    changes, counts = measured_snapshot(
         latest.join(stored, "equipment_id", "left")
         .where(~labels.eqNullSafe(F.col("stored")))
         .select(*EQUIPMENT.columns, change_type.alias("change_type")),
-        "change_type",
-        [INSERTED, UPDATED],
+        tally("change_type", [INSERTED, UPDATED]),
     )
     side_by_side(
         warehouse.spark,
@@ -127,10 +135,7 @@ def _load_records(
         lambda: _report_skipped_folders(deliveries, warehouse, kind),
         lambda: _prepare_records(snapshot(deliveries.selected_records(kind)), table),
     )
-    quarantine = warehouse.table(_QUARANTINES[kind])
-    faults, _ = side_by_side(
-        warehouse.spark, refused.count, lambda: quarantine.append_unseen(refused)
-    )
+    faults = warehouse.table(_QUARANTINES[kind]).append_unseen(refused)
     if strict:
         _refuse_faults(kind, skipped, faults)
     return commit_insert(replace(load, quarantined=faults, skipped_folders=skipped))
@@ -152,9 +157,7 @@ def _unusable(records: DataFrame) -> DataFrame:
 
 
 def _report_skipped_folders(deliveries: Deliveries, warehouse: Warehouse, kind: str) -> int:
-    skipped = deliveries.skipped_folders(kind)
-    warehouse.table(SKIPPED_FOLDERS).append_unseen(skipped)
-    return skipped.count()
+    return warehouse.table(SKIPPED_FOLDERS).append_unseen(deliveries.skipped_folders(kind))
 
 
 def _refuse_faults(kind: str, skipped_folders: int, faults: int) -> None:

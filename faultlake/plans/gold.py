@@ -35,7 +35,8 @@ def summarise(counts: DataFrame) -> DataFrame:
     """The gold rows for the per-sensor failure counts of whole groups.
 
     Totals, averages and ranks depend only on how many sensors have each count. They are worked
-    out on those tiers and joined back, so no group's sensors ever meet in one task.
+    out on those tiers and joined back, so no group's sensors ever meet in one task. ``counts`` is
+    read twice.
     """
     equipment = ["group_name", "equipment_id"]
     failures = F.sum(F.col("members") * F.col(_COUNT))
@@ -45,7 +46,8 @@ def summarise(counts: DataFrame) -> DataFrame:
     # Every piece of equipment has exactly one top tier, so those count the assets.
     assets = F.count_if(F.col("rank") == 1).alias("assets")
     group = Window.partitionBy("group_name")
-    group_tiers = rank_tiers(equipment_tiers, ["group_name"], _COUNT, assets, weight="members").select(
+    group_tiers = rank_tiers(equipment_tiers, ["group_name"], _COUNT, assets, weight="members")
+    group_tiers = group_tiers.select(
         "group_name",
         _COUNT,
         F.col("rank").alias("sensor_rank_by_equipment_group"),
@@ -54,7 +56,7 @@ def summarise(counts: DataFrame) -> DataFrame:
     tiers = equipment_tiers.withColumnRenamed("rank", "sensor_rank_by_equipment").join(
         group_tiers, ["group_name", _COUNT]
     )
-    return counts.join(tiers, [*equipment, _COUNT]).select(*GOLD.columns)
+    return counts.join(tiers, [*equipment, _COUNT], "left").select(*GOLD.columns)
 
 
 def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Load:
@@ -63,7 +65,7 @@ def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Load:
     The new rows are complete and checked before the old ones go.
     """
     failures = warehouse.silver.read() if silver is None else silver
-    summary = snapshot(summarise(count_failures(failures)))
+    summary = snapshot(summarise(snapshot(count_failures(failures))))
     GOLD.check(summary)
     load = Load(warehouse.gold, summary, warehouse.gold.replace(summary))
     log.info("%s", load)
@@ -109,7 +111,7 @@ def refresh_gold(warehouse: Warehouse, new_failures: DataFrame, batch_id: int) -
 
 def _merge_logged_changes(warehouse: Warehouse) -> None:
     changes, merged = warehouse.journal(GOLD_CHANGES), warehouse.journal(MERGED_BATCHES)
-    for batch_id in changes.batch_ids() - merged.batch_ids():
+    for batch_id in sorted(changes.batch_ids() - merged.batch_ids()):
         rows = changes.batch(batch_id)
         warehouse.gold.upsert(rows)
         merged.record(batch_id, rows.agg(F.count("*").alias("changed_rows")))

@@ -5,11 +5,14 @@ the preview then all see the same rows, which a lazy anti-join against the targe
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from faultlake.errors import DataError
+from faultlake.operators.joins import keys_to_compare
 from faultlake.operators.ranking import first_per_key
 from faultlake.storage.scratch import snapshot
 from faultlake.storage.warehouse import Table
@@ -22,7 +25,7 @@ PREVIEW_ROWS = 50
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-class RefusedInputError(RuntimeError):
+class RefusedInputError(DataError):
     """A strict load met input that a lenient one would only quarantine."""
 
 
@@ -47,14 +50,23 @@ class Load:
         )
 
 
-def prepare_insert(table: Table, candidates: DataFrame, prefer: Sequence[Column | str] = ()) -> Load:
+def prepare_insert(
+    table: Table,
+    candidates: DataFrame,
+    prefer: Sequence[Column | str] = (),
+    partitions: Collection | None = None,
+) -> Load:
     """Find and check the candidates whose key ``table`` lacks; nothing is written yet.
 
     Among candidates with one key, the first by ``prefer`` wins. Without it, a repeated key is an
-    error.
+    error. If the candidates' layout ``partitions`` are given, only those are read.
     """
-    definition, key = table.definition, list(table.definition.key)
-    stored = table.read_near(candidates)
+    definition = table.definition
+    stored = keys_to_compare(table.read(partitions), candidates, definition.key)
+    # Spark sorts text by its first bytes, which the ids of a month share. Led by their hash they
+    # sort far faster, and the same shuffle and order serve both steps.
+    key, key_hash = ["_hash", *definition.key], F.xxhash64(*definition.key)
+    candidates, stored = (rows.withColumn("_hash", key_hash) for rows in (candidates, stored))
     winners = first_per_key(candidates, key, prefer) if prefer else candidates
     rows = snapshot(definition.conform(winners.join(stored, key, "left_anti")))
     return Load(table, rows, definition.check(rows))

@@ -7,6 +7,7 @@ stages again on the same warehouse.
 import logging
 from collections.abc import Callable, Collection
 
+from faultlake.errors import DataError, SettingsError
 from faultlake.plans.bronze_loads import load_equipment, load_logs, load_sensor_maps
 from faultlake.plans.gold import rebuild_gold
 from faultlake.plans.loading import Load
@@ -25,7 +26,7 @@ STAGES: dict[str, Callable[[Deliveries, Warehouse, bool], Load]] = {
 }
 
 
-class StageError(RuntimeError):
+class StageError(DataError):
     """A run stopped at ``stage``, after the stages in ``completed``."""
 
     def __init__(self, stage: str, completed: dict[str, Load]):
@@ -46,15 +47,14 @@ def run_stages(
     """
     unknown = sorted(set(stages) - set(STAGES))
     if unknown:
-        raise ValueError(f"unknown stages {unknown}; the stages are {list(STAGES)}")
-    for table in warehouse.layers:
-        table.create()
+        raise SettingsError(f"unknown stages {unknown}; the stages are {list(STAGES)}")
+    warehouse.create_layers()
     completed: dict[str, Load] = {}
     for name in (name for name in STAGES if name in stages):
         try:
             completed[name] = STAGES[name](deliveries, warehouse, strict)
         except Exception as error:
-            log.error("stage %s failed: %s", name, error)
+            log.error("stage %s failed", name)
             raise StageError(name, completed) from error
         log.info("stage %s succeeded with %d row(s)", name, completed[name].row_count)
     return completed

@@ -20,6 +20,7 @@ from faultlake.sources.dataset import REPORT_DATE
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import GOLD, ORPHANS
 from faultlake.storage.database import SLICES, Database
+from faultlake.storage.scratch import scratch_path, snapshot
 from faultlake.storage.warehouse import Warehouse
 
 FIRST_EXPORT_BEFORE = date(2024, 7, 1)
@@ -104,6 +105,11 @@ def report_equipment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.equipment_totals(_gold_view(spark, data_dir))
 
 
+def report_equipment_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment and its failure total, highest first, once each: one bar of a chart per row."""
+    return reports.equipment_totals(Bronze.open(spark, data_dir).equipment_failures())
+
+
 def report_top_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equipment with the most failures."""
     return reports.top_equipment(Bronze.open(spark, data_dir).equipment_failures())
@@ -227,17 +233,17 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, data_dir: str) -> tuple[Deliveries, Warehouse]:
-    settings = Settings(data_dir=data_dir)
+    settings = Settings(data_dir=data_dir, warehouse_dir=scratch_path(spark, "warehouse"))
     return settings.deliveries(spark), settings.warehouse(spark)
 
 
 def _database_warehouse(spark: SparkSession) -> Warehouse:
     database = Database.from_environment() or Database.embedded(spark)
-    return Settings(database=database).warehouse(spark)
+    return Warehouse.temporary(spark, database=database)
 
 
 def _gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.summarise(Bronze.open(spark, data_dir).sensor_failures())
+    return gold.summarise(snapshot(Bronze.open(spark, data_dir).sensor_failures()))
 
 
 def _marking_inserted(load: Load) -> DataFrame:

@@ -1,10 +1,12 @@
 """The dashboard's reports. Each takes silver or gold, or any frame with the columns it shows."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.errors import DataError
 from faultlake.operators.ranking import first_per_key
 from faultlake.session import side_by_side
 from faultlake.storage.definition import Definition
@@ -12,7 +14,7 @@ from faultlake.storage.scratch import measured_snapshot
 from faultlake.storage.warehouse import Warehouse
 
 
-class StaleGoldError(RuntimeError):
+class StaleGoldError(DataError):
     """Gold does not summarise the silver table as it is now."""
 
 
@@ -56,8 +58,20 @@ def sensor_ranking(gold: DataFrame) -> DataFrame:
     return ranking.orderBy("equipment_id", "sensor_rank_by_equipment")
 
 
+# Each report as a function of silver and gold.
+REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "total_failures": lambda silver, gold: total_failures(silver),
+    "equipment_totals": lambda silver, gold: equipment_totals(gold),
+    "equipment_chart": lambda silver, gold: equipment_totals(gold, distinct=True),
+    "top_equipment": lambda silver, gold: top_equipment(gold),
+    "top_equipment_per_group": lambda silver, gold: top_equipment_per_group(gold),
+    "group_average": lambda silver, gold: group_average(gold),
+    "sensor_ranking": lambda silver, gold: sensor_ranking(gold),
+}
+
+
 def dashboard_reports(silver: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
-    """The five reports by name, from snapshots of a silver and a gold that agree."""
+    """The five published reports by name, from snapshots of a silver and a gold that agree."""
     (total, in_silver), (gold, in_gold) = side_by_side(
         silver.sparkSession,
         partial(measured_snapshot, total_failures(silver), F.sum("total_failures")),

@@ -1,20 +1,22 @@
 """The silver table: every failure with its equipment and group, in one folder per month."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.messages import is_error
-from faultlake.operators.joins import lookup
+from faultlake.operators.joins import keys_to_compare, lookup
 from faultlake.plans.bronze_loads import load_logs
 from faultlake.plans.gold import rebuild_gold
 from faultlake.plans.loading import Load, RefusedInputError, commit_insert
+from faultlake.session import side_by_side
+from faultlake.sources.bronze import Bronze
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import ORPHANS, READINGS, SILVER
 from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +31,7 @@ def load_silver(warehouse: Warehouse, strict: bool = False) -> Load:
     if bronze.readings.isEmpty():
         log.info("%s: skipped, bronze is empty", SILVER.name)
         return Load(warehouse.silver, bronze.failures(), 0)
-    load, orphans = _prepare(warehouse, bronze.readings)
-    warehouse.table(ORPHANS).replace(orphans)
+    load = _prepare(warehouse.silver, bronze, warehouse.table(ORPHANS).replace)
     if strict and load.quarantined:
         raise RefusedInputError(f"{load.quarantined} error(s) of unknown sensors or equipment")
     return commit_insert(load)
@@ -38,10 +39,8 @@ def load_silver(warehouse: Warehouse, strict: bool = False) -> Load:
 
 def extend_silver(warehouse: Warehouse, readings: DataFrame) -> Load:
     """Add the failures and orphans among some readings, touching only their months."""
-    load, orphans = _prepare(warehouse, readings)
-    if load.quarantined:
-        warehouse.table(ORPHANS).append_unseen(orphans)
-    return commit_insert(load)
+    bronze = warehouse.bronze().with_readings(readings)
+    return commit_insert(_prepare(warehouse.silver, bronze, warehouse.table(ORPHANS).append_unseen))
 
 
 def backfill_silver(deliveries: Deliveries, warehouse: Warehouse, closed_before: date) -> Load:
@@ -66,8 +65,9 @@ def replay_orphans(warehouse: Warehouse) -> Load:
     Silver is written first, so a stop in between leaves a row in both places, never in neither.
     """
     quarantine = warehouse.table(ORPHANS)
-    load, orphans = _prepare(warehouse, quarantine.read().select(*READINGS.columns))
-    commit_insert(load)
+    waiting = warehouse.bronze().with_readings(READINGS.conform(quarantine.read()))
+    failures, orphans, orphan_count = _judge_missing(warehouse.silver, waiting)
+    load = commit_insert(Load(warehouse.silver, failures, SILVER.check(failures), orphan_count))
     quarantine.replace(orphans)
     return load
 
@@ -90,14 +90,21 @@ def restate_silver(warehouse: Warehouse) -> Load:
     return Load(warehouse.silver, changed, row_count)
 
 
-def _prepare(warehouse: Warehouse, readings: DataFrame) -> tuple[Load, DataFrame]:
-    """The checked insert of the failures among ``readings`` that silver lacks, and the orphans."""
-    silver, errors = warehouse.silver, readings.where(is_error())
-    if silver.has_data():
-        errors = snapshot(errors.join(silver.read_near(errors), "id", "left_anti"))
-    judged, orphan_count = measured_snapshot(
-        warehouse.bronze().with_readings(errors).judged_errors(), F.count("reason")
+def _prepare(silver: Table, bronze: Bronze, quarantine: Callable[[DataFrame], object]) -> Load:
+    """Check the failures that ``silver`` lacks, and meanwhile ``quarantine`` the orphans."""
+    failures, orphans, orphan_count = _judge_missing(silver, bronze)
+    row_count, _ = side_by_side(
+        silver.spark, lambda: SILVER.check(failures), lambda: quarantine(orphans)
     )
+    return Load(silver, failures, row_count, orphan_count)
+
+
+def _judge_missing(silver: Table, bronze: Bronze) -> tuple[DataFrame, DataFrame, int]:
+    """The errors that ``silver`` lacks: the failures, the orphans, and the number of those."""
+    errors = bronze.errors()
+    if silver.has_data():
+        stored = keys_to_compare(silver.read_near(errors), errors, SILVER.key)
+        bronze = bronze.with_readings(snapshot(errors.join(stored, "id", "left_anti")))
+    judged, orphan_count = measured_snapshot(bronze.judged_errors(), F.count("reason"))
     failures = SILVER.conform(judged.where("reason IS NULL"))
-    load = Load(silver, failures, SILVER.check(failures), quarantined=orphan_count)
-    return load, judged.where("reason IS NOT NULL")
+    return failures, judged.where("reason IS NOT NULL"), orphan_count

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.errors import DataError
 from faultlake.functions.clock import day_of
 from faultlake.functions.messages import is_error
 from faultlake.sources.bronze import UNKNOWN_EQUIPMENT, UNKNOWN_SENSOR
@@ -10,7 +11,7 @@ from faultlake.storage.scratch import snapshot
 from faultlake.storage.warehouse import Warehouse
 
 
-class ReconciliationError(RuntimeError):
+class ReconciliationError(DataError):
     """Two layers disagree."""
 
 

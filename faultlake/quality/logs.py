@@ -1,21 +1,25 @@
 """Audits of raw log lines. Each one parses the lines once."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.clock import DAY, HOUR, MINUTE, day_of, elapsed
+from faultlake.functions.clock import DAY, HOUR, MINUTE, day_of, elapsed, moment
 from faultlake.functions.messages import (
+    ERROR,
     METRICS,
     has_known_level,
     is_error,
     is_warning,
     message_id,
 )
+from faultlake.functions.statistics import tally
 from faultlake.functions.text import template_of
 from faultlake.operators.joins import lookup
 from faultlake.operators.ranking import first_per_key
+from faultlake.sources.bronze import FIRST_PLAUSIBLE_DAY
 from faultlake.sources.deliveries import LOG, Deliveries
 from faultlake.sources.logs import (
     BLANK,
@@ -29,7 +33,7 @@ from faultlake.sources.logs import (
     screen_lines,
 )
 from faultlake.storage.catalog import REFUSED_LINES
-from faultlake.storage.scratch import snapshot, tallied_snapshot
+from faultlake.storage.scratch import measured_snapshot, snapshot
 from faultlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +42,7 @@ log = logging.getLogger(__name__)
 def quarantine_unreadable(lines: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Keep every unreadable line in the quarantine, and count them by reason."""
     rejects = REFUSED_LINES.conform(rejected_lines(lines))
-    rejects, by_reason = tallied_snapshot(rejects, "reason", REASONS)
+    rejects, by_reason = measured_snapshot(rejects, tally("reason", REASONS))
     warehouse.table(REFUSED_LINES).append_unseen(rejects)
     log.info("unreadable lines by reason: %s", by_reason)
     return by_reason
@@ -75,6 +79,25 @@ def shared_ids(lines: DataFrame) -> DataFrame:
     )
 
 
+def contradicted_readings(lines: DataFrame, stored_readings: DataFrame) -> DataFrame:
+    """The stored readings that valid lines repeat with other values, which loads pass over.
+
+    ``hides_failure`` marks a stored message that is no ERROR although one was delivered for it.
+    """
+    values = F.struct("type_msg", *METRICS)
+    valid = readable_lines(lines).where(has_known_level())
+    variants = valid.groupBy("id", "type_msg", *METRICS).count()
+    return (
+        stored_readings.join(variants.select("id", values.alias("delivered"), "count"), "id")
+        .where(values != F.col("delivered"))
+        .groupBy(stored_readings.columns)
+        .agg(
+            F.sum("count").alias("differing_lines"),
+            F.bool_or(~is_error() & (F.col("delivered.type_msg") == ERROR)).alias("hides_failure"),
+        )
+    )
+
+
 def unknown_levels(lines: DataFrame) -> DataFrame:
     """Each level, verbatim, that the bronze table would refuse, and how widespread it is."""
     return (
@@ -137,6 +160,24 @@ def arrival_lags(lines: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(lines: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """The sensors whose clock was reset, or ran over ``tolerance`` ahead of a line's arrival.
+
+    Their ``misdated_errors`` are filed under the wrong time in every figure by day or month.
+    """
+    lead = elapsed("received_at", "ts_utc")
+    is_reset = F.col("ts_utc") < moment(FIRST_PLAUSIBLE_DAY)
+    is_ahead = ~is_reset & (lead > tolerance.total_seconds())
+    per_sensor = readable_lines(lines).groupBy("sensor_id")
+    return per_sensor.agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_reset).alias("reset_lines"),
+        F.count_if(is_ahead).alias("ahead_lines"),
+        F.max(F.when(is_ahead, lead)).alias("max_ahead_seconds"),
+        F.count_if((is_reset | is_ahead) & is_error()).alias("misdated_errors"),
+    ).where("reset_lines + ahead_lines > 0")
+
+
 def line_accounts(deliveries: Deliveries, stored_readings: DataFrame) -> DataFrame:
     """What a load would do with every line of each selected log.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.plans.gold import rebuild_gold
 from faultlake.plans.silver import load_silver
-from faultlake.quality import deliveries, layers, logs, sensors
+from faultlake.quality import deliveries, layers, logs, rules, sensors
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE, read_table
 from faultlake.sources.deliveries import Deliveries
@@ -50,6 +50,12 @@ def log_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.shared_ids(read_table(spark, data_dir, "log_lines"))
 
 
+def stored_reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings that log lines contradict, and whether that hides a failure."""
+    stored = read_table(spark, data_dir, "bronze_readings")
+    return logs.contradicted_readings(read_table(spark, data_dir, "log_lines"), stored)
+
+
 def log_level_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log levels other than ERROR and WARNING."""
     return logs.unknown_levels(read_table(spark, data_dir, "log_lines"))
@@ -65,6 +71,11 @@ def log_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.arrival_lags(read_table(spark, data_dir, "log_lines"))
 
 
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors with a reset or fast clock, and the errors that they misdate."""
+    return logs.clock_faults(read_table(spark, data_dir, "log_lines"))
+
+
 def load_insert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log's lines, split into rejected, repeated, already stored and new."""
     stored = read_table(spark, data_dir, "bronze_readings")
@@ -81,6 +92,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.frozen_runs(read_table(spark, data_dir, "bronze_readings"))
 
 
+def bronze_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that break each null, level, key and reference rule of the bronze tables."""
+    return rules.audit_bronze(Bronze.open(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked daily ledger of freshly written silver and gold against bronze."""
     warehouse = Warehouse.temporary(spark, data_dir)

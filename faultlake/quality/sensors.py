@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.clock import moment
+from faultlake.functions.clock import DAY, moment
 from faultlake.functions.messages import METRICS, is_finite
 from faultlake.operators.series import Series
 from faultlake.sources.bronze import Bronze
 
 
-def silent(bronze: Bronze, report_date: date, patience: timedelta = timedelta(days=90)) -> DataFrame:
+def silent(bronze: Bronze, report_date: date, patience: timedelta = 90 * DAY) -> DataFrame:
     """The registered sensors with no message within ``patience`` before ``report_date``."""
     heard = (
         bronze.before(report_date)

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from faultlake.errors import SettingsError
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.database import Database
-from faultlake.storage.scratch import scratch_path
 from faultlake.storage.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ class Settings:
     Attributes:
         data_dir: A data folder, with landed deliveries and the bronze rows of earlier loads.
         landing_dir: Deliveries as plain files, read in place of those in ``data_dir``.
-        warehouse_dir: Where tables are written; a temporary folder if not given.
+        warehouse_dir: Where tables are written.
         database: Keeps the five layer tables, if given.
     """
 
@@ -38,15 +38,20 @@ class Settings:
             database=Database.from_environment(environ),
         )
 
+    def require(self, folder: str) -> str:
+        """The folder setting of that name, which must be given."""
+        path = getattr(self, folder)
+        if not path:
+            raise SettingsError(f"give --{folder.replace('_', '-')} or FAULTLAKE_{folder.upper()}")
+        return path
+
     def deliveries(self, spark: SparkSession) -> Deliveries:
         """The deliveries that wait to be loaded."""
-        if self.landing_dir:
-            return Deliveries.from_files(spark, self.landing_dir)
-        if self.data_dir:
+        if self.data_dir and not self.landing_dir:
             return Deliveries.open(spark, self.data_dir)
-        raise ValueError("deliveries need a landing folder or a data folder")
+        return Deliveries.from_files(spark, self.require("landing_dir"))
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse to read and write."""
-        root = self.warehouse_dir or scratch_path(spark, "warehouse")
-        return Warehouse(spark, root, None if self.database else self.data_dir, self.database)
+        archive_dir = None if self.database else self.data_dir
+        return Warehouse(spark, self.require("warehouse_dir"), archive_dir, self.database)

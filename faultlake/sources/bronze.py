@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from faultlake.functions.clock import moment
 from faultlake.functions.messages import is_error
-from faultlake.operators.joins import fits_broadcast, lookup
+from faultlake.operators.joins import lookup
+from faultlake.operators.sizing import fits_broadcast
 from faultlake.sources.dataset import read_table
 from faultlake.storage.catalog import SILVER
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultlake.functions.messages import METRICS, has_known_level, message_id
 from faultlake.functions.text import SPACE, strip
+from faultlake.operators.sizing import spread
 
 # Why a line is refused, in the order in which the reasons are tried.
 BLANK = "blank"
@@ -51,11 +52,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a readable line, whatever its level. A refused line keeps the values
     that could be read, so one refused for ``vibration_err`` lacks only its vibration.
     """
-    line, usual = F.col("raw_line"), F.col("_usual")
-    # Nearly all lines have the usual form, which is cut up several times faster. The general
+    line, unusual = F.col("raw_line"), F.isnull("_cells")
+    # Nearly all lines have the usual form, which needs just one match and one split. The general
     # rules then see a null and cost nothing.
-    cut = _cut_any_line(lines.withColumn("_usual", line.rlike(_USUAL_LINE)), F.when(~usual, line))
-    typed = cut.withColumn("_text", F.when(usual, _usual_texts(line)).otherwise(_any_texts()))
+    cut = spread(lines).withColumn("_cells", F.when(line.rlike(_USUAL_LINE), F.split(line, "\t")))
+    cut = _cut_any_line(cut, F.when(unusual, line))
+    typed = cut.withColumn("_text", F.when(unusual, _any_texts()).otherwise(_usual_texts()))
     typed = typed.withColumns(
         {"_time": _time(F.col("_text.stamp")), "_sensor_id": _found("_text.sensor", "bigint")}
     )
@@ -100,16 +102,14 @@ def _texts(*texts: Column) -> Column:
     return F.struct(*(text.alias(name) for text, name in zip(texts, names, strict=True)))
 
 
-def _usual_texts(line: Column) -> Column:
-    def enclosed(opener: str, closer: str, nth_closer: int) -> Column:
-        return F.substring_index(F.substring_index(line, closer, nth_closer), opener, -1)
-
+def _usual_texts() -> Column:
+    """The texts of a usual line from its six tab-separated ``_cells``."""
     return _texts(
-        enclosed("[", "]", 1),
-        enclosed("\t", "\t", 2),
-        enclosed("[", "]", 2),
-        enclosed("\t", ",", 1),
-        enclosed("\t", ")", 1),
+        F.btrim(F.get("_cells", 0), F.lit("[]")),
+        F.get("_cells", 1),
+        F.btrim(F.get("_cells", 2), F.lit("sensor[]:")),
+        F.substring_index(F.get("_cells", 4), ",", 1),
+        F.btrim(F.get("_cells", 5), F.lit(")")),
     )
 
 

@@ -76,7 +76,8 @@ def scan_sensor_maps(files: DataFrame) -> DataFrame:
 def _one_row_per_record(files: DataFrame, columns: list[str], records: Column) -> DataFrame:
     """Explode an array that is null for a bad file; such a file gives one null ``_record``."""
     kept = [name for name in columns if name != "file_text"]
-    return files.select(*kept, F.explode(F.coalesce(records, F.array(F.lit(None)))).alias("_record"))
+    record = F.explode(F.coalesce(records, F.array(F.lit(None))))
+    return files.select(*kept, record.alias("_record"))
 
 
 def _with_status(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:

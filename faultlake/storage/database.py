@@ -6,18 +6,21 @@ timestamps pass through the JVM's time zone.
 
 import logging
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlake.errors import SettingsError
 from faultlake.storage.definition import Definition
 from faultlake.storage.folders import unique_path
+from faultlake.storage.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
@@ -70,21 +73,27 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database in the memory of a local session. No other process can see it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("Executors cannot see an embedded database: set FAULTLAKE_JDBC_URL")
+            raise SettingsError("Executors cannot see an embedded database: set FAULTLAKE_JDBC_URL")
         system = spark._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:{unique_path('faultlake', 'database')};create=true")
 
     @contextmanager
-    def connect(self, spark: SparkSession) -> Iterator[JavaObject]:
-        """A ``java.sql.Connection``, for the statements that Spark has no API for."""
+    def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A ``java.sql.Statement`` for SQL that Spark has no API for; all of it applies or none."""
         jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         if "driver" in self.options:
             jdbc.DriverRegistry.register(self.options["driver"])
         properties = spark._jvm.java.util.Properties()
         properties.putAll(dict(self.options))
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
-            yield link
+            link.setAutoCommit(False)
+            try:
+                yield link.createStatement()
+            except BaseException:
+                link.rollback()
+                raise
+            link.commit()
 
 
 class DatabaseTable:
@@ -104,9 +113,10 @@ class DatabaseTable:
 
     def create(self) -> None:
         """Create the table and its schema, unless they exist."""
-        with self.database.connect(self.spark) as link, closing(link.createStatement()) as sql:
-            metadata, name = link.getMetaData(), self.definition.name
-            schema, table = (name.upper() if metadata.storesUpperCaseIdentifiers() else name).split(".")
+        with self.database.transaction(self.spark) as sql:
+            metadata, name = sql.getConnection().getMetaData(), self.definition.name
+            stored_name = name.upper() if metadata.storesUpperCaseIdentifiers() else name
+            schema, table = stored_name.split(".")
             if not metadata.getSchemas(None, schema).next():
                 sql.execute(f"CREATE SCHEMA {schema}")
             if not metadata.getTables(None, schema, table, None).next():
@@ -117,10 +127,13 @@ class DatabaseTable:
         first_row = f"SELECT 1 AS present FROM {self.definition.name} FETCH FIRST 1 ROWS ONLY"
         return not self._query(first_row).isEmpty()
 
-    def read(self) -> DataFrame:
-        """All rows, in parallel slices. Filters and column choices reach the database."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """All rows, in parallel slices. Filters and column choices reach the database.
+
+        A database has no layout folders, so ``partitions`` narrows nothing.
+        """
         columns = ", ".join(
-            f"CAST({name} AS VARCHAR(32)) AS {name}_text, {name}" if name in self._times else name
+            f"{_time_as_text(name)} AS {name}_text, {name}" if name in self._times else name
             for name in self.definition.columns
         )
         rows = self._query(f"SELECT {columns} FROM {self.definition.name}", self._slices())
@@ -152,10 +165,27 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Empty and refill the table. It is never dropped, so its types and key remain."""
-        with self.database.connect(self.spark) as link, closing(link.createStatement()) as sql:
+        with self.database.transaction(self.spark) as sql:
             sql.execute(f"TRUNCATE TABLE {self.definition.name}")
         return self.append(rows)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update ``rows`` by key: load a work table, then merge it in one transaction."""
+        target, columns = self.definition.name, ", ".join(self.definition.columns)
+        work = f"{target}_{uuid4().hex[:12]}"
+        same_key = " AND ".join(f"fresh.{name} = {target}.{name}" for name in self.definition.key)
+        is_replaced = f"EXISTS (SELECT 1 FROM {work} AS fresh WHERE {same_key})"
+        staging = DatabaseTable(self.spark, self.database, replace(self.definition, name=work))
+        staging.create()
+        try:
+            staging.append(snapshot(rows))
+            with self.database.transaction(self.spark) as sql:
+                sql.execute(f"DELETE FROM {target} WHERE {is_replaced}")
+                sql.execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {work}")
+        finally:
+            with self.database.transaction(self.spark) as sql:
+                sql.execute(f"DROP TABLE {work}")
+
     def _insert(self, rows: DataFrame) -> None:
         # Each connection fills its own stretch of the key index, in order.
         key = self.definition.key
@@ -198,15 +228,19 @@ class DatabaseTable:
         return column, [str(low + (high - low) * part // SLICES) for part in parts]
 
 
+def _time_as_text(column: str) -> str:
+    """Day and clock are cast apart: Derby would move a whole time out of a daylight-saving gap."""
+    day = f"CAST(CAST({column} AS DATE) AS CHAR(10))"
+    clock = f"CAST(CAST({column} AS TIME) AS CHAR(8))"
+    return f"{day} || ' ' || {clock} || SUBSTR(CAST({column} AS VARCHAR(32)), 20)"
+
+
 def create_statement(definition: Definition) -> str:
     """The ``CREATE TABLE`` statement with all of a definition's rules."""
     columns = [
         f"{name} {_SQL_TYPES[kind]}{' NOT NULL' if name in definition.required else ''}"
         for name, kind in definition.types.items()
     ]
-    domains = [
-        f"CHECK ({name} IN ({', '.join(map(repr, values))}))"
-        for name, values in definition.domains.items()
-    ]
+    domains = [f"CHECK ({definition.in_domain(name)})" for name in definition.domains]
     parts = [*columns, *domains, f"PRIMARY KEY ({', '.join(definition.key)})"]
     return f"CREATE TABLE {definition.name} ({', '.join(parts)})"

@@ -1,40 +1,42 @@
 """What a table is: its columns, the rules its rows obey, and how they are spread over folders."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.errors import DataError
+
 HASH_FOLDERS = 8
 
 
-class ConstraintError(ValueError):
+class ConstraintError(DataError):
     """Rows break a rule of the table they were meant for."""
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column worked out from each row. A key must always give the same value."""
+    """A partition column and the SQL that works it out. A key must always give the same value."""
 
     column: str
     data_type: str
-    value: Callable[[], Column]
+    expression: str
 
 
 def by_month(time: str) -> Layout:
     """One folder per calendar month, like ``month=202403``."""
-    return Layout("month", "int", lambda: F.year(time) * 100 + F.month(time))
+    return Layout("month", "int", f"year({time}) * 100 + month({time})")
 
 
 def by_id_month() -> Layout:
     """One folder per month that message ids start with, like ``month=2024-03``."""
-    return Layout("month", "string", lambda: F.substring_index("id", "-", 2))
+    return Layout("month", "string", "substring_index(id, '-', 2)")
 
 
 def by_hash(column: str) -> Layout:
     """A fixed number of folders, for tables that are updated but have no time to go by."""
-    return Layout("bucket", "bigint", lambda: F.pmod(F.xxhash64(column), F.lit(HASH_FOLDERS)))
+    return Layout("bucket", "bigint", f"pmod(xxhash64({column}), {HASH_FOLDERS})")
 
 
 @dataclass(frozen=True)
@@ -72,19 +74,29 @@ class Definition:
         """The columns that may not be null."""
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def rules(self) -> dict[str, str]:
+        """The rules on single rows by name, each as the SQL condition under which it is broken."""
+        nulls = {f"null_{name}": f"{name} IS NULL" for name in self.required}
+        return nulls | {f"unknown_{name}": f"NOT {self.in_domain(name)}" for name in self.domains}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just this table's columns of ``rows``, in its order and types."""
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items())
         return rows.selectExpr(*casts)
 
+    def partitions(self) -> Column:
+        """An aggregate: the layout folders that rows belong in, or null without a layout."""
+        return F.expr(f"collect_set({self.layout.expression})") if self.layout else F.lit(None)
+
     def broken_rule(self) -> Column:
         """The first rule that a row breaks, like ``null_name``; null for a good row."""
-        nulls = [F.when(F.isnull(name), f"null_{name}") for name in self.required]
-        strays = [
-            F.when(~F.col(name).isin(*values), f"unknown_{name}")
-            for name, values in self.domains.items()
-        ]
-        return F.coalesce(*nulls, *strays)
+        cases = (f"WHEN {broken} THEN '{rule}'" for rule, broken in self.rules.items())
+        return F.expr(f"CASE {' '.join(cases)} END")
+
+    def in_domain(self, column: str) -> str:
+        """The SQL condition that ``column`` holds one of its listed values."""
+        return f"{column} IN ({', '.join(map(repr, self.domains[column]))})"
 
     def check(self, rows: DataFrame) -> int:
         """Count ``rows``; raise :class:`ConstraintError` if they break a rule or repeat a key."""

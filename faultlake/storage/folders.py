@@ -17,11 +17,10 @@ class Folder:
         """Whether the folder exists and holds more than Spark's markers and work files."""
         return bool(self._file_system.globStatus(self._hadoop_path.suffix("/[^_.]*")))
 
-    def partition_values(self, column: str, holding: str = "") -> list[str]:
-        """The values of the sub-folders named ``column=value``, if they hold the given path."""
-        found = self._file_system.globStatus(self._hadoop_path.suffix(f"/{column}=*{holding}"))
-        paths = (status.getPath().toString().removesuffix(holding) for status in found or [])
-        return [path.rpartition("=")[2] for path in paths]
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the sub-folders named ``column=value``."""
+        found = self._file_system.globStatus(self._hadoop_path.suffix(f"/{column}=*"))
+        return [status.getPath().getName().partition("=")[2] for status in found or []]
 
 
 class TemporaryFolder(Folder):

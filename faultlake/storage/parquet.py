@@ -4,13 +4,16 @@ A table has one writer at a time. Spark publishes files only after every task ha
 a lost executor never leaves half a write behind.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from faultlake.storage.definition import Definition
+from faultlake.storage.definition import ConstraintError, Definition
 from faultlake.storage.folders import Folder
+from faultlake.storage.scratch import measured_snapshot
+
+_SMALL_FILE = 4 * 1024 * 1024
 
 
 class ParquetTable:
@@ -22,70 +25,80 @@ class ParquetTable:
         self.path = f"{root}/{definition.name.replace('.', '/')}"
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        empty = self._with_partition(self._no_rows())
-        empty.write.mode("ignore").partitionBy(*self._partition_columns()).parquet(self.path)
+        """Record the table's columns in its folder, or check them against an earlier record."""
+        record, empty = f"{self.path}/_schema", self._no_rows()
+        if not Folder(self.spark, record).has_data():
+            empty.write.parquet(record, "append")
+        elif (found := self.spark.read.parquet(f"{record}/*.parquet").dtypes) != empty.dtypes:
+            raise ConstraintError(f"{self.definition.name} exists with other columns: {found}")
 
     def has_data(self) -> bool:
         """Whether there is any file to read."""
         return self._folder().has_data()
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as of this call, optionally only those in the given layout folders."""
         return self._read_own(partitions)
 
-    def partitions_of(self, rows: DataFrame) -> list | None:
-        """The layout folders that ``rows`` belong in: some months or hash buckets."""
-        layout = self.definition.layout
-        if not layout:
-            return None
-        return [value for (value,) in rows.select(layout.value()).distinct().collect()]
-
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``: those in the same folders."""
-        return self.read(self.partitions_of(rows) if self.has_data() else None)
+        if not (self.definition.layout and self.has_data()):
+            return self.read()
+        return self.read(rows.agg(self.definition.partitions()).first()[0])
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
-        return self._write(rows, "append")
+        return self._write(rows, "append")[0]
 
     def append_unseen(self, rows: DataFrame) -> int:
-        """Add the rows that equal no stored row, repeats included, so a rerun adds nothing."""
-        offered, stored = rows.alias("offered"), self.read().distinct().alias("stored")
+        """Add those ``rows`` that equal no stored row, so a rerun adds nothing; count them all."""
+        if not self.has_data():
+            return self.append(rows)
+        offered, stored = rows.alias("offered"), self.read_near(rows).distinct().alias("stored")
         equal = [F.expr(f"offered.{name} <=> stored.{name}") for name in self.definition.columns]
-        return self.append(offered.join(stored, equal, "left_anti"))
+        self.append(offered.join(stored, equal, "left_anti"))
+        return rows.count()
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
-
-    def upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` by key, rewriting only the folders they belong in.
+        """Make ``rows``, which must not be read from this table, its whole content.
 
-        ``retired`` holds further rows to drop. Both frames are read more than once and must not
-        depend on this table: pass snapshots. Spark stages the new folders beside the old ones
-        and swaps them in when the job has succeeded.
+        A table with a layout keeps its old rows until all the new ones are written.
         """
         layout = self.definition.layout
         if not layout:
-            raise ValueError(f"{self.definition.name} needs a layout to be updated in place")
-        rows, emptied = self.definition.conform(rows), set()
-        if self._folder().has_data():
-            outdated = rows if retired is None else rows.union(self.definition.conform(retired))
-            touched = self.partitions_of(outdated)
-            kept = self._read_own(touched).join(outdated, list(self.definition.key), "left_anti")
-            rows = kept.unionByName(rows)
-            if retired is not None:
-                emptied = set(touched) - set(self.partitions_of(rows))
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite leaves alone a folder for which it has no rows.
-        for value in emptied:
-            self._no_rows().write.parquet(f"{self.path}/{layout.column}={value}", "overwrite")
+            return self._write(rows, "overwrite", partitionOverwriteMode="static")[0]
+        return self._overwrite(rows, self._folder().partition_values(layout.column))
+
+    def upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
+        """Insert or update ``rows`` by key, and drop ``retired`` ones, in just their folders."""
+        definition = self.definition
+        if not definition.layout:
+            raise ValueError(f"{definition.name} needs a layout to be updated in place")
+        if not self._folder().has_data():
+            self._overwrite(rows, [])
+            return
+        rows, touched = measured_snapshot(definition.conform(rows), definition.partitions())
+        outdated = rows
+        if retired is not None:
+            retired, left = measured_snapshot(definition.conform(retired), definition.partitions())
+            outdated, touched = rows.union(retired), {*touched, *left}
+        kept = self._read_own(touched).join(outdated, list(definition.key), "left_anti")
+        self._overwrite(kept.unionByName(rows), touched)
+
+    def compact(self, small_files: int = 8) -> None:
+        """Rewrite the layout folders that hold more than ``small_files`` small files."""
+        if not self._folder().has_data():
+            return
+        column = self.definition.layout.column
+        files = self.spark.read.load(self.path, "binaryFile").where(F.col("length") < _SMALL_FILE)
+        crowded = files.groupBy(column).count().where(F.col("count") > small_files)
+        partitions = crowded.agg(F.collect_set(column)).first()[0]
+        self._overwrite(self._read_own(partitions), partitions)
 
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _read_own(self, partitions: Sequence | None) -> DataFrame:
+    def _read_own(self, partitions: Collection | None) -> DataFrame:
         if not self._folder().has_data():
             return self._no_rows()
         ddl, layout = self.definition.ddl, self.definition.layout
@@ -93,32 +106,44 @@ class ParquetTable:
         return self._within(self.spark.read.schema(schema).parquet(self.path), partitions)
 
     def _no_rows(self) -> DataFrame:
-        nulls = (f"NULL AS {name}" for name in self.definition.columns)
-        return self.definition.conform(self.spark.range(1).selectExpr(*nulls)).where(F.lit(False))
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.definition.types.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _partition_columns(self) -> list[str]:
         return [self.definition.layout.column] if self.definition.layout else []
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         layout = self.definition.layout
-        return rows.withColumn(layout.column, layout.value()) if layout else rows
+        return rows.selectExpr("*", f"{layout.expression} AS {layout.column}") if layout else rows
 
-    def _within(self, rows: DataFrame, partitions: Sequence | None) -> DataFrame:
+    def _within(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
+        layout = self.definition.layout
+        if not layout:
+            return rows
         if partitions is not None:
-            layout = self.definition.layout
-            wanted = [F.lit(value).cast(layout.data_type) for value in partitions]
-            rows = rows.where(F.col(layout.column).isin(wanted))
-        return rows.select(*self.definition.columns)
+            rows = rows.where(F.col(layout.column).isin(list(partitions)))
+        return rows.drop(layout.column)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection) -> int:
+        """Make ``rows`` the content of their own layout folders and of the given ones."""
+        row_count, filled = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        # A dynamic overwrite leaves alone a folder for which it has no rows.
+        for value in set(map(str, partitions)) - set(map(str, filled)):
+            folder = f"{self.path}/{self.definition.layout.column}={value}"
+            self._no_rows().write.parquet(folder, "overwrite")
+        return row_count
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> tuple[int, list | None]:
+        """Write ``rows``; return their number and the layout folders they went to."""
         rows = self._with_partition(self.definition.conform(rows))
         if self.definition.layout:
             # Unlike repartition, rebalance splits a crowded folder over many tasks.
             rows = rows.hint("rebalance", self.definition.layout.column)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
-        writer.options(**options).partitionBy(*self._partition_columns()).parquet(self.path)
-        return written.get["rows"]
+        measures = F.count("*").alias("rows"), self.definition.partitions().alias("partitions")
+        writer = rows.observe(written, *measures).write.mode(mode).options(**options)
+        writer.partitionBy(*self._partition_columns()).parquet(self.path)
+        return written.get["rows"], written.get["partitions"]
 
 
 class ArchivedTable(ParquetTable):
@@ -138,10 +163,13 @@ class ArchivedTable(ParquetTable):
     def has_data(self) -> bool:
         return True
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        own = self._read_own(partitions)
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         archived = self.spark.read.schema(self.definition.ddl).parquet(self._archive)
-        archived = self._within(self._with_partition(archived), partitions)
+        if partitions is not None:
+            archived = self._within(self._with_partition(archived), partitions)
+        if not self._folder().has_data():
+            return archived
+        own = self._read_own(partitions)
         if self._revisable:
             archived = archived.join(own, list(self.definition.key), "left_anti")
         return own.unionByName(archived)
@@ -158,20 +186,18 @@ class ArchivedTable(ParquetTable):
 class Journal(ParquetTable):
     """A table with a ``batch_id`` column and one folder per batch."""
 
-    def record(self, batch_id: int, rows: DataFrame) -> int:
-        """Store a batch's rows. A replayed batch overwrites its own folder, so it counts once."""
+    def record(self, batch_id: int, rows: DataFrame) -> list | None:
+        """Store a batch's rows, and return the layout folders that they went to.
+
+        A replayed batch overwrites its own folders, so it counts once.
+        """
         batch = rows.withColumn("batch_id", F.lit(batch_id))
-        return self._write(batch, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(batch, "overwrite", partitionOverwriteMode="dynamic")[1]
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows recorded for one batch."""
         return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def read_beside(self, batch_id: int) -> DataFrame:
-        """The rows of all batches in the layout folders that one batch wrote to."""
-        column = self.definition.layout.column
-        return self.read(self._folder().partition_values(column, f"/batch_id={batch_id}"))
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has rows, in a journal without a layout."""
         return Folder(self.spark, f"{self.path}/batch_id={batch_id}").has_data()

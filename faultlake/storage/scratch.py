@@ -5,14 +5,14 @@ made here and removed when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from faultlake.errors import SettingsError
 from faultlake.storage.folders import TemporaryFolder, unique_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 
 
@@ -71,22 +71,13 @@ def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured_snapshot(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """A :func:`snapshot` and the value of one aggregate, taken in the same pass."""
+def measured_snapshot(rows: DataFrame, *measures: Column) -> tuple:
+    """A :func:`snapshot`, followed by the value of each aggregate, taken in the same pass."""
     observation = Observation()
-    stored = snapshot(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    named = (measure.alias(f"measure_{at}") for at, measure in enumerate(measures))
+    return snapshot(rows.observe(observation, *named)), *observation.get.values()
 
 
 def counted_snapshot(rows: DataFrame) -> tuple[DataFrame, int]:
     """A :func:`snapshot` and its number of rows."""
     return measured_snapshot(rows, F.count("*"))
-
-
-def tallied_snapshot(
-    rows: DataFrame, column: str, values: Sequence[str]
-) -> tuple[DataFrame, dict[str, int]]:
-    """A :func:`snapshot` and the number of rows with each of the ``values`` in ``column``."""
-    observation = Observation()
-    tallies = (F.count_if(F.col(column) == value).alias(value) for value in values)
-    return snapshot(rows.observe(observation, *tallies)), observation.get

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from faultlake.errors import SettingsError
+from faultlake.session import side_by_side
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import table_path
 from faultlake.storage.catalog import EQUIPMENT, GOLD, READINGS, SENSORS, SILVER
@@ -28,9 +30,10 @@ class Warehouse:
         database: Database | None = None,
     ):
         if archive_dir and database:
-            raise ValueError("tables in a database cannot continue a Parquet archive")
+            raise SettingsError("tables in a database cannot continue a Parquet archive")
         self.spark = spark
         self.root = root
+        self.database = database
 
         def layer(definition: Definition, archived_as: str | None = None) -> Table:
             if database:
@@ -47,15 +50,31 @@ class Warehouse:
         self.gold = layer(GOLD)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, archive_dir: str | None = None) -> "Warehouse":
+    def temporary(
+        cls, spark: SparkSession, archive_dir: str | None = None, database: Database | None = None
+    ) -> "Warehouse":
         """A new warehouse in the shared scratch folder, gone when the application ends."""
-        return cls(spark, scratch_path(spark, "warehouse"), archive_dir)
+        return cls(spark, scratch_path(spark, "warehouse"), archive_dir, database)
 
     @property
     def layers(self) -> list[Table]:
         """The five layer tables, in the order in which they are loaded."""
         return [self.equipment, self.sensors, self.readings, self.silver, self.gold]
 
+    def create_layers(self) -> None:
+        """Create the layer tables that are missing."""
+        if self.database:
+            # In turn, because tables share database schemas that are created along with them.
+            for table in self.layers:
+                table.create()
+        else:
+            side_by_side(self.spark, *(table.create for table in self.layers))
+
+    def compact(self) -> None:
+        """Merge the small files of the two tables that grow by appends, unless in a database."""
+        if not self.database:
+            side_by_side(self.spark, self.readings.compact, self.silver.compact)
+
     def table(self, definition: Definition) -> ParquetTable:
         """A Parquet table under the root."""
         return ParquetTable(self.spark, self.root, definition)

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.analytics.precursors import escalations
-from faultlake.functions.clock import HOUR, MINUTE, month_of, slot_of, slot_start, span
+from faultlake.functions.clock import (
+    HOUR,
+    MINUTE,
+    month_of,
+    months_spanned,
+    slot_of,
+    slot_start,
+    span,
+)
 from faultlake.functions.messages import has_known_level, is_error
 from faultlake.operators.joins import lookup
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
@@ -89,19 +97,21 @@ def alarm_floods(readings: DataFrame, warehouse: Warehouse, limit: int = 10) ->
         floods = snapshot(floods)
         involved = periods.select(*FLOODS.key, "sensor_id").join(floods, list(FLOODS.key))
         sensors = F.count_distinct("sensor_id").alias("sensors")
-        alerts.upsert(snapshot(involved.groupBy(*floods.columns).agg(sensors)))
+        alerts.upsert(involved.groupBy(*floods.columns).agg(sensors))
 
     return StreamJob("alarm_floods", warehouse, _events(readings), apply)
 
 
-def chattering_sensors(readings: DataFrame, warehouse: Warehouse, min_messages: int = 5) -> StreamJob:
+def chattering_sensors(
+    readings: DataFrame, warehouse: Warehouse, min_messages: int = 5
+) -> StreamJob:
     """Keep each sensor's bursts: ``min_messages`` or more with gaps of at most a minute.
 
     The bursts that reach into a month near a batch are replaced for its sensors, because a late
     row may have joined them. The journal is read for all the months that those bursts span.
     """
     journal, bursts = warehouse.journal(BURST_JOURNAL), warehouse.table(BURSTS)
-    spanned = F.sequence(month_of("started_at"), month_of("ended_at"), F.expr("INTERVAL 1 MONTH"))
+    spanned = months_spanned("started_at", "ended_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         journal.record(batch_id, slot_spans(batch, ["sensor_id"], "ts_utc", BURST_GAP, *_counts()))
@@ -123,7 +133,7 @@ def chattering_sensors(readings: DataFrame, warehouse: Warehouse, min_messages:
             label_sessions(slots, ["sensor_id"], BURST_GAP), ["sensor_id", "session"], *_sums()
         )
         current = runs.where((F.col("messages") >= min_messages) & reaches_near)
-        bursts.upsert(snapshot(current), retired=outdated)
+        bursts.upsert(current, retired=outdated)
 
     return StreamJob("chattering_sensors", warehouse, _events(readings), apply)
 
@@ -137,7 +147,7 @@ def warning_escalations(
     def apply(batch: DataFrame, batch_id: int) -> None:
         recalled = _record_and_recall(journal, batch_id, batch, "sensor_id", horizon)
         relevant = recalled.where(is_error() | _is_affected(F.col("ts_utc")))
-        outcomes.upsert(snapshot(escalations(snapshot(relevant.select(batch.columns)), horizon)))
+        outcomes.upsert(escalations(snapshot(relevant.select(batch.columns)), horizon))
 
     events = _events(readings.where(has_known_level()), "id")
     return StreamJob("warning_escalations", warehouse, events, apply)
@@ -165,10 +175,10 @@ def _record_and_recall(
     turn of a month is filed in both months, so each month's folder is complete in itself.
     """
     time, months = F.col("ts_utc"), _months_around("ts_utc", reach, timedelta(0))
-    journal.record(batch_id, rows.withColumn("filed_in", months))
+    filed = journal.record(batch_id, rows.withColumn("filed_in", months))
     arrived = journal.batch(batch_id).groupBy(key)
     affected = arrived.agg((F.min(time) - span(reach)).alias("since"), F.max(time).alias("until"))
-    history = lookup(journal.read_beside(batch_id), snapshot(affected), [key])
+    history = lookup(journal.read(filed), snapshot(affected), [key])
     return history.where(time.between(F.col("since"), F.col("until") + span(reach)))
 
 

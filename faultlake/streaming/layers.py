@@ -1,6 +1,7 @@
 """Bronze, silver and gold kept current as input arrives, by the same rules as the batch loads."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from faultlake.plans.bronze_loads import prepare_lines
 from faultlake.plans.gold import changes_from
 from faultlake.plans.loading import commit_insert
 from faultlake.plans.silver import extend_silver
+from faultlake.storage.catalog import REFUSED_LINES
 from faultlake.storage.definition import Definition
 from faultlake.storage.scratch import snapshot
 from faultlake.storage.warehouse import Warehouse
@@ -20,6 +22,7 @@ log = logging.getLogger(__name__)
 INGESTED_BATCHES = Definition(
     "live.ingested_batches", "inserted bigint, rejected bigint, batch_id bigint"
 )
+REFUSED_LIVE_LINES = Definition("quarantine.live_lines", f"{REFUSED_LINES.ddl}, batch_id bigint")
 
 
 def log_ingest(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -28,10 +31,11 @@ def log_ingest(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     The table itself remembers which ids were seen, so a repeat is caught however late it comes
     and the stream keeps no state of its own.
     """
-    batches = warehouse.journal(INGESTED_BATCHES)
+    batches, quarantine = map(warehouse.journal, (INGESTED_BATCHES, REFUSED_LIVE_LINES))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load, refused = prepare_lines(batch, warehouse)
+        set_aside = partial(quarantine.record, batch_id)
+        load, refused = prepare_lines(batch, warehouse.readings, set_aside)
         log.info("batch %d: refused lines by reason: %s", batch_id, refused)
         # Logged once and before the append: a replay would find fewer new rows.
         if not batches.has_batch(batch_id):
@@ -62,6 +66,6 @@ def gold_summary(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def apply(batch: DataFrame, _: int) -> None:
         counts = warehouse.bronze().locate(snapshot(batch, warehouse.spark))
-        warehouse.gold.upsert(snapshot(changes_from(warehouse, counts, F.max)))
+        warehouse.gold.upsert(changes_from(warehouse, counts, F.max))
 
     return StreamJob("gold_summary", warehouse, totals, apply, "update")

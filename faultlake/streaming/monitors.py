@@ -60,14 +60,15 @@ def hourly_levels(lines: DataFrame, warehouse: Warehouse, patience: timedelta =
         done = stored.where(F.col("last_batch") >= batch_id)
         counts = counts.withColumn("last_batch", F.lit(batch_id))
         added = per_hour(counts).join(done, "hour_start", "left_anti")
-        hours.upsert(snapshot(per_hour(stored.unionByName(added))))
+        hours.upsert(per_hour(stored.unionByName(added)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        messages = readable_lines(batch).drop("raw_line", "id")
         # One aggregation serves both tables, so the lines are parsed once.
         hour = slot_start(slot_of("ts_utc", HOUR), HOUR).alias("hour_start")
-        late_line = F.when(is_late, F.struct(*batch.columns)).alias("line")
+        late_line = F.when(is_late, F.struct(*messages.columns)).alias("line")
         counts = (F.count_if(counted).alias(name) for name, counted in tallies.items())
-        grouped = snapshot(batch.groupBy(hour, late_line).agg(*counts), warehouse.spark)
+        grouped = snapshot(messages.groupBy(hour, late_line).agg(*counts), warehouse.spark)
         late = grouped.where("line IS NOT NULL").selectExpr("line.*", "late_lines AS copies")
         side_by_side(
             warehouse.spark,
@@ -75,8 +76,7 @@ def hourly_levels(lines: DataFrame, warehouse: Warehouse, patience: timedelta =
             lambda: late_lines.record(batch_id, late.withColumn("id", message_id())),
         )
 
-    messages = readable_lines(lines).drop("raw_line", "id")
-    return StreamJob("hourly_levels", warehouse, messages, apply)
+    return StreamJob("hourly_levels", warehouse, lines, apply)
 
 
 def sensor_status(readings: DataFrame, warehouse: Warehouse) -> StreamJob:

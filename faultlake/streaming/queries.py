@@ -3,68 +3,53 @@
 Every function writes to a temporary warehouse and returns the table that the stream maintains.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlake.sources.dataset import stream_table
-from faultlake.storage.catalog import GOLD, READINGS, SILVER
-from faultlake.storage.definition import Definition
 from faultlake.storage.warehouse import Warehouse
-from faultlake.streaming import alarms, layers, monitors
-from faultlake.streaming.runner import StreamJob
+from faultlake.streaming.jobs import STREAMS, Stream
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arriving log lines add to bronze, each once."""
-    return _caught_up(spark, data_dir, "log_lines", layers.log_ingest, READINGS)
+    return _caught_up(spark, data_dir, STREAMS["log_ingest"])
 
 
 def stream_silver_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, fed by arriving readings."""
-    return _caught_up(spark, data_dir, "bronze_readings", layers.silver_failures, SILVER)
+    return _caught_up(spark, data_dir, STREAMS["silver_failures"])
 
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table, kept current by arriving readings."""
-    return _caught_up(spark, data_dir, "bronze_readings", layers.gold_summary, GOLD)
+    return _caught_up(spark, data_dir, STREAMS["gold_summary"])
 
 
 def stream_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, warnings, other levels and late lines for each hour of the live log."""
-    job, table = monitors.hourly_levels, monitors.HOURLY_LEVELS
-    return _caught_up(spark, data_dir, "log_lines", job, table).drop("last_batch")
+    return _caught_up(spark, data_dir, STREAMS["hourly_levels"]).drop("last_batch")
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest message and running counts."""
-    job, table = monitors.sensor_status, monitors.SENSOR_STATUS
-    return _caught_up(spark, data_dir, "bronze_readings", job, table)
+    return _caught_up(spark, data_dir, STREAMS["sensor_status"])
 
 
 def stream_alarm_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute periods in which one piece of equipment sent more than ten messages."""
-    return _caught_up(spark, data_dir, "bronze_readings", alarms.alarm_floods, alarms.FLOODS)
+    return _caught_up(spark, data_dir, STREAMS["alarm_floods"])
 
 
 def stream_chattering_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which a sensor fired again and again in quick succession."""
-    return _caught_up(spark, data_dir, "bronze_readings", alarms.chattering_sensors, alarms.BURSTS)
+    return _caught_up(spark, data_dir, STREAMS["chattering_sensors"])
 
 
 def stream_warning_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warning with the error that followed on its sensor within an hour, if any."""
-    job, table = alarms.warning_escalations, alarms.ESCALATIONS
-    return _caught_up(spark, data_dir, "bronze_readings", job, table)
+    return _caught_up(spark, data_dir, STREAMS["warning_escalation"])
 
 
-def _caught_up(
-    spark: SparkSession,
-    data_dir: str,
-    source: str,
-    job: Callable[[DataFrame, Warehouse], StreamJob],
-    table: Definition,
-) -> DataFrame:
+def _caught_up(spark: SparkSession, data_dir: str, stream: Stream) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
-    job(stream_table(spark, data_dir, source), warehouse).catch_up()
-    return warehouse.table(table).read()
+    stream.job(data_dir, warehouse).catch_up()
+    return warehouse.table(stream.target).read()

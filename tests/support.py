@@ -43,7 +43,8 @@ def add_rows(data_dir: Path | str, name: str, rows: Sequence[tuple]) -> None:
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
