@@ -9,6 +9,7 @@ from faultlake.analytics.episodes import episode_spans, spells
 from faultlake.functions.clock import DAY, HOUR, elapsed, moment, whole_units
 from faultlake.functions.statistics import array_sum, bind, is_constant
 from faultlake.operators.joins import lookup
+from faultlake.operators.sizing import shuffle_width
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
 
@@ -66,6 +67,8 @@ def weibull_fits(bronze: Bronze, report_date: date) -> DataFrame:
             F.sum(F.when(completed, shortfall)).alias("completed_shortfall"),
         )
     )
+    # Solving is slow for so few bytes; a stated width keeps Spark from merging the partitions.
+    pools = pools.repartition(shuffle_width(pools), "group_name")
     pooled = pools.groupBy("group_name", "longest").agg(
         F.sum(completed).alias("completed"),
         F.sum("spells").alias("spells"),

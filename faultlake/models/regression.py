@@ -16,13 +16,17 @@ _RIDGE = 1e-3
 _MIN_EXAMPLES = 20
 
 
-def fit_chance(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """The chance of a boolean ``outcome``, by logistic regression."""
-    hits, misses = training.agg(F.count_if(outcome), F.count_if(~outcome)).first()
+def fit_chance(
+    training: DataFrame, features: Sequence[Column], outcome: Column, weight: str | None = None
+) -> Column:
+    """The chance of ``outcome``, by logistic regression; a row counts ``weight`` times."""
+    copies = (F.col(weight) if weight else F.lit(1)).alias("weight")
+    examples = training.select(_vector(features), outcome.cast("int").alias("label"), copies)
+    sums = examples.selectExpr("sum(label * weight)", "sum((1 - label) * weight)").first()
+    hits, misses = (total or 0 for total in sums)
     if min(hits, misses) < _MIN_EXAMPLES:
         return F.lit((hits + 1) / (hits + misses + 2))
-    examples = training.select(_vector(features), outcome.cast("int").alias("label"))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(examples)
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-5, weightCol="weight").fit(examples)
     return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 

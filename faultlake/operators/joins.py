@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.operators.sizing import fits_broadcast
+from faultlake.operators.sizing import fits_broadcast, shuffle_width
 
 # A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
@@ -34,7 +34,7 @@ def salted_join(
 
     A row's salt is the partition it comes from, so a retried task gives it the same one.
     """
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_width(facts)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(salts))

@@ -55,15 +55,16 @@ def _means(points: DataFrame, features: Sequence[str], now: Column, before: Colu
     labelled = points.select(*features, now.alias("cluster"), before.alias("before"))
     stayed = F.count_if(F.col("cluster") == F.col("before")).alias("stayed")
     averages = (F.avg(name).alias(name) for name in features)
-    return labelled.groupBy("cluster").agg(stayed, *averages).collect()
+    return sorted(labelled.groupBy("cluster").agg(stayed, *averages).collect())
 
 
 def _nearest(means: list[Row], features: Sequence[str]) -> Column:
     """Of |x - m|^2 = |x|^2 - 2 x.m + |m|^2, only the last two terms differ between means."""
 
-    def option(mean: Row) -> str:
-        terms = [f"{-2 * mean[name]!r}D * {name}" for name in features]
-        length = sum(mean[name] ** 2 for name in features)
-        return f"struct({length!r}D + {' + '.join(terms)} AS cost, {mean['cluster']} AS cluster)"
+    def cost(mean: Row) -> str:
+        terms = (f"{-2 * mean[name]!r}D * {name}" for name in features)
+        return " + ".join([f"{sum(mean[name] ** 2 for name in features)!r}D", *terms])
 
-    return F.expr(f"array_min(array({', '.join(map(option, means))})).cluster")
+    costs = F.expr(f"array({', '.join(map(cost, means))})")
+    clusters = F.lit([mean["cluster"] for mean in means])
+    return F.element_at(clusters, F.array_position(costs, F.array_min(costs)).cast("int"))

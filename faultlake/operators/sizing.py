@@ -19,6 +19,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return planned_size(frame) <= limit
 
 
+def shuffle_width(frame: DataFrame) -> int:
+    """The number of partitions that a shuffle has before small ones are merged."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores before costly work on each row; leave a large one."""
     if rows.isStreaming:

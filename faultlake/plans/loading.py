@@ -31,13 +31,17 @@ class RefusedInputError(DataError):
 
 @dataclass(frozen=True)
 class Load:
-    """The ``rows`` that a load writes to ``table``, and how much it set aside."""
+    """The ``rows`` that a load writes to ``table``, and how much it set aside.
+
+    ``partitions`` are the table's layout folders that the input fell in, if they are known.
+    """
 
     table: Table
     rows: DataFrame
     row_count: int
     quarantined: int = 0
     skipped_folders: int = 0
+    partitions: Collection | None = None
 
     def preview(self) -> DataFrame:
         """The first rows by key."""
@@ -69,7 +73,7 @@ def prepare_insert(
     candidates, stored = (rows.withColumn("_hash", key_hash) for rows in (candidates, stored))
     winners = first_per_key(candidates, key, prefer) if prefer else candidates
     rows = snapshot(definition.conform(winners.join(stored, key, "left_anti")))
-    return Load(table, rows, definition.check(rows))
+    return Load(table, rows, definition.check(rows), partitions=partitions)
 
 
 def commit_insert(load: Load) -> Load:

@@ -46,10 +46,12 @@ def extend_silver(warehouse: Warehouse, readings: DataFrame) -> Load:
 def backfill_silver(deliveries: Deliveries, warehouse: Warehouse, closed_before: date) -> Load:
     """Load the delivered logs and fold their late failures into the months already closed.
 
-    If the job stops between the two writes, the next :func:`load_silver` makes up for it.
+    All stored errors of the months that the logs touch are offered to silver, not only the new
+    ones. A backfill that stopped between its two writes is thus finished by the next.
     """
-    inserted = warehouse.bronze().with_readings(load_logs(deliveries, warehouse).rows)
-    return extend_silver(warehouse, inserted.before(closed_before).readings)
+    months = load_logs(deliveries, warehouse).partitions
+    touched = warehouse.bronze().with_readings(warehouse.readings.read(months))
+    return extend_silver(warehouse, touched.before(closed_before).readings)
 
 
 def quarantine_orphans(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from faultlake.functions.text import matches_glob
 from faultlake.operators.joins import lookup
 from faultlake.sources.dataset import read_table
 from faultlake.sources.records import OK, is_ok, scan_equipment_lists, scan_sensor_maps
+from faultlake.storage.scratch import snapshot
 
 EQUIPMENT_LIST = "equipment"
 SENSOR_MAP = "sensor_map"
@@ -22,6 +23,7 @@ FILE_PATTERNS = {
     LOG: "*equipment_failure_sensors*.txt",
 }
 _SCANS = {EQUIPMENT_LIST: scan_equipment_lists, SENSOR_MAP: scan_sensor_maps}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -43,26 +45,28 @@ class Deliveries:
 
         A file's id is a hash of its path, and it landed when it was last modified.
         """
-        path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        landed_at = in_utc(F.col("_metadata.file_modification_time"))
-
-        def listing(text: Column) -> DataFrame:
-            found = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-            return found.select(
-                F.xxhash64(path).alias("file_id"),
-                F.regexp_replace(path, "/[^/]*$", "").alias("folder"),
-                name.alias("file_name"),
-                landed_at.alias("landed_at"),
-                text.cast("string").alias("file_text"),
-            )
-
+        path = _plain_path("_metadata.file_path").alias("path")
+        landed_at = in_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+        found = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
         # Only lists and maps are read whole; a log may be far too large for that.
-        files = listing(F.lit(None)).where(_is_kind(LOG))
-        for kind in _SCANS:
-            files = files.union(listing(F.col("content")).where(_is_kind(kind)))
+        name = "_metadata.file_name"
+        read_whole = _is_kind(EQUIPMENT_LIST, name) | _is_kind(SENSOR_MAP, name)
+        text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text")
+        scanned = found.where(read_whole).select(path, landed_at, text)
+        scanned = scanned.union(found.where(~read_whole).select(path, landed_at, F.lit(None)))
+        # A scan passes over empty files, so the names come from Spark's listing.
+        listed = spark.createDataFrame(found.inputFiles(), "string")
+        listed = listed.select(_plain_path("value").alias("path"))
+        files = listed.join(scanned, "path", "left").select(
+            F.xxhash64("path").alias("file_id"),
+            F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            "landed_at",
+            F.when(F.isnull("landed_at"), "").otherwise(F.col("file_text")).alias("file_text"),
+        )
         logs = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERNS[LOG])
         lines = logs.select(F.xxhash64(path), landed_at, "value")
-        return cls(files, lines.toDF("file_id", "received_at", "raw_line"))
+        return cls(snapshot(files), lines.toDF("file_id", "received_at", "raw_line"))
 
     def inventory(self) -> DataFrame:
         """For every folder and input kind, how many files match and which one is selected."""
@@ -114,5 +118,10 @@ class Deliveries:
         return folders.where(F.col("matches") == 1).select("file_id")
 
 
-def _is_kind(kind: str) -> Column:
-    return matches_glob(F.col("file_name"), FILE_PATTERNS[kind])
+def _is_kind(kind: str, name: str = "file_name") -> Column:
+    return matches_glob(F.col(name), FILE_PATTERNS[kind])
+
+
+def _plain_path(uri: str) -> Column:
+    """One spelling for ``file:/a`` and ``file:///a``; Spark uses both."""
+    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/"))

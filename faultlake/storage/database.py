@@ -1,19 +1,20 @@
 """Tables in a relational database, reached over JDBC.
 
-The SQL here is accepted by both PostgreSQL and Derby. Times travel as text, because JDBC
-timestamps pass through the JVM's time zone.
+Spark's tasks commit one by one. They therefore fill a work table, in parallel and in batches,
+which one transaction then copies: readers never see half a write, and a failed one leaves nothing.
+
+The SQL is meant for PostgreSQL and Derby. Times travel as text, because JDBC timestamps pass
+through the JVM's time zone.
 """
 
-import logging
 import os
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,8 @@ from faultlake.storage.definition import Definition
 from faultlake.storage.folders import unique_path
 from faultlake.storage.scratch import snapshot
 
-log = logging.getLogger(__name__)
-
 BATCH_ROWS = 1000
 SLICES = 10
-WRITE_ATTEMPTS = 3
 
 _TIME = "timestamp_ntz"
 _SQL_TYPES = {
@@ -36,13 +34,18 @@ _SQL_TYPES = {
     "double": "DOUBLE PRECISION",
     _TIME: "TIMESTAMP",
 }
+# Day and clock are cast apart, because Derby would move a whole time out of a daylight-saving gap.
+_TIME_TO_TEXT = (
+    "CAST(CAST({0} AS DATE) AS CHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS CHAR(8))"
+    " || SUBSTR(CAST({0} AS VARCHAR(32)), 20)"
+)
 # Spark's JDBC options and the environment variables that may set them, in order of preference.
 _OPTION_VARIABLES = {
     "user": ("FAULTLAKE_JDBC_USER", "POSTGRES_USER"),
     "password": ("FAULTLAKE_JDBC_PASSWORD", "POSTGRES_PASSWORD"),
     "driver": ("FAULTLAKE_JDBC_CLASS",),
 }
-# PostgreSQL turns text into a timestamp or an enum only if it is sent without a type.
+# PostgreSQL turns text into an enum only if it is sent without a type.
 _POSTGRES_OPTIONS = {"driver": "org.postgresql.Driver", "stringtype": "unspecified"}
 
 
@@ -78,6 +81,11 @@ class Database:
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:{unique_path('faultlake', 'database')};create=true")
 
+    @property
+    def text_to_time(self) -> str:
+        """The SQL template that reads text as a time; Derby's cast would use the JVM's zone."""
+        return "TIMESTAMP({0})" if self.url.startswith("jdbc:derby:") else "CAST({0} AS TIMESTAMP)"
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
         """A ``java.sql.Statement`` for SQL that Spark has no API for; all of it applies or none."""
@@ -132,66 +140,69 @@ class DatabaseTable:
 
         A database has no layout folders, so ``partitions`` narrows nothing.
         """
-        columns = ", ".join(
-            f"{_time_as_text(name)} AS {name}_text, {name}" if name in self._times else name
-            for name in self.definition.columns
-        )
+        columns = self._columns(_TIME_TO_TEXT + " AS {0}_text, {0}")
         rows = self._query(f"SELECT {columns} FROM {self.definition.name}", self._slices())
-        return self.definition.conform(
-            rows.withColumns({name: F.col(f"{name}_text") for name in self._times})
-        )
+        # Only the times are cast: even one from VARCHAR to string would hold a filter back.
+        times = {name: F.col(f"{name}_text").cast(_TIME) for name in self._times}
+        names = self.definition.columns
+        return rows.withColumns(times).select(*names).toDF(*names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``: here, all of them."""
         return self.read()
 
     def append(self, rows: DataFrame) -> int:
-        """Insert ``rows``, whose keys must be new, and return their number.
-
-        Every task commits on its own. If its executor is lost just after the commit, Spark's
-        retry runs into the primary key; the write then goes on with the rows still missing.
-        """
-        missing = rows = self.definition.conform(rows)
-        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-            try:
-                self._insert(missing)
-                break
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
-                log.warning("%s: write interrupted, resuming", self.definition.name)
-                missing = rows.join(self.read(), rows.columns, "left_anti")
-        return rows.count()
+        """Insert ``rows``, whose keys must be new, and return their number."""
+        with self._staged(rows) as (_, insert), self._locked() as sql:
+            return sql.executeLargeUpdate(insert)
 
     def replace(self, rows: DataFrame) -> int:
         """Empty and refill the table. It is never dropped, so its types and key remain."""
-        with self.database.transaction(self.spark) as sql:
+        with self._staged(rows) as (_, insert), self._locked() as sql:
             sql.execute(f"TRUNCATE TABLE {self.definition.name}")
-        return self.append(rows)
+            return sql.executeLargeUpdate(insert)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or update ``rows`` by key: load a work table, then merge it in one transaction."""
-        target, columns = self.definition.name, ", ".join(self.definition.columns)
-        work = f"{target}_{uuid4().hex[:12]}"
+        """Insert or update ``rows`` by key."""
+        target = self.definition.name
         same_key = " AND ".join(f"fresh.{name} = {target}.{name}" for name in self.definition.key)
-        is_replaced = f"EXISTS (SELECT 1 FROM {work} AS fresh WHERE {same_key})"
-        staging = DatabaseTable(self.spark, self.database, replace(self.definition, name=work))
-        staging.create()
+        with self._staged(snapshot(rows)) as (work, insert), self._locked() as sql:
+            is_replaced = f"EXISTS (SELECT 1 FROM {work} AS fresh WHERE {same_key})"
+            sql.execute(f"DELETE FROM {target} WHERE {is_replaced}")
+            sql.execute(insert)
+
+    @contextmanager
+    def _locked(self) -> Iterator[JavaObject]:
+        with self.database.transaction(self.spark) as sql:
+            sql.execute(f"LOCK TABLE {self.definition.name} IN EXCLUSIVE MODE")
+            yield sql
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, str]]:
+        """Load ``rows`` into a new work table; give its name and the statement that copies it."""
+        target, work = self.definition.name, f"{self.definition.name}_{uuid4().hex[:12]}"
+        as_text = self._columns("CAST({0} AS VARCHAR(32)) AS {0}")
+        with self.database.transaction(self.spark) as sql:
+            sql.execute(f"CREATE TABLE {work} AS SELECT {as_text} FROM {target} WITH NO DATA")
         try:
-            staging.append(snapshot(rows))
-            with self.database.transaction(self.spark) as sql:
-                sql.execute(f"DELETE FROM {target} WHERE {is_replaced}")
-                sql.execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {work}")
+            texts = {name: F.col(name).cast("string") for name in self._times}
+            rows = self.definition.conform(rows).withColumns(texts)
+            rows.write.jdbc(self.database.url, work, "append", self._options)
+            # A task that is lost just after its commit is run again and writes its rows twice.
+            staged = self._query(f"SELECT COUNT(*) AS staged FROM {work}").first()[0]
+            select = "SELECT" if staged == rows.count() else "SELECT DISTINCT"
+            values = self._columns(self.database.text_to_time)
+            yield work, f"INSERT INTO {target} ({self._columns()}) {select} {values} FROM {work}"
         finally:
             with self.database.transaction(self.spark) as sql:
                 sql.execute(f"DROP TABLE {work}")
 
-    def _insert(self, rows: DataFrame) -> None:
-        # Each connection fills its own stretch of the key index, in order.
-        key = self.definition.key
-        ordered = rows.repartitionByRange(SLICES, *key).sortWithinPartitions(*key)
-        as_text = ordered.withColumns({name: F.col(name).cast("string") for name in self._times})
-        as_text.write.jdbc(self.database.url, self.definition.name, "append", self._options)
+    def _columns(self, time_template: str = "{0}") -> str:
+        """The list of columns, with each time column put into the template."""
+        return ", ".join(
+            time_template.format(name) if name in self._times else name
+            for name in self.definition.columns
+        )
 
     def _query(self, sql: str, slices: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(
@@ -228,13 +239,6 @@ class DatabaseTable:
         return column, [str(low + (high - low) * part // SLICES) for part in parts]
 
 
-def _time_as_text(column: str) -> str:
-    """Day and clock are cast apart: Derby would move a whole time out of a daylight-saving gap."""
-    day = f"CAST(CAST({column} AS DATE) AS CHAR(10))"
-    clock = f"CAST(CAST({column} AS TIME) AS CHAR(8))"
-    return f"{day} || ' ' || {clock} || SUBSTR(CAST({column} AS VARCHAR(32)), 20)"
-
-
 def create_statement(definition: Definition) -> str:
     """The ``CREATE TABLE`` statement with all of a definition's rules."""
     columns = [

@@ -121,8 +121,9 @@ def chattering_sensors(
         # A run too short to be stored as a burst ends within this distance of a row it joins.
         reach = BURST_GAP * (min_messages + 1)
         months = arrived.select(_months_around("started_at", reach, reach).alias("started_at"))
-        months, near = measured_snapshot(months.distinct(), F.collect_list("started_at"))
-        reaches_near = F.exists(spanned, lambda month: month.isin(near))
+        first_days = F.collect_list(F.unix_date("started_at"))
+        months, near = measured_snapshot(months.distinct(), first_days)
+        reaches_near = F.exists(spanned, lambda month: F.unix_date(month).isin(near))
         outdated = lookup(bursts.read().where(reaches_near), sensors, ["sensor_id"], "left_semi")
         outdated = snapshot(outdated)
 

@@ -19,7 +19,7 @@ ZONE = "America/New_York"
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
                 f"-Duser.timezone={ZONE} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

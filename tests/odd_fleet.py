@@ -5,19 +5,18 @@ common. They crowd around turns of months, a daylight-saving gap and the dates t
 One sensor writes about a third of the readings.
 """
 
-import json
 from datetime import timedelta
 from itertools import count
 from math import inf, nan
 from random import Random
 
 from tests.odd_input import EQUIPMENT_LISTS, READABLE_LINES, SENSOR_MAPS, UNREADABLE_LINES
-from tests.support import at, log_line, reading
+from tests.support import at, equipment_list, log_line, reading, sensor_map
 
 HOT_SENSOR = 417
 
 _GROUPS = ["UTILITIES"] * 4 + ["utilities", "UTILITIES ", "G\xc1S", "GA\u0301S", "", "Water"]
-_NAMES = ["Pump", "pump ", "COMPRESSOR"] * 2 + ["", "V\xe1lvula", "\U0001f6e2", "\uffee", "x" * 900]
+_NAMES = ["Pump", "pump ", "COMPRESSOR"] * 2 + ["", "\xe1gua", "\U0001f6e2", "\uffee", "x" * 900]
 _LEVELS = ["ERROR"] * 9 + ["WARNING"] * 7 + ["error", "ERROR ", "INFO", ""]
 _ODD_VALUES = [nan, inf, -inf, 0.0, -0.0, -40.0, 1e6]
 _MOMENTS = [
@@ -99,14 +98,12 @@ def _files(random):
     folders += [{"equipment_sensors.csv": text} for text in SENSOR_MAPS]
     for _ in range(12):
         keys = random.choices(_EQUIPMENT_IDS + _UNKNOWN_EQUIPMENT[:1] * 3 + [70, 71], k=6)
-        fields = ("equipment_id", "name", "group_name")
-        records = [dict(zip(fields, _equipment(random, key), strict=True)) for key in keys]
         mapped = [HOT_SENSOR, *random.choices(_SENSOR_IDS + _UNKNOWN_SENSORS[:2] * 4, k=10)]
-        lines = [f"{random.choice([1, 7, 70, 91])},{sensor}" for sensor in mapped]
+        placed = [(random.choice([1, 7, 70, 91]), sensor) for sensor in mapped]
         folders.append(
             {
-                "site_equipment.json": json.dumps(records, indent=1),
-                "equipment_sensors_v2.csv": "\n".join(["equipment_id,sensor_id", *lines]),
+                "site_equipment.json": equipment_list(*(_equipment(random, key) for key in keys)),
+                "equipment_sensors_v2.csv": sensor_map(*placed),
                 "equipment_failure_sensors.txt": None,
                 ".equipment.json": "[]",
                 "Equipment.json": "[]",

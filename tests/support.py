@@ -1,14 +1,17 @@
 """Comparing frames with each other and with SQL, and building small data folders."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.sources.dataset import SCHEMAS, table_path
 
@@ -16,6 +19,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
     "float": pa.float32(),
+    "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -37,14 +41,42 @@ def log_line(sensor, time, level="ERROR", temperature="20", vibration="100"):
     return f"[{time}]\t{level}\tsensor[{sensor}]:\t{metrics}"
 
 
+def equipment_list(*records: tuple) -> str:
+    """The JSON text of records of id, name and group."""
+    fields = ("equipment_id", "name", "group_name")
+    return json.dumps([dict(zip(fields, record, strict=True)) for record in records], indent=1)
+
+
+def sensor_map(*records: tuple) -> str:
+    """The CSV text of records of equipment id and sensor id."""
+    return "\n".join(["equipment_id,sensor_id", *(f"{one},{other}" for one, other in records)])
+
+
+def deliver(folder: Path, equipment=(), sensors=(), lines=()) -> None:
+    """Write the three files of a delivery."""
+    folder.mkdir(parents=True)
+    (folder / "equipment.json").write_text(equipment_list(*equipment))
+    (folder / "equipment_sensors.csv").write_text(sensor_map(*sensors))
+    (folder / "equipment_failure_sensors.txt").write_text("\n".join(lines), encoding="utf-8")
+
+
+def frame_of(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A frame of the given rows that, unlike one made from a list, needs no Python workers."""
+    return spark.createDataFrame(_arrow_table(rows, ddl), ddl)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def add_rows(data_dir: Path | str, name: str, rows: Sequence[tuple]) -> None:
     """Add one Parquet file to a table of a data folder."""
-    columns = (column.split() for column in SCHEMAS[name].split(","))
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, schema)
+    table = _arrow_table(rows, SCHEMAS[name])
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
@@ -93,6 +125,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _arrow_table(rows: Sequence[tuple], ddl: str) -> pa.Table:
+    columns = (column.split() for column in ddl.split(","))
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
