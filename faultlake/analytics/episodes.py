@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from faultlake.functions.clock import HOUR, MINUTE, elapsed, moment, months_spanned
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from faultlake.sources.bronze import Bronze
+from faultlake.storage.scratch import snapshot
 
 EPISODE_GAP = timedelta(minutes=30)
 
@@ -27,7 +28,7 @@ def episode_spans(bronze: Bronze) -> DataFrame:
 def sensor_slots(failures: DataFrame, *measures: Column) -> DataFrame:
     """Failures aggregated per sensor and half hour, with the start of their ``episode``."""
     by, counted = ["equipment_id", "sensor_id"], F.count("*").alias("failures")
-    cells = slot_spans(failures, by, "ts_utc", EPISODE_GAP, counted, *measures)
+    cells = snapshot(slot_spans(failures, by, "ts_utc", EPISODE_GAP, counted, *measures))
     slots = merge_spans(cells, ["equipment_id", "slot"])
     labels = label_sessions(slots, ["equipment_id"], EPISODE_GAP)
     labels = labels.select("equipment_id", "slot", F.col("session").alias("episode"))

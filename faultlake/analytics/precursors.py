@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.analytics.episodes import episode_spans
 from faultlake.functions.clock import DAY, HOUR, WEEK, elapsed, slot_of, span
-from faultlake.functions.messages import is_error, is_finite, is_warning
-from faultlake.operators.asof import asof_join
+from faultlake.functions.messages import has_known_level, is_error, is_finite, is_warning
+from faultlake.operators.asof import nearest_offers
 from faultlake.operators.joins import lookup
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
@@ -16,20 +16,14 @@ from faultlake.storage.scratch import snapshot
 
 def lead_times(readings: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
     """Each error with its sensor's last warning within ``horizon``, and the notice it gave."""
-    errors = readings.where(is_error()).select("id", "sensor_id", "ts_utc")
-    warnings = _warnings(readings)
-    matched = asof_join(errors, warnings, ["sensor_id"], "ts_utc", "warned_at", strict=True)
-    return _within(matched, errors.columns, "warning_id", "lead_seconds", horizon)
+    matched = _nearest_within(readings, is_warning(), horizon, forward=False)
+    return matched.toDF("id", "sensor_id", "ts_utc", "warning_id", "lead_seconds")
 
 
 def escalations(readings: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     """Each warning with its sensor's next error within ``horizon``, and the delay until then."""
-    warnings = _warnings(readings)
-    errors = readings.where(is_error()).selectExpr("id AS error_id", "sensor_id", "ts_utc")
-    matched = asof_join(
-        warnings, errors, ["sensor_id"], "warned_at", "ts_utc", forward=True, strict=True
-    )
-    return _within(matched, warnings.columns, "error_id", "delay_seconds", horizon)
+    matched = _nearest_within(readings, is_error(), horizon, forward=True)
+    return matched.toDF("warning_id", "sensor_id", "warned_at", "error_id", "delay_seconds")
 
 
 def warning_value(readings: DataFrame, horizon: timedelta = DAY) -> DataFrame:
@@ -80,17 +74,17 @@ def conditions_before_episodes(bronze: Bronze, lookback: timedelta = DAY) -> Dat
     )
 
 
-def _warnings(readings: DataFrame) -> DataFrame:
-    warnings = readings.where(is_warning())
-    return warnings.selectExpr("id AS warning_id", "sensor_id", "ts_utc AS warned_at")
-
-
-def _within(
-    matched: DataFrame, kept: list[str], partner: str, seconds: str, horizon: timedelta
+def _nearest_within(
+    readings: DataFrame, is_partner: Column, horizon: timedelta, forward: bool
 ) -> DataFrame:
-    """Blank the partner of a warning and error that lie further apart than ``horizon``."""
-    gap = elapsed("warned_at", "ts_utc")
-    close = gap <= horizon.total_seconds()
-    return matched.select(
-        *kept, F.when(close, F.col(partner)).alias(partner), F.when(close, gap).alias(seconds)
+    """The messages of one level, with the id of and the seconds to the nearest of the other."""
+    events = readings.where(has_known_level()).select(
+        "id", "sensor_id", "ts_utc", is_partner.alias("is_partner")
+    )
+    matched = nearest_offers(
+        events, ["sensor_id"], "ts_utc", F.col("is_partner"), forward=forward, strict=True
     )
+    gap = F.abs(elapsed("ts_utc", "nearest.ts_utc"))
+    close = gap <= horizon.total_seconds()
+    partner = F.when(close, F.col("nearest.id"))
+    return matched.select("id", "sensor_id", "ts_utc", partner, F.when(close, gap))

@@ -9,6 +9,7 @@ from faultlake.functions.messages import METRICS, is_finite
 from faultlake.functions.statistics import sample_deviation
 from faultlake.operators.series import Series
 from faultlake.sources.bronze import Bronze
+from faultlake.storage.scratch import snapshot
 
 
 def finite_values(readings: DataFrame, kept: Sequence[str]) -> DataFrame:
@@ -38,7 +39,8 @@ def failure_percentiles(bronze: Bronze, percents: Sequence[int] = (50, 95, 99))
     are numbered in order instead, and only the neighbours of each percentile are picked.
     """
     key = ["equipment_id", "metric"]
-    values = finite_values(bronze.failures(), ["equipment_id", "ts_utc"])
+    values = snapshot(finite_values(bronze.failures(), ["equipment_id", "ts_utc"]))
+    # The time lets a long run of equal values be cut between tasks.
     in_order = Series.of(values, key, ["value", "ts_utc"])
     numbered = in_order.running_sum("number", F.lit(1), total="value_count").frame()
 

@@ -1,13 +1,39 @@
-"""As-of joins: each row meets the nearest earlier, or later, row of another table."""
+"""As-of matching: each row meets the nearest earlier, or later, offer of its key.
+
+Rows and offers pass through one ordered series, so no row is ever paired with several others.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.operators.series import Series
 
 
+def nearest_offers(
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    is_offer: Column,
+    *,
+    forward: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Every event that is no offer, with the ``nearest`` offer of its key as a struct, or null.
+
+    That is the latest offer not after it or, with ``forward``, the earliest not before it.
+    ``strict`` rules out equal times, and an offer without a time matches when no other does.
+    Among offers of one time the lowest wins, column by column.
+    """
+    others = [name for name in events.columns if name not in [*key, time]]
+    towards = F.desc_nulls_first(time) if forward else F.asc_nulls_first(time)
+    goes_last = is_offer if strict else ~is_offer
+    series = Series.of(events, key, [towards, goes_last, *map(F.desc, others)])
+    offer = F.when(is_offer, F.struct(time, *others))
+    return series.running_last("nearest", offer).frame().where(~is_offer)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -18,33 +44,15 @@ def asof_join(
     forward: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Every ``left`` row, once, with the columns of the nearest ``right`` row of its key.
+    """Every ``left`` row, once, with the columns of its nearest ``right`` row.
 
-    The match is the latest row not after it or, with ``forward``, the earliest not before it.
-    ``strict`` rules out equal times, and a null ``right_time`` matches when nothing else does.
-    Among right rows of one time the lowest wins, column by column. Both sides are merged into
-    one ordered series, so no row is ever paired with more than one other.
+    The sides may share no column but the key. See :func:`nearest_offers` for the options.
     """
-    own = [name for name in left.columns if name not in key]
-    offered = [name for name in right.columns if name not in key]
-    askers = left.select(
-        *key,
-        F.col(left_time).alias("_time"),
-        F.lit(not strict).alias("_goes_last"),
-        F.struct(*own).alias("_own"),
-    )
-    offers = right.select(
-        *key,
-        F.col(right_time).alias("_time"),
-        F.lit(strict).alias("_goes_last"),
-        F.struct(*offered).alias("_offer"),
-    )
-    towards = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
-    merged = Series.of(
-        askers.unionByName(offers, allowMissingColumns=True),
-        key,
-        [towards, "_goes_last", F.desc("_offer"), "_own"],
+    askers = left.withColumns({"_time": F.col(left_time), "_is_offer": F.lit(False)})
+    offers = right.withColumns({"_time": F.col(right_time), "_is_offer": F.lit(True)})
+    events = askers.unionByName(offers, allowMissingColumns=True)
+    matched = nearest_offers(
+        events, key, "_time", F.col("_is_offer"), forward=forward, strict=strict
     )
-    matched = merged.running_last("_match", F.col("_offer")).frame()
-    asked = matched.where(F.col("_own").isNotNull()).select(*key, "_own.*", "_match.*")
-    return asked.select(*left.columns, *offered)
+    offered = (f"nearest.{name}" for name in right.columns if name not in key)
+    return matched.select(*left.columns, *offered)

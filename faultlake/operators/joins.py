@@ -9,6 +9,7 @@ from faultlake.operators.sizing import fits_broadcast, shuffle_width
 
 # A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
+_LANES = 512
 
 
 def lookup(
@@ -22,11 +23,26 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(dimension, list(on), how)
     fingerprint = f"xxhash64({', '.join(on)})"
-    hot = facts.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    hot = hot_values(facts, fingerprint)
     is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
     return salted_join(facts, dimension, on, is_hot, how)
 
 
+def hot_values(rows: DataFrame, expression: str) -> list:
+    """The values of a SQL expression that over ``HOT_SHARE`` of the rows have, from sketches.
+
+    The tasks' sketches are merged in two steps, so that no task has to take them all.
+    """
+    most = int(1 / HOT_SHARE)
+    sketch = F.expr(f"approx_top_k_accumulate({expression}, {4 * most}) AS sketch")
+    lanes = rows.groupBy(F.spark_partition_id() % _LANES).agg(F.count("*").alias("size"), sketch)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch), {most}) AS top"
+    # The constant key makes no rows give no group; combining no sketches would be an error.
+    overall = lanes.groupBy(F.lit("all")).agg(F.sum("size").alias("size"), F.expr(merged))
+    hot = overall.select("size", F.inline("top")).where(f"count > {HOT_SHARE} * size")
+    return [row["item"] for row in hot.collect()]
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], is_hot: Column, how: str = "inner"
 ) -> DataFrame:

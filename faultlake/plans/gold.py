@@ -67,6 +67,8 @@ def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Load:
     failures = warehouse.silver.read() if silver is None else silver
     summary = snapshot(summarise(snapshot(count_failures(failures))))
     GOLD.check(summary)
+    # A refresh that stopped half way must not be merged later, over the newer rows.
+    _merge_logged_changes(warehouse)
     load = Load(warehouse.gold, summary, warehouse.gold.replace(summary))
     log.info("%s", load)
     return load

@@ -176,8 +176,11 @@ def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every orphan, and whether the delivered equipment and sensors release it into silver."""
     deliveries, warehouse = _start(spark, data_dir)
     silver.load_silver(warehouse)
-    bronze_loads.load_equipment(deliveries, warehouse)
-    bronze_loads.load_sensor_maps(deliveries, warehouse)
+    side_by_side(
+        spark,
+        lambda: bronze_loads.load_equipment(deliveries, warehouse),
+        lambda: bronze_loads.load_sensor_maps(deliveries, warehouse),
+    )
     released = silver.replay_orphans(warehouse).rows
     waiting = warehouse.table(ORPHANS).read()
     event = ["id", "sensor_id", "ts_utc"]

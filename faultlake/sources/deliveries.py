@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultlake.functions.clock import in_utc
 from faultlake.functions.text import matches_glob
 from faultlake.operators.joins import lookup
+from faultlake.operators.sizing import fits_broadcast, spread
 from faultlake.sources.dataset import read_table
 from faultlake.sources.records import OK, is_ok, scan_equipment_lists, scan_sensor_maps
 from faultlake.storage.scratch import snapshot
@@ -99,15 +100,21 @@ class Deliveries:
 
     def selected_lines(self) -> DataFrame:
         """The lines of the selected logs."""
-        return lookup(self.lines, self._selected_ids(LOG), ["file_id"], "left_semi")
+        selected = self._selected_ids(LOG)
+        if fits_broadcast(selected):
+            return self.lines.join(selected, "file_id", "left_semi")
+        # The other files are far fewer, and may still spare the text of the lines a shuffle.
+        others = self.lines.select("file_id").distinct().join(selected, "file_id", "left_anti")
+        return lookup(self.lines, snapshot(others), ["file_id"], "left_anti")
 
     def selected_records(self, kind: str) -> DataFrame:
         """The records of the selected lists or maps, with ``file_id`` and ``landed_at``."""
-        return _SCANS[kind](self.selected_files(kind).select("file_id", "landed_at", "file_text"))
+        files = self.selected_files(kind).select("file_id", "landed_at", "file_text")
+        return _SCANS[kind](spread(files))
 
     def all_records(self, kind: str) -> DataFrame:
         """The records of all lists or maps, with ``file_id``, even where a folder has several."""
-        return _SCANS[kind](self._matching(kind).select("file_id", "file_text"))
+        return _SCANS[kind](spread(self._matching(kind).select("file_id", "file_text")))
 
     def _matching(self, kind: str) -> DataFrame:
         return self.files.where(_is_kind(kind))

@@ -19,10 +19,14 @@ BAD_FILE = "bad_file"
 # The id is read as a variant, because only that tells 7 from "7" and from 7.0.
 EQUIPMENT_RECORD = "struct<equipment_id: variant, name: string, group_name: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of the delivered document"
 
 # The ids are read as text, because a cast would also accept padded numbers.
 SENSOR_RECORD = "equipment_id string, sensor_id string"
 _SWAPPED_HEADER = "sensor_id,equipment_id"
+# Fields after the second are ignored, but more than this many would stop Spark's CSV parser.
+_MAX_FIELDS = 20_000
+_PLAIN_CSV = {"escape": '"'}
 
 
 def is_ok() -> Column:
@@ -35,17 +39,17 @@ def scan_equipment_lists(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     lone = text.rlike(r"\A\s*+\{")
     as_array = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    # from_json stops after the first value. Inside an envelope, anything that trails the
-    # document breaks the parse before it reaches the closing field.
+    # from_json stops after the first value, and reports a partial parse only for a struct. In this
+    # envelope, anything that trails the document keeps the end mark from coming second.
     envelope = F.from_json(
-        F.concat(F.lit('{"records":'), as_array, F.lit(',"closed":true}')),
-        f"records array<{EQUIPMENT_RECORD}>, closed boolean, _corrupt_record string",
+        F.concat(F.lit('{"parts":['), as_array, F.lit(f',[{{"name":"{_END_MARK}"}}]]}}')),
+        f"parts array<array<{EQUIPMENT_RECORD}>>, _corrupt_record string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    records = F.col("records")
+    records = F.get("parts", 0)
     well_formed = (
-        F.col("closed")
-        & F.isnull("_corrupt_record")
+        F.isnull("_corrupt_record")
+        & F.array_contains(F.get("parts", 1)["name"], _END_MARK)
         & ~F.exists(records, F.isnull)
         & (~lone | (F.size(records) == 1))
     )
@@ -67,7 +71,7 @@ def scan_sensor_maps(files: DataFrame) -> DataFrame:
     swapped = F.get(lines, 0).eqNullSafe(_SWAPPED_HEADER)
     body = F.when(~swapped, F.slice(lines, 2, F.array_size(lines)))
     rows = _one_row_per_record(files.withColumn("_lines", filled), files.columns, body)
-    fields = F.from_csv("_record", SENSOR_RECORD, {"escape": '"'})
+    fields = F.from_csv(F.substring_index("_record", ",", _MAX_FIELDS), SENSOR_RECORD, _PLAIN_CSV)
     rows = rows.select("*", F.inline(F.array(fields)))
     values = {name: whole_number(F.col(name)) for name in ("equipment_id", "sensor_id")}
     return _with_status(rows, values)

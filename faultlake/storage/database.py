@@ -23,6 +23,7 @@ from faultlake.storage.definition import Definition
 from faultlake.storage.folders import unique_path
 from faultlake.storage.scratch import snapshot
 
+# The rows sent or fetched at a time, and the most connections that one read or write opens.
 BATCH_ROWS = 1000
 SLICES = 10
 

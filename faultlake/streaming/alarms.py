@@ -177,9 +177,9 @@ def _record_and_recall(
     """
     time, months = F.col("ts_utc"), _months_around("ts_utc", reach, timedelta(0))
     filed = journal.record(batch_id, rows.withColumn("filed_in", months))
-    arrived = journal.batch(batch_id).groupBy(key)
+    arrived = journal.batch(batch_id).groupBy(key, "filed_in")
     affected = arrived.agg((F.min(time) - span(reach)).alias("since"), F.max(time).alias("until"))
-    history = lookup(journal.read(filed), snapshot(affected), [key])
+    history = lookup(journal.read(filed), snapshot(affected), [key, "filed_in"])
     return history.where(time.between(F.col("since"), F.col("until") + span(reach)))
 
 

@@ -120,6 +120,7 @@ EQUIPMENT_LISTS = {
     f"[{_PUMP}, {_PUMP[:20]}": BAD_LIST,
     f"[{_PUMP}": BAD_LIST,
     f"[{_PUMP}] trailing": BAD_LIST,
+    f'[{_PUMP}], "more": []': BAD_LIST,
     f"{_PUMP}, {_PUMP}": BAD_LIST,
     f"{_PUMP}\n{_PUMP}": BAD_LIST,
     f"[{_PUMP}, 7]": BAD_LIST,
@@ -135,6 +136,7 @@ SENSOR_MAPS = {
     f"{_HEADER}\n1,2\n1,2": [(1, 2, "ok"), (1, 2, "ok")],
     f"\n  \r\n{_HEADER}\r\n\r\n1,2\r\n": [(1, 2, "ok")],
     'asset,probe\n"+1","-02",spare': [(1, -2, "ok")],
+    f"{_HEADER}\n1,2{',spare' * 30_000}": [(1, 2, "ok")],
     "1,2\n3,4": [(3, 4, "ok")],
     f"{_HEADER}\n1, 2\n12.0,2": [(1, None, "incomplete"), (None, 2, "incomplete")],
     f"{_HEADER}\n1\n,2": [(1, None, "incomplete"), (None, 2, "incomplete")],

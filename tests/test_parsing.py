@@ -1,5 +1,6 @@
 """Log lines, equipment lists and sensor maps, one awkward case at a time."""
 
+import json
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from faultlake.sources.logs import parse_lines, readable_lines, rejected_lines,
 from faultlake.sources.records import scan_equipment_lists, scan_sensor_maps
 from faultlake.statements import statement
 from faultlake.storage.catalog import READINGS
-from tests.odd_input import EQUIPMENT_LISTS, READABLE_LINES, SENSOR_MAPS, UNREADABLE_LINES
+from tests.odd_input import BAD_LIST, EQUIPMENT_LISTS, READABLE_LINES, SENSOR_MAPS, UNREADABLE_LINES
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -26,8 +27,10 @@ def cases(expectations):
 
 def records_by_text(spark, scan, texts):
     files = frame_of(spark, list(enumerate(texts)), "file_id bigint, file_text string")
-    rows = scan(files).collect()
-    return {text: [row[1:] for row in rows if row[0] == n] for n, text in enumerate(texts)}
+    records = [[] for _ in texts]
+    for file_id, *record in scan(files).collect():
+        records[file_id].append(tuple(record))
+    return dict(zip(texts, records, strict=True))
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +97,27 @@ def test_randomly_damaged_lines_are_judged_as_by_the_sql_parser(spark, tmp_path)
     refused = assert_matches_sql(rejected_lines(lines), statement("log_rejects"), data_dir)
     assert accepted + refused == 20_000
     assert min(accepted, refused) > 5000
+
+
+def ids_by_the_standard_parser(text):
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return None
+    records = document if isinstance(document, list) else [document]
+    if not all(isinstance(record, dict) for record in records):
+        return None
+    ids = (record.get("equipment_id") for record in records)
+    return [value if type(value) is int else None for value in ids]
+
+
+def test_randomly_damaged_lists_are_judged_as_by_the_standard_parser(spark):
+    random = Random(6)
+    pieces = [*' \n,:[]{}"\\-.e01', "", "", "null", '"x":', "},{", '],"x":[', "]}"]
+    usual = '[{"equipment_id": 7, "name": "a", "x": [1]}, {"group_name": "b", "equipment_id": 80}]'
+    texts = {corrupted(random, text, pieces) for text in [usual, usual[1:43]] * 10_000}
+    found = {
+        text: None if records == BAD_LIST else [record[0] for record in records]
+        for text, records in records_by_text(spark, scan_equipment_lists, texts).items()
+    }
+    assert sorted(text for text in texts if found[text] != ids_by_the_standard_parser(text)) == []
