@@ -117,9 +117,8 @@ def query(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Feed a warehouse table from the files that arrive in the data folder."""
-    job = STREAMS[args.name].job(settings.require("data_dir"), settings.warehouse(spark))
-    job.start(args.every).awaitTermination()
+    """Keep a table current as logs are delivered or readings are stored."""
+    STREAMS[args.name].job(spark, settings).start(args.every).awaitTermination()
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

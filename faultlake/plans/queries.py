@@ -20,7 +20,7 @@ from faultlake.sources.dataset import REPORT_DATE
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import GOLD, ORPHANS
 from faultlake.storage.database import SLICES, Database
-from faultlake.storage.scratch import scratch_path, snapshot
+from faultlake.storage.scratch import snapshot
 from faultlake.storage.warehouse import Warehouse
 
 FIRST_EXPORT_BEFORE = date(2024, 7, 1)
@@ -236,7 +236,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, data_dir: str) -> tuple[Deliveries, Warehouse]:
-    settings = Settings(data_dir=data_dir, warehouse_dir=scratch_path(spark, "warehouse"))
+    settings = Settings.temporary(spark, data_dir)
     return settings.deliveries(spark), settings.warehouse(spark)
 
 

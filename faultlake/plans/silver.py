@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.functions.messages import is_error
 from faultlake.operators.joins import keys_to_compare, lookup
 from faultlake.plans.bronze_loads import load_logs
 from faultlake.plans.gold import rebuild_gold
@@ -22,16 +23,18 @@ log = logging.getLogger(__name__)
 
 
 def load_silver(warehouse: Warehouse, strict: bool = False) -> Load:
-    """Append the stored failures that silver lacks.
+    """Append the stored failures that silver lacks, however old.
 
     Errors of unknown sensors or equipment, the orphans, become the content of the quarantine.
     With ``strict`` they also stop the load.
     """
-    bronze = warehouse.bronze()
+    bronze, silver, quarantine = warehouse.bronze(), warehouse.silver, warehouse.table(ORPHANS)
     if bronze.readings.isEmpty():
         log.info("%s: skipped, bronze is empty", SILVER.name)
-        return Load(warehouse.silver, bronze.failures(), 0)
-    load = _prepare(warehouse.silver, bronze, warehouse.table(ORPHANS).replace)
+        return Load(silver, bronze.failures(), 0)
+    if silver.has_data():
+        bronze = bronze.with_readings(_outstanding(bronze.errors(), silver, quarantine.read()))
+    load = _prepare(silver, bronze, quarantine.replace)
     if strict and load.quarantined:
         raise RefusedInputError(f"{load.quarantined} error(s) of unknown sensors or equipment")
     return commit_insert(load)
@@ -39,7 +42,7 @@ def load_silver(warehouse: Warehouse, strict: bool = False) -> Load:
 
 def extend_silver(warehouse: Warehouse, readings: DataFrame) -> Load:
     """Add the failures and orphans among some readings, touching only their months."""
-    bronze = warehouse.bronze().with_readings(readings)
+    bronze = _new_errors(warehouse, readings)
     return commit_insert(_prepare(warehouse.silver, bronze, warehouse.table(ORPHANS).append_unseen))
 
 
@@ -67,8 +70,8 @@ def replay_orphans(warehouse: Warehouse) -> Load:
     Silver is written first, so a stop in between leaves a row in both places, never in neither.
     """
     quarantine = warehouse.table(ORPHANS)
-    waiting = warehouse.bronze().with_readings(READINGS.conform(quarantine.read()))
-    failures, orphans, orphan_count = _judge_missing(warehouse.silver, waiting)
+    waiting = _new_errors(warehouse, READINGS.conform(quarantine.read()))
+    failures, orphans, orphan_count = _judge(waiting)
     load = commit_insert(Load(warehouse.silver, failures, SILVER.check(failures), orphan_count))
     quarantine.replace(orphans)
     return load
@@ -92,21 +95,53 @@ def restate_silver(warehouse: Warehouse) -> Load:
     return Load(warehouse.silver, changed, row_count)
 
 
+def unsettled_months(errors: DataFrame, handled: DataFrame) -> list[int]:
+    """The months in which two frames hold different ids, told by their counts and checksums.
+
+    This reads both frames but shuffles only one row per month and task.
+    """
+    month = F.expr(SILVER.layout.expression).alias("month")
+    owed, paid = (
+        rows.select(month, F.lit(sign).alias("sign"), F.xxhash64("id").alias("hash"))
+        for rows, sign in ((errors, 1), (handled, -1))
+    )
+    differs = (F.sum("sign") != 0) | (F.bit_xor("hash") != 0)
+    months = owed.union(paid).groupBy("month").agg(differs.alias("differs"))
+    return sorted(row["month"] for row in months.where("differs").collect())
+
+
+def _outstanding(errors: DataFrame, silver: Table, orphans: DataFrame) -> DataFrame:
+    """The errors that ``silver`` lacks, without joining the whole history on every run.
+
+    Where silver and the ``orphans`` together hold just a month's errors, it lacks only the orphans.
+    """
+    orphans = READINGS.conform(orphans)
+    months = unsettled_months(errors, READINGS.conform(silver.read()).union(orphans))
+    is_unsettled = F.expr(SILVER.layout.expression).isin(months)
+    missing = errors.where(is_unsettled).join(silver.read(months), "id", "left_anti")
+    return snapshot(missing.unionByName(orphans.where(~is_unsettled)))
+
+
+def _new_errors(warehouse: Warehouse, readings: DataFrame) -> Bronze:
+    """Bronze with just those errors among a batch of readings that silver lacks."""
+    errors = readings.where(is_error())
+    if warehouse.silver.has_data():
+        stored = keys_to_compare(warehouse.silver.read_near(errors), errors, SILVER.key)
+        errors = snapshot(errors.join(stored, "id", "left_anti"))
+    return warehouse.bronze().with_readings(errors)
+
+
 def _prepare(silver: Table, bronze: Bronze, quarantine: Callable[[DataFrame], object]) -> Load:
-    """Check the failures that ``silver`` lacks, and meanwhile ``quarantine`` the orphans."""
-    failures, orphans, orphan_count = _judge_missing(silver, bronze)
+    """Check the failures for an insert, and meanwhile ``quarantine`` the orphans."""
+    failures, orphans, orphan_count = _judge(bronze)
     row_count, _ = side_by_side(
         silver.spark, lambda: SILVER.check(failures), lambda: quarantine(orphans)
     )
     return Load(silver, failures, row_count, orphan_count)
 
 
-def _judge_missing(silver: Table, bronze: Bronze) -> tuple[DataFrame, DataFrame, int]:
-    """The errors that ``silver`` lacks: the failures, the orphans, and the number of those."""
-    errors = bronze.errors()
-    if silver.has_data():
-        stored = keys_to_compare(silver.read_near(errors), errors, SILVER.key)
-        bronze = bronze.with_readings(snapshot(errors.join(stored, "id", "left_anti")))
+def _judge(bronze: Bronze) -> tuple[DataFrame, DataFrame, int]:
+    """The failures, the orphans, and the number of those, from one pass over the errors."""
     judged, orphan_count = measured_snapshot(bronze.judged_errors(), F.count("reason"))
     failures = SILVER.conform(judged.where("reason IS NULL"))
     return failures, judged.where("reason IS NOT NULL"), orphan_count

@@ -4,11 +4,14 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.errors import SettingsError
-from faultlake.sources.deliveries import Deliveries
+from faultlake.sources.dataset import stream_table
+from faultlake.sources.deliveries import Deliveries, delivered_lines
+from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.database import Database
+from faultlake.storage.scratch import scratch_path
 from faultlake.storage.warehouse import Warehouse
 
 
@@ -38,6 +41,11 @@ class Settings:
             database=Database.from_environment(environ),
         )
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, data_dir: str) -> "Settings":
+        """A run on a data folder whose warehouse is gone when the application ends."""
+        return cls(data_dir=data_dir, warehouse_dir=scratch_path(spark, "warehouse"))
+
     def require(self, folder: str) -> str:
         """The folder setting of that name, which must be given."""
         path = getattr(self, folder)
@@ -51,6 +59,16 @@ class Settings:
             return Deliveries.open(spark, self.data_dir)
         return Deliveries.from_files(spark, self.require("landing_dir"))
 
+    def arriving_lines(self, spark: SparkSession) -> DataFrame:
+        """The delivered log lines as a stream. A log must be complete when it appears."""
+        if self.data_dir and not self.landing_dir:
+            return stream_table(spark, self.data_dir, "log_lines")
+        return delivered_lines(arriving_files(spark), self.require("landing_dir"))
+
+    def arriving_readings(self, spark: SparkSession) -> DataFrame:
+        """The warehouse's readings as a stream."""
+        return self.warehouse(spark).arriving_readings()
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse to read and write."""
         archive_dir = None if self.database else self.data_dir

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.catalog import EQUIPMENT, READINGS, SENSORS
 
 SCHEMAS = {
@@ -14,7 +15,6 @@ SCHEMAS = {
     "bronze_sensors": SENSORS.ddl,
     "bronze_equipment": EQUIPMENT.ddl,
 }
-FILES_PER_BATCH = 1000
 
 # The day up to which the stored readings are complete. Jobs that need one take it as an argument.
 REPORT_DATE = date(2025, 1, 1)
@@ -30,12 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """One input table as a stream of the files it has now and those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # Spark would skip a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as a stream, with its declared schema."""
     # A file stream takes a lone file only through a glob, hence the braces.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return arriving_files(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from faultlake.functions.clock import in_utc
 from faultlake.functions.text import matches_glob
@@ -46,28 +47,7 @@ class Deliveries:
 
         A file's id is a hash of its path, and it landed when it was last modified.
         """
-        path = _plain_path("_metadata.file_path").alias("path")
-        landed_at = in_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
-        found = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-        # Only lists and maps are read whole; a log may be far too large for that.
-        name = "_metadata.file_name"
-        read_whole = _is_kind(EQUIPMENT_LIST, name) | _is_kind(SENSOR_MAP, name)
-        text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text")
-        scanned = found.where(read_whole).select(path, landed_at, text)
-        scanned = scanned.union(found.where(~read_whole).select(path, landed_at, F.lit(None)))
-        # A scan passes over empty files, so the names come from Spark's listing.
-        listed = spark.createDataFrame(found.inputFiles(), "string")
-        listed = listed.select(_plain_path("value").alias("path"))
-        files = listed.join(scanned, "path", "left").select(
-            F.xxhash64("path").alias("file_id"),
-            F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            "landed_at",
-            F.when(F.isnull("landed_at"), "").otherwise(F.col("file_text")).alias("file_text"),
-        )
-        logs = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERNS[LOG])
-        lines = logs.select(F.xxhash64(path), landed_at, "value")
-        return cls(snapshot(files), lines.toDF("file_id", "received_at", "raw_line"))
+        return cls(snapshot(_delivered_files(spark, root)), delivered_lines(spark.read, root))
 
     def inventory(self) -> DataFrame:
         """For every folder and input kind, how many files match and which one is selected."""
@@ -125,10 +105,43 @@ class Deliveries:
         return folders.where(F.col("matches") == 1).select("file_id")
 
 
+def delivered_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The lines of all logs below ``root``, at once or as a stream."""
+    logs = reader.text(root, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERNS[LOG])
+    path, landed_at = _origin()
+    lines = logs.select(F.xxhash64(path), landed_at, "value")
+    return lines.toDF("file_id", "received_at", "raw_line")
+
+
+def _delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    # Only lists and maps are read whole; a log may be far too large for that.
+    name = "_metadata.file_name"
+    read_whole = _is_kind(EQUIPMENT_LIST, name) | _is_kind(SENSOR_MAP, name)
+    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text")
+    scanned = found.where(read_whole).select(*_origin(), text)
+    scanned = scanned.union(found.where(~read_whole).select(*_origin(), F.lit(None)))
+    # A scan passes over empty files, so the names come from Spark's listing.
+    listed = spark.createDataFrame(found.inputFiles(), "string").select(_plain_path("value"))
+    return listed.join(scanned, "path", "left").select(
+        F.xxhash64("path").alias("file_id"),
+        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "landed_at",
+        F.when(F.isnull("landed_at"), "").otherwise(F.col("file_text")).alias("file_text"),
+    )
+
+
+def _origin() -> tuple[Column, Column]:
+    """The ``path`` and ``landed_at`` of the file that a row is read from."""
+    landed_at = in_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+    return _plain_path("_metadata.file_path"), landed_at
+
+
 def _is_kind(kind: str, name: str = "file_name") -> Column:
     return matches_glob(F.col(name), FILE_PATTERNS[kind])
 
 
 def _plain_path(uri: str) -> Column:
     """One spelling for ``file:/a`` and ``file:///a``; Spark uses both."""
-    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/"))
+    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/")).alias("path")

@@ -11,6 +11,7 @@ import os
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import pairwise
 from uuid import uuid4
 
@@ -211,16 +212,21 @@ class DatabaseTable:
         )
 
     def _slices(self) -> list[str] | None:
-        """Conditions that cover every row once, open at both ends."""
-        column, bounds = self._time_bounds() if self._times else self._number_bounds()
+        """Conditions that cover every row once: stretches of time, or else remainders of the key.
+
+        Ranges of equal width would be thrown off by one reset clock or one outsized id.
+        """
+        if not self._times:
+            key = self.definition.key[-1]
+            return [f"ABS(MOD({key}, {SLICES})) = {part}" for part in range(SLICES)]
+        column = self._times[0]
+        bounds = [f"'{day} 00:00:00'" for day in self._dividing_days(column)]
         if not bounds:
             return None
         inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds))
         return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
 
-    def _time_bounds(self) -> tuple[str, list[str]]:
-        """Days that split the rows evenly; equal widths would be thrown off by one reset clock."""
-        column = self._times[0]
+    def _dividing_days(self, column: str) -> list[date]:
         days = self._query(
             f"SELECT CAST(on_day AS CHAR(10)) AS on_day, COUNT(*) AS held FROM (SELECT"
             f" CAST({column} AS DATE) AS on_day FROM {self.definition.name}) AS dated"
@@ -229,15 +235,7 @@ class DatabaseTable:
         shares = [part / SLICES for part in range(1, SLICES)]
         cuts = F.percentile(F.unix_date(F.to_date("on_day")), shares, F.col("held"))
         dates = F.transform(cuts, lambda day: F.date_from_unix_date(day.cast("int")))
-        return column, [f"'{day} 00:00:00'" for day in days.agg(dates).first()[0] or []]
-
-    def _number_bounds(self) -> tuple[str, list[str]]:
-        column = self.definition.key[-1]
-        low, high = self._query(
-            f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.definition.name}"
-        ).first()
-        parts = range(1, SLICES) if low is not None else []
-        return column, [str(low + (high - low) * part // SLICES) for part in parts]
+        return days.agg(dates).first()[0] or []
 
 
 def create_statement(definition: Definition) -> str:

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.definition import ConstraintError, Definition
 from faultlake.storage.folders import Folder
 from faultlake.storage.scratch import measured_snapshot
@@ -46,6 +47,12 @@ class ParquetTable:
             return self.read()
         return self.read(rows.agg(self.definition.partitions()).first()[0])
 
+    def stream(self) -> DataFrame:
+        """The rows in this folder as a stream, for a table that is only ever appended to."""
+        folders = [f"{column}=*" for column in self._partition_columns()]
+        files = "/".join([self.path, *folders, "*.parquet"])
+        return arriving_files(self.spark).schema(self.definition.ddl).parquet(files)
+
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
         return self._write(rows, "append")[0]

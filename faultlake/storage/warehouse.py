@@ -1,14 +1,15 @@
 """The warehouse: every table that the jobs write, under one root folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.errors import SettingsError
 from faultlake.session import side_by_side
 from faultlake.sources.bronze import Bronze
-from faultlake.sources.dataset import table_path
+from faultlake.sources.dataset import stream_table, table_path
 from faultlake.storage.catalog import EQUIPMENT, GOLD, READINGS, SENSORS, SILVER
 from faultlake.storage.database import Database, DatabaseTable
 from faultlake.storage.definition import Definition
+from faultlake.storage.folders import Folder
 from faultlake.storage.parquet import ArchivedTable, Journal, ParquetTable
 from faultlake.storage.scratch import scratch_path
 
@@ -33,6 +34,7 @@ class Warehouse:
             raise SettingsError("tables in a database cannot continue a Parquet archive")
         self.spark = spark
         self.root = root
+        self.archive_dir = archive_dir
         self.database = database
 
         def layer(definition: Definition, archived_as: str | None = None) -> Table:
@@ -61,6 +63,11 @@ class Warehouse:
         """The five layer tables, in the order in which they are loaded."""
         return [self.equipment, self.sensors, self.readings, self.silver, self.gold]
 
+    @property
+    def checkpoints(self) -> str:
+        """Where streams keep their progress and state: beside the tables that those describe."""
+        return f"{self.root}/checkpoints"
+
     def create_layers(self) -> None:
         """Create the layer tables that are missing."""
         if self.database:
@@ -71,9 +78,15 @@ class Warehouse:
             side_by_side(self.spark, *(table.create for table in self.layers))
 
     def compact(self) -> None:
-        """Merge the small files of the two tables that grow by appends, unless in a database."""
-        if not self.database:
-            side_by_side(self.spark, self.readings.compact, self.silver.compact)
+        """Merge the small files of the two tables that grow by appends, unless in a database.
+
+        Once a stream has run, the readings are left alone: it would take merged files for new ones.
+        """
+        if self.database:
+            return
+        self.silver.compact()
+        if not Folder(self.spark, self.checkpoints).has_data():
+            self.readings.compact()
 
     def table(self, definition: Definition) -> ParquetTable:
         """A Parquet table under the root."""
@@ -87,6 +100,15 @@ class Warehouse:
         """The bronze tables as they are now."""
         return Bronze(self.readings.read(), self.sensors.read(), self.equipment.read())
 
+    def arriving_readings(self) -> DataFrame:
+        """The readings as a stream: those stored so far, then those that any load appends."""
+        if self.database:
+            raise SettingsError("readings in a database cannot be followed as a stream")
+        own = self.readings.stream()
+        if not self.archive_dir:
+            return own
+        return stream_table(self.spark, self.archive_dir, "bronze_readings").union(own)
+
     def register_views(self) -> None:
         """Expose the layers to ``spark.sql`` as views named like ``bronze_equipment``."""
         for table in self.layers:

@@ -1,11 +1,11 @@
-"""The streams by name, each with the table that it reads and the one that it maintains."""
+"""The streams by name, each with what it reads and the table that it maintains."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from faultlake.sources.dataset import FILES_PER_BATCH, stream_table
+from faultlake.settings import Settings
 from faultlake.storage.catalog import GOLD, READINGS, SILVER
 from faultlake.storage.definition import Definition
 from faultlake.storage.warehouse import Warehouse
@@ -15,27 +15,26 @@ from faultlake.streaming.runner import StreamJob
 
 @dataclass(frozen=True)
 class Stream:
-    """How to ``build`` a job from the ``source`` table of a data folder, and its ``target``."""
+    """How to ``build`` a job from the rows of a ``source``, and the ``target`` that it writes."""
 
-    source: str
+    source: Callable[[Settings, SparkSession], DataFrame]
     build: Callable[[DataFrame, Warehouse], StreamJob]
     target: Definition
 
-    def job(
-        self, data_dir: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH
-    ) -> StreamJob:
-        """The job over the files that the source has now and those that arrive later."""
-        arriving = stream_table(warehouse.spark, data_dir, self.source, files_per_batch)
-        return self.build(arriving, warehouse)
+    def job(self, spark: SparkSession, settings: Settings) -> StreamJob:
+        """The job on the input and the warehouse that ``settings`` name."""
+        return self.build(self.source(settings, spark), settings.warehouse(spark))
 
 
+_LINES, _BRONZE = Settings.arriving_lines, Settings.arriving_readings
+
 STREAMS = {
-    "log_ingest": Stream("log_lines", layers.log_ingest, READINGS),
-    "silver_failures": Stream("bronze_readings", layers.silver_failures, SILVER),
-    "gold_summary": Stream("bronze_readings", layers.gold_summary, GOLD),
-    "hourly_levels": Stream("log_lines", monitors.hourly_levels, monitors.HOURLY_LEVELS),
-    "sensor_status": Stream("bronze_readings", monitors.sensor_status, monitors.SENSOR_STATUS),
-    "alarm_floods": Stream("bronze_readings", alarms.alarm_floods, alarms.FLOODS),
-    "chattering_sensors": Stream("bronze_readings", alarms.chattering_sensors, alarms.BURSTS),
-    "warning_escalation": Stream("bronze_readings", alarms.warning_escalations, alarms.ESCALATIONS),
+    "log_ingest": Stream(_LINES, layers.log_ingest, READINGS),
+    "hourly_levels": Stream(_LINES, monitors.hourly_levels, monitors.HOURLY_LEVELS),
+    "silver_failures": Stream(_BRONZE, layers.silver_failures, SILVER),
+    "gold_summary": Stream(_BRONZE, layers.gold_summary, GOLD),
+    "sensor_status": Stream(_BRONZE, monitors.sensor_status, monitors.SENSOR_STATUS),
+    "alarm_floods": Stream(_BRONZE, alarms.alarm_floods, alarms.FLOODS),
+    "chattering_sensors": Stream(_BRONZE, alarms.chattering_sensors, alarms.BURSTS),
+    "warning_escalation": Stream(_BRONZE, alarms.warning_escalations, alarms.ESCALATIONS),
 }

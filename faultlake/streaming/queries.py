@@ -5,7 +5,7 @@ Every function writes to a temporary warehouse and returns the table that the st
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlake.storage.warehouse import Warehouse
+from faultlake.settings import Settings
 from faultlake.streaming.jobs import STREAMS, Stream
 
 
@@ -50,6 +50,6 @@ def stream_warning_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(spark: SparkSession, data_dir: str, stream: Stream) -> DataFrame:
-    warehouse = Warehouse.temporary(spark, data_dir)
-    stream.job(data_dir, warehouse).catch_up()
-    return warehouse.table(stream.target).read()
+    job = stream.job(spark, Settings.temporary(spark, data_dir))
+    job.catch_up()
+    return job.warehouse.table(stream.target).read()

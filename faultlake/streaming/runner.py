@@ -24,16 +24,12 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "append"
 
-    @property
-    def checkpoint(self) -> str:
-        """Where progress and state are kept: beside the tables that they describe."""
-        return f"{self.warehouse.root}/checkpoints/{self.name}"
-
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume where the job left off. Poll ``every`` interval, or stop once input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self._run).start()
+        checkpoint = f"{self.warehouse.checkpoints}/{self.name}"
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._run).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, then stop."""

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
@@ -88,6 +89,12 @@ def make_data_dir(data_dir: Path, **tables: Sequence[tuple]) -> str:
     return str(data_dir)
 
 
+def several_at_once(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of ``work`` for each name. One small job alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as tuples, in an order that depends only on their values."""
     return _in_order(frame.collect())

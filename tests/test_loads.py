@@ -164,6 +164,21 @@ def test_silver_gains_just_the_rows_that_it_lacks(first_run, loaded):
     assert rows_of(loaded.silver.read()) == rows_of(complete)
 
 
+def test_only_months_with_other_ids_count_as_unsettled(spark):
+    errors, handled = (
+        frame_of(spark, [("a", JANUARY), (other, FEBRUARY)], "id string, ts_utc timestamp_ntz")
+        for other in "bc"
+    )
+    assert silver.unsettled_months(errors, errors) == []
+    assert silver.unsettled_months(errors, handled) == [202502]
+
+
+def test_a_routine_run_releases_the_orphans_of_settled_months(later, loaded):
+    arrived = later(equipment=[(3, "Crane", "DECK")], lines=[log_line(10, at("2025-02-06"))])
+    assert run_stages(arrived, loaded, ["equipment", "logs", "silver"])["silver"].row_count == 2
+    assert rows_of(loaded.table(catalog.ORPHANS).read().select("sensor_id")) == [(40,)]
+
+
 def test_gold_with_an_unfilled_key_is_refused_and_the_old_one_stays(spark, loaded):
     with pytest.raises(ConstraintError, match="null_group_name"):
         gold.rebuild_gold(loaded, failures(spark, ("x", 1, 10, "Pump", None)))

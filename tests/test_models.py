@@ -14,7 +14,7 @@ from faultlake.sources.bronze import Bronze
 from faultlake.statements import statement
 from tests.support import assert_same_rows, at, make_data_dir, reading, run_sql
 
-PREDICTIONS = {
+RANGES = {
     "severity_classifier": ("p_error", 0, 1),
     "next_week_failure_risk": ("risk", 0, 1),
     "vibration_imputation": ("predicted_vibration", -1e300, 1e300),
@@ -37,16 +37,26 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-@pytest.mark.parametrize("name", PREDICTIONS)
-def test_odd_rows_get_a_prediction_in_range(crowded_spark, odd_dir, name):
-    column, low, high = PREDICTIONS[name]
-    values = [row[column] for row in QUERIES[name](crowded_spark, odd_dir).collect()]
+@pytest.fixture(scope="module")
+def on_odd_rows(crowded_spark, odd_dir):
+    return several_at_once(lambda name: QUERIES[name](crowded_spark, odd_dir).collect(), RANGES)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(spark, empty_dir):
+    return several_at_once(lambda name: QUERIES[name](spark, empty_dir).collect(), RANGES)
+
+
+@pytest.mark.parametrize("name", RANGES)
+def test_odd_rows_get_a_prediction_in_range(on_odd_rows, name):
+    column, low, high = RANGES[name]
+    values = [row[column] for row in on_odd_rows[name].result()]
     assert values and all(low <= value <= high for value in values)
 
 
-@pytest.mark.parametrize("name", PREDICTIONS)
-def test_no_rows_give_no_predictions(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", RANGES)
+def test_no_rows_give_no_predictions(on_no_rows, name):
+    assert on_no_rows[name].result() == []
 
 
 def test_severity_beats_excess_temperature_and_is_calibrated(spark, sample_dir):

@@ -1,12 +1,10 @@
 """Every query against its SQL statement: on the sample data, on odd rows and on no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from faultlake.registry import QUERIES
 from faultlake.statements import STATEMENTS, statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, several_at_once
 
 # Queries that reach the result of another statement by a different way.
 SAME_RESULT = {
@@ -25,7 +23,7 @@ CASES = {
 
 @pytest.fixture(scope="module", params=CASES)
 def comparisons(request):
-    """The selected queries of one case, under way several at a time because each is so small."""
+    """The outcome of each query that is selected for one case."""
     spark, data_dir = map(request.getfixturevalue, CASES[request.param])
 
     def compare(name):
@@ -35,9 +33,7 @@ def comparisons(request):
 
     tests = (item.callspec.params for item in request.session.items if item.parent is request.node)
     names = [params["name"] for params in tests if params["comparisons"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(compare, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    return several_at_once(compare, names)
 
 
 @pytest.mark.parametrize("name", EXACT)

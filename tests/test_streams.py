@@ -1,15 +1,17 @@
 """Streams give the batch result whatever the order and size of batches, and across stops."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faultlake.plans.medallion import run_stages
+from faultlake.quality.layers import reconcile
+from faultlake.settings import Settings
 from faultlake.statements import statement
-from faultlake.storage.catalog import ORPHANS
-from faultlake.storage.warehouse import Warehouse
+from faultlake.storage.arrivals import BATCH_BYTES_SETTING
+from faultlake.storage.catalog import ORPHANS, READINGS
 from faultlake.streaming.jobs import STREAMS
 from faultlake.streaming.layers import INGESTED_BATCHES, REFUSED_LIVE_LINES
 from faultlake.streaming.monitors import LATE_LINES
@@ -19,11 +21,15 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    deliver,
     files_in,
+    frame_of,
+    log_line,
     make_data_dir,
     reading,
     rows_of,
     run_sql,
+    several_at_once,
 )
 
 RESULTS = {
@@ -41,30 +47,30 @@ TURN_OF_MONTH = "2024-06-01"
 def rough_run(spark, name, folder):
     """Feed the odd fleet in three shuffled batches; the second is applied, lost and replayed."""
     stream, tables = STREAMS[name], odd_tables()
-    rows = tables[stream.source]
+    source = "log_lines" if stream.source is Settings.arriving_lines else "bronze_readings"
+    rows = tables[source]
     Random(2).shuffle(rows)
-    data_dir = make_data_dir(folder, **tables | {stream.source: rows[:300]})
-    warehouse = Warehouse.temporary(spark, data_dir)
-    job = stream.job(data_dir, warehouse)
+    data_dir = make_data_dir(folder, **tables | {source: rows[:300]})
+    settings = Settings.temporary(spark, data_dir)
+    job = stream.job(spark, settings)
     job.catch_up()
 
     def apply_and_stop(batch, batch_id):
         job.apply(batch, batch_id)
         raise InterruptedError("stopped before the commit")
 
-    add_rows(data_dir, stream.source, rows[300:-12])
+    add_rows(data_dir, source, rows[300:-12])
     with pytest.raises(StreamingQueryException, match="stopped before the commit"):
         replace(job, apply=apply_and_stop).catch_up()
-    add_rows(data_dir, stream.source, rows[-12:])
-    stream.job(data_dir, warehouse).catch_up()
-    return warehouse, data_dir
+    add_rows(data_dir, source, rows[-12:])
+    stream.job(spark, settings).catch_up()
+    return job.warehouse, data_dir
 
 
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(rough_run, spark, name, folders[name]) for name in STREAMS}
+    return several_at_once(lambda name: rough_run(spark, name, folders[name]), STREAMS)
 
 
 @pytest.mark.parametrize("name", RESULTS)
@@ -108,13 +114,32 @@ def test_every_late_line_reaches_the_side_output_once(runs):
     assert rows_of(warehouse.journal(LATE_LINES).read().selectExpr("sum(copies)")) == late
 
 
+def test_three_streams_carry_delivered_logs_through_to_gold(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    settings = Settings(landing_dir=str(tmp_path / "in"), warehouse_dir=str(tmp_path / "out"))
+    warehouse = settings.warehouse(spark)
+    for days in ([1, 2], [3]):
+        for day in days:
+            lines = [log_line(10, at(TURN_OF_MONTH, days=day - back)) for back in (1, 2)]
+            deliver(tmp_path / "in" / str(day), [(1, "Pump", "GAS")], [(1, 10)], lines)
+        if not warehouse.sensors.has_data():
+            run_stages(settings.deliveries(spark), warehouse, ["equipment", "sensor_maps"])
+        for name in ("log_ingest", "silver_failures", "gold_summary"):
+            STREAMS[name].job(spark, settings).catch_up()
+    batches = warehouse.journal(INGESTED_BATCHES).read().select("batch_id", "inserted")
+    assert rows_of(batches) == [(0, 2), (1, 1), (2, 1)]
+    assert rows_of(warehouse.gold.read()) == [(1, "Pump", "GAS", 4, 4.0, 10, 4, 1, 1)]
+    assert reconcile(warehouse).count() == 4
+
+
 @pytest.fixture
-def feed(warehouse, tmp_path):
+def feed(spark, warehouse):
     """Hand one batch of readings to a stream and return its table."""
 
     def one_batch(name, *rows):
-        add_rows(tmp_path, "bronze_readings", rows)
-        STREAMS[name].job(str(tmp_path), warehouse).catch_up()
+        warehouse.readings.append(frame_of(spark, rows, READINGS.ddl))
+        STREAMS[name].job(spark, Settings(warehouse_dir=warehouse.root)).catch_up()
         return warehouse.table(STREAMS[name].target)
 
     return one_batch
