@@ -33,7 +33,7 @@ from faultlake.storage.catalog import (
     REFUSED_EQUIPMENT,
     REFUSED_LINES,
     REFUSED_SENSORS,
-    SKIPPED_FOLDERS,
+    skipped_folders,
 )
 from faultlake.storage.scratch import measured_snapshot, snapshot
 from faultlake.storage.warehouse import Table, Warehouse
@@ -157,11 +157,11 @@ def _unusable(records: DataFrame) -> DataFrame:
 
 
 def _report_skipped_folders(deliveries: Deliveries, warehouse: Warehouse, kind: str) -> int:
-    return warehouse.table(SKIPPED_FOLDERS).append_unseen(deliveries.skipped_folders(kind))
+    return warehouse.table(skipped_folders(kind)).append_unseen(deliveries.skipped_folders(kind))
 
 
-def _refuse_faults(kind: str, skipped_folders: int, faults: int) -> None:
-    if skipped_folders or faults:
+def _refuse_faults(kind: str, skipped: int, faults: int) -> None:
+    if skipped or faults:
         raise RefusedInputError(
-            f"{kind}: {skipped_folders} folder(s) without exactly one file, {faults} bad record(s)"
+            f"{kind}: {skipped} folder(s) without exactly one file, {faults} bad record(s)"
         )

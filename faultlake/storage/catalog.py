@@ -40,9 +40,6 @@ GOLD = Definition(
 )
 LAYERS = (EQUIPMENT, SENSORS, READINGS, SILVER, GOLD)
 
-SKIPPED_FOLDERS = Definition(
-    "quarantine.folders", "folder string, input_kind string, match_count bigint, status string"
-)
 REFUSED_EQUIPMENT = Definition(
     "quarantine.equipment", f"file_id bigint, {EQUIPMENT.ddl}, reason string"
 )
@@ -56,3 +53,10 @@ ORPHANS = Definition(
     optional=("equipment_id",),
     layout=by_month("ts_utc"),
 )
+
+
+def skipped_folders(input_kind: str) -> Definition:
+    """The folders that one load skipped. Each load has its own, so that they can run at once."""
+    return Definition(
+        f"quarantine.{input_kind}_folders", "folder string, match_count bigint, status string"
+    )

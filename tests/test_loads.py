@@ -12,7 +12,7 @@ from faultlake.plans.bronze_loads import load_logs, merge_equipment
 from faultlake.plans.loading import PREVIEW_ROWS, RefusedInputError
 from faultlake.plans.medallion import StageError, run_stages
 from faultlake.quality.layers import ReconciliationError, reconcile
-from faultlake.sources.deliveries import Deliveries
+from faultlake.sources.deliveries import FILE_PATTERNS, Deliveries
 from faultlake.storage import catalog
 from faultlake.storage.database import Database
 from faultlake.storage.definition import ConstraintError
@@ -98,7 +98,7 @@ def test_a_run_builds_gold_and_reports_true_counts(first_run):
 @pytest.mark.parametrize(
     ("quarantine", "column", "expected"),
     [
-        (catalog.SKIPPED_FOLDERS, "input_kind", ["equipment", "log", "sensor_map"]),
+        *((catalog.skipped_folders(kind), "status", ["missing"]) for kind in FILE_PATTERNS),
         (catalog.REFUSED_EQUIPMENT, "reason", ["incomplete", "losing_conflict"]),
         (catalog.REFUSED_SENSORS, "reason", ["incomplete"]),
         (catalog.REFUSED_LINES, "reason", ["unknown_level", "vibration_err"]),

@@ -12,7 +12,7 @@ from faultlake.models import condition, failure_modes, forecast, queries, severi
 from faultlake.registry import QUERIES
 from faultlake.sources.bronze import Bronze
 from faultlake.statements import statement
-from tests.support import assert_same_rows, at, make_data_dir, reading, run_sql
+from tests.support import assert_same_rows, at, make_data_dir, reading, run_sql, several_at_once
 
 RANGES = {
     "severity_classifier": ("p_error", 0, 1),
