@@ -42,8 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultlake").setLevel(logging.WARNING if args.quiet else logging.INFO)
     given = {name: getattr(args, name) for name in _FOLDERS if getattr(args, name)}
+    settings = replace(Settings.from_environment(), **given)
     try:
-        args.action(build_session(), replace(Settings.from_environment(), **given), args)
+        args.action(build_session(dict(args.conf)), settings, args)
     except SettingsError as error:
         parser.error(str(error))
     except DataError as error:
@@ -128,23 +129,25 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
-def _pattern(text: str) -> tuple[str, str]:
-    column, equals, pattern = text.partition("=")
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise ArgumentTypeError(f"{text!r} is not of the form COLUMN=PATTERN")
-    return column, pattern
+        raise ArgumentTypeError(f"{text!r} has no equals sign")
+    return name, value
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="faultlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries and what they return.")
+    repeatable = {"action": "append", "type": _assignment, "default": []}
 
     def command(action: Callable[..., None], gives_rows: bool = False) -> ArgumentParser:
         own = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         for name, meaning in _FOLDERS.items():
             own.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=meaning)
+        own.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
         own.add_argument("--quiet", action="store_true", help="log only what goes wrong")
         if gives_rows:
             own.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show")
@@ -165,7 +168,7 @@ def _parser() -> ArgumentParser:
 
     options = command(report, gives_rows=True)
     options.add_argument("name", choices=reports.REPORTS)
-    options.add_argument("--search", nargs="+", type=_pattern, default=[], metavar="COLUMN=PATTERN")
+    options.add_argument("--search", metavar="COLUMN=PATTERN", help="ignores case", **repeatable)
     options.add_argument("--literal", action="store_true", help="take patterns as plain text")
 
     options = command(stream)

@@ -6,7 +6,7 @@ the preview then all see the same rows, which a lazy anti-join against the targe
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +79,7 @@ def prepare_insert(
 def commit_insert(load: Load) -> Load:
     """Append a prepared load and report it. With no new rows, the table is not touched."""
     if load.row_count:
-        load.table.append(load.rows)
+        load = replace(load, row_count=load.table.append(load.rows))
     log.info("%s", load)
     if load.row_count and log.isEnabledFor(logging.INFO):
         log.info("first inserted rows:\n%s", "\n".join(map(str, load.preview().collect())))

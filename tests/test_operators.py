@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faultlake.errors import SettingsError
 from faultlake.operators.asof import asof_join
 from faultlake.operators.graph import connected_components, page_rank, reach
-from faultlake.operators.joins import keys_to_compare, lookup
+from faultlake.operators.joins import hot_values, keys_to_compare, lookup
 from faultlake.operators.overlap import recurring_pairs
 from faultlake.operators.search import search
 from faultlake.operators.series import Series, block_rows, numbered
@@ -48,6 +48,13 @@ def test_a_salted_lookup_equals_the_plain_join(crowded_spark, how):
     assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_hot_values_are_those_with_a_large_share(spark):
+    rows = spark.range(0, 300_000, 1, 6)
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN -2 ELSE id END"
+    assert sorted(hot_values(rows, key)) == [-2, -1]
+    assert hot_values(rows.where("id < 0"), key) == []
+
+
 def test_a_hot_key_is_shared_among_tasks(crowded_spark):
     session = crowded_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

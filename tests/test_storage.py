@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlake.errors import SettingsError
+from faultlake.storage.catalog import READINGS
 from faultlake.storage.definition import ConstraintError, Definition, by_month
 from faultlake.storage.parquet import ArchivedTable
 from faultlake.storage.scratch import scratch_scope, shared_folder, snapshot
-from tests.support import at, files_in, frame_of, rows_of
+from tests.support import at, files_in, frame_of, reading, rows_of
 
 NOTES = Definition(
     "test.notes",
@@ -108,6 +109,21 @@ def test_compaction_merges_only_crowded_folders(table, notes):
     assert files_in(f"{table.path}/month=202405") == may
 
 
+def test_readings_are_compacted_only_while_no_stream_has_run(spark, warehouse):
+    rows = [reading(sensor, MAY) for sensor in range(9)]
+    folder = f"{warehouse.readings.path}/month=2024-05"
+    writer = frame_of(spark, rows, READINGS.ddl).write.option("maxRecordsPerFile", 1)
+    writer.parquet(folder)
+    warehouse.compact()
+    assert len(files_in(warehouse.readings.path)) == 1
+    assert rows_of(warehouse.readings.read()) == rows
+
+    writer.parquet(folder, "overwrite")
+    Path(warehouse.checkpoints, "gold_summary").mkdir(parents=True)
+    warehouse.compact()
+    assert len(files_in(warehouse.readings.path)) >= len(rows)
+
+
 def test_a_replayed_batch_replaces_its_own_rows_in_a_journal(warehouse, notes):
     journal = warehouse.journal(replace(NOTES, ddl=f"{NOTES.ddl}, batch_id bigint"))
     journal.record(0, notes((1, "a", MAY)))
