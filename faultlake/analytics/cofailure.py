@@ -81,7 +81,7 @@ def frequent_sets(bronze: Bronze, min_baskets: int = MIN_SHARED, max_size: int =
         F.col("meetings").alias("baskets"),
     )
     filled = cells.groupBy("equipment_id").agg(F.count_distinct("slot").alias("filled"))
-    listed = sets.distinct().join(filled, "equipment_id")
+    listed = lookup(sets.distinct(), filled, ["equipment_id"])
     return listed.withColumn("support", F.col("baskets") / F.col("filled")).drop("filled")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import HOUR, MINUTE, elapsed, moment, months_spanned
+from faultlake.operators.joins import lookup
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
@@ -32,7 +33,7 @@ def sensor_slots(failures: DataFrame, *measures: Column) -> DataFrame:
     slots = merge_spans(cells, ["equipment_id", "slot"])
     labels = label_sessions(slots, ["equipment_id"], EPISODE_GAP)
     labels = labels.select("equipment_id", "slot", F.col("session").alias("episode"))
-    return cells.join(labels, ["equipment_id", "slot"])
+    return lookup(cells, labels, ["equipment_id", "slot"])
 
 
 def episode_details(bronze: Bronze) -> DataFrame:

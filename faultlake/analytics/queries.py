@@ -14,7 +14,7 @@ from faultlake.analytics import (
 )
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE, read_table
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 
 def failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def failure_percentiles(bronze: Bronze, percents: Sequence[int] = (50, 95, 99))
     are numbered in order instead, and only the neighbours of each percentile are picked.
     """
     key = ["equipment_id", "metric"]
-    values = snapshot(finite_values(bronze.failures(), ["equipment_id", "ts_utc"]))
-    # The time lets a long run of equal values be cut between tasks.
-    in_order = Series.of(values, key, ["value", "ts_utc"])
+    # The tie-break lets a long run of equal values be cut between tasks.
+    failures = bronze.failures().withColumn("tie_break", F.hash("sensor_id", "ts_utc"))
+    values = snapshot(finite_values(failures, ["equipment_id", "tie_break"]))
+    in_order = Series.of(values, key, ["value", "tie_break"])
     numbered = in_order.running_sum("number", F.lit(1), total="value_count").frame()
 
     def value_at(position: Column) -> Column:

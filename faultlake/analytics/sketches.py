@@ -9,7 +9,7 @@ from faultlake.analytics.readings import finite_values
 from faultlake.functions.clock import month_of
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.definition import Definition
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 SENSOR_SKETCHES = Definition(
     "gold.failing_sensor_sketches",

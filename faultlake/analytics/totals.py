@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import day_of, month_of
+from faultlake.operators.joins import lookup
 from faultlake.operators.ranking import rank_tiers
 from faultlake.operators.series import Series
 from faultlake.sources.bronze import Bronze
@@ -123,12 +124,12 @@ def pareto(bronze: Bronze) -> DataFrame:
 def monthly_ranks(bronze: Bronze) -> DataFrame:
     """Each equipment's failures and rank in its group by month, beside the month before."""
     league = ["group_name", "month_start"]
-    monthly = (
+    monthly = snapshot(
         bronze.failures()
         .groupBy("equipment_id", "group_name", month_of("ts_utc").alias("month_start"))
         .agg(F.count("*").alias("failures"))
     )
-    ranked = monthly.join(rank_tiers(monthly, league, "failures"), [*league, "failures"])
+    ranked = lookup(monthly, rank_tiers(monthly, league, "failures"), [*league, "failures"])
     months = Window.partitionBy("equipment_id").orderBy("month_start")
     follows = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")
     return ranked.select(

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.operators.joins import lookup, salted_join
+from faultlake.operators.joins import has_hot_key, lookup, salted_join
 from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
 
 _STEPS_PER_SNAPSHOT = 5
@@ -37,8 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not unsettled:
             return nodes
         large_stars = lookup(links, nodes.toDF("lower", "hub"), ["lower"]).select("node", "hub")
-        lowest = large_stars.groupBy("node").agg(F.min("hub").alias("lower"))
-        other_hubs = large_stars.join(lowest, "node").where(F.col("hub") != F.col("lower"))
+        lowest = snapshot(large_stars.groupBy("node").agg(F.min("hub").alias("lower")))
+        other_hubs = lookup(large_stars, lowest, ["node"]).where(F.col("hub") != F.col("lower"))
         links = lowest.union(other_hubs.select("hub", "lower"))
 
 
@@ -50,7 +50,7 @@ def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     )
     frontier = reached
     for hops in count(1):
-        ahead = frontier.join(edges, "node").select("origin", F.col("target").alias("node"))
+        ahead = lookup(edges, frontier, ["node"]).select("origin", F.col("target").alias("node"))
         unseen = ahead.distinct().join(reached, ["origin", "node"], "left_anti")
         frontier, found = counted_snapshot(unseen.withColumn("hops", F.lit(hops)))
         if not found:
@@ -76,10 +76,12 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     moves = snapshot(_moves(edges, nodes, size, damping))
+    giver = ["pool", "node"]
+    is_hot = has_hot_key(moves, giver)
     held = edges.sparkSession.range(1).selectExpr("true AS pool", "id AS node", "1D AS mass")
     for step in range(1, steps + 1):
         held = (
-            salted_join(moves, held, ["pool", "node"], is_hot=F.col("pool"))
+            salted_join(moves, held, giver, is_hot)
             .groupBy(F.col("to_pool").alias("pool"), F.col("target").alias("node"))
             .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         )

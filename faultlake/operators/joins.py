@@ -22,10 +22,23 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, list(on), how)
-    fingerprint = f"xxhash64({', '.join(on)})"
-    hot = hot_values(facts, fingerprint)
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
-    return salted_join(facts, dimension, on, is_hot, how)
+    return salted_join(facts, dimension, on, has_hot_key(facts, on), how)
+
+
+def fingerprint(key: Sequence[str]) -> str:
+    """The SQL for one number that stands for a key of any columns."""
+    return f"xxhash64({', '.join(key)})"
+
+
+def has_key_among(key: Sequence[str], fingerprints: Sequence[int]) -> Column:
+    """Whether a row's key has one of the fingerprints. All rows of a key get the same answer."""
+    listed = ", ".join(map(str, fingerprints))
+    return F.expr(f"{fingerprint(key)} IN ({listed})") if listed else F.lit(False)
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key is one of the hot keys of ``rows``."""
+    return has_key_among(key, hot_values(rows, fingerprint(key)))
 
 
 def hot_values(rows: DataFrame, expression: str) -> list:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultlake.operators.joins import lookup
 from faultlake.operators.series import numbered
 from faultlake.storage.scratch import snapshot
 
@@ -43,14 +44,18 @@ def recurring_join(
     """
     place = [*scope, "slot"]
     limit = int(left.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
-    crowds = right.groupBy(*place).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
+    present = left.select(*place).union(right.select(*place)).groupBy(*place)
+    crowds = present.agg(F.count("*").alias("_size")).where(F.col("_size") > 2 * limit)
     if crowds.isEmpty():
         met = left.join(right, place).where(condition)
     else:
         crowds = numbered(crowds, ["_size", *place], "_crowd")[0].drop("_size")
-        quiet = snapshot(left.join(right.join(crowds, place, "left_anti"), place).where(condition))
-        one = _Attendance.of(left.join(crowds, place), scope, "a", limit * _BUSY_FACTOR)
-        other = _Attendance.of(right.join(crowds, place), scope, "b", limit * _BUSY_FACTOR)
+        left, right = (lookup(side, crowds, place, "left") for side in (left, right))
+        is_quiet = F.isnull("_crowd")
+        quiet = left.where(is_quiet).join(right.where(is_quiet), place).where(condition)
+        quiet = snapshot(quiet.drop("_crowd"))
+        one = _Attendance.of(left.where(~is_quiet), scope, "a", limit * _BUSY_FACTOR)
+        other = _Attendance.of(right.where(~is_quiet), scope, "b", limit * _BUSY_FACTOR)
         pairs = quiet.select(*scope, "a", "b").union(_crowd_mates(one, other, minimum, spanning))
         met = quiet.unionByName(_meetings_in_crowds(one, other, pairs.distinct()).where(condition))
     meetings = F.count("*").over(Window.partitionBy(*scope, "a", "b"))

@@ -12,11 +12,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultlake.operators.joins import fingerprint, has_key_among, lookup
 from faultlake.storage.scratch import counted_snapshot, snapshot
 
 BLOCK_ROWS_SETTING = "spark.faultlake.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
+# Up to this many heavy keys are told apart by a filter, which needs no join at all.
+_MOST_LISTED_KEYS = 2000
+
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -32,7 +36,11 @@ def split_heavy(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFra
     heavy, found = counted_snapshot(sizes.where(F.col("_size") > block_rows(rows)).drop("_size"))
     if not found:
         return rows, None
-    light, heavy = (rows.join(heavy, list(key), how) for how in ("left_anti", "left_semi"))
+    if found <= _MOST_LISTED_KEYS:
+        listed = heavy.selectExpr(f"collect_set({fingerprint(key)})").first()[0]
+        is_heavy = has_key_among(key, listed)
+        return rows.where(~is_heavy), rows.where(is_heavy)
+    light, heavy = (lookup(rows, heavy, key, how) for how in ("left_anti", "left_semi"))
     return light.select(rows.columns), heavy.select(rows.columns)
 
 

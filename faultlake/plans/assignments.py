@@ -9,7 +9,7 @@ from faultlake.sources.deliveries import SENSOR_MAP, Deliveries
 from faultlake.sources.records import is_ok
 from faultlake.storage.definition import Definition
 from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 HISTORY = Definition(
     "silver.sensor_assignments",

@@ -36,7 +36,7 @@ from faultlake.storage.catalog import (
     skipped_folders,
 )
 from faultlake.storage.scratch import measured_snapshot, snapshot
-from faultlake.storage.warehouse import Table, Warehouse
+from faultlake.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 

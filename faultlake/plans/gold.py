@@ -12,7 +12,7 @@ from faultlake.plans.loading import INSERTED, UPDATED, Load
 from faultlake.storage.catalog import GOLD
 from faultlake.storage.definition import Definition
 from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,9 @@ def summarise(counts: DataFrame) -> DataFrame:
     """The gold rows for the per-sensor failure counts of whole groups.
 
     Totals, averages and ranks depend only on how many sensors have each count. They are worked
-    out on those tiers and joined back, so no group's sensors ever meet in one task. ``counts`` is
-    read twice.
+    out on those tiers and joined back, so no group's sensors ever meet in one task.
     """
+    counts = snapshot(counts)
     equipment = ["group_name", "equipment_id"]
     failures = F.sum(F.col("members") * F.col(_COUNT))
     equipment_tiers = rank_tiers(counts, equipment, _COUNT).withColumn(
@@ -53,10 +53,10 @@ def summarise(counts: DataFrame) -> DataFrame:
         F.col("rank").alias("sensor_rank_by_equipment_group"),
         (failures.over(group) / F.sum("assets").over(group)).alias("avg_failures_per_asset"),
     )
-    tiers = equipment_tiers.withColumnRenamed("rank", "sensor_rank_by_equipment").join(
-        group_tiers, ["group_name", _COUNT]
-    )
-    return counts.join(tiers, [*equipment, _COUNT], "left").select(*GOLD.columns)
+    equipment_tiers = equipment_tiers.withColumnRenamed("rank", "sensor_rank_by_equipment")
+    # Left joins keep a row with an unfilled key, so that the check before a write can refuse it.
+    ranked = lookup(counts, equipment_tiers, [*equipment, _COUNT], "left")
+    return lookup(ranked, group_tiers, ["group_name", _COUNT], "left").select(*GOLD.columns)
 
 
 def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Load:
@@ -65,7 +65,7 @@ def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Load:
     The new rows are complete and checked before the old ones go.
     """
     failures = warehouse.silver.read() if silver is None else silver
-    summary = snapshot(summarise(snapshot(count_failures(failures))))
+    summary = snapshot(summarise(count_failures(failures)))
     GOLD.check(summary)
     # A refresh that stopped half way must not be merged later, over the newer rows.
     _merge_logged_changes(warehouse)

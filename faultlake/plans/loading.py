@@ -15,7 +15,7 @@ from faultlake.errors import DataError
 from faultlake.operators.joins import keys_to_compare
 from faultlake.operators.ranking import first_per_key
 from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Table
+from faultlake.warehouse import Table
 
 log = logging.getLogger(__name__)
 

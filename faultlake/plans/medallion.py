@@ -13,7 +13,7 @@ from faultlake.plans.gold import rebuild_gold
 from faultlake.plans.loading import Load
 from faultlake.plans.silver import load_silver
 from faultlake.sources.deliveries import Deliveries
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -20,8 +20,7 @@ from faultlake.sources.dataset import REPORT_DATE
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import GOLD, ORPHANS
 from faultlake.storage.database import SLICES, Database
-from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 FIRST_EXPORT_BEFORE = date(2024, 7, 1)
 LAST_GOLD_BUILD = date(2024, 12, 25)
@@ -107,7 +106,7 @@ def report_equipment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_equipment_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment and its failure total, highest first, once each: one bar of a chart per row."""
-    return reports.equipment_totals(Bronze.open(spark, data_dir).equipment_failures())
+    return reports.equipment_chart(Bronze.open(spark, data_dir).equipment_failures())
 
 
 def report_top_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +245,7 @@ def _database_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.summarise(snapshot(Bronze.open(spark, data_dir).sensor_failures()))
+    return gold.summarise(Bronze.open(spark, data_dir).sensor_failures())
 
 
 def _marking_inserted(load: Load) -> DataFrame:

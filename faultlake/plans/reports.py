@@ -1,4 +1,7 @@
-"""The dashboard's reports. Each takes silver or gold, or any frame with the columns it shows."""
+"""The dashboard's reports. Each takes silver or gold, or any frame with the columns it needs.
+
+Every order ends in a key. That makes it repeatable, and lets Spark share a long tie among tasks.
+"""
 
 from collections.abc import Callable
 from functools import partial, reduce
@@ -11,7 +14,7 @@ from faultlake.operators.ranking import first_per_key
 from faultlake.session import side_by_side
 from faultlake.storage.definition import Definition
 from faultlake.storage.scratch import measured_snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 
 class StaleGoldError(DataError):
@@ -23,10 +26,16 @@ def total_failures(silver: DataFrame) -> DataFrame:
     return silver.agg(F.count("*").alias("total_failures"))
 
 
-def equipment_totals(gold: DataFrame, distinct: bool = False) -> DataFrame:
-    """Equipment by failures, highest first: once per failing sensor, or once with ``distinct``."""
+def equipment_totals(gold: DataFrame) -> DataFrame:
+    """Equipment by failures, highest first, once for each of its failing sensors."""
+    ordered = gold.orderBy(F.desc("total_failures"), "equipment_id", "sensor_id")
+    return ordered.select("equipment_id", "name", "total_failures")
+
+
+def equipment_chart(gold: DataFrame) -> DataFrame:
+    """Equipment by failures, highest first, once each."""
     totals = gold.select("equipment_id", "name", "total_failures")
-    return (totals.distinct() if distinct else totals).orderBy(F.desc("total_failures"))
+    return totals.distinct().orderBy(F.desc("total_failures"), "equipment_id")
 
 
 def top_equipment(gold: DataFrame) -> DataFrame:
@@ -43,26 +52,27 @@ def worst_in_group(gold: DataFrame) -> DataFrame:
 
 def top_equipment_per_group(gold: DataFrame) -> DataFrame:
     """The name and failures of each group's worst equipment, highest first."""
-    return worst_in_group(gold).drop("equipment_id").orderBy(F.desc("total_failures"))
+    worst = worst_in_group(gold).drop("equipment_id")
+    return worst.orderBy(F.desc("total_failures"), "group_name")
 
 
 def group_average(gold: DataFrame) -> DataFrame:
     """Each failing equipment with its group's failures per failing asset, lowest first."""
     averages = gold.select("equipment_id", "name", "group_name", "avg_failures_per_asset")
-    return averages.distinct().orderBy("avg_failures_per_asset")
+    return averages.distinct().orderBy("avg_failures_per_asset", "equipment_id")
 
 
 def sensor_ranking(gold: DataFrame) -> DataFrame:
     """Each failing sensor with its ranks in its equipment and group."""
     ranking = gold.drop("total_failures", "avg_failures_per_asset")
-    return ranking.orderBy("equipment_id", "sensor_rank_by_equipment")
+    return ranking.orderBy("equipment_id", "sensor_rank_by_equipment", "sensor_id")
 
 
 # Each report as a function of silver and gold.
 REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "total_failures": lambda silver, gold: total_failures(silver),
     "equipment_totals": lambda silver, gold: equipment_totals(gold),
-    "equipment_chart": lambda silver, gold: equipment_totals(gold, distinct=True),
+    "equipment_chart": lambda silver, gold: equipment_chart(gold),
     "top_equipment": lambda silver, gold: top_equipment(gold),
     "top_equipment_per_group": lambda silver, gold: top_equipment_per_group(gold),
     "group_average": lambda silver, gold: group_average(gold),

@@ -17,7 +17,7 @@ from faultlake.sources.bronze import Bronze
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import ORPHANS, READINGS, SILVER
 from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
-from faultlake.storage.warehouse import Table, Warehouse
+from faultlake.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def replay_orphans(warehouse: Warehouse) -> Load:
     """
     quarantine = warehouse.table(ORPHANS)
     waiting = _new_errors(warehouse, READINGS.conform(quarantine.read()))
-    failures, orphans, orphan_count = _judge(waiting)
+    failures, orphans, orphan_count = _resolve(waiting)
     load = commit_insert(Load(warehouse.silver, failures, SILVER.check(failures), orphan_count))
     quarantine.replace(orphans)
     return load
@@ -133,14 +133,14 @@ def _new_errors(warehouse: Warehouse, readings: DataFrame) -> Bronze:
 
 def _prepare(silver: Table, bronze: Bronze, quarantine: Callable[[DataFrame], object]) -> Load:
     """Check the failures for an insert, and meanwhile ``quarantine`` the orphans."""
-    failures, orphans, orphan_count = _judge(bronze)
+    failures, orphans, orphan_count = _resolve(bronze)
     row_count, _ = side_by_side(
         silver.spark, lambda: SILVER.check(failures), lambda: quarantine(orphans)
     )
     return Load(silver, failures, row_count, orphan_count)
 
 
-def _judge(bronze: Bronze) -> tuple[DataFrame, DataFrame, int]:
+def _resolve(bronze: Bronze) -> tuple[DataFrame, DataFrame, int]:
     """The failures, the orphans, and the number of those, from one pass over the errors."""
     judged, orphan_count = measured_snapshot(bronze.judged_errors(), F.count("reason"))
     failures = SILVER.conform(judged.where("reason IS NULL"))

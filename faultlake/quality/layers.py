@@ -8,7 +8,7 @@ from faultlake.functions.clock import day_of
 from faultlake.functions.messages import is_error
 from faultlake.sources.bronze import UNKNOWN_EQUIPMENT, UNKNOWN_SENSOR
 from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 
 class ReconciliationError(DataError):

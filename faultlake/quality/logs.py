@@ -34,7 +34,7 @@ from faultlake.sources.logs import (
 )
 from faultlake.storage.catalog import REFUSED_LINES
 from faultlake.storage.scratch import measured_snapshot, snapshot
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE, read_table
 from faultlake.sources.deliveries import Deliveries
 from faultlake.storage.catalog import REFUSED_LINES
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 
 def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows that break each null, level, key and reference rule of the bronze tables."""
+    """The stored rows that break each not-null, level, key and foreign-key rule of bronze."""
     return rules.audit_bronze(Bronze.open(spark, data_dir))
 
 

@@ -12,7 +12,7 @@ from faultlake.sources.deliveries import Deliveries, delivered_lines
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.database import Database
 from faultlake.storage.scratch import scratch_path
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

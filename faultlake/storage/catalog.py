@@ -38,7 +38,6 @@ GOLD = Definition(
     key=("group_name", "name", "equipment_id", "sensor_id"),
     layout=by_hash("group_name"),
 )
-LAYERS = (EQUIPMENT, SENSORS, READINGS, SILVER, GOLD)
 
 REFUSED_EQUIPMENT = Definition(
     "quarantine.equipment", f"file_id bigint, {EQUIPMENT.ddl}, reason string"

@@ -189,6 +189,8 @@ class DatabaseTable:
         try:
             texts = {name: F.col(name).cast("string") for name in self._times}
             rows = self.definition.conform(rows).withColumns(texts)
+            # Runs in key order make the copy into the key's index much quicker.
+            rows = rows.sortWithinPartitions(*self.definition.key)
             rows.write.jdbc(self.database.url, work, "append", self._options)
             # A task that is lost just after its commit is run again and writes its rows twice.
             staged = self._query(f"SELECT COUNT(*) AS staged FROM {work}").first()[0]

@@ -26,8 +26,8 @@ from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from faultlake.storage.definition import Definition, by_month
 from faultlake.storage.parquet import Journal
 from faultlake.storage.scratch import measured_snapshot, snapshot
-from faultlake.storage.warehouse import Warehouse
 from faultlake.streaming.runner import StreamJob
+from faultlake.warehouse import Warehouse
 
 _SPAN = "started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint, errors bigint"
 
@@ -95,7 +95,7 @@ def alarm_floods(readings: DataFrame, warehouse: Warehouse, limit: int = 10) ->
         )
         floods = periods.groupBy(*FLOODS.key).agg(*_sums()).where(F.col("messages") > limit)
         floods = snapshot(floods)
-        involved = periods.select(*FLOODS.key, "sensor_id").join(floods, list(FLOODS.key))
+        involved = lookup(periods.select(*FLOODS.key, "sensor_id"), floods, FLOODS.key)
         sensors = F.count_distinct("sensor_id").alias("sensors")
         alerts.upsert(involved.groupBy(*floods.columns).agg(sensors))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faultlake.settings import Settings
 from faultlake.storage.catalog import GOLD, READINGS, SILVER
 from faultlake.storage.definition import Definition
-from faultlake.storage.warehouse import Warehouse
 from faultlake.streaming import alarms, layers, monitors
 from faultlake.streaming.runner import StreamJob
+from faultlake.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

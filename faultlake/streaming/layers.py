@@ -14,8 +14,8 @@ from faultlake.plans.silver import extend_silver
 from faultlake.storage.catalog import REFUSED_LINES
 from faultlake.storage.definition import Definition
 from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Warehouse
 from faultlake.streaming.runner import StreamJob
+from faultlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

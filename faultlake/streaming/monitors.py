@@ -12,8 +12,8 @@ from faultlake.sources.logs import readable_lines
 from faultlake.storage.catalog import READINGS
 from faultlake.storage.definition import Definition, by_hash, by_month
 from faultlake.storage.scratch import snapshot
-from faultlake.storage.warehouse import Warehouse
 from faultlake.streaming.runner import StreamJob
+from faultlake.warehouse import Warehouse
 
 HOURLY_LEVELS = Definition(
     "live.hourly_levels",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from faultlake.storage.scratch import scratch_scope
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

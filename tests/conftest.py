@@ -7,7 +7,7 @@ import pytest
 from faultlake.operators.overlap import CROWD_SIZE_SETTING
 from faultlake.operators.series import BLOCK_ROWS_SETTING
 from faultlake.session import build_session
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 from tests.odd_fleet import odd_tables
 from tests.support import make_data_dir
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from faultlake.plans.extracts import export_readings
 from faultlake.storage.catalog import EQUIPMENT, READINGS, REFUSED_READINGS
 from faultlake.storage.database import SLICES, Database, DatabaseTable
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 from tests.support import assert_same_rows, at, frame_of, plan_of, reading, rows_of
 
 START = at("2024-03-01")

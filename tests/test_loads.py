@@ -16,7 +16,7 @@ from faultlake.sources.deliveries import FILE_PATTERNS, Deliveries
 from faultlake.storage import catalog
 from faultlake.storage.database import Database
 from faultlake.storage.definition import ConstraintError
-from faultlake.storage.warehouse import Warehouse
+from faultlake.warehouse import Warehouse
 from tests.support import at, deliver, files_in, frame_of, log_line, rows_of
 
 JANUARY, FEBRUARY = at("2025-01-05 10:00"), at("2025-02-05 10:00")

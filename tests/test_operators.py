@@ -15,7 +15,7 @@ from faultlake.operators.graph import connected_components, page_rank, reach
 from faultlake.operators.joins import hot_values, keys_to_compare, lookup
 from faultlake.operators.overlap import recurring_pairs
 from faultlake.operators.search import search
-from faultlake.operators.series import Series, block_rows, numbered
+from faultlake.operators.series import Series, block_rows, numbered, split_heavy
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from tests.support import assert_same_rows, at, frame_of, plan_of, rows_of
 
@@ -79,6 +79,14 @@ def test_rows_are_numbered_across_tasks(spark):
     assert total == rows.where("place = 599999 - id").count() == 600_000
 
 
+@pytest.mark.parametrize("heavy_keys", [1, 3000])
+def test_few_or_many_heavy_keys_are_split_off_whole(crowded_spark, heavy_keys):
+    rows = crowded_spark.range(-50, 8 * heavy_keys).selectExpr("id", "least(id, id div 8) AS key")
+    light, heavy = split_heavy(rows, ["key"])
+    assert light.columns == heavy.columns == rows.columns
+    assert (light.count(), heavy.count()) == (50, 8 * heavy_keys)
+
+
 def test_series_windows_reach_across_blocks(either_spark, random):
     rows = [(time, skewed_key(random), random.randint(-9, 9)) for time in range(300)]
     frame = frame_of(either_spark, rows, "time bigint, key bigint, value bigint")
