@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.operators.sizing import fits_broadcast, shuffle_width
+from faultlake.operators.sizing import broadcast_limit, fits_broadcast, shuffle_width
 
 # A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
 _LANES = 512
+# What one key takes up in a broadcast, roughly.
+_KEY_BYTES = 64
 
 
 def lookup(
@@ -77,6 +79,9 @@ def keys_to_compare(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     key. A batch that fits a broadcast therefore filters the stored keys first, as they are read.
     """
     stored_keys, batch_keys = stored.select(*key), batch.select(*key)
-    if not fits_broadcast(stored_keys) and fits_broadcast(batch_keys):
-        return stored_keys.join(batch_keys, list(key), "left_semi")
-    return stored_keys
+    if fits_broadcast(stored_keys) or not fits_broadcast(batch_keys):
+        return stored_keys
+    # Keys compress so well that small files can still hold too many of them.
+    if batch_keys.count() * _KEY_BYTES > broadcast_limit(batch):
+        return stored_keys
+    return stored_keys.join(batch_keys, list(key), "left_semi")

@@ -13,10 +13,14 @@ def planned_size(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_size(frame) <= limit
+    """Whether Spark would broadcast ``frame`` of its own accord."""
+    return planned_size(frame) <= broadcast_limit(frame)
 
 
 def shuffle_width(frame: DataFrame) -> int:

@@ -73,6 +73,12 @@ def test_a_small_batch_keeps_the_stored_keys_from_being_shuffled(spark):
     assert rows_of(compared) == [(2_999_998,), (2_999_999,)]
 
 
+def test_many_keys_in_a_small_file_are_not_taken_for_a_small_batch(spark, tmp_path):
+    spark.range(500_000).selectExpr("id % 2 AS id").write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    assert "Broadcast" not in plan_of(keys_to_compare(spark.range(3_000_000), batch, ["id"]))
+
+
 def test_rows_are_numbered_across_tasks(spark):
     rows, total = numbered(spark.range(600_000), [F.desc("id")], "place")
     assert len(rows.inputFiles()) > 1
