@@ -22,8 +22,12 @@ from faultlake.storage.catalog import GOLD, ORPHANS
 from faultlake.storage.database import SLICES, Database
 from faultlake.warehouse import Warehouse
 
+# Queries that show an update first build the state of an earlier day: that of a database at its
+# first export, and that of gold at its last full build.
 FIRST_EXPORT_BEFORE = date(2024, 7, 1)
 LAST_GOLD_BUILD = date(2024, 12, 25)
+
+# A pattern for each search box above the sensor ranking.
 SAVED_SEARCH = {
     "name": "pump|compressor",
     "group_name": "^(util|gas|water)",

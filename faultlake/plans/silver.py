@@ -82,12 +82,13 @@ def restate_silver(warehouse: Warehouse) -> Load:
 
     The rows of the result also hold ``old_name`` and ``old_group_name``.
     """
-    labels = ("name", "group_name")
-    written = warehouse.silver.read().withColumnsRenamed({name: f"old_{name}" for name in labels})
-    current = lookup(written, warehouse.equipment.read(), ["equipment_id"])
-    changed, row_count = counted_snapshot(
-        current.where("name != old_name OR group_name != old_group_name")
-    )
+    old_labels = {"name": "old_name", "group_name": "old_group_name"}
+    labelled = ["equipment_id", *old_labels.values()]
+    written = warehouse.silver.read().withColumnsRenamed(old_labels)
+    # The few stale labels are found first, so that silver need not meet all the equipment.
+    in_use = written.select(*labelled).distinct().join(warehouse.equipment.read(), "equipment_id")
+    stale = snapshot(in_use.where("name != old_name OR group_name != old_group_name"))
+    changed, row_count = counted_snapshot(lookup(written, stale, labelled))
     if row_count:
         warehouse.silver.upsert(changed)
     rebuild_gold(warehouse)

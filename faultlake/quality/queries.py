@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.plans.gold import rebuild_gold
 from faultlake.plans.silver import load_silver
-from faultlake.quality import deliveries, layers, logs, rules, sensors
+from faultlake.quality import deliveries, layers, logs, names, rules, sensors
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE, read_table
 from faultlake.sources.deliveries import Deliveries
@@ -97,6 +97,11 @@ def bronze_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.audit_bronze(Bronze.open(spark, data_dir))
 
 
+def group_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group names that differ only in spelling and so split one group's figures."""
+    return names.group_spellings(read_table(spark, data_dir, "bronze_equipment"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked daily ledger of freshly written silver and gold against bronze."""
     warehouse = Warehouse.temporary(spark, data_dir)

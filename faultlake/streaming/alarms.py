@@ -93,6 +93,7 @@ def alarm_floods(readings: DataFrame, warehouse: Warehouse, limit: int = 10) ->
             .withColumn("period_start", F.explode(F.array(step - span(FLOOD_STEP), step)))
             .where(_is_affected(period))
         )
+        # Distinct sensors are costly to count, so that is left until the few floods are known.
         floods = periods.groupBy(*FLOODS.key).agg(*_sums()).where(F.col("messages") > limit)
         floods = snapshot(floods)
         involved = lookup(periods.select(*FLOODS.key, "sensor_id"), floods, FLOODS.key)
@@ -112,29 +113,26 @@ def chattering_sensors(
     """
     journal, bursts = warehouse.journal(BURST_JOURNAL), warehouse.table(BURSTS)
     spanned = months_spanned("started_at", "ended_at")
+    # A run too short to be stored as a burst ends within this distance of a row that it joins.
+    reach = BURST_GAP * (min_messages + 1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         journal.record(batch_id, slot_spans(batch, ["sensor_id"], "ts_utc", BURST_GAP, *_counts()))
         arrived = journal.batch(batch_id)
         sensors = snapshot(arrived.select("sensor_id").distinct())
-
-        # A run too short to be stored as a burst ends within this distance of a row it joins.
-        reach = BURST_GAP * (min_messages + 1)
-        months = arrived.select(_months_around("started_at", reach, reach).alias("started_at"))
-        first_days = F.collect_list(F.unix_date("started_at"))
-        months, near = measured_snapshot(months.distinct(), first_days)
-        reaches_near = F.exists(spanned, lambda month: F.unix_date(month).isin(near))
-        outdated = lookup(bursts.read().where(reaches_near), sensors, ["sensor_id"], "left_semi")
-        outdated = snapshot(outdated)
-
-        needed = months.union(outdated.select(F.explode(spanned)))
-        history = lookup(journal.read_near(needed), sensors, ["sensor_id"], "left_semi")
-        slots = snapshot(merge_spans(history, ["sensor_id", "slot"], *_sums()))
-        runs = merge_spans(
-            label_sessions(slots, ["sensor_id"], BURST_GAP), ["sensor_id", "session"], *_sums()
+        near_months, first_days = measured_snapshot(
+            arrived.select(_months_around("started_at", reach, reach).alias("month")).distinct(),
+            F.collect_list(F.unix_date("month")),
         )
-        current = runs.where((F.col("messages") >= min_messages) & reaches_near)
-        bursts.upsert(current, retired=outdated)
+        reaches_near = F.exists(spanned, lambda month: F.unix_date(month).isin(first_days))
+
+        def of_these_sensors(rows: DataFrame) -> DataFrame:
+            return lookup(rows, sensors, ["sensor_id"], "left_semi")
+
+        outdated = snapshot(of_these_sensors(bursts.read().where(reaches_near)))
+        needed_months = near_months.union(outdated.select(F.explode(spanned))).toDF("started_at")
+        runs = _runs(of_these_sensors(journal.read_near(needed_months)))
+        bursts.upsert(runs.where((F.col("messages") >= min_messages) & reaches_near), outdated)
 
     return StreamJob("chattering_sensors", warehouse, _events(readings), apply)
 
@@ -167,6 +165,13 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("messages", "errors")]
 
 
+def _runs(journalled: DataFrame) -> DataFrame:
+    """Each sensor's runs of any length, from the minutes that its batches recorded."""
+    minutes = snapshot(merge_spans(journalled, ["sensor_id", "slot"], *_sums()))
+    labelled = label_sessions(minutes, ["sensor_id"], BURST_GAP)
+    return merge_spans(labelled, ["sensor_id", "session"], *_sums())
+
+
 def _record_and_recall(
     journal: Journal, batch_id: int, rows: DataFrame, key: str, reach: timedelta
 ) -> DataFrame:
