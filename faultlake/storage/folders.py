@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def has_data(self) -> bool:
         """Whether the folder exists and holds more than Spark's markers and work files."""
         return bool(self._file_system.globStatus(self._hadoop_path.suffix("/[^_.]*")))
