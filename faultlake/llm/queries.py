@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from faultlake.llm import quality_rules
 from faultlake.llm.corpus import corpus_table
 from faultlake.llm.exact_stream import deduplicated_files
+from faultlake.llm.fuzzy_lines import remove_fuzzy_lines
+from faultlake.llm.html_extraction import extract_main_text
+from faultlake.llm.licenses import scan_licenses
 from faultlake.llm.mixing import Recipe, fit_mixture
 from faultlake.llm.near_duplicates import near_duplicate_classes
 from faultlake.llm.sentence_spans import remove_repeated_spans
 from faultlake.llm.tokenization import encode
+from faultlake.llm.warc import payload_summary, read_warc, write_warc
 from faultlake.sources.dataset import table_path
+from faultlake.storage.scratch import scratch_path
 
 LANGUAGE_MIX = Recipe({"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2})
 
@@ -22,11 +27,23 @@ def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return examples.join(sound, "doc_id", "left_semi")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as read back from the WARC archives that all pages are written to."""
+    folder = scratch_path(spark, "archives")
+    write_warc(corpus_table(spark, data_dir, "pages"), folder)
+    return payload_summary(read_warc(spark, folder))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
     return near_duplicate_classes(_texts(spark, data_dir))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, extracted with the wrapper that is inferred for its host."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
 def dropout_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids with a tenth of the merges dropped, checked by decoding them."""
     return encode(_texts(spark, data_dir)).drop("text")
@@ -37,6 +54,11 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(_texts(spark, data_dir))
 
 
+def fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are like an earlier one, and which those were."""
+    return remove_fuzzy_lines(_texts(spark, data_dir))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, the rules it fails and the standard policy's verdict."""
     judged = quality_rules.apply_policy(quality_rules.build_ledger(_texts(spark, data_dir)))
@@ -55,6 +77,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def license_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels and score, and where the base phrases stand in it."""
+    base = F.filter("detections", lambda detection: detection["base"])
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first"]).cast("bigint").alias("first_word"),
+        F.array_max(base["first"]).cast("bigint").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language posteriors, and the rate and copies that give the target mix."""
     docs = corpus_table(spark, data_dir, "documents")
