@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -199,7 +200,7 @@ def _uri(url: str) -> str:
 def _write_archives(
     folder: str, dictionary: bytes, date: str, options: Archiving, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _located(folder)
     compressor = compressor_with(dictionary, options.level)
     pages = (
         page
@@ -234,7 +235,7 @@ def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _records_in(uri: str) -> Iterator[tuple]:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _located(uri)
     with file_system.open_input_file(path) as archive:
         for headers, block in parse_archive(archive):
             page_id = headers.get("warc-page-id")
@@ -248,6 +249,11 @@ def _records_in(uri: str) -> Iterator[tuple]:
             )
 
 
+def _located(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for an address as Hadoop spells it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+
+
 def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows as batches of a few megabytes."""
     held, size = [], 0
