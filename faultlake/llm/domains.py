@@ -42,8 +42,9 @@ class DomainClassifier:
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """For each document: its key, ``doc_id``, ``n_rows``, ``n_tokens`` and ``posteriors``.
 
-        Tokens are words. Domains are equally likely beforehand, and stay so for a text without
-        a known word. Words are summed where they are read, so only one row per document shuffles.
+        Tokens are the words between ASCII white space and punctuation. Domains are equally likely
+        beforehand, and stay so for a text without a known word. Words are summed where they are
+        read, so only one row per document is shuffled.
         """
         keyed = spread(docs.select("doc_id", "text")).select("*", *document_key())
         words = keyed.select("doc_id", *DOCUMENT_KEY, F.posexplode(_words()).alias("place", "word"))
@@ -55,9 +56,10 @@ class DomainClassifier:
         summed = weighed.groupBy("doc_id", *DOCUMENT_KEY).agg(
             F.count_if(F.col("place") == 0).alias("n_rows"),
             F.count_if(is_word).alias("words"),
+            F.count("weights").alias("known"),
             F.array(*sums).cast("array<double>").alias("sums"),
         )
-        damping = F.greatest("n_rows", F.col("words") / _EVIDENCE_WORDS)
+        damping = F.greatest("n_rows", F.col("known") / _EVIDENCE_WORDS)
         odds = F.transform(
             "sums", lambda one: F.coalesce(F.exp((one - F.array_max("sums")) / damping), F.lit(1.0))
         )
@@ -72,7 +74,7 @@ class DomainClassifier:
 
 
 def _words() -> Column:
-    return F.split(F.lower(text_or_empty()), r"\s+")
+    return F.split(F.lower(text_or_empty()), r"[\s\p{Punct}]+")
 
 
 def _feature() -> Column:
