@@ -54,13 +54,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Co
     ``docs`` can clash with another.
     """
     packed = docs.select(*document_key(), F.struct("*").alias("doc"))
-    joined = packed.join(findings, DOCUMENT_KEY, "left")
-    return with_fields(joined.select("doc.*", as_struct(columns).alias(spare_name(docs))))
-
-
-def as_struct(columns: Mapping[str, Column]) -> Column:
-    """One struct with a field for each of ``columns``."""
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+    results = F.struct(*(column.alias(name) for name, column in columns.items()))
+    spare = spare_name(docs)
+    joined = packed.join(findings, DOCUMENT_KEY, "left").select("doc", results.alias(spare))
+    return with_fields(joined.select("doc.*", spare))
 
 
 def spare_name(rows: DataFrame) -> str:

@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.functions.statistics import bind
 from faultlake.llm.corpus import DOCUMENT_KEY, keyed_texts, stored, with_findings
 from faultlake.llm.linking import linked_groups, shared_buckets, with_both_ends
 from faultlake.operators.joins import lookup
@@ -123,10 +124,8 @@ def _without_lines(text: Column, gone: Column) -> dict[str, Column]:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    # The outer transform binds the split text to a name, so that it is split once.
-    shortened = F.transform(F.array(F.split(text, "\n")), remains)[0]
     return {
-        "text": F.when(gone.isNull(), text).otherwise(shortened),
+        "text": F.when(gone.isNull(), text).otherwise(bind(F.split(text, "\n"), remains)),
         "n_removed_lines": F.size(F.coalesce(gone, F.array())).cast("bigint"),
         "removed_lines": F.coalesce(gone, F.array()),
     }

@@ -13,6 +13,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.functions.statistics import bind
 from faultlake.llm.corpus import text_or_empty
 from faultlake.operators.sizing import spread
 
@@ -134,8 +135,7 @@ def _detections(rule: Column) -> Column:
             lambda first, last: F.struct(first.alias("first"), last.alias("last"), *facts),
         )
 
-    # The transform binds the marked words to a name, so that the pattern runs once.
-    return F.transform(F.array(F.split(marked, " ")), intervals)[0]
+    return bind(F.split(marked, " "), intervals)
 
 
 def _reach(found: Column) -> Column:
