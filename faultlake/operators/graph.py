@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.operators.joins import has_hot_key, lookup, salted_join
+from faultlake.operators.sizing import sized_for
 from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
 
 _STEPS_PER_SNAPSHOT = 5
@@ -24,22 +25,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower")
     )
     is_leaf = F.col("component") < F.col("node")
+    links, size = counted_snapshot(links.distinct())
+    # Neither step adds links, so their first number bounds every later table.
     while True:
-        links = snapshot(links.distinct())
         ends = links.union(links.select("lower", "node")).toDF("node", "neighbour")
+        nodes = ends.groupBy("node").agg(
+            F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree")
+        )
         nodes, unsettled = measured_snapshot(
-            ends.groupBy("node").agg(
-                F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree")
-            ),
-            F.count_if(is_leaf & (F.col("degree") > 1)),
+            sized_for(nodes, 2 * size), F.count_if(is_leaf & (F.col("degree") > 1))
         )
         nodes = nodes.drop("degree")
         if not unsettled:
             return nodes
         large_stars = lookup(links, nodes.toDF("lower", "hub"), ["lower"]).select("node", "hub")
-        lowest = snapshot(large_stars.groupBy("node").agg(F.min("hub").alias("lower")))
+        lowest = large_stars.groupBy("node").agg(F.min("hub").alias("lower"))
+        lowest = snapshot(sized_for(lowest, size))
         other_hubs = lookup(large_stars, lowest, ["node"]).where(F.col("hub") != F.col("lower"))
-        links = lowest.union(other_hubs.select("hub", "lower"))
+        links = lowest.union(other_hubs.select("hub", "lower")).distinct()
+        links = snapshot(sized_for(links, size))
 
 
 def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -48,9 +52,9 @@ def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     reached = snapshot(
         origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     )
-    frontier = reached
+    frontier, is_hot = reached, has_hot_key(edges, ["node"])
     for hops in count(1):
-        ahead = lookup(edges, frontier, ["node"]).select("origin", F.col("target").alias("node"))
+        ahead = salted_join(edges, frontier, ["node"], is_hot).selectExpr("origin", "target AS node")
         unseen = ahead.distinct().join(reached, ["origin", "node"], "left_anti")
         frontier, found = counted_snapshot(unseen.withColumn("hops", F.lit(hops)))
         if not found:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 # far less, and below 2 MB per core over half of the cores would stand idle.
 _WORTH_A_TASK = 256 * 1024
 _FILLS_A_CORE = 2 * 1024 * 1024
+# Below this many narrow rows, starting a task and its file costs more than the rows do.
+_ROWS_PER_TASK = 50_000
 
 
 def planned_size(frame: DataFrame) -> int:
@@ -35,3 +37,8 @@ def spread(rows: DataFrame) -> DataFrame:
     size, cores = planned_size(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _FILLS_A_CORE else rows
+
+
+def sized_for(aggregated: DataFrame, most_rows: int) -> DataFrame:
+    """A narrow aggregate in no more tasks than a known bound on its rows is worth."""
+    return aggregated.coalesce(most_rows // _ROWS_PER_TASK + 1)

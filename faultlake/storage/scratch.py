@@ -5,7 +5,7 @@ made here and removed when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,6 +58,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """A snapshot of what ``build`` returns. The scratch data that it took is removed."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _written(build(), spark, path)
+
+
 def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet, and return a frame over the files.
 
@@ -66,17 +73,22 @@ def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     own session, in which adaptive execution may be off.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _written(rows, spark, scratch_path(spark, "rows"))
+
+
+def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     # Without dictionaries the write is quicker, and the files' size is nearer that of the rows.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured_snapshot(rows: DataFrame, *measures: Column) -> tuple:
+def measured_snapshot(
+    rows: DataFrame, *measures: Column, spark: SparkSession | None = None
+) -> tuple:
     """A :func:`snapshot`, followed by the value of each aggregate, taken in the same pass."""
     observation = Observation()
     named = (measure.alias(f"measure_{at}") for at, measure in enumerate(measures))
-    return snapshot(rows.observe(observation, *named)), *observation.get.values()
+    return snapshot(rows.observe(observation, *named), spark), *observation.get.values()
 
 
 def counted_snapshot(rows: DataFrame) -> tuple[DataFrame, int]:
