@@ -5,11 +5,12 @@ id, null ids last, and those with one id by a hash of their text. Rows that agre
 text are one document, and each of them gets that document's result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlake.operators.joins import has_hot_key, salted_join
 from faultlake.session import overridden
 from faultlake.sources.dataset import table_path
 from faultlake.storage.scratch import measured_snapshot, snapshot
@@ -56,7 +57,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Co
     packed = docs.select(*document_key(), F.struct("*").alias("doc"))
     results = F.struct(*(column.alias(name) for name, column in columns.items()))
     spare = spare_name(docs)
-    joined = packed.join(findings, DOCUMENT_KEY, "left").select("doc", results.alias(spare))
+    joined = packed.join(growing(findings), DOCUMENT_KEY, "left").select("doc", results.alias(spare))
     return with_fields(joined.select("doc.*", spare))
 
 
@@ -72,6 +73,21 @@ def with_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns(fields).drop(packed.name)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """A side of a join that grows with the corpus. It is never broadcast, however small it is now.
+
+    A trial on a sample thus runs the plan, and shows the costs, of the full job.
+    """
+    return rows.hint("merge")
+
+
+def joined_evenly(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join with a :func:`growing` table, in which the hot keys of ``rows`` are salted."""
+    return salted_join(rows, growing(per_key), key, has_hot_key(rows, key), how)
+
+
 def stored(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """A snapshot in the shared folder. The shuffle files that fed it are released at once."""
     with overridden(rows.sparkSession, _RELEASE_SHUFFLES):

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from faultlake.llm.corpus import id_order, stored, text_or_empty
-from faultlake.operators.joins import lookup
+from faultlake.llm.corpus import growing, id_order, joined_evenly, stored, text_or_empty
 from faultlake.session import overridden
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.folders import Folder
@@ -90,7 +89,7 @@ class DedupStream:
             F.min(F.struct("doc_order", "locator", "doc_id")).alias("keeper"),
             F.count("*").alias("group_size"),
         )
-        return lookup(verdicts, groups, ["original"]).select(
+        return joined_evenly(verdicts, groups, ["original"]).select(
             "doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
             "group_size",
@@ -132,10 +131,10 @@ class DedupStream:
             return wanted.select("sighting", F.col("sighting.locator").alias("original"))
         docs = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
         docs = docs.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
-        fetched = docs.join(wanted, F.col("locator") == F.col("sighting.locator"))
+        fetched = docs.join(growing(wanted), F.col("locator") == F.col("sighting.locator"))
         texts = stored(fetched.select("sighting", normalised(text_or_empty()).alias("text")))
         originals = texts.groupBy("text").agg(F.min("sighting")["locator"].alias("original"))
-        return stored(lookup(texts, originals, ["text"]).drop("text"))
+        return stored(joined_evenly(texts, originals, ["text"]).drop("text"))
 
     def _write(self, name: str, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
@@ -162,7 +161,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     docs.select(F.col("doc_id").cast("bigint"), "text", others).write.parquet(landing)
     groups = deduplicated_files(spark, landing).groups()
     landed = spark.read.parquet(landing).select(_locator(), "text", "others")
-    kept = landed.join(stored(groups.where("NOT kept").select("locator")), "locator", "left_anti")
+    kept = landed.join(growing(groups.where("NOT kept").select("locator")), "locator", "left_anti")
     return kept.select(
         *(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
     )

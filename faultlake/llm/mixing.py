@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.errors import SettingsError
-from faultlake.llm.corpus import DOCUMENT_KEY, document_key, stored
+from faultlake.llm.corpus import DOCUMENT_KEY, document_key, growing, stored
 from faultlake.llm.domains import DomainClassifier
 
 
@@ -59,7 +59,7 @@ class Mixture:
         """Each row of the documents, with all its columns, ``n_copies`` times."""
         packed = self.docs.select(*document_key(), F.struct("*").alias("doc"))
         chosen = self.plan.where("n_copies > 0").select(*DOCUMENT_KEY, "n_copies")
-        return _repeated(packed.join(chosen, DOCUMENT_KEY), "n_copies").select("doc.*")
+        return _repeated(packed.join(growing(chosen), DOCUMENT_KEY), "n_copies").select("doc.*")
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, recipe: Recipe) -> Mixture:

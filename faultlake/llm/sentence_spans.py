@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlake.llm.arrays import offsets_of, portions
-from faultlake.llm.corpus import DOCUMENT_KEY, keyed_texts, stored, with_findings
-from faultlake.operators.joins import lookup
+from faultlake.llm.corpus import DOCUMENT_KEY, joined_evenly, keyed_texts, stored, with_findings
 from faultlake.operators.sizing import spread
+from faultlake.storage.scratch import distilled
 
 # A sentence runs to a line break, or to end marks before white space, and takes that white space.
 _SENTENCE = re.compile(
@@ -83,14 +83,6 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     Every row is returned. Null and empty texts stay as they are, and long ones are read whole.
     Null ids come last, and rows equal in id and text are one document, not repeats of each other.
     """
-    schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT_KEY, *_SPAN])
-    hashed = stored(keyed_texts(spread(docs)).mapInArrow(spans.of_batches, schema))
-    suspects = stored(hashed.groupBy("high").count().where("count > 1").select("high"))
-    suspected = stored(lookup(hashed, suspects, ["high"], "left_semi"))
-    place = F.struct(*DOCUMENT_KEY, "first")
-    originals = stored(suspected.groupBy(*_HASH).agg(F.min(place).alias("original")))
-    repeats = lookup(suspected, originals, _HASH).where(place > F.col("original"))
-
     text, cuts = F.col("doc.text"), F.col("cuts")
     remains = F.zip_with(
         F.array_prepend(cuts["end"], 0),
@@ -103,7 +95,19 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
         "n_removed_chars": F.coalesce("chars", F.lit(0)),
         "removed": F.coalesce(cuts, F.array()),
     }
-    return with_findings(docs, stored(_cuts(repeats)), columns)
+    found = distilled(docs.sparkSession, lambda: _cuts(_repeats(docs, spans)))
+    return with_findings(docs, found, columns)
+
+
+def _repeats(docs: DataFrame, spans: Spans) -> DataFrame:
+    """The spans that equal an earlier one. A count on half the hash first clears the unique ones."""
+    schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT_KEY, *_SPAN])
+    hashed = stored(keyed_texts(spread(docs)).mapInArrow(spans.of_batches, schema))
+    suspects = hashed.groupBy("high").count().where("count > 1").select("high")
+    suspected = stored(joined_evenly(hashed, suspects, ["high"], "left_semi"))
+    place = F.struct(*DOCUMENT_KEY, "first")
+    originals = suspected.groupBy(*_HASH).agg(F.min(place).alias("original"))
+    return joined_evenly(suspected, originals, _HASH).where(place > F.col("original"))
 
 
 def _cuts(repeats: DataFrame) -> DataFrame:

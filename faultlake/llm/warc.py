@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultlake.errors import SettingsError
 from faultlake.llm.arrays import portions
-from faultlake.llm.corpus import stored, text_or_empty
+from faultlake.llm.corpus import joined_evenly, stored, text_or_empty
 from faultlake.llm.warc_format import (
     compressor_with,
     dictionary_frame,
@@ -34,7 +34,6 @@ from faultlake.llm.warc_format import (
     parse_archive,
     payload_of,
 )
-from faultlake.operators.joins import lookup
 from faultlake.storage.folders import Folder
 
 _SUFFIX = ".warc.zst"
@@ -131,7 +130,7 @@ def payload_summary(records: DataFrame) -> DataFrame:
     responses = measured.where("record_type != 'revisit'")
     holders = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = measured.where("record_type = 'revisit'").select("holder", "page_id", "record_type")
-    resolved = lookup(revisits, holders, ["holder"], "left")
+    resolved = joined_evenly(revisits, holders, ["holder"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
@@ -143,7 +142,7 @@ def _with_originals(payloads: DataFrame, revisit_bytes: int) -> DataFrame:
     page = F.struct("page_id", "url")
     large = digested.where(F.octet_length("payload") >= revisit_bytes)
     groups = large.groupBy("digest").agg(F.max(page).alias("original"), F.count("*").alias("size"))
-    joined = lookup(digested, stored(groups.where("size > 1").drop("size")), ["digest"], "left")
+    joined = joined_evenly(digested, groups.where("size > 1").drop("size"), ["digest"], "left")
     return joined.withColumn("original", F.nullif("original", page))
 
 
