@@ -20,11 +20,15 @@ from faultlake.storage.scratch import scratch_path
 LANGUAGE_MIX = Recipe({"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2})
 
 
-def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents labelled as good and not toxic, with their language as the ``domain``."""
+def language_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000) -> DataFrame:
+    """Documents labelled as good and not toxic, with their language as the ``domain``.
+
+    At most ``most_examples`` labels are drawn, by hash. That bounds the broadcast of their ids.
+    """
     sound = labels.where("quality = 1 AND toxic = 0").select("doc_id")
+    drawn = sound.orderBy(F.xxhash64("doc_id")).limit(most_examples)
     examples = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    return examples.join(sound, "doc_id", "left_semi")
+    return examples.join(F.broadcast(drawn), "doc_id", "left_semi")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
