@@ -1,5 +1,6 @@
 """What a piece of equipment's recent messages say about its future."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 from faultlake.functions.clock import DAY, WEEK, elapsed, moment, week_start, weeks_from
 from faultlake.functions.messages import is_error, is_warning
 from faultlake.models.drift import credible_slope, vibration_trends
-from faultlake.models.regression import fit_chance, fit_lifetime
-from faultlake.operators.joins import lookup
+from faultlake.models.history import opening_week
+from faultlake.models.regression import fit_chance, fit_rate
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
 
-HISTORY_WEEKS = 52
-# The first weeks only build up each equipment's usual rates; they are no training examples.
-_WARM_UP_WEEKS = 8
 # A message's weight as news falls to a third in about this time.
 _FRESHNESS = timedelta(days=2)
+# Before any overhaul is on record: one is planned every five years, and one more falls due for
+# every hundred failures or thousand warnings.
+_PLANNED_DAYS, _FAILURES_PER_OVERHAUL, _WARNINGS_PER_OVERHAUL = 1825, 100, 1000
 
 _SIGNS = (
     "recent_warnings",
@@ -37,7 +38,8 @@ def failure_risks(bronze: Bronze, first_week: date, weeks: int) -> DataFrame:
     """
     panel = _weekly_panel(bronze, first_week, weeks)
     failed = F.col("failures") > 0
-    risk = fit_chance(_training_weeks(panel), _features(), failed)
+    by_own_record = F.log(F.col("recent_warnings") + (F.col("failing_weeks") + 0.1) / 2) - 2
+    risk = fit_chance(panel.where(F.col("week") < 0), _features(), failed, by_own_record)
     return panel.where(F.col("week") >= 0).select(
         "equipment_id",
         week_start(first_week, "week").alias("week_start"),
@@ -47,30 +49,35 @@ def failure_risks(bronze: Bronze, first_week: date, weeks: int) -> DataFrame:
 
 
 def remaining_life(
-    bronze: Bronze, report_date: date, severe_failures: int = 10, wear_factor: float = 1.5
+    bronze: Bronze, overhauls: DataFrame, report_date: date, wear_factor: float = 1.5
 ) -> DataFrame:
     """The days from ``report_date`` until each piece of equipment needs an overhaul.
 
-    No overhauls are on record, so one is taken to be due at the earlier of two events:
+    That is the earlier of two events:
 
-    - a severe week, with ``severe_failures`` or more. A survival model learns the wait for it
-      from the warnings and failures before each week of the past year;
+    - its next overhaul as a survival model expects it. The model starts from the equipment's own
+      rates of failures and warnings, and learns from every earlier week and the wait from that
+      week to the next of the ``overhauls``;
     - wear, when a sensor's vibration trend reaches ``wear_factor`` times its first level.
 
     ``remaining_days`` is the median; 10% are due by ``earliest_days``, 90% by ``latest_days``.
+    Nothing from ``report_date`` on is used.
     """
-    panel = _weekly_panel(bronze.before(report_date), report_date, weeks=1)
     week = F.col("week")
-    backwards = Window.partitionBy("equipment_id").orderBy(week.desc())
-    next_severe = F.min(F.when(F.col("failures") >= severe_failures, week)).over(backwards)
-    wait = (F.coalesce(F.col("next_severe") + 0.5, F.lit(0)) - week) * (WEEK / DAY)
-    earliest, median, latest = fit_lifetime(
-        _training_weeks(panel).withColumn("next_severe", next_severe),
-        _features(),
-        duration=wait,
-        ended=F.col("next_severe").isNotNull(),
-        shares=[0.1, 0.5, 0.9],
+    panel = _weekly_panel(bronze.before(report_date), report_date, weeks=1)
+    panel = _with_overhauls(panel, overhauls, report_date)
+    weekly_strain = (
+        F.col("usual_failures") / _FAILURES_PER_OVERHAUL
+        + F.col("usual_warnings") / _WARNINGS_PER_OVERHAUL
+    )
+    daily_rate = fit_rate(
+        panel.where(week < 0),
+        [*_features(), F.log1p("weeks_in_service")],
+        duration=(F.coalesce(F.col("next_overhaul") + 0.5, F.lit(0)) - week) * (WEEK / DAY),
+        ended=F.col("next_overhaul").isNotNull(),
+        prior=1 / _PLANNED_DAYS + weekly_strain / (WEEK / DAY),
     )
+    earliest, median, latest = (-math.log1p(-share) / daily_rate for share in (0.1, 0.5, 0.9))
     worn = F.col("days_to_wear_limit")
     wear = _days_to_wear_limit(bronze, report_date, wear_factor)
     return (
@@ -82,9 +89,10 @@ def remaining_life(
             F.least(earliest, worn).alias("earliest_days"),
             F.least(latest, worn).alias("latest_days"),
             F.when(worn < median, "wear").otherwise("failures").alias("limited_by"),
-            median.alias("days_to_severe_week"),
+            median.alias("days_to_overhaul"),
             worn,
             "wearing_sensor_id",
+            "weeks_in_service",
             F.col("recent_warnings").alias("warnings_last_week"),
             F.col("usual_failures").alias("failures_per_week"),
         )
@@ -93,21 +101,28 @@ def remaining_life(
 
 def _weekly_panel(bronze: Bronze, anchor: date, weeks: int) -> DataFrame:
     """One row per equipment and ``week`` from ``anchor``: its failures, and the signs before it."""
-    in_range = bronze.since(anchor - HISTORY_WEEKS * WEEK).before(anchor + weeks * WEEK).readings
     weeks_left = F.col("week") + 1 - elapsed(moment(anchor), "ts_utc", WEEK)
     freshness = F.exp(-weeks_left * (WEEK / _FRESHNESS))
+    measures = {
+        "messages": F.count("*"),
+        "warnings": F.count_if(is_warning()),
+        "failures": F.count_if(is_error()),
+        "late_warnings": F.sum(F.when(is_warning(), freshness)),
+        "late_failures": F.sum(F.when(is_error(), freshness)),
+    }
+    per_sensor = snapshot(
+        bronze.before(anchor + weeks * WEEK)
+        .readings.withColumn("week", weeks_from(anchor, "ts_utc"))
+        .groupBy("sensor_id", "week")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    opening = F.lit(opening_week(per_sensor, "messages", anchor))
     active = (
-        lookup(in_range, bronze.sensors, ["sensor_id"])
-        .withColumn("week", weeks_from(anchor, "ts_utc"))
-        .groupBy("equipment_id", "week")
-        .agg(
-            F.count_if(is_warning()).alias("warnings"),
-            F.count_if(is_error()).alias("failures"),
-            F.sum(F.when(is_warning(), freshness)).alias("late_warnings"),
-            F.sum(F.when(is_error(), freshness)).alias("late_failures"),
-        )
+        per_sensor.join(bronze.sensors, "sensor_id")
+        .groupBy("equipment_id", F.greatest("week", opening).alias("week"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    calendar = F.explode(F.sequence(F.lit(-HISTORY_WEEKS), F.lit(weeks - 1))).alias("week")
+    calendar = F.explode(F.sequence(opening, F.lit(weeks - 1))).alias("week")
     grid = bronze.equipment.select("equipment_id", calendar)
     in_order = Window.partitionBy("equipment_id").orderBy("week")
     past = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -124,12 +139,26 @@ def _weekly_panel(bronze: Bronze, anchor: date, weeks: int) -> DataFrame:
             F.lag("late_failures").over(in_order).alias("fresh_failures"),
             F.avg("failures").over(past).alias("usual_failures"),
             F.avg(F.signum("failures")).over(past).alias("failing_weeks"),
-        )
+        ).fillna(0)
     )
 
 
-def _training_weeks(panel: DataFrame) -> DataFrame:
-    return panel.where(F.col("week").between(_WARM_UP_WEEKS - HISTORY_WEEKS, -1))
+def _with_overhauls(panel: DataFrame, overhauls: DataFrame, anchor: date) -> DataFrame:
+    """Add the week of the ``next_overhaul`` before ``anchor``, and the weeks since the last one."""
+    began = F.coalesce("started_at", "ended_at")
+    weeks = overhauls.where(began < moment(anchor)).select(
+        "equipment_id", weeks_from(anchor, began).alias("week"), F.lit(True).alias("overhauled")
+    )
+    week, equipment = F.col("week"), Window.partitionBy("equipment_id")
+    overhaul = F.when(F.col("overhauled"), week)
+    past = equipment.orderBy(week).rowsBetween(Window.unboundedPreceding, -1)
+    in_service_since = F.coalesce(F.max(overhaul).over(past), F.min(week).over(past), week)
+    return panel.join(weeks.distinct(), ["equipment_id", "week"], "left").withColumns(
+        {
+            "next_overhaul": F.min(overhaul).over(equipment.orderBy(week.desc())),
+            "weeks_in_service": week - in_service_since,
+        }
+    )
 
 
 def _features() -> list[Column]:

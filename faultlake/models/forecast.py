@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import WEEK, week_start, weeks_from
+from faultlake.models.history import opening_week
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
 
-HISTORY_WEEKS = 52
 BACKTEST_WEEKS = 12
 # The weeks after which a week's weight has halved, from no forgetting to the quickest.
 HALF_LIVES = (math.inf, 52, 26, 13)
@@ -19,8 +19,8 @@ HALF_LIVES = (math.inf, 52, 26, 13)
 def weekly_forecasts(bronze: Bronze, first_week: date, weeks: int) -> DataFrame:
     """``forecast`` and ``actual_failures`` for each group that failed before ``first_week``.
 
-    The forecast is the group's exponentially weighted weekly mean. How quickly it forgets is
-    chosen for the whole fleet, by which rate would have done best on the last weeks of history.
+    The forecast is the group's exponentially weighted mean over all weeks on record. How quickly
+    it forgets is chosen for the whole fleet, by which rate would have done best on the last weeks.
     """
     week = F.col("week")
     failures = bronze.before(first_week + weeks * WEEK).failures()
@@ -29,9 +29,10 @@ def weekly_forecasts(bronze: Bronze, first_week: date, weeks: int) -> DataFrame:
             F.count("*").alias("actual_failures")
         )
     )
-    history = weekly.where(week < 0)
+    opening = opening_week(weekly, "actual_failures", first_week)
+    history = weekly.where(week < 0).withColumn("week", F.greatest(week, F.lit(opening)))
     levels = history.groupBy("group_name").agg(
-        _weighted_mean(-HISTORY_WEEKS, 0, _best_half_life(history)).alias("forecast")
+        _weighted_mean(opening, 0, _best_half_life(history, opening)).alias("forecast")
     )
     ahead = levels.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     return ahead.join(weekly, ["group_name", "week"], "left").select(
@@ -49,9 +50,11 @@ def _weighted_mean(start: int, end: int, half_life: float) -> Column:
     return F.zeroifnull(F.sum(weighted)) / sum(growth**number for number in range(start, end))
 
 
-def _best_half_life(history: DataFrame) -> float:
+def _best_half_life(history: DataFrame, opening: int) -> float:
+    if opening >= -BACKTEST_WEEKS:
+        return math.inf
     observed = _weighted_mean(-BACKTEST_WEEKS, 0, math.inf)
-    expected = (_weighted_mean(-HISTORY_WEEKS, -BACKTEST_WEEKS, life) for life in HALF_LIVES)
+    expected = (_weighted_mean(opening, -BACKTEST_WEEKS, life) for life in HALF_LIVES)
     misses = (forecast - observed for forecast in expected)
     per_group = history.groupBy("group_name").agg(F.array(*misses).alias("misses"))
     squared = (F.zeroifnull(F.sum(F.col("misses")[at] ** 2)) for at in range(len(HALF_LIVES)))

@@ -66,7 +66,8 @@ def weekly_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each piece of equipment can run before it needs an overhaul."""
-    return condition.remaining_life(Bronze.open(spark, data_dir), REPORT_DATE)
+    overhauls = read_table(spark, data_dir, "overhauls")
+    return condition.remaining_life(Bronze.open(spark, data_dir), overhauls, REPORT_DATE)
 
 
 def group_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:

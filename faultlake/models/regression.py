@@ -1,33 +1,39 @@
 """Regressions that hand back a column expression, so that scoring is a plain projection."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import AFTSurvivalRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.storage.scratch import measured_snapshot
+
 # Just enough shrinkage to keep a fit finite when features repeat or separate the classes.
 _RIDGE = 1e-3
-# Below this many examples of an outcome, features are ignored and only the base rate is learnt.
-_MIN_EXAMPLES = 20
+# Events are far fewer than rows, so a rate is held more firmly to its prior.
+_RATE_RIDGE = 0.05
 
 
 def fit_chance(
-    training: DataFrame, features: Sequence[Column], outcome: Column, weight: str | None = None
+    training: DataFrame, features: Sequence[Column], outcome: Column, untrained: Column
 ) -> Column:
-    """The chance of ``outcome``, by logistic regression; a row counts ``weight`` times."""
-    copies = (F.col(weight) if weight else F.lit(1)).alias("weight")
-    examples = training.select(_vector(features), outcome.cast("int").alias("label"), copies)
-    sums = examples.selectExpr("sum(label * weight)", "sum((1 - label) * weight)").first()
-    hits, misses = (total or 0 for total in sums)
-    if min(hits, misses) < _MIN_EXAMPLES:
-        return F.lit((hits + 1) / (hits + misses + 2))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-5, weightCol="weight").fit(examples)
-    return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
+    """The chance of ``outcome``, by logistic regression on all rows.
+
+    If it always or never occurs there is nothing to learn, and the log-odds are ``untrained``.
+    """
+    examples, hits, size = measured_snapshot(
+        training.select(_array(features), outcome.cast("int").alias("label")),
+        F.count_if(F.col("label") == 1),
+        F.count("*"),
+    )
+    log_odds = untrained
+    if 0 < hits < size:
+        model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_with_vectors(examples))
+        log_odds = _linear(features, model.coefficients, model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def fit_value(training: DataFrame, features: Sequence[Column], target: Column) -> Column:
@@ -40,29 +46,33 @@ def fit_value(training: DataFrame, features: Sequence[Column], target: Column) -
     return _linear(features, weights, float(intercept))
 
 
-def fit_lifetime(
-    training: DataFrame,
-    features: Sequence[Column],
-    duration: Column,
-    ended: Column,
-    shares: Sequence[float],
-) -> list[Column]:
-    """The durations by which the given ``shares`` have ended, by Weibull regression.
+def fit_rate(
+    training: DataFrame, features: Sequence[Column], duration: Column, ended: Column, prior: Column
+) -> Column:
+    """The rate at which waits end: each row's positive ``prior`` rate times a fitted factor.
 
-    A row that has not ``ended`` is censored: it lasted at least its positive ``duration``.
+    A row that has not ``ended`` is censored: it lasted at least its positive ``duration``. This is
+    exponential survival regression, in its Poisson form. If no wait has ended, the prior stands.
     """
-    endings, exposure = training.agg(F.count_if(ended), F.sum(duration)).first()
-    if endings < _MIN_EXAMPLES:
-        scale, spread = F.lit((exposure or 0.0) / (endings + 1)), 1.0
-    else:
-        labels = duration.alias("label"), ended.cast("int").alias("censor")
-        model = AFTSurvivalRegression(tol=1e-4).fit(training.select(_vector(features), *labels))
-        scale, spread = F.exp(_linear(features, model.coefficients, model.intercept)), model.scale
-    return [scale * (-math.log1p(-share)) ** spread for share in shares]
-
-
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+    labels = ended.cast("double").alias("label"), F.log(duration * prior).alias("offset")
+    examples, endings = measured_snapshot(
+        training.select(_array(features), *labels), F.sum("label")
+    )
+    if not endings:
+        return prior
+    poisson = GeneralizedLinearRegression(
+        family="poisson", offsetCol="offset", regParam=_RATE_RIDGE, tol=1e-3
+    )
+    model = poisson.fit(_with_vectors(examples))
+    return prior * F.exp(_linear(features, model.coefficients, model.intercept))
+
+
+def _array(features: Sequence[Column]) -> Column:
+    return F.array(*features).cast("array<double>").alias("features")
+
+
+def _with_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("features"))
 
 
 def _linear(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

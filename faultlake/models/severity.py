@@ -10,13 +10,9 @@ from faultlake.functions.messages import METRICS, has_known_level, is_error, is_
 from faultlake.models.baselines import sensor_baselines, temperature_excess, vibration_excess
 from faultlake.models.regression import fit_chance
 from faultlake.operators.joins import lookup
-from faultlake.storage.scratch import snapshot
 
 # A sensor's odds of an error start from this many imagined errors and warnings.
 _PRIOR_ERRORS, _PRIOR_WARNINGS = 2, 5
-# Training rows whose features agree to within these steps are pooled at their mean. The features
-# are bounded, so the regression iterates over a small table however many readings there are.
-_POOL_STEPS = {"heat": 0.25, "shake": 0.025, "habit": 0.25}
 
 
 def error_chances(readings: DataFrame, train_before: date) -> DataFrame:
@@ -32,13 +28,9 @@ def error_chances(readings: DataFrame, train_before: date) -> DataFrame:
 
     # A training row's own level is taken out of its sensor's odds, or it would give itself away.
     own_error = is_error().cast("int")
-    pools = snapshot(
-        with_features(usable.where(is_past), _log_odds(own_error, 1 - own_error))
-        .groupBy("type_msg", *(F.floor(F.col(name) / step) for name, step in _POOL_STEPS.items()))
-        .agg(F.count("*").alias("readings"), *(F.avg(name).alias(name) for name in _POOL_STEPS))
-        .select("type_msg", "readings", *_POOL_STEPS)
-    )
-    chance = fit_chance(pools, [F.col(name) for name in _POOL_STEPS], is_error(), weight="readings")
+    training = with_features(usable.where(is_past), _log_odds(own_error, 1 - own_error))
+    heat, shake, habit = map(F.col, ("heat", "shake", "habit"))
+    chance = fit_chance(training, [heat, shake, habit], is_error(), untrained=heat + habit)
     scored = with_features(usable.where(~is_past), _log_odds(F.lit(0), F.lit(0)))
     return scored.select("id", "sensor_id", is_error().alias("is_error"), chance.alias("p_error"))
 

@@ -1,4 +1,4 @@
-"""A data folder: the five Parquet tables that jobs take as input and never change."""
+"""A data folder: the six Parquet tables that jobs take as input and never change."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.catalog import EQUIPMENT, READINGS, SENSORS
+from faultlake.storage.folders import Folder
 
 SCHEMAS = {
     "landing_files": "file_id bigint, folder string, file_name string, landed_at timestamp_ntz,"
@@ -14,7 +15,11 @@ SCHEMAS = {
     "bronze_readings": READINGS.ddl,
     "bronze_sensors": SENSORS.ddl,
     "bronze_equipment": EQUIPMENT.ddl,
+    "overhauls": "overhaul_id bigint, equipment_id bigint, started_at timestamp_ntz,"
+    " ended_at timestamp_ntz, cause string",
 }
+# A fleet may keep no maintenance record.
+_OPTIONAL = {"overhauls"}
 
 # The day up to which the stored readings are complete. Jobs that need one take it as an argument.
 REPORT_DATE = date(2025, 1, 1)
@@ -27,7 +32,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    paths = [] if name in _OPTIONAL and not Folder(spark, path).exists() else [path]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What each exact query returns, stated a second time in DuckDB SQL.
 
-The statements lie in each package's ``sql`` folder and read the five tables of a data folder as
+The statements lie in each package's ``sql`` folder and read the tables of a data folder as
 views. They favour the obvious over the scalable, and the tests hold the Spark jobs to them.
 ``$name`` in a statement stands for the statement of that name, as a subquery.
 """

@@ -18,14 +18,31 @@ class Folder:
         """The folder's full address, with the scheme of its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def make(self) -> None:
+        """Create the folder, empty. It appears at once, so it can serve as a marker."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def has_data(self) -> bool:
         """Whether the folder exists and holds more than Spark's markers and work files."""
-        return bool(self._file_system.globStatus(self._hadoop_path.suffix("/[^_.]*")))
+        return self.size() > 0
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the sub-folders named ``column=value``."""
-        found = self._file_system.globStatus(self._hadoop_path.suffix(f"/{column}=*"))
-        return [status.getPath().getName().partition("=")[2] for status in found or []]
+    def size(self) -> int:
+        """The number of files and folders in it, without Spark's markers and work files."""
+        return len(self._matching("[^_.]*"))
+
+    def partition_values(self, column: str, marker: str | None = None) -> list[str]:
+        """The values of the sub-folders named ``column=value``, or of those with ``marker``."""
+        glob = f"{column}=*/{marker}" if marker else f"{column}=*"
+        paths = [found.getPath() for found in self._matching(glob)]
+        folders = [path.getParent() for path in paths] if marker else paths
+        return [folder.getName().partition("=")[2] for folder in folders]
+
+    def _matching(self, glob: str) -> list:
+        return self._file_system.globStatus(self._hadoop_path.suffix(f"/{glob}")) or []
 
 
 class TemporaryFolder(Folder):
@@ -33,7 +50,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, unique_path(parent, label))
-        self._file_system.mkdirs(self._hadoop_path)
+        self.make()
 
     def remove(self) -> None:
         """Remove the folder now."""

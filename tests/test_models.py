@@ -1,6 +1,5 @@
 """The open models: held-out accuracy against simple baselines, no leaks, and planted signals."""
 
-from datetime import date
 from random import Random
 
 import numpy as np
@@ -11,8 +10,17 @@ from pyspark.sql import functions as F
 from faultlake.models import condition, failure_modes, forecast, queries, severity
 from faultlake.registry import QUERIES
 from faultlake.sources.bronze import Bronze
+from faultlake.sources.dataset import REPORT_DATE, SCHEMAS
 from faultlake.statements import statement
-from tests.support import assert_same_rows, at, make_data_dir, reading, run_sql, several_at_once
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame_of,
+    make_data_dir,
+    reading,
+    run_sql,
+    several_at_once,
+)
 
 RANGES = {
     "severity_classifier": ("p_error", 0, 1),
@@ -20,7 +28,7 @@ RANGES = {
     "vibration_imputation": ("predicted_vibration", -1e300, 1e300),
     "weekly_failure_forecast": ("forecast", 0, 1e300),
     "sensor_behaviour_clusters": ("cluster_no", 0, 4),
-    "remaining_useful_life": ("remaining_days", 0, 1e300),
+    "remaining_useful_life": ("remaining_days", 0, 1825),
     "failure_mode_discovery": ("mode_no", 0, 5),
 }
 FINITE = "FROM bronze_readings WHERE isfinite(temperature) AND isfinite(vibration)"
@@ -174,6 +182,67 @@ def fleet(spark, folder, size, readings):
     return Bronze.open(spark, data_dir)
 
 
+def lives_of(bronze):
+    no_overhauls = frame_of(bronze.readings.sparkSession, [], SCHEMAS["overhauls"])
+    lives = condition.remaining_life(bronze, no_overhauls, REPORT_DATE)
+    return lives.toPandas().set_index("equipment_id").sort_index()
+
+
+@pytest.mark.parametrize("failing_weeks", [0, 19])
+def test_few_failures_to_learn_from_still_rank_the_warned_first(spark, tmp_path, failing_weeks):
+    weeks = [(key, -1 - key) for key in range(failing_weeks)] + [
+        (key, key % 12) for key in range(40)
+    ]
+    readings = [
+        reading(10 * key, at("2024-10-07", weeks=week, days=days), level)
+        for key, week in weeks
+        for days, level in ((-2, "WARNING"), (2, "ERROR"))
+    ]
+    bronze = fleet(spark, tmp_path, 50, readings)
+    risks = condition.failure_risks(bronze, queries.FIRST_PLANNED_WEEK, 12).toPandas()
+    assert area_under_curve(risks.risk, risks.failed) >= 0.98
+
+
+def test_readings_from_over_a_year_ago_reach_all_three_models(spark, tmp_path):
+    readings = [reading(0, at("2022-06-01", weeks=week)) for week in range(40)]
+    readings += [reading(sensor, at("2024-05-01")) for sensor in (0, 10)]
+    bronze, monday = fleet(spark, tmp_path, 2, readings), queries.FIRST_PLANNED_WEEK
+    risks = condition.failure_risks(bronze, monday, 1).sort("equipment_id").collect()
+    assert risks[0].risk != risks[1].risk
+    thinned = bronze.with_readings(
+        bronze.readings.where("ts_utc < '2022-06-02' OR year(ts_utc) = 2024")
+    )
+    full, thin = (
+        forecast.weekly_forecasts(known, monday, 1).first() for known in (bronze, thinned)
+    )
+    assert full.forecast > thin.forecast
+    assert lives_of(bronze).remaining_days.diff()[1] > 0
+
+
+def test_remaining_life_falls_with_failures_and_ignores_the_size_of_the_fleet(spark, tmp_path):
+    readings = [reading(0, at("2024-01-01", hours=19 * step)) for step in range(450)]
+    small, large = (
+        lives_of(fleet(spark, tmp_path / str(size), size, readings)) for size in (10, 1000)
+    )
+    assert list(small.remaining_days[:2]) == list(large.remaining_days[:2])
+    assert 10 * small.remaining_days[0] < small.remaining_days[1]
+
+
+def test_remaining_life_orders_the_overhauls_that_came_later(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    waits = table(
+        "SELECT equipment_id, date_diff('day', DATE '2025-01-01', min(started_at)) AS wait"
+        " FROM overhauls WHERE started_at >= DATE '2025-01-01' GROUP BY ALL",
+        data_dir,
+    )
+    lives = queries.remaining_useful_life(spark, data_dir).toPandas().merge(waits, how="left")
+    soon = lives.wait < 90
+    baseline = area_under_curve(lives.failures_per_week, soon)
+    assert area_under_curve(-lives.remaining_days, soon) > baseline + 0.05
+    observable = lives[lives.days_to_overhaul < 270]
+    assert (observable.wait < observable.days_to_overhaul).mean() == pytest.approx(0.5, abs=0.15)
+
+
 def test_remaining_life_follows_planted_wear_and_failure_rates(spark, tmp_path):
     random, readings = Random(4), []
     for key in range(1, 41):
@@ -186,8 +255,7 @@ def test_remaining_life_follows_planted_wear_and_failure_rates(spark, tmp_path):
         reading(0, at("2025-01-01", days=day - 48), "WARNING", vibration=100.0 + day)
         for day in range(20)
     ]
-    lives = condition.remaining_life(fleet(spark, tmp_path, 42, readings), date(2025, 1, 1))
-    lives = lives.toPandas().set_index("equipment_id").sort_index()
+    lives = lives_of(fleet(spark, tmp_path, 42, readings))
     assert len(lives) == 42
     assert lives.remaining_days.between(lives.earliest_days, lives.latest_days).all()
     assert (lives.limited_by[0], lives.wearing_sensor_id[0]) == ("wear", 0)
