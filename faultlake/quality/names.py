@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.text import strip
-from faultlake.operators.joins import lookup
 
 
 def group_spellings(equipment: DataFrame) -> DataFrame:
@@ -19,4 +18,4 @@ def group_spellings(equipment: DataFrame) -> DataFrame:
         F.min_by("group_name", F.struct(-F.col("assets"), "group_name")).alias("usual_name"),
         F.count("*").alias("spellings"),
     )
-    return lookup(spellings, families.where(F.col("spellings") > 1), ["folded"]).drop("folded")
+    return spellings.join(families.where(F.col("spellings") > 1), "folded").drop("folded")

@@ -16,17 +16,21 @@ OK = "ok"
 INCOMPLETE = "incomplete"
 BAD_FILE = "bad_file"
 
-# The id is read as a variant, because only that tells 7 from "7" and from 7.0.
-EQUIPMENT_RECORD = "struct<equipment_id: variant, name: string, group_name: string>"
+EQUIPMENT_RECORD = "struct<equipment_id: string, name: string, group_name: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the delivered document"
-
-# The ids are read as text, because a cast would also accept padded numbers.
-SENSOR_RECORD = "equipment_id string, sensor_id string"
+# The JSON parser would round numbers, refuse long ones, and not tell 7 from "7". So each number
+# first becomes a string between two marks, which Unicode reserves for such internal use.
+_NUMBER_MARK = "\ufdd0\ufdef"
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+
+SENSOR_FIELDS = ("equipment_id", "sensor_id")
 _SWAPPED_HEADER = "sensor_id,equipment_id"
-# Fields after the second are ignored, but more than this many would stop Spark's CSV parser.
-_MAX_FIELDS = 20_000
-_PLAIN_CSV = {"escape": '"'}
+# A CSV field as it stands in its line, with any quotes and padding. Quotes may enclose commas.
+_CSV_FIELD = r'((?:"(?:[^"]++|"")*+")?+[^,]*+)'
 
 
 def is_ok() -> Column:
@@ -36,8 +40,8 @@ def is_ok() -> Column:
 
 def scan_equipment_lists(files: DataFrame) -> DataFrame:
     """Read each file as one JSON document: an array of objects, or a lone object."""
-    text = F.col("file_text")
-    lone = text.rlike(r"\A\s*+\{")
+    text = F.regexp_replace("file_text", _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    lone = F.col("file_text").rlike(r"\A\s*+\{")
     as_array = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     # from_json stops after the first value, and reports a partial parse only for a struct. In this
     # envelope, anything that trails the document keeps the end mark from coming second.
@@ -55,11 +59,11 @@ def scan_equipment_lists(files: DataFrame) -> DataFrame:
     )
     documents = files.select("*", F.inline(F.array(envelope)))
     rows = _one_row_per_record(documents, files.columns, F.when(well_formed, records))
-    raw_id = F.col("_record.equipment_id")
+    id_digits = F.regexp_extract("_record.equipment_id", rf"\A{_NUMBER_MARK}(.*){_NUMBER_MARK}", 1)
     values = {
-        "equipment_id": F.when(F.schema_of_variant(raw_id) == "BIGINT", raw_id.try_cast("bigint")),
-        "name": F.col("_record.name"),
-        "group_name": F.col("_record.group_name"),
+        "equipment_id": whole_number(id_digits),
+        "name": _unmarked("_record.name"),
+        "group_name": _unmarked("_record.group_name"),
     }
     return _with_status(rows, values)
 
@@ -71,12 +75,28 @@ def scan_sensor_maps(files: DataFrame) -> DataFrame:
     swapped = F.get(lines, 0).eqNullSafe(_SWAPPED_HEADER)
     body = F.when(~swapped, F.slice(lines, 2, F.array_size(lines)))
     rows = _one_row_per_record(files.withColumn("_lines", filled), files.columns, body)
-    fields = F.from_csv(F.substring_index("_record", ",", _MAX_FIELDS), SENSOR_RECORD, _PLAIN_CSV)
-    rows = rows.select("*", F.inline(F.array(fields)))
-    values = {name: whole_number(F.col(name)) for name in ("equipment_id", "sensor_id")}
+    values = {name: _csv_number(place) for place, name in enumerate(SENSOR_FIELDS, 1)}
     return _with_status(rows, values)
 
 
+def faults_per_file(records: DataFrame, key: str) -> DataFrame:
+    """Each ``file_id`` with its ``faults``: its unusable records, and the keys that it repeats."""
+    per_key = records.groupBy("file_id", F.when(is_ok(), F.col(key)).alias("key")).count()
+    faults = F.when(F.isnull("key"), F.col("count")).when(F.col("count") > 1, 1)
+    return per_key.groupBy("file_id").agg(F.sum(faults).alias("faults"))
+
+
+def _unmarked(value: str) -> Column:
+    """A decoded value with its numbers, alone or nested, as they were written."""
+    return F.regexp_replace(value, f'"?{_NUMBER_MARK}([-+.0-9eE]++){_NUMBER_MARK}"?', "$1")
+
+
+def _csv_number(place: int) -> Column:
+    """The first or second field of a line, if it is just a number or just a quoted number."""
+    field = F.regexp_extract("_record", rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})?", place)
+    return whole_number(F.regexp_replace(field, r'\A"([^"]*+)"\z', "$1"))
+
+
 def _one_row_per_record(files: DataFrame, columns: list[str], records: Column) -> DataFrame:
     """Explode an array that is null for a bad file; such a file gives one null ``_record``."""
     kept = [name for name in columns if name != "file_text"]

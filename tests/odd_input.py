@@ -129,6 +129,19 @@ EQUIPMENT_LISTS = {
     _PUMP.replace('"', "'"): BAD_LIST,
 }
 
+# DuckDB rounds such numbers, so these lists are not held to the SQL statements.
+LISTS_WITH_EXACT_NUMBERS = {
+    '{"equipment_id": 7, "name": 1.50, "group_name": 1e2}': [(7, "1.50", "1e2", "ok")],
+    _PUMP.replace('"Pump"', "12345678901234567890.123"): [
+        (7, "12345678901234567890.123", "GAS", "ok")
+    ],
+    _PUMP.replace('"GAS"', '{"a":[-0.10,"2"]}'): [(7, "Pump", '{"a":[-0.10,"2"]}', "ok")],
+    _PUMP.replace("Pump", r'P\"1.50\\'): [(7, 'P"1.50\\', "GAS", "ok")],
+    "[" + _PUMP.replace("7", '{"a":1,"a":2}') + f", {_PUMP}]": [_NO_ID, _PUMP_ROW],
+    f"[{_PUMP.replace('7', '7' * 1200)}, {_PUMP}]": [_NO_ID, _PUMP_ROW],
+    '{7: "Pump"}': BAD_LIST,
+}
+
 BAD_MAP = [(None, None, "bad_file")]
 _HEADER = "equipment_id,sensor_id"
 
@@ -142,6 +155,9 @@ SENSOR_MAPS = {
     f"{_HEADER}\n1\n,2": [(1, None, "incomplete"), (None, 2, "incomplete")],
     f"{_HEADER}\n1;2\n#1,2": [(None, None, "incomplete"), (None, 2, "incomplete")],
     f'{_HEADER}\n"1,5",2\n1,{2**63}': [(None, 2, "incomplete"), (1, None, "incomplete")],
+    f'{_HEADER}\n"1" ,2\n1,"2" ': [(None, 2, "incomplete"), (1, None, "incomplete")],
+    f'{_HEADER}\n1,"2\n"1""",2': [(1, None, "incomplete"), (None, 2, "incomplete")],
+    f'{_HEADER}\n"{"," * 30_000}",2': [(None, 2, "incomplete")],
     _HEADER: [],
     "": [],
     None: BAD_MAP,

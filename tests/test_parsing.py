@@ -10,7 +10,14 @@ from faultlake.sources.logs import parse_lines, readable_lines, rejected_lines,
 from faultlake.sources.records import scan_equipment_lists, scan_sensor_maps
 from faultlake.statements import statement
 from faultlake.storage.catalog import READINGS
-from tests.odd_input import BAD_LIST, EQUIPMENT_LISTS, READABLE_LINES, SENSOR_MAPS, UNREADABLE_LINES
+from tests.odd_input import (
+    BAD_LIST,
+    EQUIPMENT_LISTS,
+    LISTS_WITH_EXACT_NUMBERS,
+    READABLE_LINES,
+    SENSOR_MAPS,
+    UNREADABLE_LINES,
+)
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -20,6 +27,8 @@ from tests.support import (
     make_data_dir,
 )
 
+ALL_LISTS = EQUIPMENT_LISTS | LISTS_WITH_EXACT_NUMBERS
+
 
 def cases(expectations):
     return pytest.mark.parametrize("text", expectations, ids=lambda text: ascii(text)[:90])
@@ -42,7 +51,7 @@ def parsed(spark):
 
 @pytest.fixture(scope="module")
 def equipment_records(spark):
-    return records_by_text(spark, scan_equipment_lists, EQUIPMENT_LISTS)
+    return records_by_text(spark, scan_equipment_lists, ALL_LISTS)
 
 
 @pytest.fixture(scope="module")
@@ -60,9 +69,9 @@ def test_unreadable_line_gives_the_first_reason_that_applies(parsed, text):
     assert parsed[text].reason == UNREADABLE_LINES[text]
 
 
-@cases(EQUIPMENT_LISTS)
+@cases(ALL_LISTS)
 def test_equipment_list(equipment_records, text):
-    assert_same_rows(equipment_records[text], EQUIPMENT_LISTS[text])
+    assert_same_rows(equipment_records[text], ALL_LISTS[text])
 
 
 @cases(SENSOR_MAPS)
