@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultlake.functions.clock import HOUR, slot_of
 from faultlake.operators.graph import connected_components
 from faultlake.operators.joins import lookup
-from faultlake.operators.overlap import recurring_pairs
+from faultlake.operators.overlap import recurring_meetings, recurring_pairs
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
 
@@ -20,10 +20,8 @@ MIN_SHARED = 3
 def sensor_pairs(bronze: Bronze, min_shared: int = MIN_SHARED) -> DataFrame:
     """The pairs of one equipment's sensors that fail in at least ``min_shared`` common slots."""
     cells = _failing_slots(bronze, "equipment_id", "sensor_id", SLOT)
-    meetings = recurring_pairs(cells, ["equipment_id"], "sensor_id", min_shared)
-    pairs = meetings.selectExpr(
-        "equipment_id", "a AS sensor_a", "b AS sensor_b", "meetings AS shared_slots"
-    ).distinct()
+    pairs = recurring_pairs(cells, ["equipment_id"], "sensor_id", min_shared)
+    pairs = pairs.toDF("equipment_id", "sensor_a", "sensor_b", "shared_slots")
     slots = cells.groupBy("sensor_id").count()
     return (
         pairs.join(slots.toDF("sensor_a", "slots_a"), "sensor_a")
@@ -66,7 +64,7 @@ def frequent_sets(bronze: Bronze, min_baskets: int = MIN_SHARED, max_size: int =
     )
     levels = []
     for _ in range(2, max_size + 1):
-        grown = recurring_pairs(occurrences, ["equipment_id", "stem"], "last", min_baskets)
+        grown = recurring_meetings(occurrences, ["equipment_id", "stem"], "last", min_baskets)
         stem = F.array_append("stem", F.col("a.sensor_id")).alias("stem")
         occurrences = snapshot(
             grown.select("equipment_id", "slot", stem, F.col("b").alias("last"), "meetings")

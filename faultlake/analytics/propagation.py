@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultlake.analytics.episodes import episode_spans
 from faultlake.functions.clock import elapsed, slot_of
 from faultlake.operators.graph import page_rank, reach
-from faultlake.operators.overlap import recurring_join
+from faultlake.operators.overlap import meetings
 from faultlake.plans.reports import worst_in_group
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
@@ -33,10 +33,11 @@ def links(bronze: Bronze, min_followed: int = 2) -> DataFrame:
     delay = elapsed("led_at", "started_at")
     follows = (delay > 0) & (delay <= FOLLOW_WITHIN.total_seconds())
     return (
-        recurring_join(leaders, followers, ["group_name"], min_followed, follows)
+        meetings(leaders, followers, ["group_name"], min_followed, follows)
         .withColumnsRenamed({"a": "from_equipment_id", "b": "to_equipment_id"})
         .groupBy("from_equipment_id", "to_equipment_id", "group_name")
         .agg(F.count("*").alias("followed_episodes"), F.avg(delay).alias("avg_delay_seconds"))
+        .where(F.col("followed_episodes") >= min_followed)
     )
 
 

@@ -54,7 +54,9 @@ def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     )
     frontier, is_hot = reached, has_hot_key(edges, ["node"])
     for hops in count(1):
-        ahead = salted_join(edges, frontier, ["node"], is_hot).selectExpr("origin", "target AS node")
+        ahead = salted_join(edges, frontier, ["node"], is_hot).selectExpr(
+            "origin", "target AS node"
+        )
         unseen = ahead.distinct().join(reached, ["origin", "node"], "left_anti")
         frontier, found = counted_snapshot(unseen.withColumn("hops", F.lit(hops)))
         if not found:

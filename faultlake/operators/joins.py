@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.operators.sizing import broadcast_limit, fits_broadcast, shuffle_width
+from faultlake.storage.scratch import snapshot
 
 # A key with this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
 _LANES = 512
 # What one key takes up in a broadcast, roughly.
 _KEY_BYTES = 64
+TILE_SIDE_SETTING = "spark.faultlake.tileSide"
+_TILE_SIDE = 128
 
 
 def lookup(
@@ -20,8 +23,11 @@ def lookup(
     """An inner, left, semi or anti join in which no key of ``facts`` fills one task.
 
     Spark broadcasts a dimension that is small enough. Otherwise one pass over the key columns
-    finds the hot keys, and only those are salted.
+    finds the hot keys, and only those are salted. Keys are told by their bytes, so a collated
+    key, under which different bytes can be equal, is refused.
     """
+    if any("collate" in kind for name, kind in facts.dtypes + dimension.dtypes if name in on):
+        raise ValueError(f"a lookup cannot be salted on the collated key {list(on)}")
     if fits_broadcast(dimension):
         return facts.join(dimension, list(on), how)
     return salted_join(facts, dimension, on, has_hot_key(facts, on), how)
@@ -72,6 +78,31 @@ def salted_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    The pairs of a key are cut into square tiles of bounded size, which go to different tasks. Both
+    sides are read several times.
+    """
+    side = int(left.sparkSession.conf.get(TILE_SIDE_SETTING, str(_TILE_SIDE)))
+    tiles = F.ceil(F.count("*") / side)
+    heights = left.groupBy(*on).agg(tiles.alias("_rows"))
+    grids = snapshot(heights.join(right.groupBy(*on).agg(tiles.alias("_columns")), list(on)))
+
+    def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:
+        placed = lookup(rows, grids, on).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        )
+        # Tiles are few bytes and much work, so adaptive execution must not merge them again.
+        return placed.repartition(shuffle_width(rows), *tile)
+
+    tile = [*on, "_row", "_column"]
+    joined = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
+
+
 def keys_to_compare(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of ``stored`` that an anti-join of ``batch`` with it has to see.
 

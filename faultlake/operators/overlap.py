@@ -1,19 +1,19 @@
 """Finding the members of a scope that turn up together in several time slots.
 
 Joining on the slot pairs everyone in it. That is cheap in a quiet slot but quadratic in a crowd,
-such as a plant-wide trip or any slot of a very large group, and nearly all of those pairs never
-meet again. So only quiet slots are joined outright. Two members of a crowd are brought together
-only if they also share a quiet slot or enough other crowds, which is found by joining on two
-crowds at once. No pair that recurs is missed.
+such as a plant-wide trip or any slot of a very large group. So only quiet slots are joined
+outright. In crowds, members with equal attendance share a delegate, and delegates meet at venues:
+two crowds at once, or for a very busy delegate a single one. Venues are joined in tiles, and
+only the pairs that recur are listed slot by slot. No such pair is missed.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.operators.joins import lookup
+from faultlake.operators.joins import lookup, tiled_join
 from faultlake.operators.series import numbered
 from faultlake.storage.scratch import snapshot
 
@@ -23,9 +23,12 @@ DEFAULT_CROWD_SIZE = 32
 # For a member of more than this many times the crowd size in crowds, listing them two by two
 # would cost more than meeting their members.
 _BUSY_FACTOR = 8
+_VENUE = ["_first", "_second"]
+# What stands in place of a second crowd at the venues for the busy delegates of sides a and b.
+_BUSY_VENUES = (-1, -2)
 
 
-def recurring_join(
+def meetings(
     left: DataFrame,
     right: DataFrame,
     scope: Sequence[str],
@@ -33,116 +36,187 @@ def recurring_join(
     condition: Column,
     spanning: bool = False,
 ) -> DataFrame:
-    """The rows of a join on scope and ``slot``, for the pairs that have ``minimum`` or more.
+    """Rows of a join on scope and ``slot``: all those of the pairs that have ``minimum`` or more.
 
     ``left`` has one row per scope, slot and member ``a``, and ``right`` per member ``b``. Only
-    rows that meet ``condition`` count, and ``minimum`` is at least 2. The result adds
-    ``meetings``, the pair's number of rows. Both sides are read several times.
+    rows that meet ``condition`` count, and ``minimum`` is at least 2. Some rarer pairs come along,
+    so count before use. Both sides are read several times.
 
-    With ``spanning``, members ``b`` that attend exactly the same crowds are represented by the
-    highest of them. In a self-join that keeps every connection with far fewer pairs.
+    With ``spanning``, the sides must be the same, and just enough pairs are given to connect the
+    same members.
     """
     place = [*scope, "slot"]
     limit = int(left.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
     present = left.select(*place).union(right.select(*place)).groupBy(*place)
     crowds = present.agg(F.count("*").alias("_size")).where(F.col("_size") > 2 * limit)
     if crowds.isEmpty():
-        met = left.join(right, place).where(condition)
-    else:
-        crowds = numbered(crowds, ["_size", *place], "_crowd")[0].drop("_size")
-        left, right = (lookup(side, crowds, place, "left") for side in (left, right))
-        is_quiet = F.isnull("_crowd")
-        quiet = left.where(is_quiet).join(right.where(is_quiet), place).where(condition)
-        quiet = snapshot(quiet.drop("_crowd"))
-        one = _Attendance.of(left.where(~is_quiet), scope, "a", limit * _BUSY_FACTOR)
-        other = _Attendance.of(right.where(~is_quiet), scope, "b", limit * _BUSY_FACTOR)
-        pairs = quiet.select(*scope, "a", "b").union(_crowd_mates(one, other, minimum, spanning))
-        met = quiet.unionByName(_meetings_in_crowds(one, other, pairs.distinct()).where(condition))
-    meetings = F.count("*").over(Window.partitionBy(*scope, "a", "b"))
-    return met.withColumn("meetings", meetings).where(F.col("meetings") >= minimum)
+        return left.join(right, place).where(condition)
+
+    crowds = numbered(crowds, ["_size", *place], "_crowd")[0].drop("_size")
+    left, right = (snapshot(lookup(side, crowds, place, "left")) for side in (left, right))
+    is_quiet = F.isnull("_crowd")
+    quiet = left.where(is_quiet).join(right.where(is_quiet), place).where(condition)
+    quiet = snapshot(quiet.drop("_crowd"))
+    one, other = (
+        _Attendance.of(side.where(~is_quiet), scope, member, minimum, limit * _BUSY_FACTOR)
+        for side, member in ((left, "a"), (right, "b"))
+    )
+    mates = _spanning_mates(one, other) if spanning else _all_mates(one, other)
+    pairs = snapshot(quiet.select(*scope, "a", "b").union(mates).distinct())
+    return quiet.unionByName(_meetings_in_crowds(one, other, pairs).where(condition))
 
 
 def recurring_pairs(
     cells: DataFrame, scope: Sequence[str], member: str, minimum: int, spanning: bool = False
 ) -> DataFrame:
-    """:func:`recurring_join` of distinct cells with themselves, with ``a`` below ``b``."""
+    """The members ``a`` below ``b`` with ``minimum`` or more ``meetings`` among distinct cells.
+
+    With ``spanning``, just enough of those pairs to connect the same members.
+    """
+    return _counted(_own_meetings(cells, scope, member, minimum, spanning), scope, minimum)
+
+
+def recurring_meetings(
+    cells: DataFrame, scope: Sequence[str], member: str, minimum: int
+) -> DataFrame:
+    """The rows of :func:`recurring_pairs`, once for each ``slot`` in which the pair meets."""
+    met = snapshot(_own_meetings(cells, scope, member, minimum, spanning=False))
+    return met.join(_counted(met, scope, minimum), [*scope, "a", "b"])
+
+
+def _own_meetings(
+    cells: DataFrame, scope: Sequence[str], member: str, minimum: int, spanning: bool
+) -> DataFrame:
     left, right = (cells.select(*scope, "slot", F.col(member).alias(side)) for side in "ab")
-    return recurring_join(left, right, scope, minimum, F.col("a") < F.col("b"), spanning)
+    return meetings(left, right, scope, minimum, F.col("a") < F.col("b"), spanning)
+
+
+def _counted(met: DataFrame, scope: Sequence[str], minimum: int) -> DataFrame:
+    pairs = met.groupBy(*scope, "a", "b").agg(F.count("*").alias("meetings"))
+    return pairs.where(F.col("meetings") >= minimum)
 
 
 @dataclass(frozen=True)
 class _Attendance:
-    """One side's rows in crowds. Crowds are numbered by size, the smallest first."""
+    """One side's ``rows`` in crowds. Crowds are numbered by size, the smallest first.
+
+    ``profiles`` has each member's sorted crowds, which the calendar bounds. ``delegates`` has the
+    highest member for each distinct profile of at least ``minimum`` crowds.
+    """
 
     scope: Sequence[str]
     member: str
-    busy: DataFrame
-    ordinary: DataFrame
+    minimum: int
+    busy_above: int
+    rows: DataFrame
+    profiles: DataFrame
+    delegates: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, scope: Sequence[str], member: str, busy_above: int):
-        is_busy = F.count("*").over(Window.partitionBy(*scope, member)) > busy_above
-        rows = snapshot(rows.withColumn("_busy", is_busy))
-        busy, ordinary = (rows.where(kind).drop("_busy") for kind in ("_busy", "NOT _busy"))
-        return cls(scope, member, busy, ordinary)
+    def of(cls, rows: DataFrame, scope: Sequence[str], member: str, minimum: int, busy_above: int):
+        crowds = f"_crowds_{member}"
+        attended = F.sort_array(F.collect_list("_crowd")).alias(crowds)
+        profiles = snapshot(rows.groupBy(*scope, member).agg(attended))
+        alike = profiles.where(F.size(crowds) >= minimum).groupBy(*scope, crowds)
+        delegates = snapshot(alike.agg(F.max(member).alias(member)))
+        return cls(scope, member, minimum, busy_above, rows, profiles, delegates)
 
     @property
     def crowds(self) -> str:
         return f"_crowds_{self.member}"
 
-    def profiles(self) -> DataFrame:
-        """Each ordinary member with the sorted list of its crowds."""
-        attended = F.sort_array(F.collect_list("_crowd")).alias(self.crowds)
-        return self.ordinary.groupBy(*self.scope, self.member).agg(attended)
-
-    def delegates(self, minimum: int) -> DataFrame:
-        """The highest member for each distinct profile of at least ``minimum`` crowds."""
-        profiles = self.profiles().where(F.size(self.crowds) >= minimum)
-        return profiles.groupBy(*self.scope, self.crowds).agg(F.max(self.member).alias(self.member))
+    def seats(self) -> DataFrame:
+        """Each delegate at its venues.
 
-    def signatures(self, delegates: DataFrame, minimum: int) -> DataFrame:
-        """Every two crowds of a profile that could be the smallest of ``minimum`` shared ones."""
-        usable = F.slice(self.crowds, 1, F.size(self.crowds) - (minimum - 2))
+        An ordinary one goes to every two crowds that could be the smallest of ``minimum`` shared
+        ones. In each crowd, the busy of side a meet everyone, and the busy of side b the rest.
+        """
+        for_a, for_b = _BUSY_VENUES
+        of_busy, of_others = ([for_a], [for_b]) if self.member == "a" else ([for_a, for_b], [for_a])
+        usable = F.slice(self.crowds, 1, F.size(self.crowds) - (self.minimum - 2))
         later = F.filter(usable, lambda crowd: crowd > F.col("_first"))
-        firsts = delegates.withColumn("_first", F.explode(usable))
-        return firsts.select(*self.scope, self.member, "_first", F.explode(later).alias("_second"))
+
+        def seated(who: Column, seconds: Column) -> DataFrame:
+            firsts = self.delegates.where(who).withColumn("_first", F.explode(self.crowds))
+            seats = firsts.withColumn("_second", F.explode(seconds))
+            return seats.select(*self.scope, self.member, *_VENUE)
+
+        is_busy = F.size(self.crowds) > self.busy_above
+        ordinary = seated(~is_busy, F.concat(F.lit(of_others), later))
+        return ordinary.union(seated(is_busy, F.lit(of_busy)))
 
     def in_person(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with this side's delegate replaced by every member that it stands for."""
-        return pairs.drop(self.member).join(self.profiles(), [*self.scope, self.crowds])
+        delegates = self.delegates.withColumnRenamed(self.member, "_delegate")
+        members = lookup(self.profiles, delegates, [*self.scope, self.crowds]).drop(self.crowds)
+        pairs = pairs.withColumnRenamed(self.member, "_delegate")
+        expanded = lookup(snapshot(members), snapshot(pairs), [*self.scope, "_delegate"])
+        return expanded.select(*self.scope, "a", "b")
+
+
+def _all_mates(one: _Attendance, other: _Attendance) -> DataFrame:
+    """The pairs of members that share at least ``minimum`` crowds."""
+    met = tiled_join(one.seats(), other.seats(), [*one.scope, *_VENUE])
+    return one.in_person(other.in_person(_confirmed(one, other, met)))
 
 
-def _crowd_mates(one: _Attendance, other: _Attendance, minimum: int, spanning: bool) -> DataFrame:
-    """The pairs of ordinary members that share at least ``minimum`` crowds."""
+def _spanning_mates(one: _Attendance, other: _Attendance) -> DataFrame:
+    """Enough of :func:`_all_mates` to connect the same members.
+
+    Delegates with one hub are connected through it already, so the largest such party at a venue
+    meets only the others there. A venue with a single party costs nothing.
+    """
+    scope, venue = one.scope, [*one.scope, *_VENUE]
+    hubs = _hubs(one)
+    seats = snapshot(one.seats().join(hubs, [*scope, "a"]))
+    parties = seats.groupBy(*venue, "_hub").count().groupBy(*venue)
+    hosts = snapshot(parties.agg(F.max_by("_hub", "count").alias("_host")))
+    is_guest = F.col("_hub") != F.col("_host")
+    ones = lookup(seats, hosts, venue).select(*venue, "a", is_guest.alias("_meets_all"))
+    others = other.seats().join(hubs.withColumnRenamed("a", "b"), [*scope, "b"])
+    met_by = F.explode(F.when(is_guest, F.lit([True, False])).otherwise(F.lit([True])))
+    others = lookup(snapshot(others), hosts, venue).select(*venue, "b", met_by.alias("_meets_all"))
+    met = tiled_join(snapshot(ones), snapshot(others), [*venue, "_meets_all"])
+    twins = one.in_person(one.delegates.select(*scope, "a", F.col("a").alias("b")))
+    ties = _confirmed(one, other, met).union(hubs).union(twins)
+    return ties.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _hubs(side: _Attendance) -> DataFrame:
+    """For each delegate ``a``, a ``_hub`` with which it shares enough crowds; at worst itself.
+
+    The candidates are the busiest delegate of each of its crowds.
+    """
+    member = [*side.scope, "a"]
+    busyness = F.struct(F.size(side.crowds), "a").alias("_busyness")
+    seats = side.delegates.select(*member, busyness, F.explode(side.crowds).alias("_crowd"))
+    leaders = snapshot(seats.groupBy("_crowd").agg(F.max("_busyness")["a"].alias("_hub")))
+    shared = lookup(seats, leaders, ["_crowd"]).groupBy(*member, "_hub").count()
+    hub = F.when(F.max("count") >= side.minimum, F.max_by("_hub", F.struct("count", "_hub")))
+    return snapshot(shared.groupBy(*member).agg(F.coalesce(hub, "a").alias("_hub")))
+
+
+def _confirmed(one: _Attendance, other: _Attendance, met: DataFrame) -> DataFrame:
+    """Of the delegates that ``met`` at venues, the pairs that share ``minimum`` crowds."""
     scope = one.scope
-    ones, others = snapshot(one.delegates(minimum)), snapshot(other.delegates(minimum))
-    mates = (
-        one.signatures(ones, minimum)
-        .join(other.signatures(others, minimum), [*scope, "_first", "_second"])
+    promising = (F.count("*") >= one.minimum) | (F.max("_second") >= 0)
+    return (
+        met.groupBy(*scope, "a", "b")
+        .agg(promising.alias("_promising"))
+        .where("_promising")
+        .join(one.delegates, [*scope, "a"])
+        .join(other.delegates, [*scope, "b"])
+        .where(F.size(F.array_intersect(one.crowds, other.crowds)) >= one.minimum)
         .select(*scope, "a", "b")
-        .distinct()
-        .join(ones, [*scope, "a"])
-        .join(others, [*scope, "b"])
-        .where(F.size(F.array_intersect(one.crowds, other.crowds)) >= minimum)
     )
-    mates = one.in_person(mates if spanning else other.in_person(mates))
-    return mates.select(*scope, "a", "b")
 
 
 def _meetings_in_crowds(one: _Attendance, other: _Attendance, pairs: DataFrame) -> DataFrame:
-    """The joined rows in crowds: those of the given ordinary pairs, and all of busy members."""
+    """The joined rows of the given pairs in crowds."""
     scope = one.scope
-    place = [*scope, "slot", "_crowd"]
-    of_pairs = (
-        pairs.join(one.profiles(), [*scope, "a"])
-        .join(other.profiles(), [*scope, "b"])
-        .withColumn("_crowd", F.explode(F.array_intersect(one.crowds, other.crowds)))
-        .drop(one.crowds, other.crowds)
-        .join(one.ordinary, [*scope, "a", "_crowd"])
-        .join(other.ordinary, [*place, "b"])
-    )
-    return (
-        of_pairs.unionByName(one.busy.join(other.busy.union(other.ordinary), place))
-        .unionByName(one.ordinary.join(other.busy, place))
-        .drop("_crowd")
-    )
+    shared = F.explode(F.array_intersect(one.crowds, other.crowds)).alias("_crowd")
+    for side in (one, other):
+        pairs = lookup(pairs, side.profiles, [*scope, side.member])
+    met = snapshot(pairs.select(*scope, "a", "b", shared))
+    met = lookup(met, one.rows, [*scope, "a", "_crowd"])
+    return lookup(met, other.rows.drop("slot"), [*scope, "b", "_crowd"]).drop("_crowd")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from faultlake.operators.joins import TILE_SIDE_SETTING
 from faultlake.operators.overlap import CROWD_SIZE_SETTING
 from faultlake.operators.series import BLOCK_ROWS_SETTING
 from faultlake.session import build_session
@@ -41,6 +42,7 @@ def crowded_spark(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BLOCK_ROWS_SETTING, "7")
     session.conf.set(CROWD_SIZE_SETTING, "2")
+    session.conf.set(TILE_SIDE_SETTING, "5")
     return session
 
 

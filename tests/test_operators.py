@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from faultlake.errors import SettingsError
 from faultlake.operators.asof import asof_join
 from faultlake.operators.graph import connected_components, page_rank, reach
-from faultlake.operators.joins import hot_values, keys_to_compare, lookup
-from faultlake.operators.overlap import recurring_pairs
+from faultlake.operators.joins import hot_values, keys_to_compare, lookup, tiled_join
+from faultlake.operators.overlap import meetings, recurring_pairs
 from faultlake.operators.search import search
 from faultlake.operators.series import Series, block_rows, numbered, split_heavy
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
@@ -48,6 +48,12 @@ def test_a_salted_lookup_equals_the_plain_join(crowded_spark, how):
     assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_a_lookup_refuses_a_collated_key(spark):
+    names = spark.sql("SELECT 'Gas' COLLATE UNICODE_CI AS name")
+    with pytest.raises(ValueError, match="collated"):
+        lookup(names, names, ["name"])
+
+
 def test_hot_values_are_those_with_a_large_share(spark):
     rows = spark.range(0, 300_000, 1, 6)
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN -2 ELSE id END"
@@ -170,13 +176,13 @@ def meetings_of(cells, minimum):
     for scope, slot, member in cells:
         present[scope, slot].append(member)
     pairs = Counter((at[0], *pair) for at in present for pair in combinations(present[at], 2))
-    return [(*pair, meetings) for pair, meetings in pairs.items() if meetings >= minimum]
+    return [(*pair, times) for pair, times in pairs.items() if times >= minimum]
 
 
 @pytest.mark.parametrize("minimum", [2, 3])
 def test_no_recurring_pair_is_missed(either_spark, attendance, minimum):
     cells = frame_of(either_spark, attendance, "scope bigint, slot bigint, member bigint")
-    found = recurring_pairs(cells, ["scope"], "member", minimum).groupBy("scope", "a", "b").count()
+    found = recurring_pairs(cells, ["scope"], "member", minimum)
     assert_same_rows(found.collect(), meetings_of(attendance, minimum))
 
 
@@ -193,7 +199,28 @@ def test_a_plant_wide_trip_does_not_pair_everyone(spark):
     trip = spark.range(200_000).selectExpr("0L AS scope", "0L AS slot", "id AS member")
     again = frame_of(spark, [(0, 1, 5), (0, 1, 9)], "scope bigint, slot bigint, member bigint")
     found = recurring_pairs(trip.union(again), ["scope"], "member", 2)
-    assert rows_of(found.select("slot", "a", "b")) == [(0, 5, 9), (1, 5, 9)]
+    assert rows_of(found) == [(0, 5, 9, 2)]
+
+
+@pytest.mark.parametrize(("slots", "absent"), [(257, "false"), (2000, "pmod(hash(id), 10) = 0")])
+def test_members_who_are_nearly_always_there_are_spanned_in_linear_size(spark, slots, absent):
+    cells = spark.range(200 * slots).where(f"NOT {absent}")
+    left, right = (
+        cells.selectExpr("0 AS scope", "id div 200 AS slot", f"id % 200 AS {side}") for side in "ab"
+    )
+    met = meetings(left, right, ["scope"], 3, F.col("a") < F.col("b"), spanning=True)
+    pairs = met.groupBy("a", "b").count().collect()
+    assert len(pairs) == 199 and sum(pair["count"] for pair in pairs) < 200 * slots
+    assert_same_rows(components_of([pair[:2] for pair in pairs]), [(at, 0) for at in range(200)])
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_many_tasks(spark):
+    left, right = (
+        spark.range(1000).selectExpr("id div 900 AS key", f"id AS {side}") for side in "ab"
+    )
+    tasks = tiled_join(left, right, ["key"]).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.agg(F.count_distinct("a", "b")).collect()]
+    assert sum(sizes) == 900**2 + 100**2 and max(sizes) < 900**2 / 2
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark, random):
