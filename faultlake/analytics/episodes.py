@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlake.functions.clock import HOUR, MINUTE, elapsed, moment, months_spanned
+from faultlake.functions.clock import DAY, HOUR, MINUTE, day_of, elapsed, moment, months_spanned
 from faultlake.operators.joins import lookup
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
 from faultlake.sources.bronze import Bronze
@@ -65,23 +65,31 @@ def spells(bronze: Bronze, report_date: date) -> DataFrame:
 
 
 def availability(bronze: Bronze, report_date: date) -> DataFrame:
-    """The share of each month with a breakdown that the equipment spent outside episodes.
+    """The share of each month that each piece of equipment spent outside episodes.
 
-    An episode that crosses the turn of a month counts in both, with the minutes that fall in each.
+    Months run from that of the fleet's first plausible reading up to ``report_date``, and a month
+    without a breakdown has availability 1. An episode that crosses the turn of a month counts in
+    both, with the minutes that fall in each.
     """
+    bronze = bronze.as_of(report_date)
     month = F.col("month_start")
     opens = month.cast("timestamp_ntz")
     closes = F.least(F.add_months(month, 1).cast("timestamp_ntz"), moment(report_date))
     down = F.sum(elapsed(F.greatest("started_at", opens), F.least("ended_at", closes), MINUTE))
-    return (
-        episode_spans(bronze.as_of(report_date))
+    breakdowns = (
+        episode_spans(bronze)
         .withColumn("month_start", F.explode(months_spanned("started_at", "ended_at")))
-        .groupBy("equipment_id", "group_name", "month_start")
-        .agg(
-            F.count("*").alias("episodes"),
-            down.alias("down_minutes"),
-            (1 - down / elapsed(opens, closes, MINUTE)).alias("availability"),
-        )
+        .groupBy("equipment_id", "month_start")
+        .agg(F.count("*").alias("episodes"), down.alias("down_minutes"))
+    )
+    first_day = F.lit(bronze.readings.agg(day_of(F.min("ts_utc"))).first()[0]).cast("date")
+    calendar = F.explode(months_spanned(first_day, F.lit(report_date - DAY))).alias("month_start")
+    months = bronze.equipment.select("equipment_id", "group_name", calendar)
+    return (
+        months.join(breakdowns, ["equipment_id", "month_start"], "left")
+        .select(*months.columns, "episodes", "down_minutes")
+        .fillna(0, ["episodes", "down_minutes"])
+        .withColumn("availability", 1 - F.col("down_minutes") / elapsed(opens, closes, MINUTE))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultlake.analytics import (
     alarm_limits,
     cofailure,
+    daily_series,
     episodes,
     precursors,
     propagation,
@@ -77,6 +78,11 @@ def sensor_reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.sensor_profiles(read_table(spark, data_dir, "bronze_readings"))
 
 
+def sensor_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's mean temperature and vibration for every day, with gaps interpolated."""
+    return daily_series.daily_series(Bronze.open(spark, data_dir), REPORT_DATE)
+
+
 def equipment_failure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of each equipment's temperature and vibration at failure."""
     return readings.failure_percentiles(Bronze.open(spark, data_dir))
