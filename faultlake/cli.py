@@ -13,14 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.errors import DataError, SettingsError
+from faultlake.functions.text import matches_glob
 from faultlake.operators.search import search
-from faultlake.plans import assignments, bronze_loads, gold, reports, silver
+from faultlake.plans import assignments, bronze_loads, extracts, gold, reports, rollback, silver
 from faultlake.plans.loading import PREVIEW_ROWS
 from faultlake.plans.medallion import STAGES, run_stages
 from faultlake.quality import layers
 from faultlake.registry import QUERIES, purpose
 from faultlake.session import build_session
 from faultlake.settings import Settings
+from faultlake.sources.deliveries import LOG
 from faultlake.streaming.jobs import STREAMS
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(f"{name:34}{purpose(name)}" for name in QUERIES))
         return 0
+    if args.command == "schema":
+        print(extracts.postgres_script())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultlake").setLevel(logging.WARNING if args.quiet else logging.INFO)
     given = {name: getattr(args, name) for name in _FOLDERS if getattr(args, name)}
@@ -79,14 +84,22 @@ def backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     gold.rebuild_gold(warehouse)
 
 
+def withdraw(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Take the logs of some delivery folders out of bronze, silver and gold again."""
+    deliveries = settings.deliveries(spark)
+    logs = deliveries.selected_files(LOG)
+    wrong = logs.where(matches_glob(logs["folder"], args.folders))
+    rollback.withdraw_logs(deliveries, settings.warehouse(spark), wrong)
+
+
 def history(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Rebuild the history of which equipment each sensor sat on."""
     assignments.rebuild_history(settings.deliveries(spark), settings.warehouse(spark))
 
 
 def compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Merge the small files that frequent appends leave in the readings and in silver."""
-    settings.warehouse(spark).compact()
+    """Merge the small files that appends leave, and the amendments of gold and the live tables."""
+    settings.warehouse(spark).compact(stream.target for stream in STREAMS.values())
 
 
 def reconcile(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -102,7 +115,10 @@ def dashboard(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def report(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Show one dashboard report, optionally filtered by a search."""
     warehouse = settings.warehouse(spark)
-    rows = reports.REPORTS[args.name](warehouse.silver.read(), warehouse.gold.read())
+    if args.labelled and args.name in reports.LABELS:
+        rows = reports.labelled(args.name, warehouse.gold.read())
+    else:
+        rows = reports.REPORTS[args.name](warehouse.silver.read(), warehouse.gold.read())
     _deliver(search(rows, dict(args.search), args.literal), args)
 
 
@@ -140,6 +156,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="faultlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries and what they return.")
+    commands.add_parser("schema", help="Print the statements that set up a PostgreSQL database.")
     repeatable = {"action": "append", "type": _assignment, "default": []}
 
     def command(action: Callable[..., None], gives_rows: bool = False) -> ArgumentParser:
@@ -159,17 +176,19 @@ def _parser() -> ArgumentParser:
     for action in (reconcile, dashboard):
         command(action, gives_rows=True)
     command(backfill).add_argument("closed_before", type=date.fromisoformat, help="first open day")
+    command(withdraw).add_argument("folders", help="their path, with * for any text")
     command(sql, gives_rows=True).add_argument("statement")
     command(query, gives_rows=True).add_argument("name", choices=QUERIES, metavar="NAME")
 
     options = command(run)
     options.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES))
-    options.add_argument("--strict", action="store_true", help="stop on what would be quarantined")
+    options.add_argument("--strict", action="store_true", help="stop on any fault of a delivery")
 
     options = command(report, gives_rows=True)
     options.add_argument("name", choices=reports.REPORTS)
     options.add_argument("--search", metavar="COLUMN=PATTERN", help="ignores case", **repeatable)
     options.add_argument("--literal", action="store_true", help="take patterns as plain text")
+    options.add_argument("--labelled", action="store_true", help="use the dashboard's headings")
 
     options = command(stream)
     options.add_argument("name", choices=STREAMS)

@@ -1,7 +1,7 @@
 """From deliveries to bronze. Stored keys never change, and whatever is refused is quarantined.
 
-With ``strict``, a load stops before its append if a folder had to be skipped or if a record
-would break a rule of the table.
+With ``strict``, a load stops before its append on any fault that the preflight of deliveries
+counts: a skipped folder, an unusable record, a key twice in a file, an impossible time or level.
 """
 
 import logging
@@ -20,22 +20,26 @@ from faultlake.plans.loading import (
     UPDATED,
     Load,
     RefusedInputError,
+    checked_load,
     commit_insert,
+    new_rows,
     prepare_insert,
 )
 from faultlake.session import side_by_side
 from faultlake.sources.deliveries import EQUIPMENT_LIST, LOG, SENSOR_MAP, Deliveries
 from faultlake.sources.logs import BAD_CALENDAR, REASONS, UNKNOWN_LEVEL, screen_lines
-from faultlake.sources.records import is_ok
+from faultlake.sources.records import faults_per_file, is_ok
 from faultlake.storage.catalog import (
     EQUIPMENT,
+    LOADED_LOGS,
     READINGS,
     REFUSED_EQUIPMENT,
     REFUSED_LINES,
     REFUSED_SENSORS,
+    WITHDRAWN_LOGS,
     skipped_folders,
 )
-from faultlake.storage.scratch import measured_snapshot, snapshot
+from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
 from faultlake.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +49,7 @@ LOSING_CONFLICT = "losing_conflict"
 _QUARANTINES = {EQUIPMENT_LIST: REFUSED_EQUIPMENT, SENSOR_MAP: REFUSED_SENSORS}
 # Among lines with one id an ERROR beats a WARNING, so that no failure is lost to a warning in the
 # same second. Then the lowest readings win.
-_WINNING_LINE = ("type_msg", "temperature", "vibration")
+WINNING_LINE = ("type_msg", "temperature", "vibration")
 
 
 def load_equipment(deliveries: Deliveries, warehouse: Warehouse, strict: bool = False) -> Load:
@@ -59,16 +63,28 @@ def load_sensor_maps(deliveries: Deliveries, warehouse: Warehouse, strict: bool
 
 
 def load_logs(deliveries: Deliveries, warehouse: Warehouse, strict: bool = False) -> Load:
-    """Add each message of the selected logs that is not stored yet, once."""
-    quarantine = warehouse.table(REFUSED_LINES).append_unseen
-    skipped, (load, refused) = side_by_side(
+    """Add each message of the selected logs that is not stored yet, once.
+
+    A log that was loaded or withdrawn is not read again, unless it lands anew.
+    """
+    quarantine, loaded = warehouse.table(REFUSED_LINES).append_unseen, warehouse.table(LOADED_LOGS)
+    logs, ledgers = LOADED_LOGS.conform(deliveries.selected_files(LOG)), _log_ledgers(warehouse)
+    for ledger in ledgers:
+        logs = logs.join(ledger.read(), LOADED_LOGS.columns, "left_anti")
+    lines = deliveries.lines_of(logs) if ledgers else deliveries.selected_lines()
+    skipped, (new_logs, log_count), (load, refused) = side_by_side(
         warehouse.spark,
         lambda: _report_skipped_folders(deliveries, warehouse, LOG),
-        lambda: prepare_lines(deliveries.selected_lines(), warehouse.readings, quarantine),
+        lambda: counted_snapshot(logs),
+        lambda: prepare_lines(lines, warehouse.readings, quarantine),
     )
     if strict:
         _refuse_faults(LOG, skipped, refused[BAD_CALENDAR] + refused[UNKNOWN_LEVEL])
-    return commit_insert(replace(load, skipped_folders=skipped))
+    load = commit_insert(replace(load, skipped_folders=skipped))
+    # Noted last, so that a load that stops half way reads the same logs again.
+    if log_count:
+        loaded.append(new_logs)
+    return load
 
 
 def prepare_lines(
@@ -78,17 +94,24 @@ def prepare_lines(
 
     Also returns the number of refused lines by reason.
     """
-    screened, refused, months = measured_snapshot(
-        screen_lines(lines.select("file_id", "raw_line")),
-        tally("reason", REASONS),
-        READINGS.partitions(),
-    )
-    valid = READINGS.conform(screened.where("reason IS NULL"))
-    load, _ = side_by_side(
-        readings.spark,
-        lambda: prepare_insert(readings, valid, _WINNING_LINE, months),
-        lambda: quarantine(screened.where("reason IS NOT NULL")),
-    )
+    refused = {}
+
+    def winners() -> DataFrame:
+        screened, reasons, months, lowest, highest = measured_snapshot(
+            screen_lines(lines.select("file_id", "raw_line")),
+            tally("reason", REASONS),
+            READINGS.partitions(),
+            F.min("id"),
+            F.max("id"),
+        )
+        refused.update(reasons)
+        if any(refused.values()):
+            quarantine(screened.where("reason IS NOT NULL"))
+        stored = readings.read(months).where(F.col("id").between(lowest, highest))
+        valid = READINGS.conform(screened.where("reason IS NULL"))
+        return new_rows(READINGS, stored, valid, WINNING_LINE)
+
+    load = checked_load(readings, winners)
     return replace(load, quarantined=sum(refused.values())), refused
 
 
@@ -130,14 +153,16 @@ def merge_equipment(deliveries: Deliveries, warehouse: Warehouse) -> Merge:
 def _load_records(
     deliveries: Deliveries, warehouse: Warehouse, kind: str, table: Table, strict: bool
 ) -> Load:
-    skipped, (load, refused) = side_by_side(
+    skipped, records = side_by_side(
         warehouse.spark,
         lambda: _report_skipped_folders(deliveries, warehouse, kind),
-        lambda: _prepare_records(snapshot(deliveries.selected_records(kind)), table),
+        lambda: snapshot(deliveries.selected_records(kind)),
     )
+    load, refused = _prepare_records(records, table)
     faults = warehouse.table(_QUARANTINES[kind]).append_unseen(refused)
     if strict:
-        _refuse_faults(kind, skipped, faults)
+        per_file = faults_per_file(records, *table.definition.key)
+        _refuse_faults(kind, skipped, per_file.agg(F.sum("faults")).first()[0] or 0)
     return commit_insert(replace(load, quarantined=faults, skipped_folders=skipped))
 
 
@@ -152,6 +177,12 @@ def _prepare_records(records: DataFrame, table: Table) -> tuple[Load, DataFrame]
     return load, _unusable(records).unionByName(losers)
 
 
+def _log_ledgers(warehouse: Warehouse) -> list[Table]:
+    """The tables of logs to pass over. Readings that were emptied are loaded from the start."""
+    ledgers = [LOADED_LOGS, WITHDRAWN_LOGS] if warehouse.readings.has_data() else [WITHDRAWN_LOGS]
+    return [table for table in map(warehouse.table, ledgers) if table.has_data()]
+
+
 def _unusable(records: DataFrame) -> DataFrame:
     return records.where(~is_ok()).withColumnRenamed("status", "reason")
 

@@ -11,7 +11,7 @@ from faultlake.operators.ranking import rank_tiers
 from faultlake.plans.loading import INSERTED, UPDATED, Load
 from faultlake.storage.catalog import GOLD
 from faultlake.storage.definition import Definition
-from faultlake.storage.scratch import snapshot
+from faultlake.storage.scratch import distilled, snapshot
 from faultlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,13 +59,13 @@ def summarise(counts: DataFrame) -> DataFrame:
     return lookup(ranked, group_tiers, ["group_name", _COUNT], "left").select(*GOLD.columns)
 
 
-def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Load:
-    """Replace all gold rows by the summary of ``silver``, by default the silver table.
+def rebuild_gold(warehouse: Warehouse, counts: DataFrame | None = None) -> Load:
+    """Replace all gold rows by the summary of per-sensor ``counts``, by default those of silver.
 
     The new rows are complete and checked before the old ones go.
     """
-    failures = warehouse.silver.read() if silver is None else silver
-    summary = snapshot(summarise(count_failures(failures)))
+    counts = count_failures(warehouse.silver.read()) if counts is None else counts
+    summary = distilled(warehouse.spark, lambda: summarise(counts))
     GOLD.check(summary)
     # A refresh that stopped half way must not be merged later, over the newer rows.
     _merge_logged_changes(warehouse)
@@ -96,8 +96,8 @@ def changes_from(
     )
 
 
-def refresh_gold(warehouse: Warehouse, new_failures: DataFrame, batch_id: int) -> DataFrame:
-    """Add one batch of failures to the stored gold and return the rows that it changed.
+def refresh_gold(warehouse: Warehouse, counts: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's per-sensor ``counts`` to the stored gold and return the rows that it changed.
 
     The changed rows are logged before they are merged, and merging them twice does no harm. So
     a batch counts once, however often it is applied and wherever an attempt stopped.
@@ -105,8 +105,7 @@ def refresh_gold(warehouse: Warehouse, new_failures: DataFrame, batch_id: int) -
     changes = warehouse.journal(GOLD_CHANGES)
     _merge_logged_changes(warehouse)
     if not changes.has_batch(batch_id):
-        counts = snapshot(count_failures(new_failures))
-        changes.record(batch_id, changes_from(warehouse, counts, F.sum))
+        changes.record(batch_id, changes_from(warehouse, snapshot(counts), F.sum))
         _merge_logged_changes(warehouse)
     return changes.batch(batch_id)
 
@@ -115,5 +114,5 @@ def _merge_logged_changes(warehouse: Warehouse) -> None:
     changes, merged = warehouse.journal(GOLD_CHANGES), warehouse.journal(MERGED_BATCHES)
     for batch_id in sorted(changes.batch_ids() - merged.batch_ids()):
         rows = changes.batch(batch_id)
-        warehouse.gold.upsert(rows)
+        warehouse.gold.amend(rows)
         merged.record(batch_id, rows.agg(F.count("*").alias("changed_rows")))

@@ -5,16 +5,17 @@ the preview then all see the same rows, which a lazy anti-join against the targe
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faultlake.errors import DataError
 from faultlake.operators.joins import keys_to_compare
 from faultlake.operators.ranking import first_per_key
-from faultlake.storage.scratch import snapshot
+from faultlake.storage.definition import Definition
+from faultlake.storage.scratch import distilled, snapshot
 from faultlake.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -31,17 +32,13 @@ class RefusedInputError(DataError):
 
 @dataclass(frozen=True)
 class Load:
-    """The ``rows`` that a load writes to ``table``, and how much it set aside.
-
-    ``partitions`` are the table's layout folders that the input fell in, if they are known.
-    """
+    """The ``rows`` that a load writes to ``table``, and how much it set aside."""
 
     table: Table
     rows: DataFrame
     row_count: int
     quarantined: int = 0
     skipped_folders: int = 0
-    partitions: Collection | None = None
 
     def preview(self) -> DataFrame:
         """The first rows by key."""
@@ -55,25 +52,47 @@ class Load:
 
 
 def prepare_insert(
-    table: Table,
-    candidates: DataFrame,
-    prefer: Sequence[Column | str] = (),
-    partitions: Collection | None = None,
+    table: Table, candidates: DataFrame, prefer: Sequence[Column | str] = ()
 ) -> Load:
     """Find and check the candidates whose key ``table`` lacks; nothing is written yet.
 
     Among candidates with one key, the first by ``prefer`` wins. Without it, a repeated key is an
-    error. If the candidates' layout ``partitions`` are given, only those are read.
+    error.
     """
     definition = table.definition
-    stored = keys_to_compare(table.read(partitions), candidates, definition.key)
+    if prefer:
+        return checked_load(table, lambda: new_rows(definition, table.read(), candidates, prefer))
+    rows = snapshot(new_rows(definition, table.read_near(candidates), candidates))
+    return Load(table, rows, definition.check(rows))
+
+
+def new_rows(
+    definition: Definition,
+    stored: DataFrame,
+    candidates: DataFrame,
+    prefer: Sequence[Column | str] = (),
+) -> DataFrame:
+    """The candidates whose key is not ``stored``; with ``prefer``, only the first of each key."""
+    stored = keys_to_compare(stored, candidates, definition.key)
     # Spark sorts text by its first bytes, which the ids of a month share. Led by their hash they
     # sort far faster, and the same shuffle and order serve both steps.
     key, key_hash = ["_hash", *definition.key], F.xxhash64(*definition.key)
     candidates, stored = (rows.withColumn("_hash", key_hash) for rows in (candidates, stored))
     winners = first_per_key(candidates, key, prefer) if prefer else candidates
-    rows = snapshot(definition.conform(winners.join(stored, key, "left_anti")))
-    return Load(table, rows, definition.check(rows), partitions=partitions)
+    return definition.conform(winners.join(stored, key, "left_anti"))
+
+
+def checked_load(table: Table, winners: Callable[[], DataFrame]) -> Load:
+    """The load of rows whose keys are unique by the way they are chosen.
+
+    Their other rules are checked in the pass that writes their snapshot, so checking adds no
+    shuffle. Whatever scratch data it took to choose them is removed.
+    """
+    definition, checks = table.definition, Observation()
+    measures = F.count("*").alias("rows"), F.count(definition.broken_rule()).alias("broken")
+    rows = distilled(table.spark, lambda: winners().observe(checks, *measures))
+    definition.refuse_broken(rows, checks.get["broken"])
+    return Load(table, rows, checks.get["rows"])
 
 
 def commit_insert(load: Load) -> Load:

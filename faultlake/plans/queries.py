@@ -4,22 +4,25 @@ Every function leaves the folder unchanged and writes to a temporary warehouse o
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlake.functions.clock import month_of
+from faultlake.operators.joins import lookup
 from faultlake.operators.search import search
-from faultlake.plans import assignments, bronze_loads, extracts, gold, reports, silver
+from faultlake.plans import assignments, bronze_loads, extracts, gold, reports, rollback, silver
 from faultlake.plans.loading import UNCHANGED, Load
 from faultlake.plans.medallion import run_stages
 from faultlake.session import side_by_side
 from faultlake.settings import Settings
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE
-from faultlake.sources.deliveries import Deliveries
+from faultlake.sources.deliveries import LOG, Deliveries
 from faultlake.storage.catalog import GOLD, ORPHANS
 from faultlake.storage.database import SLICES, Database
+from faultlake.storage.scratch import snapshot
 from faultlake.warehouse import Warehouse
 
 # Queries that show an update first build the state of an earlier day: that of a database at its
@@ -34,6 +37,15 @@ SAVED_SEARCH = {
     "sensor_id": "[1-7]$",
     "sensor_failures": "",
 }
+# A pattern for each heading, in whichever of the dashboard's tables has that heading.
+SAVED_LABEL_SEARCH = {
+    "Grupo": "^(util|gas|injeção)",
+    "Nome do Equipamento": "pump|compressor|válvula",
+    "Média de Falhas por Ativo": "^[1-8]",
+    "Rank no Equipamento": "[1-5]$",
+}
+# The month in which the logs that are rolled back landed.
+WITHDRAWN_MONTH = date(2025, 2, 1)
 
 
 def equipment_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +73,7 @@ def silver_failures_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_failures_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table, rebuilt from the stored failures."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    gold.rebuild_gold(warehouse, Bronze.open(spark, data_dir).failures())
+    gold.rebuild_gold(warehouse, Bronze.open(spark, data_dir).sensor_failures())
     return warehouse.gold.read()
 
 
@@ -72,6 +84,32 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold.read()
 
 
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that change when one month's logs are withdrawn after a full run."""
+    deliveries, warehouse = _start(spark, data_dir)
+    run_stages(deliveries, warehouse)
+    wrong = deliveries.selected_files(LOG).where(month_of("landed_at") == WITHDRAWN_MONTH)
+    changes = rollback.withdraw_logs(deliveries, warehouse, wrong).changes.select(
+        "id",
+        "old.sensor_id",
+        "change_type",
+        F.col("old.type_msg").alias("old_type_msg"),
+        *(f"new.{name}" for name in ("type_msg", "temperature", "vibration")),
+        "left_silver",
+    )
+    failures = warehouse.gold.read().select("sensor_id", "sensor_failures")
+    return lookup(changes, failures, ["sensor_id"], "left").select(
+        *changes.columns, F.zeroifnull("sensor_failures").alias("sensor_failures")
+    )
+
+
+def database_warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and row counts of the five tables, created and filled in a database."""
+    warehouse = _database_warehouse(spark)
+    extracts.set_up_database(Bronze.open(spark, data_dir), warehouse)
+    return extracts.describe_database(warehouse)
+
+
 def database_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors in a database table after an earlier and a current export of the readings."""
     bronze, warehouse = Bronze.open(spark, data_dir), _database_warehouse(spark)
@@ -85,7 +123,7 @@ def database_gold_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, warehouse = Bronze.open(spark, data_dir), _database_warehouse(spark)
     warehouse.gold.create()
     for state in (bronze.before(FIRST_EXPORT_BEFORE), bronze):
-        gold.rebuild_gold(warehouse, state.failures())
+        gold.rebuild_gold(warehouse, state.sensor_failures())
     return warehouse.gold.read()
 
 
@@ -97,6 +135,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_dashboard(warehouse)
 
 
+def dashboard_labelled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the dashboard's three tables under their headings, after the saved search."""
+    summary = snapshot(_gold_view(spark, data_dir))
+
+    def cells(name: str) -> DataFrame:
+        patterns = {
+            label: SAVED_LABEL_SEARCH.get(label, "") for label in reports.LABELS[name].values()
+        }
+        return reports.as_cells(name, reports.labelled(name, summary, patterns))
+
+    return reduce(DataFrame.union, map(cells, reports.LABELS))
+
+
 def report_total_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures over all equipment."""
     counts = Bronze.open(spark, data_dir).sensor_failures()
@@ -222,8 +273,9 @@ def late_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a refresh from the failures since its last build, with what changed."""
     bronze, warehouse = Bronze.open(spark, data_dir), Warehouse.temporary(spark)
-    gold.rebuild_gold(warehouse, bronze.before(LAST_GOLD_BUILD).failures())
-    changes = gold.refresh_gold(warehouse, bronze.since(LAST_GOLD_BUILD).failures(), batch_id=1)
+    gold.rebuild_gold(warehouse, bronze.before(LAST_GOLD_BUILD).sensor_failures())
+    new_failures = bronze.since(LAST_GOLD_BUILD).sensor_failures()
+    changes = gold.refresh_gold(warehouse, new_failures, batch_id=1)
     effect = F.struct("new_failures", "previous_group_rank", "change_type")
     no_effect = F.struct(
         F.lit(0).alias("new_failures"),

@@ -3,7 +3,7 @@
 Every order ends in a key. That makes it repeatable, and lets Spark share a long tie among tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from faultlake.errors import DataError
 from faultlake.operators.ranking import first_per_key
+from faultlake.operators.search import search
 from faultlake.session import side_by_side
-from faultlake.storage.definition import Definition
+from faultlake.storage.folders import Folder
 from faultlake.storage.scratch import measured_snapshot
 from faultlake.warehouse import Warehouse
 
@@ -79,6 +80,34 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "sensor_ranking": lambda silver, gold: sensor_ranking(gold),
 }
 
+# The headings under which the dashboard, which is in Portuguese, shows its three tables.
+_EQUIPMENT_LABELS = {
+    "equipment_id": "ID Equipamento",
+    "name": "Nome do Equipamento",
+    "group_name": "Grupo",
+}
+LABELS = {
+    "top_equipment_per_group": {
+        "group_name": "Grupo",
+        "name": "Equipamento",
+        "total_failures": "Total de Falhas",
+    },
+    "group_average": {**_EQUIPMENT_LABELS, "avg_failures_per_asset": "Média de Falhas por Ativo"},
+    "sensor_ranking": {
+        **_EQUIPMENT_LABELS,
+        "sensor_id": "ID Sensor",
+        "sensor_failures": "Total Falhas",
+        "sensor_rank_by_equipment": "Rank no Equipamento",
+        "sensor_rank_by_equipment_group": "Rank no Grupo",
+    },
+}
+_ROW_KEYS = {
+    "top_equipment_per_group": "group_name",
+    "group_average": "equipment_id",
+    "sensor_ranking": "sensor_id",
+}
+_VALUE_COLUMNS = {"string": "text_value", "bigint": "integer_value", "double": "average_value"}
+
 
 def dashboard_reports(silver: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
     """The five published reports by name, from snapshots of a silver and a gold that agree."""
@@ -98,14 +127,64 @@ def dashboard_reports(silver: DataFrame, gold: DataFrame) -> dict[str, DataFrame
     }
 
 
-def publish_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Replace the tables under ``dashboard/`` and return each ``report``'s published rows."""
+def labelled(
+    name: str, gold: DataFrame, patterns: Mapping[str, str] | None = None, literal: bool = False
+) -> DataFrame:
+    """A report of ``LABELS`` as its users see it, searched by its labels as :func:`search` does."""
+    report = REPORTS[name](None, gold)
+    shown = report.select(*(report[column].alias(label) for column, label in LABELS[name].items()))
+    return search(shown, patterns or {}, literal)
+
+
+def as_cells(name: str, table: DataFrame) -> DataFrame:
+    """One row per cell of a :func:`labelled` report, with its value in the column of its type."""
+    cells = (
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(label).alias("label"),
+            *(
+                (table[label] if kind == own else F.lit(None).cast(kind)).alias(column)
+                for kind, column in _VALUE_COLUMNS.items()
+            ),
+        )
+        for number, (label, own) in enumerate(table.dtypes, 1)
+    )
+    row_key = table[LABELS[name][_ROW_KEYS[name]]].cast("string").alias("row_key")
+    return table.select(F.lit(f"report_{name}").alias("report"), row_key, F.inline(F.array(*cells)))
 
-    def publish(name: str, report: DataFrame) -> DataFrame:
-        table = warehouse.table(Definition.like(f"dashboard.{name}", report))
-        table.replace(report)
-        return table.read().agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
+def publish_dashboard(warehouse: Warehouse) -> DataFrame:
+    """Replace all five reports at once, and return each ``report``'s published rows.
+
+    They are written to whichever of two folders is not in use. Only when all are complete does one
+    marker make that folder the current one, so a refresh that fails leaves the old reports whole.
+    """
+    release = _last_release(warehouse) + 1
     reports = dashboard_reports(warehouse.silver.read(), warehouse.gold.read())
-    counts = side_by_side(warehouse.spark, *(partial(publish, *item) for item in reports.items()))
+    writes = (
+        partial(report.write.parquet, _report_path(warehouse, release, name), "overwrite")
+        for name, report in reports.items()
+    )
+    side_by_side(warehouse.spark, *writes)
+    Folder(warehouse.spark, f"{warehouse.root}/dashboard/releases/release={release}").make()
+    counts = (
+        published_report(warehouse, name).agg(
+            F.lit(name).alias("report"), F.count("*").alias("row_count")
+        )
+        for name in reports
+    )
     return reduce(DataFrame.union, counts)
+
+
+def published_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the five reports as it was last published."""
+    return warehouse.spark.read.parquet(_report_path(warehouse, _last_release(warehouse), name))
+
+
+def _last_release(warehouse: Warehouse) -> int:
+    releases = Folder(warehouse.spark, f"{warehouse.root}/dashboard/releases")
+    return max(map(int, releases.partition_values("release")), default=0)
+
+
+def _report_path(warehouse: Warehouse, release: int, name: str) -> str:
+    return f"{warehouse.root}/dashboard/{'odd' if release % 2 else 'even'}/{name}"

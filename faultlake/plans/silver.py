@@ -49,12 +49,13 @@ def extend_silver(warehouse: Warehouse, readings: DataFrame) -> Load:
 def backfill_silver(deliveries: Deliveries, warehouse: Warehouse, closed_before: date) -> Load:
     """Load the delivered logs and fold their late failures into the months already closed.
 
-    All stored errors of the months that the logs touch are offered to silver, not only the new
-    ones. A backfill that stopped between its two writes is thus finished by the next.
+    Silver is offered all that it lacks of those months, not only the new errors. A backfill that
+    stopped between its two writes is thus finished by the next.
     """
-    months = load_logs(deliveries, warehouse).partitions
-    touched = warehouse.bronze().with_readings(warehouse.readings.read(months))
-    return extend_silver(warehouse, touched.before(closed_before).readings)
+    load_logs(deliveries, warehouse)
+    errors, orphans = warehouse.bronze().errors(), warehouse.table(ORPHANS).read()
+    lacking = warehouse.bronze().with_readings(_outstanding(errors, warehouse.silver, orphans))
+    return extend_silver(warehouse, lacking.before(closed_before).readings)
 
 
 def quarantine_orphans(warehouse: Warehouse) -> DataFrame:

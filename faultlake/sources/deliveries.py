@@ -25,6 +25,7 @@ FILE_PATTERNS = {
     LOG: "*equipment_failure_sensors*.txt",
 }
 _SCANS = {EQUIPMENT_LIST: scan_equipment_lists, SENSOR_MAP: scan_sensor_maps}
+_FEW_LOGS = 10_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -87,6 +88,13 @@ class Deliveries:
         others = self.lines.select("file_id").distinct().join(selected, "file_id", "left_anti")
         return lookup(self.lines, snapshot(others), ["file_id"], "left_anti")
 
+    def lines_of(self, logs: DataFrame) -> DataFrame:
+        """The lines of the logs with the given ``file_id``. If they are few, no other is opened."""
+        ids = [row["file_id"] for row in logs.select("file_id").take(_FEW_LOGS + 1)]
+        if len(ids) <= _FEW_LOGS:
+            return self.lines.where(f"file_id IN ({', '.join(map(str, ids))})" if ids else "false")
+        return lookup(self.lines, snapshot(logs.select("file_id")), ["file_id"], "left_semi")
+
     def selected_records(self, kind: str) -> DataFrame:
         """The records of the selected lists or maps, with ``file_id`` and ``landed_at``."""
         files = self.selected_files(kind).select("file_id", "landed_at", "file_text")
@@ -121,8 +129,7 @@ def _delivered_files(spark: SparkSession, root: str) -> DataFrame:
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("file_text")
     scanned = found.where(read_whole).select(*_origin(), text)
     scanned = scanned.union(found.where(~read_whole).select(*_origin(), F.lit(None)))
-    # A scan passes over empty files, so the names come from Spark's listing.
-    listed = spark.createDataFrame(found.inputFiles(), "string").select(_plain_path("value"))
+    listed = _listed_paths(found).select(_plain_path("value"))
     return listed.join(scanned, "path", "left").select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
@@ -132,6 +139,14 @@ def _delivered_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a scan, as rows. Unlike the scan it shows empty files."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark)
+
+
 def _origin() -> tuple[Column, Column]:
     """The ``path`` and ``landed_at`` of the file that a row is read from."""
     landed_at = in_utc(F.col("_metadata.file_modification_time")).alias("landed_at")

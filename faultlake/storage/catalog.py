@@ -36,8 +36,20 @@ GOLD = Definition(
     " avg_failures_per_asset double, sensor_id bigint, sensor_failures bigint,"
     " sensor_rank_by_equipment bigint, sensor_rank_by_equipment_group bigint",
     key=("group_name", "name", "equipment_id", "sensor_id"),
+    optional=(
+        "total_failures",
+        "avg_failures_per_asset",
+        "sensor_failures",
+        "sensor_rank_by_equipment",
+        "sensor_rank_by_equipment_group",
+    ),
     layout=by_hash("group_name"),
 )
+LAYERS = (EQUIPMENT, SENSORS, READINGS, SILVER, GOLD)
+
+# The logs that loads pass over: those that are stored as they landed, and those that proved wrong.
+LOADED_LOGS = Definition("bronze.loaded_logs", "file_id bigint, landed_at timestamp_ntz")
+WITHDRAWN_LOGS = Definition("quarantine.withdrawn_logs", LOADED_LOGS.ddl)
 
 REFUSED_EQUIPMENT = Definition(
     "quarantine.equipment", f"file_id bigint, {EQUIPMENT.ddl}, reason string"

@@ -1,7 +1,9 @@
 """Tables in a relational database, reached over JDBC.
 
-Spark's tasks commit one by one. They therefore fill a work table, in parallel and in batches,
-which one transaction then copies: readers never see half a write, and a failed one leaves nothing.
+Spark's tasks commit one by one and may run twice. They therefore fill work tables, in parallel and
+in batches. An append then copies each work table in a transaction of its own, all at once and
+without a table lock, and commits them only when all have succeeded. It passes over stored keys, so
+it can always be run again.
 
 The SQL is meant for PostgreSQL and Derby. Times travel as text, because JDBC timestamps pass
 through the JVM's time zone.
@@ -9,9 +11,9 @@ through the JVM's time zone.
 
 import os
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from functools import partial
 from itertools import pairwise
 from uuid import uuid4
 
@@ -20,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlake.errors import SettingsError
+from faultlake.session import side_by_side
 from faultlake.storage.definition import Definition
+from faultlake.storage.dialects import DERBY, POSTGRESQL, TIME, Dialect, slicing_column
 from faultlake.storage.folders import unique_path
 from faultlake.storage.scratch import snapshot
 
@@ -28,13 +32,12 @@ from faultlake.storage.scratch import snapshot
 BATCH_ROWS = 1000
 SLICES = 10
 
-_TIME = "timestamp_ntz"
-_SQL_TYPES = {
-    "bigint": "BIGINT",
-    "string": "VARCHAR(32672)",
-    "float": "REAL",
-    "double": "DOUBLE PRECISION",
-    _TIME: "TIMESTAMP",
+# Ids are counted in runs of this length to find slices of equal weight.
+_ID_RUN = 16
+# How a rounded time or id becomes a number, and how a cut between such numbers is read back.
+_AS_NUMBERS = {
+    "date": ("unix_date(to_date(rounded))", "date_from_unix_date(int(cut))"),
+    "bigint": ("rounded", "bigint(greatest(least(cut, 9e18), -9e18))"),
 }
 # Day and clock are cast apart, because Derby would move a whole time out of a daylight-saving gap.
 _TIME_TO_TEXT = (
@@ -46,6 +49,7 @@ _OPTION_VARIABLES = {
     "user": ("FAULTLAKE_JDBC_USER", "POSTGRES_USER"),
     "password": ("FAULTLAKE_JDBC_PASSWORD", "POSTGRES_PASSWORD"),
     "driver": ("FAULTLAKE_JDBC_CLASS",),
+    "stringtype": ("POSTGRES_STRINGTYPE",),
 }
 # PostgreSQL turns text into an enum only if it is sent without a type.
 _POSTGRES_OPTIONS = {"driver": "org.postgresql.Driver", "stringtype": "unspecified"}
@@ -84,9 +88,9 @@ class Database:
         return cls(f"jdbc:derby:memory:{unique_path('faultlake', 'database')};create=true")
 
     @property
-    def text_to_time(self) -> str:
-        """The SQL template that reads text as a time; Derby's cast would use the JVM's zone."""
-        return "TIMESTAMP({0})" if self.url.startswith("jdbc:derby:") else "CAST({0} AS TIMESTAMP)"
+    def dialect(self) -> Dialect:
+        """The SQL that this database speaks."""
+        return DERBY if self.url.startswith("jdbc:derby:") else POSTGRESQL
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -113,7 +117,7 @@ class DatabaseTable:
         self.spark = spark
         self.database = database
         self.definition = definition
-        self._times = [name for name, kind in definition.types.items() if kind == _TIME]
+        self._times = [name for name, kind in definition.types.items() if kind == TIME]
         self._options = {
             **database.options,
             "batchsize": str(BATCH_ROWS),
@@ -130,7 +134,8 @@ class DatabaseTable:
             if not metadata.getSchemas(None, schema).next():
                 sql.execute(f"CREATE SCHEMA {schema}")
             if not metadata.getTables(None, schema, table, None).next():
-                sql.execute(create_statement(self.definition))
+                for statement in self.database.dialect.create_statements(self.definition):
+                    sql.execute(statement)
 
     def has_data(self) -> bool:
         """Whether the table holds any row."""
@@ -140,66 +145,102 @@ class DatabaseTable:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, in parallel slices. Filters and column choices reach the database.
 
-        A database has no layout folders, so ``partitions`` narrows nothing.
+        Given layout ``partitions``, some rows outside them may be returned as well.
         """
         columns = self._columns(_TIME_TO_TEXT + " AS {0}_text, {0}")
         rows = self._query(f"SELECT {columns} FROM {self.definition.name}", self._slices())
         # Only the times are cast: even one from VARCHAR to string would hold a filter back.
-        times = {name: F.col(f"{name}_text").cast(_TIME) for name in self._times}
+        times = {name: F.col(f"{name}_text").cast(TIME) for name in self._times}
         names = self.definition.columns
-        return rows.withColumns(times).select(*names).toDF(*names)
+        rows = rows.withColumns(times).select(*names).toDF(*names)
+        return rows if partitions is None else rows.where(self.definition.could_lie_in(partitions))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``: here, all of them."""
-        return self.read()
+        """The stored rows that could share a key with ``rows``."""
+        if not self.definition.layout:
+            return self.read()
+        return self.read(rows.agg(self.definition.partitions()).first()[0])
 
     def append(self, rows: DataFrame) -> int:
-        """Insert ``rows``, whose keys must be new, and return their number."""
-        with self._staged(rows) as (_, insert), self._locked() as sql:
-            return sql.executeLargeUpdate(insert)
+        """Insert those ``rows`` whose keys are new, and return their number."""
+        lanes = self.database.dialect.writers
+        with self._staged(rows, lanes) as staged, ExitStack() as transactions:
+            links = [transactions.enter_context(self._transaction()) for _ in staged]
+            copies = (
+                partial(sql.executeLargeUpdate, f"{insert} WHERE NOT {self._is_stored()}")
+                for sql, insert in zip(links, staged.values(), strict=True)
+            )
+            return sum(side_by_side(self.spark, *copies))
 
     def replace(self, rows: DataFrame) -> int:
-        """Empty and refill the table. It is never dropped, so its types and key remain."""
-        with self._staged(rows) as (_, insert), self._locked() as sql:
+        """Empty and refill the table in one transaction. Its types and key remain."""
+        with self._staged(rows) as staged, self._transaction() as sql:
             sql.execute(f"TRUNCATE TABLE {self.definition.name}")
-            return sql.executeLargeUpdate(insert)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update ``rows`` by key."""
+            return sum(map(sql.executeLargeUpdate, staged.values()))
+
+    def upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
+        """Insert or update ``rows`` by key, and drop ``retired`` ones, in one transaction."""
+        rows, target = snapshot(self.definition.conform(rows)), self.definition.name
+        outdated = rows if retired is None else rows.union(self.definition.conform(retired))
+        with self._staged(outdated) as old, self._staged(rows) as new, self._transaction() as sql:
+            for work in old:
+                listed = f"SELECT 1 FROM {work} AS staged WHERE {self._same_key()}"
+                sql.execute(f"DELETE FROM {target} WHERE EXISTS ({listed})")
+            for insert in new.values():
+                sql.execute(insert)
+
+    def amend(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
+        """The same as :meth:`upsert`, since a database changes single rows anyway."""
+        self.upsert(rows, retired)
+
+    def count(self) -> DataFrame:
+        """One row with ``row_count``, counted by the database."""
+        counted = self._query(f"SELECT COUNT(*) AS held FROM {self.definition.name}")
+        return counted.select(F.col("held").cast("bigint").alias("row_count"))
+
+    def _transaction(self):
+        return self.database.transaction(self.spark)
+
+    def _same_key(self) -> str:
         target = self.definition.name
-        same_key = " AND ".join(f"fresh.{name} = {target}.{name}" for name in self.definition.key)
-        with self._staged(snapshot(rows)) as (work, insert), self._locked() as sql:
-            is_replaced = f"EXISTS (SELECT 1 FROM {work} AS fresh WHERE {same_key})"
-            sql.execute(f"DELETE FROM {target} WHERE {is_replaced}")
-            sql.execute(insert)
+        return " AND ".join(f"staged.{name} = {target}.{name}" for name in self.definition.key)
 
-    @contextmanager
-    def _locked(self) -> Iterator[JavaObject]:
-        with self.database.transaction(self.spark) as sql:
-            sql.execute(f"LOCK TABLE {self.definition.name} IN EXCLUSIVE MODE")
-            yield sql
+    def _is_stored(self) -> str:
+        return f"EXISTS (SELECT 1 FROM {self.definition.name} WHERE {self._same_key()})"
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, str]]:
-        """Load ``rows`` into a new work table; give its name and the statement that copies it."""
-        target, work = self.definition.name, f"{self.definition.name}_{uuid4().hex[:12]}"
-        as_text = self._columns("CAST({0} AS VARCHAR(32)) AS {0}")
-        with self.database.transaction(self.spark) as sql:
-            sql.execute(f"CREATE TABLE {work} AS SELECT {as_text} FROM {target} WITH NO DATA")
+    def _staged(self, rows: DataFrame, lanes: int = 1) -> Iterator[dict[str, str]]:
+        """Deal ``rows`` by key into new work tables; give the statement that copies each."""
+        target, as_text = self.definition.name, self._columns("CAST({0} AS VARCHAR(32)) AS {0}")
+        tables = [f"{target}_{uuid4().hex[:12]}" for _ in range(lanes)]
+        with self._transaction() as sql:
+            for work in tables:
+                sql.execute(f"CREATE TABLE {work} AS SELECT {as_text} FROM {target} WITH NO DATA")
         try:
-            texts = {name: F.col(name).cast("string") for name in self._times}
-            rows = self.definition.conform(rows).withColumns(texts)
-            # Runs in key order make the copy into the key's index much quicker.
-            rows = rows.sortWithinPartitions(*self.definition.key)
-            rows.write.jdbc(self.database.url, work, "append", self._options)
-            # A task that is lost just after its commit is run again and writes its rows twice.
-            staged = self._query(f"SELECT COUNT(*) AS staged FROM {work}").first()[0]
-            select = "SELECT" if staged == rows.count() else "SELECT DISTINCT"
-            values = self._columns(self.database.text_to_time)
-            yield work, f"INSERT INTO {target} ({self._columns()}) {select} {values} FROM {work}"
+            lane = F.pmod(F.xxhash64(*self.definition.key), F.lit(lanes))
+            fills = (
+                partial(self._fill, work, rows.where(lane == at), max(SLICES // lanes, 1))
+                for at, work in enumerate(tables)
+            )
+            yield dict(zip(tables, side_by_side(self.spark, *fills), strict=True))
         finally:
-            with self.database.transaction(self.spark) as sql:
-                sql.execute(f"DROP TABLE {work}")
+            with self._transaction() as sql:
+                for work in tables:
+                    sql.execute(f"DROP TABLE {work}")
+
+    def _fill(self, work: str, rows: DataFrame, connections: int) -> str:
+        texts = {name: F.col(name).cast("string") for name in self._times}
+        rows = self.definition.conform(rows).withColumns(texts)
+        # Runs in key order make the copy into the key's index much quicker.
+        rows = rows.sortWithinPartitions(*self.definition.key)
+        options = self._options | {"numPartitions": str(connections)}
+        rows.write.jdbc(self.database.url, work, "append", options)
+        # A task that is lost just after its commit is run again and writes its rows twice.
+        staged = self._query(f"SELECT COUNT(*) AS staged FROM {work}").first()[0]
+        select = "SELECT" if staged == rows.count() else "SELECT DISTINCT"
+        values = self._columns(self.database.dialect.text_to_time)
+        target = f"{self.definition.name} ({self._columns()})"
+        return f"INSERT INTO {target} {select} {values} FROM {work} AS staged"
 
     def _columns(self, time_template: str = "{0}") -> str:
         """The list of columns, with each time column put into the template."""
@@ -214,38 +255,28 @@ class DatabaseTable:
         )
 
     def _slices(self) -> list[str] | None:
-        """Conditions that cover every row once: stretches of time, or else remainders of the key.
+        """Conditions that cover every row once: ranges of an indexed column, of equal weight.
 
         Ranges of equal width would be thrown off by one reset clock or one outsized id.
         """
-        if not self._times:
-            key = self.definition.key[-1]
-            return [f"ABS(MOD({key}, {SLICES})) = {part}" for part in range(SLICES)]
-        column = self._times[0]
-        bounds = [f"'{day} 00:00:00'" for day in self._dividing_days(column)]
+        column = slicing_column(self.definition)
+        if self._times:
+            days = self._dividers(f"CAST(CAST({column} AS DATE) AS CHAR(10))", "date")
+            bounds = [f"'{day} 00:00:00'" for day in days]
+        else:
+            bounds = self._dividers(f"{column} / {_ID_RUN} * {_ID_RUN}", "bigint")
         if not bounds:
             return None
         inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds))
         return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
 
-    def _dividing_days(self, column: str) -> list[date]:
-        days = self._query(
-            f"SELECT CAST(on_day AS CHAR(10)) AS on_day, COUNT(*) AS held FROM (SELECT"
-            f" CAST({column} AS DATE) AS on_day FROM {self.definition.name}) AS dated"
-            " GROUP BY on_day"
+    def _dividers(self, rounded: str, kind: str) -> list:
+        """The values of a ``rounded`` column that divide the rows evenly."""
+        counts = self._query(
+            f"SELECT rounded, COUNT(*) AS held FROM"
+            f" (SELECT {rounded} AS rounded FROM {self.definition.name}) AS listed GROUP BY rounded"
         )
+        to_number, from_number = _AS_NUMBERS[kind]
         shares = [part / SLICES for part in range(1, SLICES)]
-        cuts = F.percentile(F.unix_date(F.to_date("on_day")), shares, F.col("held"))
-        dates = F.transform(cuts, lambda day: F.date_from_unix_date(day.cast("int")))
-        return days.agg(dates).first()[0] or []
-
-
-def create_statement(definition: Definition) -> str:
-    """The ``CREATE TABLE`` statement with all of a definition's rules."""
-    columns = [
-        f"{name} {_SQL_TYPES[kind]}{' NOT NULL' if name in definition.required else ''}"
-        for name, kind in definition.types.items()
-    ]
-    domains = [f"CHECK ({definition.in_domain(name)})" for name in definition.domains]
-    parts = [*columns, *domains, f"PRIMARY KEY ({', '.join(definition.key)})"]
-    return f"CREATE TABLE {definition.name} ({', '.join(parts)})"
+        cuts = counts.agg(F.percentile(F.expr(to_number), shares, F.col("held")).alias("cuts"))
+        return cuts.selectExpr(f"transform(cuts, cut -> {from_number})").first()[0] or []

@@ -1,14 +1,17 @@
 """What a table is: its columns, the rules its rows obey, and how they are spread over folders."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.errors import DataError
 
-HASH_FOLDERS = 8
+# Beyond this many ranges, one filter takes longer to plan and push down than it saves.
+_MOST_RANGES = 64
 
 
 class ConstraintError(DataError):
@@ -17,11 +20,22 @@ class ConstraintError(DataError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column and the SQL that works it out. A key must always give the same value."""
+    """A partition column and the SQL that works it out. A key must always give the same value.
+
+    ``buckets`` fills the template of a hash layout. ``prefix_of`` names a text column that always
+    starts with its row's value.
+    """
 
     column: str
     data_type: str
-    expression: str
+    template: str
+    buckets: int | None = None
+    prefix_of: str | None = None
+
+    @property
+    def expression(self) -> str:
+        """The SQL for a row's folder."""
+        return self.template.format(buckets=self.buckets)
 
 
 def by_month(time: str) -> Layout:
@@ -29,14 +43,19 @@ def by_month(time: str) -> Layout:
     return Layout("month", "int", f"year({time}) * 100 + month({time})")
 
 
+def by_day(day: str) -> Layout:
+    """One folder per date, numbered from 1970, like ``day=19791``."""
+    return Layout("day", "int", f"unix_date({day})")
+
+
 def by_id_month() -> Layout:
     """One folder per month that message ids start with, like ``month=2024-03``."""
-    return Layout("month", "string", "substring_index(id, '-', 2)")
+    return Layout("month", "string", "substring_index(id, '-', 2)", prefix_of="id")
 
 
 def by_hash(column: str) -> Layout:
-    """A fixed number of folders, for tables that are updated but have no time to go by."""
-    return Layout("bucket", "bigint", f"pmod(xxhash64({column}), {HASH_FOLDERS})")
+    """Buckets, for tables that are updated but have no time to go by. The table says how many."""
+    return Layout("bucket", "bigint", f"pmod(xxhash64({column}), {{buckets}})", buckets=1)
 
 
 @dataclass(frozen=True)
@@ -89,6 +108,12 @@ class Definition:
         """An aggregate: the layout folders that rows belong in, or null without a layout."""
         return F.expr(f"collect_set({self.layout.expression})") if self.layout else F.lit(None)
 
+    def could_lie_in(self, partitions: Collection) -> Column:
+        """A condition that all rows of the given folders meet, and that a scan can skip data by."""
+        if not (self.layout and self.layout.prefix_of) or len(partitions) > _MOST_RANGES:
+            return F.lit(True)
+        return reduce(or_, map(F.col(self.layout.prefix_of).startswith, partitions), F.lit(False))
+
     def broken_rule(self) -> Column:
         """The first rule that a row breaks, like ``null_name``; null for a good row."""
         cases = (f"WHEN {broken} THEN '{rule}'" for rule, broken in self.rules.items())
@@ -107,9 +132,13 @@ class Definition:
         total, broken, repeated = per_key.agg(
             F.sum("_copies"), F.sum("_broken"), F.count_if(F.col("_copies") > 1)
         ).first()
-        if broken:
-            rules = judged.agg(F.sort_array(F.collect_set("_rule"))).first()[0]
-            raise ConstraintError(f"{self.name}: {broken} row(s) refused for {', '.join(rules)}")
+        self.refuse_broken(rows, broken)
         if repeated:
             raise ConstraintError(f"{self.name}: {repeated} repeated key(s) in {self.key}")
         return total or 0
+
+    def refuse_broken(self, rows: DataFrame, broken: int | None) -> None:
+        """Raise :class:`ConstraintError` with the rules if any of ``rows`` are ``broken``."""
+        if broken:
+            rules = rows.agg(F.sort_array(F.collect_set(self.broken_rule()))).first()[0]
+            raise ConstraintError(f"{self.name}: {broken} row(s) refused for {', '.join(rules)}")

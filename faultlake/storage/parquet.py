@@ -1,20 +1,32 @@
 """Tables kept as Parquet folders and written with Spark's own append and overwrite modes.
 
 A table has one writer at a time. Spark publishes files only after every task has succeeded, so
-a lost executor never leaves half a write behind.
+a lost executor never leaves half a write behind. Beside its layout folders a table may hold:
+
+- ``_amendments``: small changes by key, which reads apply until they are merged into the folders;
+- ``_staged``: checked copies of the folders that are being compacted, which stand in for them
+  until the swap is complete.
 """
 
 from collections.abc import Collection
+from dataclasses import replace
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from faultlake.operators.ranking import first_per_key
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.definition import ConstraintError, Definition
 from faultlake.storage.folders import Folder
-from faultlake.storage.scratch import measured_snapshot
+from faultlake.storage.scratch import snapshot
+
+BUCKETS_SETTING = "spark.faultlake.buckets"
+AMENDMENTS_SETTING = "spark.faultlake.amendments"
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_SMALL_FILE = 4 * 1024 * 1024
+_MOST_AMENDMENTS = 16
 
 
 class ParquetTable:
@@ -22,8 +34,22 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, root: str, definition: Definition):
         self.spark = spark
-        self.definition = definition
         self.path = f"{root}/{definition.name.replace('.', '/')}"
+        self._declared = definition
+
+    @cached_property
+    def definition(self) -> Definition:
+        """The definition with this table's number of hash buckets.
+
+        That is one per core unless set, and is fixed for good by the first write.
+        """
+        layout = self._declared.layout
+        if not (layout and layout.buckets):
+            return self._declared
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = self.spark.conf.get(BUCKETS_SETTING, str(cores))
+        buckets, *_ = self._folder("_layout").partition_values("buckets") or [wanted]
+        return replace(self._declared, layout=replace(layout, buckets=int(buckets)))
 
     def create(self) -> None:
         """Record the table's columns in its folder, or check them against an earlier record."""
@@ -35,7 +61,7 @@ class ParquetTable:
 
     def has_data(self) -> bool:
         """Whether there is any file to read."""
-        return self._folder().has_data()
+        return self._has_own()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as of this call, optionally only those in the given layout folders."""
@@ -55,6 +81,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
+        self.settle()
         return self._write(rows, "append")[0]
 
     def append_unseen(self, rows: DataFrame) -> int:
@@ -67,50 +94,141 @@ class ParquetTable:
         return rows.count()
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which must not be read from this table, its whole content.
-
-        A table with a layout keeps its old rows until all the new ones are written.
-        """
+        """Make ``rows`` the whole content. The old rows stay until all new ones are computed."""
+        self.settle()
         layout = self.definition.layout
         if not layout:
-            return self._write(rows, "overwrite", partitionOverwriteMode="static")[0]
+            return self._write(snapshot(rows), "overwrite", partitionOverwriteMode="static")[0]
         return self._overwrite(rows, self._folder().partition_values(layout.column))
 
     def upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` by key, and drop ``retired`` ones, in just their folders."""
+        """Insert or update ``rows`` by key, and drop ``retired`` ones, rewriting their folders."""
+        self.amend(rows, retired)
+        self.settle()
+
+    def amend(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
+        """An :meth:`upsert` that writes only its own rows; every so often the folders catch up."""
         definition = self.definition
         if not definition.layout:
             raise ValueError(f"{definition.name} needs a layout to be updated in place")
-        if not self._folder().has_data():
+        if not self._has_own():
             self._overwrite(rows, [])
             return
-        rows, touched = measured_snapshot(definition.conform(rows), definition.partitions())
-        outdated = rows
+        changes = definition.conform(rows).withColumn("retired", F.lit(False))
         if retired is not None:
-            retired, left = measured_snapshot(definition.conform(retired), definition.partitions())
-            outdated, touched = rows.union(retired), {*touched, *left}
-        kept = self._read_own(touched).join(outdated, list(definition.key), "left_anti")
-        self._overwrite(kept.unionByName(rows), touched)
+            changes = changes.union(definition.conform(retired).withColumn("retired", F.lit(True)))
+        version = max(self._amendments(), default=0) + 1
+        changes.write.parquet(f"{self.path}/_amendments/version={version}", "overwrite")
+        if version >= int(self.spark.conf.get(AMENDMENTS_SETTING, str(_MOST_AMENDMENTS))):
+            self.settle()
+
+    def settle(self) -> None:
+        """Finish any compaction and merge all amendments, so that the folders alone hold the table.
 
-    def compact(self, small_files: int = 8) -> None:
-        """Rewrite the layout folders that hold more than ``small_files`` small files."""
+        Both steps can be repeated, so one that was interrupted is simply done again.
+        """
+        self._swap_in_staged()
+        if versions := self._amendments():
+            touched = self._changes(versions).agg(self.definition.partitions()).first()[0]
+            self._overwrite(self._read_own(touched), touched)
+            self._empty("_amendments")
+
+    def file_counts(self) -> dict[str, tuple[int, int]]:
+        """The number of data files, and of their bytes, in each layout folder."""
         if not self._folder().has_data():
-            return
-        column = self.definition.layout.column
-        files = self.spark.read.load(self.path, "binaryFile").where(F.col("length") < _SMALL_FILE)
-        crowded = files.groupBy(column).count().where(F.col("count") > small_files)
-        partitions = crowded.agg(F.collect_set(column)).first()[0]
-        self._overwrite(self._read_own(partitions), partitions)
+            return {}
+        files = self.spark.read.load(self.path, "binaryFile", pathGlobFilter="*.parquet")
+        folders = files.groupBy(F.regexp_extract("path", r"=([^/]*)/[^/]*\z", 1))
+        counted = folders.agg(F.count("*"), F.sum("length")).collect()
+        return {value: (count, size) for value, count, size in counted}
 
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the files of each layout folder that has at least twice as many as it needs.
 
-    def _read_own(self, partitions: Collection | None) -> DataFrame:
-        if not self._folder().has_data():
+        The merged files are staged and checked against the old ones before these are touched.
+        """
+        self.settle()
+        merged = {}
+        # Merged files compress better, so a folder may then need fewer still.
+        while (shares := self._crowded_folders(target_bytes)) not in ({}, merged):
+            old, merged = self._settled(shares), shares
+            self._write_merged(old, shares, f"{self.path}/_staged", "static")
+            if _checksum(old) != _checksum(self._scan("_staged", None)):
+                raise ConstraintError(f"{self.definition.name}: the merged files hold other rows")
+            self._folder("_staged/_checked").make()
+            self._swap_in_staged()
+
+    def _crowded_folders(self, target_bytes: int) -> dict[str, int]:
+        """The folders worth merging, with the number of files that each should have."""
+        counts = self.file_counts()
+        needed = {value: -(-size // target_bytes) for value, (_, size) in counts.items()}
+        return {value: files for value, files in needed.items() if counts[value][0] >= 2 * files}
+
+    def _write_merged(self, rows: DataFrame, shares: dict[str, int], path: str, mode: str) -> None:
+        """Overwrite with exactly the given number of files in each folder."""
+        column, key = self.definition.layout.column, self.definition.key
+        folder = F.array_position(F.lit(list(shares)), F.col(column).cast("string")) - 1
+        files, ends = list(shares.values()), list(accumulate(shares.values()))
+        task = F.lit(ends)[folder] - 1 - F.pmod(F.xxhash64(*key), F.lit(files)[folder])
+        dealt = self._with_partition(rows).repartitionById(sum(files), task.cast("int"))
+        writer = dealt.sortWithinPartitions(column, *key).write.partitionBy(column)
+        writer.option("partitionOverwriteMode", mode).parquet(path, "overwrite")
+
+    def _swap_in_staged(self) -> None:
+        if staged := self._staged_folders():
+            column = self.definition.layout.column
+            shares = {value: self._folder(f"_staged/{column}={value}").size() for value in staged}
+            self._write_merged(self._scan("_staged", None), shares, self.path, "dynamic")
+            self._empty("_staged")
+
+    def _staged_folders(self) -> list[str]:
+        if not self._folder("_staged/_checked").exists():
+            return []
+        return self._folder("_staged").partition_values(self.definition.layout.column)
+
+    def _amendments(self) -> list[int]:
+        return list(map(int, self._folder("_amendments").partition_values("version", "_SUCCESS")))
+
+    def _changes(self, versions: list[int]) -> DataFrame:
+        folder = f"{self.path}/_amendments"
+        reader = self.spark.read.schema(f"{self.definition.ddl}, retired boolean, version int")
+        paths = [f"{folder}/version={version}" for version in versions]
+        return reader.option("basePath", folder).parquet(*paths)
+
+    def _read_own(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows that were written to this folder, as amended."""
+        rows, versions = self._settled(partitions), self._amendments()
+        if not versions:
+            return rows
+        changes = self._within(self._with_partition(self._changes(versions)), partitions)
+        latest = first_per_key(changes, self.definition.key, [-F.col("version"), "retired"])
+        unchanged = rows.join(changes, list(self.definition.key), "left_anti")
+        return self.definition.conform(latest.where("NOT retired")).unionByName(unchanged)
+
+    def _settled(self, partitions: Collection | None) -> DataFrame:
+        rows, staged = self._scan("", partitions), self._staged_folders()
+        if not staged:
+            return rows
+        is_staged = F.expr(self.definition.layout.expression).cast("string").isin(staged)
+        return rows.where(~is_staged).union(self._scan("_staged", partitions))
+
+    def _scan(self, inner: str, partitions: Collection | None) -> DataFrame:
+        folder, ddl, layout = self._folder(inner), self.definition.ddl, self.definition.layout
+        if not folder.has_data():
             return self._no_rows()
-        ddl, layout = self.definition.ddl, self.definition.layout
         schema = f"{ddl}, {layout.column} {layout.data_type}" if layout else ddl
-        return self._within(self.spark.read.schema(schema).parquet(self.path), partitions)
+        return self._within(self.spark.read.schema(schema).parquet(folder.path), partitions)
+
+    def _has_own(self) -> bool:
+        return self._folder().has_data() or bool(self._staged_folders())
+
+    def _folder(self, inner: str = "") -> Folder:
+        return Folder(self.spark, f"{self.path}/{inner}")
+
+    def _empty(self, inner: str) -> None:
+        """A partitioned write of no rows leaves no data file at all."""
+        nothing = self._with_partition(self._no_rows())
+        nothing.write.parquet(f"{self.path}/{inner}", "overwrite", self.definition.layout.column)
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.definition.types.items())
@@ -128,7 +246,7 @@ class ParquetTable:
         if not layout:
             return rows
         if partitions is not None:
-            rows = rows.where(F.col(layout.column).isin(list(partitions)))
+            rows = rows.where(_is_among(F.col(layout.column), partitions))
         return rows.drop(layout.column)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection) -> int:
@@ -136,16 +254,17 @@ class ParquetTable:
         row_count, filled = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite leaves alone a folder for which it has no rows.
         for value in set(map(str, partitions)) - set(map(str, filled)):
-            folder = f"{self.path}/{self.definition.layout.column}={value}"
-            self._no_rows().write.parquet(folder, "overwrite")
+            self._empty(f"{self.definition.layout.column}={value}")
         return row_count
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> tuple[int, list | None]:
         """Write ``rows``; return their number and the layout folders they went to."""
-        rows = self._with_partition(self.definition.conform(rows))
-        if self.definition.layout:
+        rows, layout = self._with_partition(self.definition.conform(rows)), self.definition.layout
+        if layout:
             # Unlike repartition, rebalance splits a crowded folder over many tasks.
-            rows = rows.hint("rebalance", self.definition.layout.column)
+            rows = rows.hint("rebalance", layout.column)
+        if layout and layout.buckets:
+            self._folder(f"_layout/buckets={layout.buckets}").make()
         written = Observation()
         measures = F.count("*").alias("rows"), self.definition.partitions().alias("partitions")
         writer = rows.observe(written, *measures).write.mode(mode).options(**options)
@@ -173,8 +292,9 @@ class ArchivedTable(ParquetTable):
     def read(self, partitions: Collection | None = None) -> DataFrame:
         archived = self.spark.read.schema(self.definition.ddl).parquet(self._archive)
         if partitions is not None:
+            archived = archived.where(self.definition.could_lie_in(partitions))
             archived = self._within(self._with_partition(archived), partitions)
-        if not self._folder().has_data():
+        if not self._has_own():
             return archived
         own = self._read_own(partitions)
         if self._revisable:
@@ -184,10 +304,10 @@ class ArchivedTable(ParquetTable):
     def replace(self, rows: DataFrame) -> int:
         raise ValueError(f"{self.definition.name} continues an archive and cannot be replaced")
 
-    def upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
+    def amend(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
         if not self._revisable or retired is not None:
             raise ValueError(f"archived rows of {self.definition.name} cannot be changed this way")
-        super().upsert(rows)
+        super().amend(rows)
 
 
 class Journal(ParquetTable):
@@ -207,7 +327,7 @@ class Journal(ParquetTable):
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has rows, in a journal without a layout."""
-        return Folder(self.spark, f"{self.path}/batch_id={batch_id}").has_data()
+        return self._folder(f"batch_id={batch_id}").has_data()
 
     def batch_ids(self) -> set[int]:
         """The batches that have rows, in a journal without a layout."""
@@ -215,3 +335,14 @@ class Journal(ParquetTable):
 
     def _partition_columns(self) -> list[str]:
         return [*super()._partition_columns(), "batch_id"]
+
+
+def _is_among(folder: Column, partitions: Collection) -> Column:
+    if isinstance(partitions, range):
+        return folder.between(partitions.start, partitions.stop - 1)
+    return folder.isin(list(partitions))
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, which no order changes."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28)"))).first()

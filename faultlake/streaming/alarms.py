@@ -1,8 +1,9 @@
 """Alarm patterns in arriving readings: floods, chatter, and warnings that escalate.
 
 A reading may come months late and still change a result. Without a watermark, Spark's state
-would have to hold the whole history. These jobs keep it in a journal of monthly folders instead.
-Each batch is recorded there, and the results near its rows are worked out again from the journal.
+would have to hold the whole history. These jobs keep it in a journal of daily folders instead.
+Each batch is recorded there, and only the results near its rows are worked out again and amended.
+A batch's rows are keyed by its id, so one that is replayed counts once.
 """
 
 from datetime import timedelta
@@ -11,20 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.analytics.precursors import escalations
-from faultlake.functions.clock import (
-    HOUR,
-    MINUTE,
-    month_of,
-    months_spanned,
-    slot_of,
-    slot_start,
-    span,
-)
+from faultlake.functions.clock import HOUR, MINUTE, day_of, slot_of, slot_start, span
 from faultlake.functions.messages import has_known_level, is_error
 from faultlake.operators.joins import lookup
 from faultlake.operators.sessions import label_sessions, merge_spans, slot_spans
-from faultlake.storage.definition import Definition, by_month
-from faultlake.storage.parquet import Journal
+from faultlake.storage.definition import Definition, by_day, by_month
+from faultlake.storage.parquet import ParquetTable
 from faultlake.storage.scratch import measured_snapshot, snapshot
 from faultlake.streaming.runner import StreamJob
 from faultlake.warehouse import Warehouse
@@ -36,7 +29,8 @@ FLOOD_JOURNAL = Definition(
     "live.flood_journal",
     "equipment_id bigint, sensor_id bigint, ts_utc timestamp_ntz, messages bigint, errors bigint,"
     " filed_in date, batch_id bigint",
-    layout=by_month("filed_in"),
+    key=("batch_id", "sensor_id", "ts_utc", "filed_in"),
+    layout=by_day("filed_in"),
 )
 FLOODS = Definition(
     "live.alarm_floods",
@@ -47,23 +41,26 @@ FLOODS = Definition(
 )
 
 BURST_GAP = MINUTE
+_NO_LAST_MONTH = 2**31
 BURST_JOURNAL = Definition(
     "live.burst_journal",
     f"sensor_id bigint, slot bigint, {_SPAN}, batch_id bigint",
-    layout=by_month("started_at"),
+    key=("batch_id", "sensor_id", "slot"),
+    layout=by_day("date(started_at)"),
 )
 BURSTS = Definition(
     "live.sensor_bursts",
     f"sensor_id bigint, {_SPAN}",
-    key=("sensor_id", "started_at"),
-    layout=by_month("started_at"),
+    key=("sensor_id", "ended_at"),
+    layout=by_month("ended_at"),
 )
 
 ESCALATION_JOURNAL = Definition(
     "live.escalation_journal",
     "id string, type_msg string, sensor_id bigint, ts_utc timestamp_ntz, filed_in date,"
     " batch_id bigint",
-    layout=by_month("filed_in"),
+    key=("batch_id", "id", "filed_in"),
+    layout=by_day("filed_in"),
 )
 ESCALATIONS = Definition(
     "live.warning_escalations",
@@ -77,7 +74,7 @@ ESCALATIONS = Definition(
 
 def alarm_floods(readings: DataFrame, warehouse: Warehouse, limit: int = 10) -> StreamJob:
     """Alert on equipment with over ``limit`` messages in a period of two five-minute steps."""
-    journal, alerts = warehouse.journal(FLOOD_JOURNAL), warehouse.table(FLOODS)
+    journal, alerts = warehouse.table(FLOOD_JOURNAL), warehouse.table(FLOODS)
     step, period = F.col("ts_utc"), F.col("period_start")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +95,7 @@ def alarm_floods(readings: DataFrame, warehouse: Warehouse, limit: int = 10) ->
         floods = snapshot(floods)
         involved = lookup(periods.select(*FLOODS.key, "sensor_id"), floods, FLOODS.key)
         sensors = F.count_distinct("sensor_id").alias("sensors")
-        alerts.upsert(involved.groupBy(*floods.columns).agg(sensors))
+        alerts.amend(involved.groupBy(*floods.columns).agg(sensors))
 
     return StreamJob("alarm_floods", warehouse, _events(readings), apply)
 
@@ -108,31 +105,31 @@ def chattering_sensors(
 ) -> StreamJob:
     """Keep each sensor's bursts: ``min_messages`` or more with gaps of at most a minute.
 
-    The bursts that reach into a month near a batch are replaced for its sensors, because a late
-    row may have joined them. The journal is read for all the months that those bursts span.
+    The bursts that reach near a batch's rows are replaced, because a late row may have joined
+    them. The journal is read for the days that those rows and bursts span.
     """
-    journal, bursts = warehouse.journal(BURST_JOURNAL), warehouse.table(BURSTS)
-    spanned = months_spanned("started_at", "ended_at")
+    journal, bursts = warehouse.table(BURST_JOURNAL), warehouse.table(BURSTS)
+    start, end = F.col("started_at"), F.col("ended_at")
     # A run too short to be stored as a burst ends within this distance of a row that it joins.
-    reach = BURST_GAP * (min_messages + 1)
+    reach = span(BURST_GAP * (min_messages + 1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal.record(batch_id, slot_spans(batch, ["sensor_id"], "ts_utc", BURST_GAP, *_counts()))
-        arrived = journal.batch(batch_id)
-        sensors = snapshot(arrived.select("sensor_id").distinct())
-        near_months, first_days = measured_snapshot(
-            arrived.select(_months_around("started_at", reach, reach).alias("month")).distinct(),
-            F.collect_list(F.unix_date("month")),
+        arrived, first_month = measured_snapshot(
+            slot_spans(batch, ["sensor_id"], "ts_utc", BURST_GAP, *_counts()),
+            F.min(F.year(start - reach) * 100 + F.month(start - reach)),
+            spark=warehouse.spark,
         )
-        reaches_near = F.exists(spanned, lambda month: F.unix_date(month).isin(first_days))
-
-        def of_these_sensors(rows: DataFrame) -> DataFrame:
-            return lookup(rows, sensors, ["sensor_id"], "left_semi")
-
-        outdated = snapshot(of_these_sensors(bursts.read().where(reaches_near)))
-        needed_months = near_months.union(outdated.select(F.explode(spanned))).toDF("started_at")
-        runs = _runs(of_these_sensors(journal.read_near(needed_months)))
-        bursts.upsert(runs.where((F.col("messages") >= min_messages) & reaches_near), outdated)
+        if first_month is None:
+            return
+        journal.amend(arrived.withColumn("batch_id", F.lit(batch_id)))
+        near = snapshot(_stretches(arrived, start - reach, end + reach))
+        outdated = snapshot(_reaching(bursts.read(range(first_month, _NO_LAST_MONTH)), near))
+        needed, days = measured_snapshot(
+            _stretches(_spans(arrived).union(_spans(outdated)), start - reach, end + reach),
+            F.collect_set(F.unix_date("day")),
+        )
+        runs = _runs(_reaching(journal.read(days), needed))
+        bursts.amend(_reaching(runs.where(F.col("messages") >= min_messages), near), outdated)
 
     return StreamJob("chattering_sensors", warehouse, _events(readings), apply)
 
@@ -141,12 +138,12 @@ def warning_escalations(
     readings: DataFrame, warehouse: Warehouse, horizon: timedelta = HOUR
 ) -> StreamJob:
     """Keep each warning's outcome: the sensor's next error within ``horizon``, if any so far."""
-    journal, outcomes = warehouse.journal(ESCALATION_JOURNAL), warehouse.table(ESCALATIONS)
+    journal, outcomes = warehouse.table(ESCALATION_JOURNAL), warehouse.table(ESCALATIONS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         recalled = _record_and_recall(journal, batch_id, batch, "sensor_id", horizon)
         relevant = recalled.where(is_error() | _is_affected(F.col("ts_utc")))
-        outcomes.upsert(escalations(snapshot(relevant.select(batch.columns)), horizon))
+        outcomes.amend(escalations(snapshot(relevant.select(batch.columns)), horizon))
 
     events = _events(readings.where(has_known_level()), "id")
     return StreamJob("warning_escalations", warehouse, events, apply)
@@ -172,29 +169,58 @@ def _runs(journalled: DataFrame) -> DataFrame:
     return merge_spans(labelled, ["sensor_id", "session"], *_sums())
 
 
+def _spans(rows: DataFrame) -> DataFrame:
+    return rows.select("sensor_id", "started_at", "ended_at")
+
+
+def _stretches(rows: DataFrame, since: Column, until: Column) -> DataFrame:
+    """For each sensor and ``day`` that rows' stretches touch, the hull of those stretches."""
+    daily = rows.withColumn("day", _days_spanned(since, until))
+    return daily.groupBy("sensor_id", "day").agg(
+        F.min(since).alias("since"), F.max(until).alias("until")
+    )
+
+
+def _reaching(spans: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The spans that overlap a stretch of their sensor."""
+    daily = spans.withColumn("day", _days_spanned(F.col("started_at"), F.col("ended_at")))
+    overlapping = lookup(daily, stretches, ["sensor_id", "day"]).where(
+        "started_at <= until AND ended_at >= since"
+    )
+    return overlapping.select(*spans.columns).distinct()
+
+
 def _record_and_recall(
-    journal: Journal, batch_id: int, rows: DataFrame, key: str, reach: timedelta
+    journal: ParquetTable, batch_id: int, rows: DataFrame, key: str, reach: timedelta
 ) -> DataFrame:
     """Record a batch, and return the journal rows needed to redo the results it affects.
 
-    A result depends on its key's rows from its own time to ``reach`` later. A row just after the
-    turn of a month is filed in both months, so each month's folder is complete in itself.
+    A result depends on its key's rows from its own time to ``reach`` later. A row just after
+    midnight is filed in both days, so each day's folder is complete in itself.
     """
-    time, months = F.col("ts_utc"), _months_around("ts_utc", reach, timedelta(0))
-    filed = journal.record(batch_id, rows.withColumn("filed_in", months))
-    arrived = journal.batch(batch_id).groupBy(key, "filed_in")
+    time = F.col("ts_utc")
+    filed, days = measured_snapshot(
+        rows.withColumn("filed_in", _days_spanned(time - span(reach), time)),
+        journal.definition.partitions(),
+        spark=journal.spark,
+    )
+    arrived = filed.groupBy(key, "filed_in")
     affected = arrived.agg((F.min(time) - span(reach)).alias("since"), F.max(time).alias("until"))
-    history = lookup(journal.read(filed), snapshot(affected), [key, "filed_in"])
+    earlier = journal.has_data()
+    journal.amend(filed.withColumn("batch_id", F.lit(batch_id)))
+    history = lookup(
+        journal.read(days) if earlier else filed, snapshot(affected), [key, "filed_in"]
+    )
     return history.where(time.between(F.col("since"), F.col("until") + span(reach)))
 
 
 def _is_affected(result_time: Column) -> Column:
-    """Whether a result is to be redone from a recalled row, in the month it is filed in."""
+    """Whether a result is to be redone from a recalled row, on the day it is filed in."""
     in_range = result_time.between(F.col("since"), F.col("until"))
-    return in_range & (month_of(result_time) == F.col("filed_in"))
+    return in_range & (day_of(result_time) == F.col("filed_in"))
 
 
-def _months_around(time: str, before: timedelta, after: timedelta) -> Column:
-    """One row for each of the one or two months that a short stretch around ``time`` touches."""
-    ends = (F.col(time) - span(before), F.col(time) + span(after))
-    return F.explode(F.array_distinct(F.array(*map(month_of, ends))))
+def _days_spanned(start: Column, end: Column) -> Column:
+    """One row for each date from that of ``start`` to that of ``end``."""
+    numbers = F.sequence(F.unix_date(day_of(start)), F.unix_date(day_of(end)))
+    return F.explode(F.transform(numbers, F.date_from_unix_date))

@@ -66,6 +66,6 @@ def gold_summary(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def apply(batch: DataFrame, _: int) -> None:
         counts = warehouse.bronze().locate(snapshot(batch, warehouse.spark))
-        warehouse.gold.upsert(changes_from(warehouse, counts, F.max))
+        warehouse.gold.amend(changes_from(warehouse, counts, F.max))
 
     return StreamJob("gold_summary", warehouse, totals, apply, "update")

@@ -60,7 +60,7 @@ def hourly_levels(lines: DataFrame, warehouse: Warehouse, patience: timedelta =
         done = stored.where(F.col("last_batch") >= batch_id)
         counts = counts.withColumn("last_batch", F.lit(batch_id))
         added = per_hour(counts).join(done, "hour_start", "left_anti")
-        hours.upsert(per_hour(stored.unionByName(added)))
+        hours.amend(per_hour(stored.join(added, "hour_start", "left_semi").unionByName(added)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         messages = readable_lines(batch).drop("raw_line", "id")
@@ -91,6 +91,6 @@ def sensor_status(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        warehouse.table(SENSOR_STATUS).upsert(snapshot(batch, warehouse.spark))
+        warehouse.table(SENSOR_STATUS).amend(snapshot(batch, warehouse.spark))
 
     return StreamJob("sensor_status", warehouse, status, apply, "update")

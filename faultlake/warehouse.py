@@ -1,5 +1,7 @@
 """The warehouse: every table that the jobs write, under one root folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.errors import SettingsError
@@ -77,16 +79,20 @@ class Warehouse:
         else:
             side_by_side(self.spark, *(table.create for table in self.layers))
 
-    def compact(self) -> None:
-        """Merge the small files of the two tables that grow by appends, unless in a database.
+    def compact(self, amended: Iterable[Definition] = ()) -> None:
+        """Merge the small files of the readings and silver, and settle gold and ``amended``.
 
         Once a stream has run, the readings are left alone: it would take merged files for new ones.
         """
-        if self.database:
-            return
-        self.silver.compact()
-        if not Folder(self.spark, self.checkpoints).has_data():
-            self.readings.compact()
+        for definition in (GOLD, *amended):
+            self.table(definition).settle()
+        self.table(SILVER).compact()
+        if not self.is_streamed():
+            self.table(READINGS).compact()
+
+    def is_streamed(self) -> bool:
+        """Whether any stream has run on this warehouse."""
+        return Folder(self.spark, self.checkpoints).has_data()
 
     def table(self, definition: Definition) -> ParquetTable:
         """A Parquet table under the root."""

@@ -111,9 +111,9 @@ def _files(random):
             }
         )
     folders[-1] |= {f"copy of {name}": text for name, text in folders[-1].items()}
-    ids = count(-3)
+    ids, landings = count(-3), [*_MOMENTS[3:-1], "2025-02-01", "2025-02-14", "2025-02-28 23:59"]
     return [
-        (next(ids), f"site-{number}", name, at(random.choice(_MOMENTS[3:-1])), text)
+        (next(ids), f"site-{number}", name, at(random.choice(landings)), text)
         for number, folder in enumerate(folders)
         for name, text in folder.items()
     ]

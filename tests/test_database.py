@@ -1,14 +1,16 @@
 """Tables behind JDBC, on a Derby database inside the Spark process."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from faultlake.plans.extracts import export_readings
+from faultlake.plans.extracts import export_readings, postgres_script
 from faultlake.storage.catalog import EQUIPMENT, READINGS, REFUSED_READINGS
 from faultlake.storage.database import SLICES, Database, DatabaseTable
+from faultlake.storage.dialects import DERBY, POSTGRESQL
 from faultlake.warehouse import Warehouse
 from tests.support import assert_same_rows, at, frame_of, plan_of, reading, rows_of
 
@@ -39,6 +41,27 @@ def test_settings_come_from_the_environment_and_stay_out_of_logs():
     assert Database.from_environment({}) is None
 
 
+def test_postgresql_gets_unbounded_text_an_enumeration_and_indexes():
+    statements = postgres_script().splitlines()
+    assert statements[:3] == [f"CREATE SCHEMA {layer};" for layer in ("bronze", "silver", "gold")]
+    assert "CREATE TYPE log_level AS ENUM ('ERROR', 'WARNING');" in statements[5]
+    assert statements[6:8] == [
+        "CREATE TABLE bronze.equipment_failure_sensors (id VARCHAR NOT NULL, type_msg log_level NOT"
+        " NULL, sensor_id BIGINT NOT NULL, temperature REAL NOT NULL, vibration REAL NOT NULL,"
+        " ts_utc TIMESTAMP NOT NULL, PRIMARY KEY (id));",
+        "CREATE INDEX equipment_failure_sensors_by_ts_utc ON bronze.equipment_failure_sensors"
+        " (ts_utc);",
+    ]
+    assert "VARCHAR(" not in postgres_script()
+
+
+@pytest.mark.parametrize("given", [{}, {"POSTGRES_STRINGTYPE": "varchar"}])
+def test_text_goes_to_postgresql_untyped_unless_told_otherwise(given):
+    database = Database.from_environment({"POSTGRES_HOST": "db.example"} | given)
+    assert database.options["stringtype"] == ("varchar" if given else "unspecified")
+    assert database.dialect is POSTGRESQL
+
+
 def test_exports_count_what_they_insert_and_quarantine_the_rest(spark, warehouse):
     good = [reading(sensor, START) for sensor in range(3)]
     bad = [reading(7, START, "INFO"), reading(8, START, vibration=math.nan)]
@@ -91,6 +114,24 @@ def test_tasks_that_commit_twice_insert_once(spark, warehouse, monkeypatch):
     assert_same_rows(warehouse.readings.read().collect(), rows)
 
 
+def test_an_append_is_copied_by_several_transactions_and_can_be_repeated(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(Database, "dialect", replace(DERBY, writers=3))
+    rows, table = [reading(sensor, START) for sensor in range(60)], warehouse.readings
+    offers = (frame_of(spark, offer, READINGS.ddl) for offer in (rows[:40], rows, rows))
+    assert [table.append(offer) for offer in offers] == [40, 20, 0]
+    assert_same_rows(table.read().collect(), rows)
+
+
+def test_only_the_keys_of_a_batchs_months_are_read(spark, warehouse):
+    rows = [reading(1, at("2024-03-01", days=30 * step)) for step in range(12)]
+    warehouse.readings.append(frame_of(spark, rows, READINGS.ddl))
+    near = warehouse.readings.read_near(frame_of(spark, [reading(2, START)], READINGS.ddl))
+    assert "*StringStartsWith(ID,2024-03)" in plan_of(near.select("id"))
+    assert_same_rows(near.collect(), rows[:2])
+
+
 def test_upsert_updates_and_inserts(spark, warehouse):
     table = warehouse.equipment
     table.append(frame_of(spark, [(1, "Pump", "A"), (2, "Fan", "A")], EQUIPMENT.ddl))

@@ -2,17 +2,22 @@
 
 import os
 import shutil
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from faultlake.errors import SettingsError
-from faultlake.plans import gold, reports, silver
+from faultlake.plans import gold, reports, rollback, silver
 from faultlake.plans.bronze_loads import load_logs, merge_equipment
 from faultlake.plans.loading import PREVIEW_ROWS, RefusedInputError
 from faultlake.plans.medallion import StageError, run_stages
+from faultlake.quality.deliveries import preflight
 from faultlake.quality.layers import ReconciliationError, reconcile
-from faultlake.sources.deliveries import FILE_PATTERNS, Deliveries
+from faultlake.sources.deliveries import FILE_PATTERNS, LOG, Deliveries
 from faultlake.storage import catalog
 from faultlake.storage.database import Database
 from faultlake.storage.definition import ConstraintError
@@ -120,6 +125,67 @@ def test_a_second_run_inserts_nothing_and_leaves_the_files_alone(deliveries, loa
     assert loaded.table(catalog.ORPHANS).read().count() == 2
 
 
+def test_a_log_is_read_again_only_if_it_lands_anew(deliveries, loaded):
+    unreadable = deliveries.lines.withColumn("raw_line", F.raise_error("read again").cast("string"))
+    assert load_logs(replace(deliveries, lines=unreadable), loaded).row_count == 0
+    landed_anew = deliveries.files.withColumn("landed_at", F.expr("landed_at + INTERVAL 1 DAY"))
+    with pytest.raises(PySparkException, match="read again"):
+        load_logs(Deliveries(landed_anew, unreadable), loaded)
+
+
+def test_a_run_that_dies_in_the_middle_of_an_append_is_finished_by_the_next(
+    deliveries, first_run, warehouse, monkeypatch
+):
+    append = warehouse.readings.append
+
+    def append_a_part(rows):
+        append(rows.where("sensor_id = 10"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StageError, match="logs"):
+        patch.setattr(warehouse.readings, "append", append_a_part)
+        run_stages(deliveries, warehouse)
+    assert not warehouse.silver.has_data()
+    loads = run_stages(deliveries, warehouse)
+    assert [load.row_count for load in loads.values()] == [0, 0, 5, 4, 3]
+    for table, whole in zip(warehouse.layers, first_run[0].layers, strict=True):
+        assert rows_of(table.read()) == rows_of(whole.read())
+
+
+def test_a_withdrawn_log_leaves_what_the_others_gave_and_is_not_loaded_again(
+    spark, tmp_path, warehouse
+):
+    wrong = [
+        log_line(10, JANUARY), log_line(10, FEBRUARY), log_line(11, JANUARY), log_line(99, JANUARY)
+    ]
+    sound = [log_line(10, JANUARY, "WARNING"), log_line(11, JANUARY)]
+    for name, lines in (("wrong", wrong), ("sound", sound)):
+        deliver(tmp_path / "in" / name, [(1, "Pump", "GAS")], [(1, 10), (1, 11)], lines)
+    deliveries = Deliveries.from_files(spark, str(tmp_path / "in"))
+    run_stages(deliveries, warehouse)
+    logs = deliveries.selected_files(LOG).where("folder LIKE '%/wrong'")
+    first, again = (rollback.withdraw_logs(deliveries, warehouse, logs).counts for _ in range(2))
+    assert list(first.values()) == [{"removed": 2, "replaced": 1}, {"removed": 2, "replaced": 0}]
+    assert list(again.values()) == [{"removed": 0, "replaced": 0}] * 2
+    assert load_logs(deliveries, warehouse).row_count == 0
+    assert rows_of(warehouse.gold.read()) == [(1, "Pump", "GAS", 1, 1.0, 11, 1, 1, 1)]
+    assert warehouse.table(catalog.ORPHANS).read().isEmpty() and reconcile(warehouse).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("maps", "passes"), [([[(1, 10), (1, 10)]], False), ([[(1, 10)], [(2, 10)]], True)]
+)
+def test_a_strict_load_stops_just_where_the_preflight_fails(
+    spark, tmp_path, warehouse, maps, passes
+):
+    for number, sensors in enumerate(maps):
+        deliver(tmp_path / "in" / str(number), sensors=sensors)
+    deliveries = Deliveries.from_files(spark, str(tmp_path / "in"))
+    assert all(folder.passed for folder in preflight(deliveries).collect()) == passes
+    with nullcontext() if passes else pytest.raises(StageError):
+        run_stages(deliveries, warehouse, ["sensor_maps"], strict=True)
+
+
 def test_the_layers_can_live_in_a_database(spark, deliveries):
     warehouse = Warehouse.temporary(spark, database=Database.embedded(spark))
     run_stages(deliveries, warehouse)
@@ -180,8 +246,9 @@ def test_a_routine_run_releases_the_orphans_of_settled_months(later, loaded):
 
 
 def test_gold_with_an_unfilled_key_is_refused_and_the_old_one_stays(spark, loaded):
+    counts = gold.count_failures(failures(spark, ("x", 1, 10, "Pump", None)))
     with pytest.raises(ConstraintError, match="null_group_name"):
-        gold.rebuild_gold(loaded, failures(spark, ("x", 1, 10, "Pump", None)))
+        gold.rebuild_gold(loaded, counts)
     assert rows_of(loaded.gold.read()) == GOLD_ROWS
 
 
@@ -225,30 +292,45 @@ def test_a_backfill_that_stopped_after_bronze_is_finished_by_the_next(later, loa
 
 def test_a_refresh_counts_a_batch_once_even_after_a_stop(spark, loaded, monkeypatch):
     batch = failures(spark, ("x", 2, 20, "Fan", "GAS"), ("y", 2, 20, "Fan", "GAS"))
-    upsert = loaded.gold.upsert
+    amend = loaded.gold.amend
 
-    def upsert_and_stop(rows):
-        upsert(rows)
+    def amend_and_stop(rows):
+        amend(rows)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loaded.gold, "upsert", upsert_and_stop)
-        gold.refresh_gold(loaded, batch, batch_id=1)
+        patch.setattr(loaded.gold, "amend", amend_and_stop)
+        gold.refresh_gold(loaded, gold.count_failures(batch), batch_id=1)
     for _ in range(2):
-        changes = gold.refresh_gold(loaded, batch, batch_id=1)
+        changes = gold.refresh_gold(loaded, gold.count_failures(batch), batch_id=1)
     assert rows_of(changes.select("sensor_id", "new_failures")) == [(10, 0), (11, 0), (20, 2)]
     whole = gold.summarise(gold.count_failures(loaded.silver.read().union(batch)))
     assert rows_of(loaded.gold.read()) == rows_of(whole)
 
 
-def test_publishing_replaces_the_reports(spark, loaded):
+def test_publishing_replaces_the_reports(loaded):
     for _ in range(2):
         counts = dict(reports.publish_dashboard(loaded).collect())
     assert sorted(counts.values()) == [1, 1, 2, 3, 3]
-    published = spark.read.parquet(f"{loaded.root}/dashboard/report_top_equipment_per_group")
+    published = reports.published_report(loaded, "report_top_equipment_per_group")
     assert rows_of(published) == [("GAS", "Pump", 3)]
 
 
+def test_a_refresh_that_fails_on_one_report_leaves_all_five_old_ones(spark, loaded, monkeypatch):
+    def published():
+        return [rows_of(reports.published_report(loaded, name)) for name in names]
+
+    names = [name for name, _ in reports.publish_dashboard(loaded).collect()]
+    before = published()
+    loaded.silver.append(failures(spark, ("x", 2, 20, "Fan", "GAS")))
+    gold.rebuild_gold(loaded)
+    doomed = F.raise_error("disk full").cast("string")
+    monkeypatch.setattr(reports, "group_average", lambda rows: rows.withColumn("name", doomed))
+    with pytest.raises(PySparkException, match="disk full"):
+        reports.publish_dashboard(loaded)
+    assert published() == before
+
+
 def test_layers_that_disagree_are_neither_published_nor_reconciled(spark, first_run, loaded):
     assert reconcile(loaded).count() == 2
     loaded.gold.replace(first_run[0].gold.read().where("sensor_id = 10"))

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from faultlake.plans import bronze_loads, gold
 from faultlake.registry import QUERIES
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE
-from tests.support import plan_of
+from faultlake.storage.definition import Definition
+from faultlake.warehouse import Warehouse
+from tests.support import at, frame_of, log_line, plan_of
 
 
 def scans_of(frame, table):
@@ -24,6 +27,37 @@ def test_failures_are_counted_from_two_columns_before_any_join(spark, sample_dir
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("BroadcastHashJoin")
 
 
+def test_gold_is_counted_below_both_joins_without_broadcasts(
+    crowded_spark, sample_dir, monkeypatch
+):
+    given = []
+    monkeypatch.setattr(gold, "rebuild_gold", lambda _, counts: given.append(counts))
+    QUERIES["gold_failures_summary"](crowded_spark, sample_dir)
+    steps = re.findall(r"^\(\d+\) (HashAggregate|\w+Join)", plan_of(*given), re.MULTILINE)
+    assert steps == ["HashAggregate"] * 2 + ["SortMergeJoin"] * 2
+
+
+def test_a_log_load_pushes_its_ids_into_the_scan_and_checks_without_a_shuffle(
+    spark, sample_dir, monkeypatch
+):
+    scans, new_rows = [], bronze_loads.new_rows
+
+    def watched(definition, stored, *rest):
+        scans.extend(scans_of(stored, "bronze_readings"))
+        return new_rows(definition, stored, *rest)
+
+    monkeypatch.setattr(bronze_loads, "new_rows", watched)
+    monkeypatch.delattr(Definition, "check")
+    lines = [(1, log_line(1, at(day))) for day in ("2024-03-05", "2024-09-07")]
+    lines = frame_of(spark, lines, "file_id bigint, raw_line string")
+    load, _ = bronze_loads.prepare_lines(
+        lines, Warehouse.temporary(spark, sample_dir).readings, print
+    )
+    assert load.row_count == 2
+    for pushed in ("StringStartsWith(id,2024-09)", "GreaterThanOrEqual(id,2024-03-05T00:00:00_1)"):
+        assert pushed in scans[0]
+
+
 def test_time_bounds_reach_the_scan_without_a_cast(spark, sample_dir):
     plan = plan_of(Bronze.open(spark, sample_dir).as_of(REPORT_DATE).readings)
     assert re.search(r"\(ts_utc#\d+ < 2025-01-01 00:00:00\)", plan) and "cast" not in plan

@@ -10,9 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlake.errors import SettingsError
+from faultlake.session import overridden
 from faultlake.storage.catalog import READINGS
-from faultlake.storage.definition import ConstraintError, Definition, by_month
-from faultlake.storage.parquet import ArchivedTable
+from faultlake.storage.definition import ConstraintError, Definition, by_hash, by_month
+from faultlake.storage.parquet import (
+    AMENDMENTS_SETTING,
+    BUCKETS_SETTING,
+    ArchivedTable,
+    ParquetTable,
+)
 from faultlake.storage.scratch import scratch_scope, shared_folder, snapshot
 from tests.support import at, files_in, frame_of, reading, rows_of
 
@@ -103,10 +109,62 @@ def test_compaction_merges_only_crowded_folders(table, notes):
     for number in (4, 5):
         table.append(notes((number, "b", JUNE)))
     before, may = rows_of(table.read()), files_in(f"{table.path}/month=202405")
-    table.compact(small_files=2)
+    table.compact()
     assert rows_of(table.read()) == before
     assert len(files_in(f"{table.path}/month=202406")) == 1
     assert files_in(f"{table.path}/month=202405") == may
+    merged = files_in(table.path)
+    table.compact()
+    assert files_in(table.path) == merged
+
+
+def test_compaction_keeps_files_near_the_target_size(spark, table):
+    many = spark.range(10, 20_000).selectExpr("id", "'a' AS kind", f"'{JUNE}' AS noted_at")
+    for part in range(7):
+        table.append(many.where(f"id % 7 = {part}"))
+    before, (_, size) = rows_of(table.read()), table.file_counts()["202406"]
+    table.compact(target_bytes=size * 2 // 5)
+    assert table.file_counts()["202406"][0] == 3 and rows_of(table.read()) == before
+
+
+def test_a_compaction_that_dies_in_the_swap_loses_no_row(spark, table, notes, monkeypatch):
+    table.append(notes((4, "b", JUNE)))
+    before, write = rows_of(table.read()), ParquetTable._write_merged
+
+    def lose_the_folder(self, rows, shares, path, mode):
+        if path != self.path:
+            return write(self, rows, shares, path, mode)
+        notes().write.parquet(f"{path}/month=202406", "overwrite")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "_write_merged", lose_the_folder)
+        table.compact()
+    assert rows_of(table.read()) == before
+    table.compact()
+    assert rows_of(spark.read.parquet(table.path).drop("month")) == before
+
+
+def test_amendments_are_read_at_once_and_merged_now_and_then(spark, table, notes):
+    june = files_in(f"{table.path}/month=202406")
+    with overridden(spark, {AMENDMENTS_SETTING: "3"}):
+        table.amend(notes((2, "b", JUNE), (4, "a", JUNE)), retired=notes((3, "a", JUNE)))
+        table.amend(notes((4, "b", JUNE)), retired=notes((4, "a", JUNE), (1, "a", MAY)))
+        assert rows_of(table.read()) == [(2, "b", JUNE), (4, "b", JUNE)]
+        assert files_in(f"{table.path}/month=202406") == june
+        table.amend(notes((1, "b", MAY)))
+    expected = [(1, "b", MAY), (2, "b", JUNE), (4, "b", JUNE)]
+    assert rows_of(table.read()) == expected
+    assert rows_of(spark.read.parquet(table.path).drop("month")) == expected
+
+
+def test_a_table_keeps_the_number_of_buckets_of_its_first_write(spark, warehouse, notes):
+    hashed = replace(NOTES, layout=by_hash("id"))
+    with overridden(spark, {BUCKETS_SETTING: "3"}):
+        warehouse.table(hashed).append(notes(*((number, "a", MAY) for number in range(30))))
+    table = warehouse.table(hashed)
+    assert table.definition.layout.buckets == len(table.file_counts()) == 3
+    assert (17, "a", MAY) in rows_of(table.read_near(notes((17, "b", JUNE))))
 
 
 def test_readings_are_compacted_only_while_no_stream_has_run(spark, warehouse):

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,8 @@ from faultlake.quality.layers import reconcile
 from faultlake.settings import Settings
 from faultlake.statements import statement
 from faultlake.storage.arrivals import BATCH_BYTES_SETTING
-from faultlake.storage.catalog import ORPHANS, READINGS
+from faultlake.storage.catalog import EQUIPMENT, ORPHANS, READINGS, SENSORS
+from faultlake.storage.parquet import ParquetTable
 from faultlake.streaming.jobs import STREAMS
 from faultlake.streaming.layers import INGESTED_BATCHES, REFUSED_LIVE_LINES
 from faultlake.streaming.monitors import LATE_LINES
@@ -165,3 +167,31 @@ def test_a_late_error_revises_an_outcome_and_leaves_other_months_alone(feed):
     feed("warning_escalation", near)
     assert table.read().where("sensor_id = 1").first()[3:] == (near[0], 900.0)
     assert january and files_in(f"{table.path}/month=202401") == january
+
+
+@pytest.mark.parametrize(
+    "name", ["warning_escalation", "alarm_floods", "chattering_sensors", "sensor_status"]
+)
+def test_one_more_reading_costs_a_day_at_most_and_not_its_month(spark, warehouse, feed, name):
+    warehouse.equipment.append(frame_of(spark, [(1, "Pump", "GAS")], EQUIPMENT.ddl))
+    warehouse.sensors.append(frame_of(spark, [(sensor, 1) for sensor in range(50)], SENSORS.ddl))
+    month = [
+        reading(hour % 50, at(TURN_OF_MONTH, hours=hour, seconds=second), "WARNING")
+        for hour in range(30 * 24)
+        for second in range(12)
+    ]
+    table = feed(name, *month)
+    before, scanned, scan = files_in(f"{warehouse.root}/live"), [], ParquetTable._scan
+
+    def counting_scan(self, *where):
+        rows = scan(self, *where)
+        scanned.extend([rows.count()] if "journal" in self.path else [])
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ParquetTable, "_scan", counting_scan)
+        feed(name, reading(0, at(TURN_OF_MONTH, hours=100, seconds=30)))
+    after = files_in(f"{warehouse.root}/live")
+    written = sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys())
+    assert before.items() <= after.items() and 0 < written <= 15 < table.read().count()
+    assert sum(scanned) <= 25 * 12
