@@ -57,8 +57,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Co
     packed = docs.select(*document_key(), F.struct("*").alias("doc"))
     results = F.struct(*(column.alias(name) for name, column in columns.items()))
     spare = spare_name(docs)
-    joined = packed.join(growing(findings), DOCUMENT_KEY, "left").select("doc", results.alias(spare))
-    return with_fields(joined.select("doc.*", spare))
+    joined = packed.join(growing(findings), DOCUMENT_KEY, "left")
+    return with_fields(joined.select("doc", results.alias(spare)).select("doc.*", spare))
 
 
 def spare_name(rows: DataFrame) -> str:

@@ -65,7 +65,10 @@ class DedupStream:
         """Judge what has arrived since the last call. A batch that is replayed counts once."""
         docs = arriving_files(self.spark).schema(_DOCUMENTS).parquet(self.source)
         sighting = F.struct(
-            F.current_timestamp().alias("arrived"), id_order().alias("doc_order"), _locator(), "doc_id"
+            F.current_timestamp().alias("arrived"),
+            id_order().alias("doc_order"),
+            _locator(),
+            "doc_id",
         )
         digest = self.digest(normalised(text_or_empty()))
         logged = docs.select(digest.alias("digest"), sighting.alias("sighting"))
@@ -109,7 +112,9 @@ class DedupStream:
         with scratch_scope(self.spark):
             batch = stored(batch, self.spark)
             rows = batch.where("first IS NULL").select("digest", "sighting")
-            firsts = batch.where("first IS NOT NULL").select("digest", F.col("first").alias("sighting"))
+            firsts = batch.where("first IS NOT NULL").select(
+                "digest", F.col("first").alias("sighting")
+            )
             hits = stored(rows.join(firsts, ["digest", "sighting"], "left_anti"))
             earlier = self._table("collisions", _SIGHTINGS).where(F.col("batch") < batch_id)
             anchors = firsts.union(earlier.drop("batch"))

@@ -20,7 +20,14 @@ from faultlake.llm.arrays import portions
 from faultlake.llm.corpus import stored, text_or_empty
 from faultlake.llm.html_tokens import tokens_of
 from faultlake.llm.main_content import main_text
-from faultlake.llm.wrappers import Term, expression_of, from_json, generalise, to_json, without_rarest
+from faultlake.llm.wrappers import (
+    Term,
+    expression_of,
+    from_json,
+    generalise,
+    to_json,
+    without_rarest,
+)
 from faultlake.operators.joins import lookup
 from faultlake.operators.sizing import spread
 

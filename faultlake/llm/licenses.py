@@ -56,7 +56,8 @@ def standard_rules() -> list[Rule]:
             confidence = float(heading[1])
         elif line and not line.startswith("#"):
             label, keywords, pattern = line.split(" ; ")
-            pattern = re.sub(r"\blicense\b", "licen[cs]e", pattern.replace("<v>", "(v ?|version )?"))
+            pattern = pattern.replace("<v>", "(v ?|version )?")
+            pattern = re.sub(r"\blicense\b", "licen[cs]e", pattern)
             rules.append(Rule(label, tuple(keywords.split()), pattern, confidence))
     for phrase, label in BASE_PHRASES.items():
         rules.append(Rule(label, tuple(phrase.split()), phrase, 0.7, base=True))
@@ -68,9 +69,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     Words are runs of ASCII letters and digits and of all other scripts' characters; case does
     not count. A detection has its ``first`` and ``last`` word, counted from 0, and its rule's
-    ``rank``, ``label``, ``confidence`` and ``base``. It is ``suppressed`` if it lies within a longer
-    one, or overlaps one of an earlier rule without containing it. ``labels`` are those of the
-    other detections and of base rules, sorted, and ``score`` is their highest confidence.
+    ``rank``, ``label``, ``confidence`` and ``base``. It is ``suppressed`` if it lies within a
+    longer one, or overlaps one of an earlier rule without containing it. ``labels`` are those of
+    the other detections and of base rules, sorted, and ``score`` is their highest confidence.
 
     Each row is scanned alone and whole, whatever its id or length. Null and empty texts have no
     words, no labels and the score 0. Other columns are not read.
@@ -100,7 +101,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
 
 def _lower(text: Column) -> Column:
-    """Lower case, in which no other script's word becomes an ASCII one, as the Kelvin sign would."""
+    """Lower case in which no other word becomes an ASCII one, as by the Kelvin sign it would."""
     return F.lower(F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
 
 
@@ -113,7 +114,7 @@ def _keywords_in(words: Column, rules: Sequence[Rule]) -> Column:
 def _rules_for(keywords: Column, rules: Sequence[Rule]) -> Column:
     table = _constant([{"rank": at, **asdict(rule)} for at, rule in enumerate(rules)], _RULES_TYPE)
     wanted = F.filter(
-        table, lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains(keywords, word))
+        table, lambda rule: F.forall(rule["keywords"], lambda key: F.array_contains(keywords, key))
     )
     # Most texts have no keyword. The second use also keeps Spark from moving the search for
     # keywords into the loop over the rules.
@@ -141,7 +142,7 @@ def _detections(rule: Column) -> Column:
 def _reach(found: Column) -> Column:
     """How far apart in the sorted list two overlapping detections can be.
 
-    A rule matches at most once at a word, so a text full of notices is still resolved in linear time.
+    A rule matches at most once at a word, so even a text full of notices takes linear time.
     """
     longest = F.array_max(F.transform(found, lambda one: one["last"] - one["first"] + 1))
     return longest * F.size(F.array_distinct(found["rank"]))

@@ -89,7 +89,7 @@ def _wraps_article(term: Term, page_weight: float) -> bool:
 
 
 def _article(term: Term) -> Term:
-    """Go down to an ``article`` element, or else for as long as one child has most of the weight."""
+    """Go down to an ``article`` element, or else while one child has most of the weight."""
     if _tag(term) == "article":
         return term
     marked = [child for child in term.children if _holds(child, "article", "main")]

@@ -91,7 +91,9 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, recipe: Recipe) -> Mixture
     chance = F.shiftrightunsigned(F.xxhash64("doc_hash", F.lit(recipe.seed)), 11) / 2**53
     plan = scored.withColumn("rate", _rate(steps, recipe))
     plan = plan.withColumn("n_copies", F.ceil(F.col("rate") - chance))
-    by_domain = (dict(zip(classifier.domains, tokens, strict=True)) for tokens in (targets, reached))
+    by_domain = (
+        dict(zip(classifier.domains, tokens, strict=True)) for tokens in (targets, reached)
+    )
     return Mixture(docs, plan, *by_domain)
 
 

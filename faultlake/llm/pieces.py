@@ -43,7 +43,7 @@ class Vocabulary:
 
     @classmethod
     def from_model(cls, model: bytes) -> "Vocabulary":
-        """Read a BPE model with byte fallback that adds a leading space and changes nothing else."""
+        """Read a BPE model with byte fallback that adds a leading space and alters no text."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte_ids = processor.piece_to_id([f"<0x{value:02X}>" for value in range(256)])
         probe = "ﬁ  A "
@@ -53,7 +53,9 @@ class Vocabulary:
             raise ValueError("Only a model with byte fallback and no normalisation is lossless")
 
         ids = range(processor.get_piece_size())
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = (
+            processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
+        )
         pieces = {
             processor.id_to_piece(at).replace(_SPACE_MARK, " "): at
             for at in ids

@@ -39,7 +39,7 @@ def rule_mask(*names: str) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Reject a document that fails a ``fatal`` rule, or over ``tolerated`` of the ``minor`` ones."""
+    """Reject a document that fails a ``fatal`` rule, or over ``tolerated`` ``minor`` ones."""
 
     version: str
     fatal: int
@@ -85,7 +85,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The ledger with the verdict ``kept``, the ``policy`` that gave it and the ``failed_rules``."""
+    """The ledger with the verdict ``kept``, its ``policy`` and the ``failed_rules``."""
     bits = F.col("failure_bits")
     failed = F.filter(F.lit(list(RULES)), lambda _, bit: F.getbit(bits, bit) == 1)
     return ledger.withColumns(

@@ -69,7 +69,12 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = ~quality_rules.BASE.accepts(F.col("failure_bits"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(
-        "doc_id", *measures, base_failed.alias("base_failed"), "kept", "failure_bits", "failed_rules"
+        "doc_id",
+        *measures,
+        base_failed.alias("base_failed"),
+        "kept",
+        "failure_bits",
+        "failed_rules",
     )
 
 

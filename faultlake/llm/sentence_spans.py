@@ -100,7 +100,7 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
 
 
 def _repeats(docs: DataFrame, spans: Spans) -> DataFrame:
-    """The spans that equal an earlier one. A count on half the hash first clears the unique ones."""
+    """The spans that equal an earlier one. A count on half the hash clears the unique ones."""
     schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT_KEY, *_SPAN])
     hashed = stored(keyed_texts(spread(docs)).mapInArrow(spans.of_batches, schema))
     suspects = hashed.groupBy("high").count().where("count > 1").select("high")

@@ -77,7 +77,8 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _in_repeated_window(words: Parts) -> np.ndarray:
     """Hashes single out the windows that may repeat; their words then settle it."""
-    hashes = window_hashes(scramble((words.owners << 32 | words.ids).view(np.uint64)), _REPEAT_WINDOW)
+    in_text = (words.owners << 32 | words.ids).view(np.uint64)
+    hashes = window_hashes(scramble(in_text), _REPEAT_WINDOW)
     starts = np.flatnonzero(pd.Series(hashes).duplicated(keep=False))
     starts = starts[words.owners[starts] == words.owners[starts + _REPEAT_WINDOW - 1]]
     places = starts[:, None] + np.arange(_REPEAT_WINDOW)
@@ -89,7 +90,9 @@ def _in_repeated_window(words: Parts) -> np.ndarray:
 
 def _byte_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    tallies = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
+    tallies = np.stack(
+        [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded]
+    )
     return {name: tallies[:, values].sum(axis=1) for name, values in _COUNTED_BYTES.items()}
 
 

@@ -28,7 +28,9 @@ def prose(seed: int, count: int = 60) -> str:
 
 def edited(text: str, *places: int) -> str:
     """The text with another word at each of the places."""
-    return " ".join(f"other{at}" if at in places else word for at, word in enumerate(text.split(" ")))
+    return " ".join(
+        f"other{at}" if at in places else word for at, word in enumerate(text.split(" "))
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

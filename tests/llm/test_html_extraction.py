@@ -21,11 +21,12 @@ from tests.support import frame_of, rows_of
 PAGES = "page_id bigint, url string, html string"
 # Made-up templates: one with telling tags, one with telling classes, and two with neither.
 TEMPLATES = {
-    "tags": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>
-        </header>{body}<aside>{aside}</aside><form><p>{aside}</p></form></article>
+    "tags": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header>
+        <h1>{title}</h1></header>{body}<aside>{aside}</aside><form><p>{aside}</p></form></article>
         <section id="comments"><article><p>{comment}</p></article></section></main>
         <footer>{aside}</footer>""",
-    "classes": """<form><div class="page has-sidebar"><div class="cookieNotice">We use cookies.</div>
+    "classes": """<form><div class="page has-sidebar">
+        <div class="cookieNotice">We use cookies.</div>
         <div class="post"><h1>{title}</h1><div class="ad-slot">{aside}</div>{body}
         <div class="x">Follow us!</div></div><div class="sidebar"><p>{aside}</p></div>
         <div class="comment-list"><p>{comment}</p></div></div></form>""",
@@ -52,7 +53,9 @@ def built_pages() -> list[tuple]:
             comment=prose(1000 + at, 100),
             legal=prose(999, 500),
         )
-        pages.append((at, f"https://{host}.example/{at}", page, "\n\n".join([f"Story {at}", *blocks])))
+        pages.append(
+            (at, f"https://{host}.example/{at}", page, "\n\n".join([f"Story {at}", *blocks]))
+        )
     return pages
 
 
@@ -87,7 +90,10 @@ def test_alignment_puts_every_text_of_any_page_in_one_slot(pages):
     [
         ("<p>a <b>b</b>c<br>d\n\t&amp;lt; &eacute;&#33; 1 < 2", "a bc d &lt; é! 1 < 2"),
         ('<title>t</title><script>s="</p>"</script><P title="a>b">x<!-- <p>y -->z<p>w', "xz\n\nw"),
-        ("<article>a<p hidden>b</p><svg><text>c</text></svg><ul><li>d<li>e</ul>f", "a\n\nd\n\ne\n\nf"),
+        (
+            "<article>a<p hidden>b</p><svg><text>c</text></svg><ul><li>d<li>e</ul>f",
+            "a\n\nd\n\ne\n\nf",
+        ),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
         ("no markup", "no markup"),

@@ -90,7 +90,8 @@ def test_containment_comes_before_priority(spark):
 
 def test_base_places_equal_sql(spark, sample_dir, tmp_path):
     texts = [None, "", "...", "CC BY mit license " * 20_000, *scraps(300)]
-    for folder in (sample_dir, write_tables(tmp_path, documents=documents(spark, enumerate(texts)))):
+    odd_dir = write_tables(tmp_path, documents=documents(spark, enumerate(texts)))
+    for folder in (sample_dir, odd_dir):
         assert_starts_like_sql(queries.license_signatures(spark, folder), BASE_LICENSES_SQL, folder)
 
 

@@ -27,7 +27,9 @@ def blended(spark):
     chance = random.Random(1)
     kinds = [["law"]] * 4 + [["code"], ["chat"], ["law", "code"], ["law", "chat"], ["code", "chat"]]
     texts = [
-        " ".join(word for name in kinds[at % 9] for word in chance.choices(STOCK[name], k=5 + at % 40))
+        " ".join(
+            word for name in kinds[at % 9] for word in chance.choices(STOCK[name], k=5 + at % 40)
+        )
         for at in range(900)
     ]
     return documents(spark, enumerate(texts))
@@ -35,7 +37,8 @@ def blended(spark):
 
 def tokens_by_domain(rows, amount: str) -> np.ndarray:
     return sum(
-        row[amount] * row.n_tokens * np.array([row.posteriors[name] for name in STOCK]) for row in rows
+        row[amount] * row.n_tokens * np.array([row.posteriors[name] for name in STOCK])
+        for row in rows
     )
 
 
@@ -53,7 +56,9 @@ def test_expected_tokens_meet_the_targets_with_soft_members(blended, labelled):
 
 
 def test_targets_out_of_reach_end_at_the_best_rates_within_the_bounds(blended, labelled):
-    mixture = fit_mixture(blended, labelled, Recipe({"law": 0, "code": 9, "chat": 1}, highest_rate=2))
+    mixture = fit_mixture(
+        blended, labelled, Recipe({"law": 0, "code": 9, "chat": 1}, highest_rate=2)
+    )
     rows = mixture.rates().selectExpr("*", "1 AS once").collect()
     targets = np.array(list(mixture.target_tokens.values()))
     residuals = (tokens_by_domain(rows, "rate") - targets) / tokens_by_domain(rows, "once")

@@ -31,7 +31,9 @@ def shingles(text: str) -> Counter:
 def test_signatures_estimate_the_exact_weighted_similarity(seed):
     chance = np.random.default_rng(seed)
     pool = chance.integers(2**63, size=40).astype(np.uint64)
-    bags = [np.sort(np.repeat(pool, chance.zipf(1.7, 40) % 50 - 1 + (np.arange(40) < 3))) for _ in "xy"]
+    bags = [
+        np.sort(np.repeat(pool, chance.zipf(1.7, 40) % 50 - 1 + (np.arange(40) < 3))) for _ in "xy"
+    ]
     exact = float(by_definition(*(Counter(bag.tolist()) for bag in bags)))
     assert probability_jaccard(*bags) == pytest.approx(exact)
     one, other = signatures(bags, 8192, seed)
@@ -55,7 +57,8 @@ def test_classes_equal_those_of_all_pairs(either_spark):
     chance.shuffle(texts)
     bags = list(map(shingles, texts))
     expected = components(
-        range(len(texts)), lambda one, other: by_definition(bags[one], bags[other]) >= Fraction(4, 5)
+        range(len(texts)),
+        lambda one, other: by_definition(bags[one], bags[other]) >= Fraction(4, 5),
     )
     sizes = Counter(expected.values())
     found = near_duplicate_classes(documents(either_spark, enumerate(texts)))
@@ -67,7 +70,9 @@ def test_classes_equal_those_of_all_pairs(either_spark):
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     words = prose(1, 104).split()
-    texts = [" ".join(words), " ".join(words[:84]), prose(2, 104), " ".join(prose(2, 104).split()[:83])]
+    texts = [
+        " ".join(words), " ".join(words[:84]), prose(2, 104), " ".join(prose(2, 104).split()[:83])
+    ]
     found = near_duplicate_classes(documents(spark, enumerate(texts))).sort("doc_id").collect()
     assert [row.class_id for row in found] == [0, 0, 2, 3]
 

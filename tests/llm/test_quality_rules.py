@@ -40,7 +40,7 @@ def test_measurements_equal_sql_on_the_sample(spark, sample_dir):
 
 def test_measurements_equal_sql_on_random_scraps(spark, tmp_path):
     chance = random.Random(1)
-    scraps = ["a", "b", "é😀", "#", " ", " ", " ", "\n", "\r\n", "\x0b", "\xa0", "\x1f", "a b a b a "]
+    scraps = [*"ab#   \n\x0b\xa0\x1f", "é😀", "\r\n", "a b a b a "]
     texts = [None, *("".join(chance.choices(scraps, k=chance.randrange(40))) for _ in range(1500))]
     folder = write_tables(tmp_path, documents=documents(spark, enumerate(texts)))
     assert_starts_like_sql(queries.quality_ledger(spark, folder), BASE_MEASURES_SQL, folder)
@@ -48,7 +48,8 @@ def test_measurements_equal_sql_on_random_scraps(spark, tmp_path):
 
 def test_every_rule_fails_its_junk_and_none_fails_prose(spark):
     docs = documents(spark, enumerate([*(JUNK[name] for name in RULES), prose(99)]))
-    *junk, sound = quality_rules.apply_policy(quality_rules.build_ledger(docs), STRICT).sort("doc_id").collect()
+    judged = quality_rules.apply_policy(quality_rules.build_ledger(docs), STRICT)
+    *junk, sound = judged.sort("doc_id").collect()
     for bit, (name, row) in enumerate(zip(RULES, junk, strict=True)):
         assert name in row.failed_rules.split(",") and row.failure_bits >> bit & 1 and not row.kept
     assert (sound.failure_bits, sound.failed_rules, sound.kept) == (0, "", True)
