@@ -7,7 +7,7 @@ text are one document, and each of them gets that document's result.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultlake.operators.joins import has_hot_key, salted_join
@@ -18,7 +18,11 @@ from faultlake.storage.scratch import measured_snapshot, snapshot
 DOCUMENT_KEY = ["doc_order", "doc_hash"]
 
 _LARGEST_ID = 2**63 - 1
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +65,15 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Co
     return with_fields(joined.select("doc", results.alias(spare)).select("doc.*", spare))
 
 
+def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each document whose ``DOCUMENT_KEY`` is among ``keys``."""
+    packed = docs.select(*document_key(), F.struct("*").alias("doc"))
+    # Spark limits such a window before the shuffle, so a task sends on one of any repeated rows.
+    repeat = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("doc_order"))
+    single = packed.withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    return single.join(growing(keys), DOCUMENT_KEY, "left_semi").select("doc.*")
+
+
 def spare_name(rows: DataFrame) -> str:
     """A column name that ``rows`` does not use."""
     return "_" * (1 + max(map(len, rows.columns)))
@@ -90,11 +103,11 @@ def joined_evenly(
 
 def stored(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """A snapshot in the shared folder. The shuffle files that fed it are released at once."""
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+    with overridden(rows.sparkSession, _SPARING_DISK):
         return snapshot(rows, spark)
 
 
 def stored_with(rows: DataFrame, *measures: Column) -> tuple:
     """The frame of :func:`stored`, followed by the value of each aggregate."""
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+    with overridden(rows.sparkSession, _SPARING_DISK):
         return measured_snapshot(rows, *measures)

@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from faultlake.llm.corpus import growing, id_order, joined_evenly, stored, text_or_empty
+from faultlake.llm.corpus import (
+    DOCUMENT_KEY,
+    growing,
+    id_order,
+    joined_evenly,
+    keyed_texts,
+    one_row_each,
+    stored,
+    text_or_empty,
+)
 from faultlake.session import overridden
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.folders import Folder
@@ -161,15 +170,15 @@ def deduplicated_files(spark: SparkSession, source: str) -> DedupStream:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :meth:`DedupStream.groups` keeps, after ``docs`` has been landed as files."""
     spark = docs.sparkSession
-    landing = scratch_path(spark, "landing")
-    others = F.struct("*").dropFields("text").alias("others")
-    docs.select(F.col("doc_id").cast("bigint"), "text", others).write.parquet(landing)
-    groups = deduplicated_files(spark, landing).groups()
-    landed = spark.read.parquet(landing).select(_locator(), "text", "others")
-    kept = landed.join(growing(groups.where("NOT kept").select("locator")), "locator", "left_anti")
-    return kept.select(
-        *(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
-    )
+
+    def keepers() -> DataFrame:
+        landing = scratch_path(spark, "landing")
+        keyed_texts(docs).withColumn("doc_id", F.col("doc_order")).write.parquet(landing)
+        kept = deduplicated_files(spark, landing).groups().where("kept").select("locator")
+        landed = spark.read.parquet(landing).select(_locator(), *DOCUMENT_KEY)
+        return landed.join(growing(kept), "locator").select(*DOCUMENT_KEY)
+
+    return one_row_each(docs, distilled(spark, keepers))
 
 
 def _locator() -> Column:
