@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.statistics import bind
-from faultlake.llm.corpus import DOCUMENT_KEY, keyed_texts, stored, with_findings
-from faultlake.llm.linking import linked_groups, shared_buckets, with_both_ends
-from faultlake.operators.joins import lookup
+from faultlake.llm.corpus import (
+    DOCUMENT_KEY,
+    growing,
+    joined_evenly,
+    keyed_texts,
+    stored,
+    with_findings,
+)
+from faultlake.llm.linking import linked_groups, shared_buckets
 from faultlake.operators.sizing import spread
+from faultlake.storage.scratch import distilled
 
 _DIGEST = ["high", "low"]
 # Shorter words are mostly the same few in every line, and would make all fingerprints alike.
@@ -57,26 +64,8 @@ def remove_fuzzy_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     Every row is returned. Null and empty texts stay as they are, and long lines are read whole.
     Null ids come last, and rows equal in id and text are one document, not repeats of each other.
     """
-    occurrences = stored(_occurrences(docs))
-    items = stored(
-        occurrences.groupBy(*_DIGEST).agg(F.min("row").alias("item"), F.count("*").alias("copies"))
-    )
-    prints = fingerprints(occurrences.select(F.col("row").alias("item"), "line"))
-    prints = stored(prints.join(items, "item", "left_semi"))
-    members = shared_buckets(prints.select(F.explode(buckets(matching)).alias("bucket"), "item"))
-
-    candidates = prints.join(members, "item", "left_semi")
-    lines = candidates.join(occurrences.select(F.col("row").alias("item"), "line"), "item")
-    groups = linked_groups(members, _EditSimilarity(stored(lines), matching.similarity))
-
-    grouped = items.join(groups, "item", "left").where("copies > 1 OR `group` IS NOT NULL")
-    grouped = stored(grouped.select(*_DIGEST, F.coalesce("group", "item").alias("group")))
-    repeated = stored(lookup(occurrences.drop("line", "row"), grouped, _DIGEST).drop(*_DIGEST))
-    place = F.struct(*DOCUMENT_KEY, "number")
-    firsts = stored(repeated.groupBy("group").agg(F.min(place).alias("first")))
-    later = lookup(repeated, firsts, ["group"]).where(place > F.col("first"))
-    gone = later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("number")).alias("gone"))
-    return with_findings(docs, stored(gone), _without_lines(F.col("doc.text"), F.col("gone")))
+    gone = distilled(docs.sparkSession, lambda: _later_lines(docs, matching))
+    return with_findings(docs, gone, _without_lines(F.col("doc.text"), F.col("gone")))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -108,6 +97,28 @@ def buckets(matching: LineMatching) -> Column:
     return F.array(*(F.expr(f"xxhash64({mask}L, fingerprint & {mask}L)") for mask in masks))
 
 
+def _later_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each document, the numbers of its lines that are not the first of their group."""
+    occurrences = stored(_occurrences(docs))
+    items = stored(
+        occurrences.groupBy(*_DIGEST).agg(F.min("row").alias("item"), F.count("*").alias("copies"))
+    )
+    lines = occurrences.select(F.col("row").alias("item"), "line")
+    prints = stored(fingerprints(lines).join(growing(items), "item", "left_semi"))
+    members = shared_buckets(prints.select(F.explode(buckets(matching)).alias("bucket"), "item"))
+    values = stored(lines.join(growing(members), "item", "left_semi").toDF("item", "value"))
+    groups = linked_groups(members, values, _EditSimilarity(matching.similarity))
+
+    grouped = items.join(growing(groups), "item", "left").where("copies > 1 OR `group` IS NOT NULL")
+    grouped = grouped.select(*_DIGEST, F.coalesce("group", "item").alias("group"))
+    repeated = joined_evenly(occurrences.drop("line", "row"), grouped, _DIGEST)
+    repeated = stored(repeated.drop(*_DIGEST))
+    place = F.struct(*DOCUMENT_KEY, "number")
+    firsts = repeated.groupBy("group").agg(F.min(place).alias("first"))
+    later = joined_evenly(repeated, firsts, ["group"]).where(place > F.col("first"))
+    return later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("number")).alias("gone"))
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Every line with a letter or digit: its place, its plain form, a digest and a row number."""
     split = F.posexplode(F.split("text", "\n")).alias("number", "line")
@@ -133,25 +144,20 @@ def _without_lines(text: Column, gone: Column) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class _EditSimilarity:
-    lines: DataFrame
     similarity: float
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        both = with_both_ends(pairs, self.lines.select("item", "line"))
+    def alike(self, pairs: DataFrame) -> DataFrame:
         bound = self._most_edits(F.length("one"), F.length("other"))
         alike = F.lit(False)
         for trial in (*(F.least(bound, F.lit(small)) for small in _TRIAL_BOUNDS), bound):
             alike |= F.call_function("levenshtein", "one", "other", trial) >= 0
-        return both.where(alike).select("source", "target")
+        return pairs.where(alike).select("source", "target")
 
-    def traits(self, items: DataFrame) -> DataFrame:
-        trait = F.struct(F.length("line").alias("length"), "fingerprint").alias("trait")
-        return self.lines.select("item", trait).join(items, "item", "left_semi")
+    def traits(self, values: DataFrame) -> DataFrame:
+        return values.select("item", F.length("value").alias("trait"))
 
-    def plausible(self, one: Column, other: Column) -> Column:
-        bound = self._most_edits(one["length"], other["length"])
-        flips = F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"]))
-        return (F.abs(one["length"] - other["length"]) <= bound) & (flips <= _BITS // 3)
+    def plausible(self, one: Column, other: Column, bucket: Column) -> Column:
+        return F.abs(one - other) <= self._most_edits(one, other)
 
     def _most_edits(self, one: Column, other: Column) -> Column:
         return (F.greatest(one, other) * (1 - self.similarity) + 1e-9).cast("int")

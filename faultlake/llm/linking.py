@@ -12,98 +12,109 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.llm.corpus import stored, stored_with
+from faultlake.llm.corpus import growing, stored, stored_with
 from faultlake.operators.graph import connected_components
-from faultlake.operators.joins import HOT_SHARE, has_hot_key, lookup, salted_join
+from faultlake.operators.joins import HOT_SHARE, salted_join
+from faultlake.operators.sizing import sized_for
 
 # With no more open pairs per member than this, screening them costs less than another round.
 _FEW_PAIRS = 16
 # A pivot round has paid if at most this share of the open pairs is left.
 _PAYING_SHARE = 0.7
-_TILE_SIDE = 1024
+_TILE_SIDE = 512
 
 
 class Similarity(Protocol):
     """How the items in the buckets are compared."""
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``source`` and ``target`` that are alike."""
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        """The ``source`` and ``target`` of the pairs whose ``one`` and ``other`` are alike."""
 
-    def traits(self, items: DataFrame) -> DataFrame:
+    def traits(self, values: DataFrame) -> DataFrame:
         """Each ``item`` with a small ``trait``. One that is like no other may be left out."""
 
-    def plausible(self, one: Column, other: Column) -> Column:
-        """Whether items with these traits are worth confirming."""
+    def plausible(self, one: Column, other: Column, bucket: Column) -> Column:
+        """Whether items with these traits may be alike; true in one shared bucket at least."""
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``bucket`` and ``item`` whose bucket holds more than one."""
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sizes, total = stored_with(sizes, F.sum("count"))
-    crowded = sizes.where(F.col("count") > max(HOT_SHARE * (total or 0), _FEW_PAIRS))
-    is_hot = F.col("bucket").isin([row["bucket"] for row in crowded.collect()])
-    return stored(salted_join(members, sizes.select("bucket"), ["bucket"], is_hot, "left_semi"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sizes, total = stored_with(sizes, F.sum("size"))
+    return stored(_with_buckets(members, sizes, total or 0).drop("size"))
 
 
-def linked_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+def linked_groups(members: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked ``item`` with its ``group``: the lowest item that a chain of links reaches.
 
-    Two items are linked if they share a ``bucket`` of ``members`` and are confirmed alike.
+    Two items are linked if they share a ``bucket`` of ``members`` and their values are alike.
+    ``values`` has each member's ``item`` and ``value``.
     """
     members = members.withColumn("group", F.col("item"))
     groups = members.select("item", "group").limit(0)
-    pairs_before = None
+    size, pairs_before = members.count(), None
     for turn in count():
-        buckets, size, open_pairs = stored_with(
-            _open_buckets(members, turn),
-            F.sum("size"),
-            F.sum(F.col("size").cast("double") * F.col("outsiders")),
-        )
+        buckets, size, open_pairs = _open_buckets(members, size, turn)
         if not size:
             return groups
-        members = stored(lookup(members, buckets, ["bucket"]))
-        if turn and not _FEW_PAIRS * size < open_pairs <= _PAYING_SHARE * pairs_before:
-            break
+        members = stored(_with_buckets(members, buckets, size))
+        if turn:
+            values = stored(values.join(growing(members.select("item")), "item", "left_semi"))
+            if not _FEW_PAIRS * size < open_pairs <= _PAYING_SHARE * pairs_before:
+                break
         pairs_before = open_pairs
-        strangers = members.where(F.col("group") != F.col("pivot.group"))
-        groups = _joined(groups, similarity.confirm(_pairs(strangers, "item", "pivot.item")))
+        strangers = members.where("`group` != pivot.group").select("item", "pivot.item")
+        pairs = sized_for(strangers.toDF("source", "target").distinct(), size)
+        groups = _joined(groups, similarity.alike(_with_values(stored(pairs), values)))
         # A pivot has now met everyone in its bucket whom it could add to its group.
-        waiting = members.where(F.col("item") != F.col("pivot.item")).select("bucket", "item")
-        regrouped = waiting.join(groups, "item", "left")
+        waiting = members.where("item != pivot.item").select("bucket", "item")
+        regrouped = waiting.join(growing(groups), "item", "left")
         members = regrouped.withColumn("group", F.coalesce("group", "item"))
-    return _joined(groups, similarity.confirm(_screened_pairs(members, similarity)))
 
+    traits = growing(similarity.traits(values))
+    members = stored(members.select("bucket", "item", "group").join(traits, "item"))
+    buckets, size, _ = _open_buckets(members, size)
+    if not size:
+        return groups
+    pairs = stored(_screened_pairs(_with_buckets(members, buckets, size), similarity))
+    return _joined(groups, similarity.alike(_with_values(pairs, values)))
 
-def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """``pairs`` with the values ``one`` and ``other``; ``values`` holds an item and its value."""
-    joined = pairs
-    for end, name in (("source", "one"), ("target", "other")):
-        joined = salted_join(joined, values.toDF(end, name), [end], has_hot_key(pairs, [end]))
-    return joined
 
+def _open_buckets(members: DataFrame, size: int, turn: int = 0) -> tuple[DataFrame, int, float]:
+    """The buckets with several groups, their number of members, and about that of their open pairs.
 
-def _open_buckets(members: DataFrame, turn: int = 0) -> DataFrame:
-    """The buckets with several groups: their size, largest group, other members and pivot."""
+    Each has its ``size``, its ``largest`` group, the number of ``outsiders`` and a ``pivot``.
+    """
     parts = members.groupBy("bucket", "group").agg(
         F.count("*").alias("part"), F.min("item").alias("item")
     )
     buckets = parts.groupBy("bucket").agg(
         F.sum("part").alias("size"),
-        F.max(F.struct("part", "group"))["group"].alias("largest"),
+        F.max_by("group", "part").alias("largest"),
         (F.sum("part") - F.max("part")).alias("outsiders"),
         F.min_by(F.struct("item", "group"), F.xxhash64("group", F.lit(turn))).alias("pivot"),
     )
-    return buckets.where(F.col("outsiders") > 0)
+    return stored_with(
+        sized_for(buckets.where(F.col("outsiders") > 0), size),
+        F.sum("size"),
+        F.sum(F.col("size").cast("double") * F.col("outsiders")),
+    )
+
+
+def _with_buckets(members: DataFrame, buckets: DataFrame, total: int) -> DataFrame:
+    """The members of these buckets with their columns. The few with a large share are salted."""
+    crowded = buckets.where(F.col("size") > max(HOT_SHARE * total, _FEW_PAIRS)).select("bucket")
+    listed = ", ".join(str(bucket) for (bucket,) in crowded.collect())
+    is_hot = F.expr(f"bucket IN ({listed})" if listed else "false")
+    return salted_join(members, growing(buckets), ["bucket"], is_hot)
 
 
 def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The plausible pairs across groups. A bucket's largest group never meets itself."""
-    traits = similarity.traits(members.select("item").distinct())
-    members = stored(members.select("bucket", "item", "group").join(traits, "item"))
-    members = lookup(members, stored(_open_buckets(members).drop("pivot")), ["bucket"])
-    member = F.struct("item", "group", "trait", (F.col("group") == F.col("largest")).alias("inside"))
+    inside = F.col("group") == F.col("largest")
+    member = F.struct("item", "group", "trait", inside.alias("inside"))
     rows, columns = (F.ceil(F.col(side) / _TILE_SIDE) for side in ("outsiders", "size"))
-    outsiders = members.where(~member["inside"]).select(
+    outsiders = members.where(~inside).select(
         "bucket",
         F.pmod(F.xxhash64("item"), rows).alias("row"),
         F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"),
@@ -115,18 +126,27 @@ def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.pmod(F.xxhash64("item"), columns).alias("column"),
         member.alias("other"),
     )
-    met = outsiders.join(everyone, ["bucket", "row", "column"]).where(
+    met = outsiders.join(growing(everyone), ["bucket", "row", "column"]).where(
         (F.col("other.inside") | (F.col("one.group") < F.col("other.group")))
-        & similarity.plausible(F.col("one.trait"), F.col("other.trait"))
+        & similarity.plausible(F.col("one.trait"), F.col("other.trait"), F.col("bucket"))
     )
-    return _pairs(met, "one.item", "other.item")
+    return met.select("one.item", "other.item").toDF("source", "target").distinct()
 
 
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("source"), F.greatest(one, other).alias("target")
-    return stored(rows.select(*ends).distinct())
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs with both values. The items with the most partners are salted in proportion."""
+    joined = pairs
+    for end, far_end, name in (("source", "target", "one"), ("target", "source", "other")):
+        busiest = pairs.groupBy(end).count().where(F.col("count") > _TILE_SIDE)
+        busiest = busiest.orderBy(F.desc("count"), end).take(int(1 / HOT_SHARE))
+        cases = "".join(f"WHEN {item} THEN {-(-n // _TILE_SIDE)} " for item, n in busiest)
+        ways = F.expr(f"CASE {end} {cases} ELSE 1 END" if cases else "1")
+        salts = F.explode(F.sequence(F.lit(0), ways - 1))
+        copied = values.toDF(end, name).withColumn("salt", salts)
+        salted = joined.withColumn("salt", F.pmod(F.hash(far_end), ways))
+        joined = salted.join(growing(copied), [end, "salt"]).drop("salt")
+    return joined
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    edges = links.select("source", "target").union(groups)
-    return connected_components(edges).toDF("item", "group")
+    return connected_components(links.union(groups)).toDF("item", "group")

@@ -5,27 +5,36 @@ Items that agree in a band of their signatures are candidates, and only candidat
 shingles stored and compared.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.functions.statistics import array_sum, bind
 from faultlake.llm.arrays import lists_of, portions, scramble
-from faultlake.llm.corpus import DOCUMENT_KEY, document_key, keyed_texts, stored, text_or_empty
-from faultlake.llm.linking import linked_groups, shared_buckets, with_both_ends
+from faultlake.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    growing,
+    joined_evenly,
+    keyed_texts,
+    one_row_each,
+    stored,
+    text_or_empty,
+)
+from faultlake.llm.linking import linked_groups, shared_buckets
 from faultlake.llm.probminhash import probability_jaccard, shingle_bags, signatures
-from faultlake.operators.joins import lookup
 from faultlake.operators.sizing import spread
+from faultlake.storage.scratch import distilled
 
 # Rounding must not cost a pair that lies exactly on the threshold.
 _ROUNDING = 1e-9
-# The screen on sketches allows this many standard deviations beyond a pair at the threshold.
-_SCREEN_DEVIATIONS = 6
+_PARITY_BITS = 4096
+_VALUES = "item bigint, value struct<bag: array<bigint>, buckets: array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +52,7 @@ class MinHashing:
     seed: int = 0
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """For each text: a digest of its shingles, its band keys, and one bit of each register."""
+        """For each text: a digest of its shingles, and the key of each band of its signature."""
         return pa.concat_arrays([self._sketch(texts[portion]) for portion in portions(texts)])
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
@@ -51,22 +60,22 @@ class MinHashing:
         registers = signatures(bags, self.bands * self.rows, self.seed)
         registers = scramble(registers + np.arange(registers.shape[1], dtype=np.uint64))
         keys = registers.reshape(-1, self.rows).sum(axis=1).view(np.int64)
-        bits = np.pad((registers & 1).astype(bool), ((0, 0), (0, -registers.shape[1] % 64)))
-        packed = np.packbits(bits, axis=1).view(np.int64)
         columns = {
             "digest": pa.array([xxhash.xxh3_128_digest(bag.tobytes()) for bag in bags]),
             "buckets": lists_of(keys, [self.bands] * len(bags)),
-            "bits": lists_of(packed.ravel(), [packed.shape[1]] * len(bags)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     def bags(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn batches of ``item`` and ``text`` into batches of ``item`` and ``bag``."""
+        """Turn batches of ``item``, ``text`` and ``buckets`` into ``item`` and ``value``."""
         for batch in batches:
             for portion in portions(batch["text"]):
                 bags = shingle_bags(batch["text"][portion], self.shingle_words)
                 listed = lists_of(np.concatenate(bags).view(np.int64), list(map(len, bags)))
-                yield pa.record_batch({"item": batch["item"][portion], "bag": listed})
+                value = pa.StructArray.from_arrays(
+                    [listed, batch["buckets"][portion]], ["bag", "buckets"]
+                )
+                yield pa.record_batch({"item": batch["item"][portion], "value": value})
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the pairs whose bags ``one`` and ``other`` reach the threshold."""
@@ -88,83 +97,107 @@ def near_duplicate_classes(docs: DataFrame, hashing: MinHashing = MinHashing())
     shorter than a shingle are linked only to their equals, and so are null and empty ones. Null
     ids come last, rows equal in id and text share a verdict, and other columns are not read.
     """
-    return _classes(docs, hashing).select("doc_id", "class_id", "class_size", "kept")
+    columns = ["doc_id", "class_id", "class_size", "kept"]
+    return distilled(docs.sparkSession, lambda: _classes(docs, hashing).select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, hashing: MinHashing = MinHashing()) -> DataFrame:
     """One row, with all its columns, of each class of :func:`near_duplicate_classes`."""
-    keepers = _classes(docs, hashing).where("kept").select(*DOCUMENT_KEY)
-    packed = docs.select(*document_key(), F.struct("*").alias("doc"))
-    # Spark limits such a window before the shuffle, so a task sends on one of any repeated rows.
-    repeat = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("doc_order"))
-    single = packed.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return single.join(stored(keepers), DOCUMENT_KEY, "left_semi").select("doc.*")
+    keepers = distilled(
+        docs.sparkSession, lambda: _classes(docs, hashing).where("kept").select(*DOCUMENT_KEY)
+    )
+    return one_row_each(docs, keepers)
 
 
 def _classes(docs: DataFrame, hashing: MinHashing) -> DataFrame:
-    sketch = F.arrow_udf(hashing.sketch, "digest binary, buckets array<bigint>, bits array<bigint>")
+    sketch = F.arrow_udf(hashing.sketch, "digest binary, buckets array<bigint>")
     sketched = stored(
         spread(docs.select("doc_id", "text"))
         .select("doc_id", *document_key(), sketch(text_or_empty()).alias("sketch"))
         .select("doc_id", *DOCUMENT_KEY, "sketch.*", F.monotonically_increasing_id().alias("row"))
     )
     originals = stored(sketched.groupBy("digest").agg(F.min("row").alias("item")))
-    items = sketched.withColumnRenamed("row", "item").join(originals, "item", "left_semi")
+    items = sketched.withColumnRenamed("row", "item").join(growing(originals), "item", "left_semi")
+    items = stored(items.select("item", *DOCUMENT_KEY, "buckets"))
     members = shared_buckets(items.select(F.explode("buckets").alias("bucket"), "item"))
 
-    candidates = stored(items.join(members, "item", "left_semi").select("item", *DOCUMENT_KEY, "bits"))
-    texts = keyed_texts(docs).join(candidates, DOCUMENT_KEY).select("item", "text")
-    bags = texts.dropDuplicates(["item"]).mapInArrow(hashing.bags, "item bigint, bag array<bigint>")
-    groups = linked_groups(members, _BagSimilarity(stored(bags), candidates, hashing))
+    candidates = items.join(growing(members), "item", "left_semi")
+    texts = keyed_texts(docs).join(growing(candidates), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
+    values = stored(texts.select("item", "text", "buckets").mapInArrow(hashing.bags, _VALUES))
+    groups = linked_groups(members, values, _BagSimilarity(hashing))
 
-    rows = lookup(sketched.select("doc_id", *DOCUMENT_KEY, "digest"), originals, ["digest"])
-    rows = lookup(stored(rows.drop("digest")), groups, ["item"], "left")
-    rows = stored(rows.select("doc_id", *DOCUMENT_KEY, F.coalesce("group", "item").alias("group")))
+    grouped = originals.join(growing(groups), "item", "left")
+    grouped = grouped.select("digest", F.coalesce("group", "item").alias("group"))
+    rows = joined_evenly(sketched.select("doc_id", *DOCUMENT_KEY, "digest"), grouped, ["digest"])
+    rows = stored(rows.drop("digest"))
     place = F.struct(*DOCUMENT_KEY, "doc_id")
-    classes = rows.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("class_size"))
-    return lookup(rows, stored(classes), ["group"]).withColumns(
+    classes = rows.groupBy("group").agg(
+        F.min(place).alias("first"), F.count("*").alias("class_size")
+    )
+    return joined_evenly(rows, classes, ["group"]).withColumns(
         {"class_id": F.col("first.doc_id"), "kept": place == F.col("first")}
     )
 
 
 @dataclass(frozen=True)
 class _BagSimilarity:
-    bags: DataFrame
-    sketches: DataFrame
     hashing: MinHashing
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        both = with_both_ends(pairs, self.bags)
-        return both.mapInArrow(self.hashing.links, "source bigint, target bigint")
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        bags = pairs.withColumns({name: F.col(name)["bag"] for name in ("one", "other")})
+        return bags.mapInArrow(self.hashing.links, "source bigint, target bigint")
 
-    def traits(self, items: DataFrame) -> DataFrame:
+    def traits(self, values: DataFrame) -> DataFrame:
         """An item's ``excess`` is the weight of the shingles that it alone has, over the rest.
 
         No similarity exceeds 1 / (1 + both excesses). That clears, exactly and in linear time, a
         bucket of documents that merely share a passage.
         """
-        bags = self.bags.join(items, "item", "left_semi")
         holders = (
-            bags.select("item", F.explode("bag").alias("shingle"))
+            values.select("item", F.explode("value.bag").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("item").alias("item"), F.max("item").alias("last"), F.count("*").alias("n"))
         )
         private = holders.where("item = last").groupBy("item").agg(F.sum("n").alias("own"))
-        weighed = bags.select("item", F.size("bag").alias("weight")).join(private, "item", "left")
-        own = F.coalesce("own", F.lit(0))
-        trait = F.struct(F.try_divide(own, F.col("weight") - own).alias("excess"), "bits")
-        described = weighed.join(self.sketches, "item").select("item", trait.alias("trait"))
-        return described.where(F.col("trait.excess") <= self._most_excess)
-
-    def plausible(self, one: Column, other: Column) -> Column:
-        size, flip = self.hashing.bands * self.hashing.rows, (1 - self.hashing.threshold) / 2
-        most_flips = size * flip + _SCREEN_DEVIATIONS * math.sqrt(size * flip * (1 - flip))
-        flips = sum(
-            F.bit_count(one["bits"][word].bitwiseXOR(other["bits"][word]))
-            for word in range(math.ceil(size / 64))
+        own, weight = F.coalesce("own", F.lit(0)), F.size("value.bag")
+        excess = F.try_divide(own, weight - own)
+        trait = F.struct(
+            excess.alias("excess"),
+            weight.alias("weight"),
+            F.size(F.array_distinct("value.bag")).alias("shingles"),
+            F.arrow_udf(_parities, "array<bigint>")("value.bag").alias("parities"),
+            "value.buckets",
+        )
+        hopeful = values.join(growing(private), "item", "left").where(excess <= self._most_excess)
+        return hopeful.select("item", trait.alias("trait"))
+
+    def plausible(self, one: Column, other: Column, bucket: Column) -> Column:
+        """Each parity that differs proves one more shingle that only one of the two has."""
+        flips = F.zip_with(
+            one["parities"], other["parities"], lambda a, b: F.bit_count(a.bitwiseXOR(b))
+        )
+
+        def within_reach(apart: Column) -> Column:
+            lead = one["shingles"] - other["shingles"]
+            ours, theirs = (F.greatest((apart + gap) / 2, F.lit(0.0)) for gap in (lead, -lead))
+            excess = F.try_divide(ours, one["weight"] - ours)
+            return excess + F.try_divide(theirs, other["weight"] - theirs) <= self._most_excess
+
+        return (
+            (one["excess"] + other["excess"] <= self._most_excess)
+            & (F.get(F.array_intersect(one["buckets"], other["buckets"]), 0) == bucket)
+            & bind(array_sum(flips, lambda count: count), within_reach)
         )
-        return (one["excess"] + other["excess"] <= self._most_excess) & (flips <= most_flips)
 
     @property
     def _most_excess(self) -> float:
         return 1 / self.hashing.threshold - 1 + _ROUNDING
+
+
+def _parities(bags: pa.Array) -> pa.Array:
+    """For each bag, one bit per hash bin: whether an odd number of its shingles falls there."""
+    packed = np.zeros((len(bags), _PARITY_BITS // 8), np.uint8)
+    for row, bag in zip(packed, bags, strict=True):
+        bins = np.unique(bag.values.to_numpy()) % _PARITY_BITS
+        row[:] = np.packbits(np.bincount(bins, minlength=_PARITY_BITS) & 1)
+    return lists_of(packed.view(np.int64).ravel(), [_PARITY_BITS // 64] * len(bags))

@@ -17,24 +17,28 @@ class Nearby:
     within: int
     asked: int = 0
 
-    def confirm(self, pairs):
+    def alike(self, pairs):
         self.asked += pairs.count()
-        return pairs.where(F.abs(F.col("source") - F.col("target")) <= self.within)
+        return pairs.where(f"abs(one - other) <= {self.within}").select("source", "target")
 
-    def traits(self, items):
-        return items.withColumn("trait", F.lit(0))
+    def traits(self, values):
+        return values.toDF("item", "trait")
 
-    def plausible(self, one, other):
+    def plausible(self, one, other, bucket):
         return F.lit(True)
 
 
+def values_of(members):
+    return members.selectExpr("item", "item AS value").distinct()
+
+
 def test_no_link_is_lost_across_tiles(crowded_spark, monkeypatch):
     monkeypatch.setattr(linking, "_TILE_SIDE", 7)
     chance = random.Random(2)
     buckets = {item: {chance.randrange(3), chance.randrange(9)} for item in range(0, 400, 2)}
     rows = [(bucket, item) for item, own in buckets.items() for bucket in own] + [(99, 401)]
     members = linking.shared_buckets(frame_of(crowded_spark, rows, "bucket bigint, item bigint"))
-    found = dict(linking.linked_groups(members, Nearby(2)).collect())
+    found = dict(linking.linked_groups(members, values_of(members), Nearby(2)).collect())
     expected = components(list(buckets), lambda a, b: b - a <= 2 and buckets[a] & buckets[b])
     assert {item: found.get(item, item) for item in buckets} == expected
 
@@ -42,6 +46,6 @@ def test_no_link_is_lost_across_tiles(crowded_spark, monkeypatch):
 def test_two_large_families_in_one_bucket_take_linear_work(spark):
     members = spark.range(6000).selectExpr("1L AS bucket", "id + 1000000 * (id % 2) AS item")
     nearby = Nearby(10_000)
-    groups = linking.linked_groups(members, nearby).groupBy("group").count()
+    groups = linking.linked_groups(members, values_of(members), nearby).groupBy("group").count()
     assert dict(groups.collect()) == {0: 3000, 1_000_001: 3000}
     assert nearby.asked < 5 * 6000
