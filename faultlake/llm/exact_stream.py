@@ -26,7 +26,7 @@ from faultlake.llm.corpus import (
 from faultlake.session import overridden
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.folders import Folder
-from faultlake.storage.scratch import scratch_path, scratch_scope
+from faultlake.storage.scratch import distilled, scratch_path, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
