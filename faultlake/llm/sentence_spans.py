@@ -6,14 +6,16 @@ Only hashes and offsets are shuffled to find the repeats; the texts move once, t
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlake.llm.arrays import offsets_of, portions
+from faultlake.llm.arrays import offsets_of, portions, window_hashes
 from faultlake.llm.corpus import DOCUMENT_KEY, joined_evenly, keyed_texts, stored, with_findings
 from faultlake.operators.sizing import spread
 from faultlake.storage.scratch import distilled
@@ -25,6 +27,8 @@ _SENTENCE = re.compile(
     [.!?。！？]*+ ["'”’»)]*+ \s*+""",
     re.VERBOSE | re.DOTALL,
 )
+_WORD = re.compile(r"\S+")
+_RANKED_WORDS = 3
 _HASH = ["high", "low"]
 _SPAN = [*_HASH, "first", "last", "start", "end"]
 
@@ -35,32 +39,64 @@ class Spans:
 
     It takes more until it has ``fewest_words``, because short sentences repeat by chance. It
     takes fewer once it has ``ample_words``, so that a passage of a few long sentences is seen too.
+
+    A passage that was pasted into the middle of long sentences may hold no whole span. Such
+    stretches get spans of half ``passage_words`` words instead, so that no repeated passage of
+    over ``passage_words`` goes unnoticed. With None, only whole sentences are ever removed.
     """
 
     sentences: int = 3
     fewest_words: int = 15
     ample_words: int = 20
+    passage_words: int | None = 50
 
     def of_text(self, text: str) -> np.ndarray:
-        """A row per span: its 128-bit hash, its first and last sentence, its start and its end."""
+        """A row per span: its 128-bit hash, first and last whole sentence, start and end."""
         sentences = _SENTENCE.findall(text)
-        words = [sentence.lower().split() for sentence in sentences]
-        word_ends, firsts = offsets_of(list(map(len, words))), np.arange(len(sentences))
-        enough, ample = (
-            np.searchsorted(word_ends, word_ends[:-1] + wanted)
-            for wanted in (self.fewest_words, self.ample_words)
-        )
-        ends = np.maximum(enough, np.minimum(firsts + self.sentences, ample))
-        firsts, ends = firsts[ends <= len(sentences)], ends[ends <= len(sentences)]
-
-        plain = [" ".join(sentence).encode() for sentence in words]
+        split = [sentence.lower().split() for sentence in sentences]
+        words, bounds = list(chain.from_iterable(split)), offsets_of(list(map(len, split)))
+        runs = self._sentence_runs(bounds)
+        if self.passage_words and len(words) > self.passage_words:
+            runs = np.concatenate([runs, self._runs_between(runs, words)])
         hashes = b"".join(
-            xxhash.xxh3_128_digest(b" ".join(plain[first:end]))
-            for first, end in zip(firsts.tolist(), ends.tolist(), strict=True)
+            xxhash.xxh3_128_digest(" ".join(words[first:end]).encode())
+            for first, end in runs.tolist()
         )
-        places = offsets_of(list(map(len, sentences)))
+
+        within = np.searchsorted(bounds, runs, "right") - 1
+        places, skipped = offsets_of(list(map(len, sentences)))[within], runs - bounds[within]
+        for sentence in np.unique(within[skipped > 0]):
+            starts = np.array([word.start() for word in _WORD.finditer(sentences[sentence])])
+            inner = (within == sentence) & (skipped > 0)
+            places[inner] += starts[skipped[inner]]
         halves = np.frombuffer(hashes, np.int64).reshape(-1, 2)
-        return np.column_stack([halves, firsts, ends - 1, places[firsts], places[ends]])
+        return np.column_stack(
+            [halves, np.searchsorted(bounds, runs[:, 0]), within[:, 1] - 1, places]
+        )
+
+    def _sentence_runs(self, bounds: np.ndarray) -> np.ndarray:
+        """The first word and the end of each span, given those of the sentences."""
+        enough, ample = (
+            np.searchsorted(bounds, bounds[:-1] + wanted)
+            for wanted in (self.fewest_words, self.ample_words)
+        )
+        ends = np.maximum(enough, np.minimum(np.arange(len(ample)) + self.sentences, ample))
+        ends = ends[ends < len(bounds)]
+        return np.column_stack([bounds[: len(ends)], bounds[ends]])
+
+    def _runs_between(self, runs: np.ndarray, words: list[str]) -> np.ndarray:
+        """A run for every passage with none of ``runs`` strictly inside it.
+
+        As in winnowing (Schleimer et al., 2003) it starts where a hash of the next words is
+        lowest, so equal passages choose equal runs and neighbouring ones mostly the same.
+        """
+        size, width = self.passage_words + 1, self.passage_words // 2
+        passages = np.arange(len(words) - size + 1)
+        next_end = np.append(runs[:, 1], len(words))[np.searchsorted(runs[:, 0], passages, "right")]
+        bare = passages[next_end >= passages + size]
+        ranks = window_hashes(np.fromiter(map(len, words), np.uint64), _RANKED_WORDS)
+        lowest = sliding_window_view(ranks, size - width + 1)[bare].argmin(axis=1)
+        return np.unique(bare + lowest)[:, None] + [0, width]
 
     def of_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of keyed texts into batches of keyed spans."""
@@ -103,22 +139,22 @@ def _repeats(docs: DataFrame, spans: Spans) -> DataFrame:
     """The spans that equal an earlier one. A count on half the hash clears the unique ones."""
     schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT_KEY, *_SPAN])
     hashed = stored(keyed_texts(spread(docs)).mapInArrow(spans.of_batches, schema))
-    suspects = hashed.groupBy("high").count().where("count > 1").select("high")
+    suspects = stored(hashed.groupBy("high").count().where("count > 1").select("high"))
     suspected = stored(joined_evenly(hashed, suspects, ["high"], "left_semi"))
-    place = F.struct(*DOCUMENT_KEY, "first")
+    place = F.struct(*DOCUMENT_KEY, "start")
     originals = suspected.groupBy(*_HASH).agg(F.min(place).alias("original"))
     return joined_evenly(suspected, originals, _HASH).where(place > F.col("original"))
 
 
 def _cuts(repeats: DataFrame) -> DataFrame:
     """For each document, its repeated spans with those that overlap or touch joined."""
-    onwards = Window.partitionBy(*DOCUMENT_KEY).orderBy("first")
-    opens = F.col("start") > F.lag("end", default=-1).over(onwards)
+    onwards = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
+    opens = F.col("start") > F.max("end").over(onwards.rowsBetween(Window.unboundedPreceding, -1))
     numbered = repeats.withColumn("cut", F.count_if(opens).over(onwards))
     cuts = numbered.groupBy(*DOCUMENT_KEY, "cut").agg(
         F.min("start").cast("int").alias("start"),
         F.max("end").cast("int").alias("end"),
-        (F.max("last") - F.min("first") + 1).alias("sentences"),
+        F.greatest(F.max("last") - F.min("first") + 1, F.lit(0)).alias("sentences"),
     )
     return cuts.groupBy(*DOCUMENT_KEY).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"),

@@ -3,7 +3,7 @@
 import random
 
 from faultlake.llm.sentence_spans import Spans, remove_repeated_spans
-from tests.llm.support import awkward_documents, documents, prose
+from tests.llm.support import awkward_documents, documents, prose, words
 
 
 def cleaned(spark, texts, spans=Spans()):
@@ -23,7 +23,7 @@ def test_removals_equal_those_of_reading_the_corpus_in_order(either_spark):
             seen.add(span)
         kept = (sentence for at, sentence in enumerate(sentences) if at not in gone)
         expected.append(("".join(kept), len(gone)))
-    rows = cleaned(either_spark, map("".join, corpus), Spans(3, 1, 1000))
+    rows = cleaned(either_spark, map("".join, corpus), Spans(3, 1, 1000, passage_words=None))
     assert [(row.text, row.n_removed_sentences) for row in rows] == expected
 
 
@@ -43,6 +43,22 @@ def test_short_sentences_may_recur_but_one_long_sentence_may_not(spark):
     assert [row.text for row in cleaned(spark, texts)] == [texts[0], texts[1].removesuffix(long)]
 
 
+def test_every_passage_of_over_fifty_words_is_cut_wherever_it_was_pasted(spark):
+    chance, texts, own = random.Random(8), [], []
+    for seed in range(1, 200):
+        rate = chance.choice([0, 0.03, 0.1])
+        passage, *frames = (
+            [word + "." * (chance.random() < rate) for word in words(1000 * part + seed, 51)]
+            for part in range(3)
+        )
+        texts += [" ".join(frame[:at] + passage + frame[at:]) for frame, at in zip(frames, (9, 30))]
+        own.append(set(frames[1]))
+    rows = cleaned(spark, texts)
+    assert [row.text for row in rows[::2]] == texts[::2]
+    for row, frame in zip(rows[1::2], own, strict=True):
+        assert frame <= set(row.text.split()) and len(row.text.split()) <= 102 - 15
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark, "cuts", "removed", "first")
     before, rows = docs.collect(), remove_repeated_spans(docs).collect()
