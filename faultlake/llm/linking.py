@@ -22,6 +22,7 @@ _FEW_PAIRS = 16
 # A pivot round has paid if at most this share of the open pairs is left.
 _PAYING_SHARE = 0.7
 _TILE_SIDE = 512
+_MOST_HOT_KEYS = int(1 / HOT_SHARE)
 
 
 class Similarity(Protocol):
@@ -102,9 +103,13 @@ def _open_buckets(members: DataFrame, size: int, turn: int = 0) -> tuple[DataFra
 
 
 def _with_buckets(members: DataFrame, buckets: DataFrame, total: int) -> DataFrame:
-    """The members of these buckets with their columns. The few with a large share are salted."""
-    crowded = buckets.where(F.col("size") > max(HOT_SHARE * total, _FEW_PAIRS)).select("bucket")
-    listed = ", ".join(str(bucket) for (bucket,) in crowded.collect())
+    """The members of these buckets with their columns.
+
+    Those with a large share are salted. The largest always is, so any data get the same plan.
+    """
+    largest = buckets.select("bucket", "size").orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
+    hot = [row for row in largest if row["size"] > max(HOT_SHARE * total, _TILE_SIDE)]
+    listed = ", ".join(str(row["bucket"]) for row in hot or largest[:1])
     is_hot = F.expr(f"bucket IN ({listed})" if listed else "false")
     return salted_join(members, growing(buckets), ["bucket"], is_hot)
 
@@ -138,7 +143,7 @@ def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     joined = pairs
     for end, far_end, name in (("source", "target", "one"), ("target", "source", "other")):
         busiest = pairs.groupBy(end).count().where(F.col("count") > _TILE_SIDE)
-        busiest = busiest.orderBy(F.desc("count"), end).take(int(1 / HOT_SHARE))
+        busiest = busiest.orderBy(F.desc("count"), end).take(_MOST_HOT_KEYS)
         cases = "".join(f"WHEN {item} THEN {-(-n // _TILE_SIDE)} " for item, n in busiest)
         ways = F.expr(f"CASE {end} {cases} ELSE 1 END" if cases else "1")
         salts = F.explode(F.sequence(F.lit(0), ways - 1))
