@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate twice, mix by language and tokenize.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever those are called. No rows give no
+rows, texts are read whole, null ids sort last, and of repeated rows one survives deduplication.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from faultlake.llm.near_duplicates import drop_near_duplicates
 from faultlake.llm.quality_rules import accepted
 from faultlake.llm.queries import LANGUAGE_MIX, language_examples
 from faultlake.llm.tokenization import encode
+from faultlake.session import build_session
 from faultlake.storage.scratch import scratch_path, scratch_scope
 
 
@@ -67,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
