@@ -23,6 +23,8 @@ _REGISTER_BITS = 13
 _QUANTILE_ACCURACY = 4000
 # With this many counters, a count is off by less than 0.03% of all rows.
 _TRACKED_SENSORS = 10_000
+# A month's sketches are merged in this many lanes first, so that no task has to take them all.
+_LANES = 512
 
 
 def store_sensor_sketches(failures: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -68,9 +70,17 @@ def reading_quantiles(bronze: Bronze, percents: Sequence[int] = (50, 90, 99)) ->
 def noisiest_sensors(readings: DataFrame, share: float = 0.0015) -> DataFrame:
     """The sensors estimated to write more than ``share`` of a month's messages."""
     most = int(1 / share) + 1
-    months = readings.groupBy(month_of("ts_utc").alias("month_start")).agg(
-        F.count("*").alias("month_total"),
-        F.expr(f"approx_top_k(sensor_id, {most}, {max(most, _TRACKED_SENSORS)})").alias("top"),
+    sketch = f"approx_top_k_accumulate(sensor_id, {max(most, _TRACKED_SENSORS)}) AS sketch"
+    lanes = readings.groupBy(
+        month_of("ts_utc").alias("month_start"), F.spark_partition_id() % _LANES
+    )
+    months = (
+        lanes.agg(F.count("*").alias("size"), F.expr(sketch))
+        .groupBy("month_start")
+        .agg(
+            F.sum("size").alias("month_total"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most}) AS top"),
+        )
     )
     listed = months.select(
         "month_start", F.inline("top").alias("sensor_id", "estimated_count"), "month_total"

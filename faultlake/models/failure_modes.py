@@ -12,8 +12,9 @@ from faultlake.functions.clock import MINUTE, elapsed
 from faultlake.functions.messages import METRICS, is_finite
 from faultlake.models.baselines import sensor_baselines, temperature_excess, vibration_excess
 from faultlake.operators.joins import lookup
-from faultlake.operators.kmeans import k_means, standardised
+from faultlake.operators.kmeans import k_means, merge_close, standardised
 from faultlake.operators.ranking import first_per_key
+from faultlake.operators.series import Series
 from faultlake.operators.sessions import merge_spans
 from faultlake.sources.bronze import Bronze
 from faultlake.storage.scratch import snapshot
@@ -25,6 +26,8 @@ TRAITS = {
     "log_sensors": ("confined to one sensor", "spreads over sensors"),
     "lead_share": ("other sensors take over", "first sensor dominates"),
     "returns_to_lead": ("ends on another sensor", "ends on the first sensor"),
+    "relay_share": ("sensors fail side by side", "passes from sensor to sensor"),
+    "familiar_share": ("takes a new path", "follows a known path"),
     "temperature_excess": ("usual temperature", "runs hot"),
     "vibration_excess": ("usual vibration", "strong vibration"),
     "temperature_rise": ("cools down", "heats up"),
@@ -35,11 +38,16 @@ _DISTINCTIVE = 0.5
 _WORDS_PER_MODE = 4
 
 
-def episode_modes(bronze: Bronze, modes: int = 6) -> DataFrame:
-    """Each episode with its traits, their standard scores ``z_<trait>``, and its ``mode_no``."""
+def episode_modes(bronze: Bronze, modes: int = 10, distinct_by: float = 2.5) -> DataFrame:
+    """Each episode with its traits, their standard scores ``z_<trait>``, and its ``mode_no``.
+
+    Up to ``modes`` are sought. Those whose mean scores lie within ``distinct_by`` become one, so
+    the data decide how many there are.
+    """
     points, features = standardised(snapshot(_episode_traits(bronze)), list(TRAITS))
     start_order = ["log_failures", "vibration_excess", "equipment_id", "started_at"]
-    return k_means(points, features, modes, start_order).withColumnRenamed("cluster_no", "mode_no")
+    clustered = merge_close(k_means(points, features, modes, start_order), features, distinct_by)
+    return clustered.withColumnRenamed("cluster_no", "mode_no")
 
 
 def describe_modes(episodes: DataFrame) -> DataFrame:
@@ -78,12 +86,14 @@ def _episode_traits(bronze: Bronze) -> DataFrame:
     cells = sensor_slots(failures, *course)
     per_sensor = merge_spans(cells, [*episode, "sensor_id"], counted, *course)
     per_episode = merge_spans(
-        per_sensor,
+        _with_steps(snapshot(per_sensor)),
         episode,
         counted,
         *course,
         F.count("*").alias("sensors"),
         F.min_by("failures", "first").alias("lead_failures"),
+        F.zeroifnull(F.avg("is_relay")).alias("relay_share"),
+        F.zeroifnull(F.avg("is_familiar")).alias("familiar_share"),
     )
     first, last = F.col("first"), F.col("last")
     traits = per_episode.select(
@@ -96,6 +106,8 @@ def _episode_traits(bronze: Bronze) -> DataFrame:
         last["sensor_id"].alias("last_sensor_id"),
         F.expr("lead_failures / failures AS lead_share"),
         (first["sensor_id"] == last["sensor_id"]).cast("double").alias("returns_to_lead"),
+        "relay_share",
+        "familiar_share",
         F.expr("heat / failures AS temperature_excess"),
         F.expr("shake / failures AS vibration_excess"),
         (last["heat"] - first["heat"]).alias("temperature_rise"),
@@ -105,6 +117,22 @@ def _episode_traits(bronze: Bronze) -> DataFrame:
     return traits.withColumns({f"log_{name}": F.log1p(name) for name in sizes})
 
 
+def _with_steps(per_sensor: DataFrame) -> DataFrame:
+    """Judge every step from one sensor to the next, in the order in which they join an episode.
+
+    A step ``is_relay`` if the earlier sensor had fallen silent, and ``is_familiar`` if another
+    episode takes it too. Both are null for an episode's first sensor.
+    """
+    series = Series.of(per_sensor, ["equipment_id", "episode"], ["started_at", "sensor_id"], 1)
+    earlier = {
+        "from_sensor_id": F.lag("sensor_id").over(series.window),
+        "is_relay": (F.lag("ended_at").over(series.window) < F.col("started_at")).cast("double"),
+    }
+    steps, step = snapshot(series.look_back(earlier).frame()), ["from_sensor_id", "sensor_id"]
+    taken = steps.groupBy(*step).agg((F.count("*") > 1).cast("double").alias("is_familiar"))
+    return lookup(steps, taken, step, "left")
+
+
 def _description() -> Column:
     def wording(trait: str) -> Column:
         score, (low, high) = F.avg(f"z_{trait}"), TRAITS[trait]

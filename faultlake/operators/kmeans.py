@@ -1,5 +1,6 @@
 """k-means from a fixed start, so that the same rows give the same clusters on any cluster."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -45,6 +46,19 @@ def k_means(
     return points.withColumn("cluster_no", assigned.cast("int")).drop("_place")
 
 
+def merge_close(points: DataFrame, features: Sequence[str], distance: float) -> DataFrame:
+    """Join each cluster to a larger one whose mean is within ``distance``; renumber by size."""
+    cluster = F.col("cluster_no")
+    by_size = sorted(_means(points, features, cluster, cluster), key=lambda mean: -mean["stayed"])
+    centres, numbers = [], {}
+    for mean in by_size:
+        centre = [mean[name] for name in features]
+        near = [at for at, other in enumerate(centres) if math.dist(centre, other) <= distance]
+        numbers[mean["cluster"]] = near[0] if near else len(centres)
+        centres += [] if near else [centre]
+    return points.replace(numbers, subset=["cluster_no"]) if numbers else points
+
+
 def _band(place: Column, total: int, bands: int) -> Column:
     """Bands as equal in size as possible, the larger ones first."""
     size, larger = divmod(total, bands)

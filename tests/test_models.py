@@ -29,7 +29,7 @@ RANGES = {
     "weekly_failure_forecast": ("forecast", 0, 1e300),
     "sensor_behaviour_clusters": ("cluster_no", 0, 4),
     "remaining_useful_life": ("remaining_days", 0, 1825),
-    "failure_mode_discovery": ("mode_no", 0, 5),
+    "failure_mode_discovery": ("mode_no", 0, 9),
 }
 FINITE = "FROM bronze_readings WHERE isfinite(temperature) AND isfinite(vibration)"
 FAILURES = f"FROM ({statement('failures')})"
@@ -275,9 +275,10 @@ def test_planted_failure_modes_are_told_apart_and_described(spark, tmp_path):
                     readings.append(reading(10 * key, time, temperature=60.0))
                 else:
                     readings.append(reading(10 * key + step, time, vibration=140.0))
-    episodes = failure_modes.episode_modes(fleet(spark, tmp_path, 6, readings), modes=2)
+    episodes = failure_modes.episode_modes(fleet(spark, tmp_path, 6, readings))
     hot, shaking = failure_modes.describe_modes(episodes).collect()
     assert (hot.episodes, hot.equipment, hot.avg_sensors) == (90, 6, 1.0)
     assert (shaking.episodes, shaking.equipment, shaking.avg_sensors) == (30, 6, 5.0)
     assert hot.avg_temperature_excess > 0 > shaking.avg_temperature_excess
+    assert (shaking.avg_relay_share, shaking.avg_familiar_share, hot.avg_relay_share) == (1, 1, 0)
     assert hot.description != shaking.description
