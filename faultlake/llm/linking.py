@@ -19,8 +19,8 @@ from faultlake.operators.sizing import sized_for
 
 # With no more open pairs per member than this, screening them costs less than another round.
 _FEW_PAIRS = 16
-# A pivot round has paid if at most this share of the open pairs is left.
-_PAYING_SHARE = 0.7
+# A pivot round has paid if it closed this share of the open pairs, or this many for each member.
+_PAYING_SHARE, _PAYING_PAIRS = 0.3, 2048
 _TILE_SIDE = 512
 _MOST_HOT_KEYS = int(1 / HOT_SHARE)
 
@@ -61,7 +61,8 @@ def linked_groups(members: DataFrame, values: DataFrame, similarity: Similarity)
         members = stored(_with_buckets(members, buckets, size))
         if turn:
             values = stored(values.join(growing(members.select("item")), "item", "left_semi"))
-            if not _FEW_PAIRS * size < open_pairs <= _PAYING_SHARE * pairs_before:
+            worthwhile = min(_PAYING_SHARE * pairs_before, _PAYING_PAIRS * size)
+            if open_pairs <= _FEW_PAIRS * size or pairs_before - open_pairs < worthwhile:
                 break
         pairs_before = open_pairs
         strangers = members.where("`group` != pivot.group").select("item", "pivot.item")
