@@ -69,10 +69,11 @@ def _on_page(term: Term) -> Term | None:
 
 def _without_furniture(term: Term, page_weight: float, in_article: bool = False) -> Term | None:
     """Drop what is named as furniture, unless it wraps the article, as a form or a layout may."""
-    if term.label == SLOT:
-        return term
     names = term.label.split()
-    if "header" in names and names[0] not in HEADINGS:
+    # A heading's id often just repeats its words.
+    if term.label == SLOT or (names[0] in HEADINGS and "hidden" not in names):
+        return term
+    if "header" in names:
         headings = [part for part in terms_in(term) if in_article and _tag(part) in HEADINGS]
         if not _wraps_article(term, page_weight):
             return term._replace(children=tuple(headings)) if headings else None
