@@ -37,9 +37,12 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
+# If the hits of a batch point into no more files than this, only those are opened.
+_FEW_FILES = 10_000
 
 _DOCUMENTS = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
+_DIGESTS = f"digest string, doc_id bigint, locator {_LOCATOR}"
 # Sightings sort by arrival, so the least of a digest never changes once it is known.
 _SIGHTING = f"struct<arrived: timestamp, doc_order: bigint, locator: {_LOCATOR}, doc_id: bigint>"
 _SIGHTINGS = f"digest string, sighting {_SIGHTING}"
@@ -73,17 +76,15 @@ class DedupStream:
     def catch_up(self) -> StreamingQuery:
         """Judge what has arrived since the last call. A batch that is replayed counts once."""
         docs = arriving_files(self.spark).schema(_DOCUMENTS).parquet(self.source)
-        sighting = F.struct(
-            F.current_timestamp().alias("arrived"),
-            id_order().alias("doc_order"),
-            _locator(),
-            "doc_id",
-        )
-        digest = self.digest(normalised(text_or_empty()))
-        logged = docs.select(digest.alias("digest"), sighting.alias("sighting"))
-        self._run(logged.writeStream.option("path", f"{self.folder}/sightings"), "log")
-
-        arrived = arriving_files(self.spark).schema(_SIGHTINGS).parquet(f"{self.folder}/sightings")
+        digest = self.digest(normalised(text_or_empty())).alias("digest")
+        log = f"{self.folder}/digests"
+        self._run(docs.select(digest, "doc_id", _locator()).writeStream.option("path", log), "log")
+
+        # In a stream this is the time of the batch, which a replay keeps.
+        batch_time = F.current_timestamp().alias("arrived")
+        sighting = F.struct(batch_time, id_order().alias("doc_order"), "locator", "doc_id")
+        logged = arriving_files(self.spark).schema(_DIGESTS).parquet(log)
+        arrived = logged.select("digest", sighting.alias("sighting"))
         firsts = arrived.groupBy("digest").agg(F.min("sighting").alias("first"))
         updates = arrived.unionByName(firsts, allowMissingColumns=True).writeStream
         with overridden(self.spark, _STATE_ON_DISK):
@@ -140,11 +141,13 @@ class DedupStream:
 
     def _compare_bytes(self, wanted: DataFrame) -> DataFrame:
         """Each ``sighting`` with the ``original`` among them that has its text."""
-        files = [file for (file,) in wanted.select("sighting.locator.file").distinct().collect()]
+        files = wanted.select("sighting.locator.file").distinct().take(_FEW_FILES + 1)
         if not files:
             return wanted.select("sighting", F.col("sighting.locator").alias("original"))
         docs = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
-        docs = docs.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
+        if len(files) <= _FEW_FILES:
+            docs = docs.where(F.col("_metadata.file_path").isin([file for (file,) in files]))
+        docs = docs.select(_locator(), "text")
         fetched = docs.join(growing(wanted), F.col("locator") == F.col("sighting.locator"))
         texts = stored(fetched.select("sighting", normalised(text_or_empty()).alias("text")))
         originals = texts.groupBy("text").agg(F.min("sighting")["locator"].alias("original"))

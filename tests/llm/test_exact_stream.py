@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from faultlake.llm import queries
 from faultlake.llm.exact_stream import DedupStream, drop_exact_duplicates, sha256
 from faultlake.llm.statements import EXACT_DUPLICATES_SQL
+from faultlake.storage.arrivals import BATCH_BYTES_SETTING
 from tests.llm.support import assert_starts_like_sql, awkward_documents, documents
 
 DELIVERIES = [
@@ -41,6 +42,21 @@ def test_state_outlives_restarts_and_bytes_settle_collisions(spark, tmp_path, di
     assert state.numRowsTotal == state_rows and "rocksdbSstFileSize" in state.customMetrics
 
 
+def test_groups_hold_when_the_two_streams_cut_their_batches_differently(spark, tmp_path):
+    class Slow(DedupStream):
+        def _run(self, writer, name):
+            query = super()._run(writer, name)
+            self.spark.conf.set(BATCH_BYTES_SETTING, "1")
+            return query
+
+    session, source = spark.newSession(), str(tmp_path / "documents.parquet")
+    for rows in ([(1, "a"), (4, "b")], [(3, "a"), (2, "b")]):
+        documents(session, rows).coalesce(1).write.mode("append").parquet(source)
+    stream = Slow(session, source, str(tmp_path / "state"))
+    assert stream.catch_up().lastProgress.batchId == 1
+    assert_groups_are_right(stream, tmp_path)
+
+
 def test_a_batch_that_is_replayed_counts_once(crowded_spark, tmp_path):
     class Crashing(DedupStream):
         def _judge(self, batch, batch_id):
