@@ -1,12 +1,14 @@
 """The five stages in turn, on planted cases, on awkward rows and on no rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from faultlake.llm.tokenization import decode
 from faultlake.storage.scratch import snapshot
-from tests.llm.support import awkward_documents, edited, prose, write_tables
+from tests.llm.support import awkward_documents, edited, words, write_tables
 from tests.support import frame_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -21,7 +23,9 @@ def through_stages(spark, docs, folder):
 
 
 def test_each_stage_removes_its_planted_case(spark, tmp_path):
-    texts = {at: prose(at, 100) for at in range(120)}
+    # Two made-up languages, each with its own stock of words.
+    chance, stocks = random.Random(1), (words(1, 80), words(2, 80))
+    texts = {at: " ".join(chance.choices(stocks[at < 20], k=100)) + "." for at in range(120)}
     texts |= {200: "Too short.", 201: texts[1].replace(" ", "  "), 202: edited(texts[2], 50)}
     rows = [(at, text, "de" if at < 20 else "en", None, len(text)) for at, text in texts.items()]
     docs = frame_of(spark, rows, DOCUMENTS)
