@@ -39,7 +39,7 @@ from faultlake.storage.catalog import (
     WITHDRAWN_LOGS,
     skipped_folders,
 )
-from faultlake.storage.scratch import counted_snapshot, measured_snapshot, snapshot
+from faultlake.storage.scratch import counted_snapshot, measured_snapshot, scratch_scope, snapshot
 from faultlake.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,24 +94,21 @@ def prepare_lines(
 
     Also returns the number of refused lines by reason.
     """
-    refused = {}
-
-    def winners() -> DataFrame:
-        screened, reasons, months, lowest, highest = measured_snapshot(
+    with scratch_scope(readings.spark) as keep:
+        screened, refused, months, lowest, highest = measured_snapshot(
             screen_lines(lines.select("file_id", "raw_line")),
             tally("reason", REASONS),
             READINGS.partitions(),
             F.min("id"),
             F.max("id"),
         )
-        refused.update(reasons)
-        if any(refused.values()):
-            quarantine(screened.where("reason IS NOT NULL"))
         stored = readings.read(months).where(F.col("id").between(lowest, highest))
         valid = READINGS.conform(screened.where("reason IS NULL"))
-        return new_rows(READINGS, stored, valid, WINNING_LINE)
-
-    load = checked_load(readings, winners)
+        load, _ = side_by_side(
+            readings.spark,
+            lambda: checked_load(readings, new_rows(READINGS, stored, valid, WINNING_LINE), keep),
+            lambda: quarantine(screened.where("reason IS NOT NULL")),
+        )
     return replace(load, quarantined=sum(refused.values())), refused
 
 

@@ -15,7 +15,7 @@ from faultlake.errors import DataError
 from faultlake.operators.joins import keys_to_compare
 from faultlake.operators.ranking import first_per_key
 from faultlake.storage.definition import Definition
-from faultlake.storage.scratch import distilled, snapshot
+from faultlake.storage.scratch import snapshot
 from faultlake.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def prepare_insert(
     """
     definition = table.definition
     if prefer:
-        return checked_load(table, lambda: new_rows(definition, table.read(), candidates, prefer))
+        return checked_load(table, new_rows(definition, table.read(), candidates, prefer))
     rows = snapshot(new_rows(definition, table.read_near(candidates), candidates))
     return Load(table, rows, definition.check(rows))
 
@@ -82,15 +82,16 @@ def new_rows(
     return definition.conform(winners.join(stored, key, "left_anti"))
 
 
-def checked_load(table: Table, winners: Callable[[], DataFrame]) -> Load:
+def checked_load(
+    table: Table, winners: DataFrame, keep: Callable[[DataFrame], DataFrame] = snapshot
+) -> Load:
     """The load of rows whose keys are unique by the way they are chosen.
 
-    Their other rules are checked in the pass that writes their snapshot, so checking adds no
-    shuffle. Whatever scratch data it took to choose them is removed.
+    Their other rules are checked while ``keep`` takes their snapshot, so checking adds no shuffle.
     """
     definition, checks = table.definition, Observation()
     measures = F.count("*").alias("rows"), F.count(definition.broken_rule()).alias("broken")
-    rows = distilled(table.spark, lambda: winners().observe(checks, *measures))
+    rows = keep(winners.observe(checks, *measures))
     definition.refuse_broken(rows, checks.get["broken"])
     return Load(table, rows, checks.get["rows"])
 

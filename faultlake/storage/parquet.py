@@ -119,6 +119,7 @@ class ParquetTable:
             changes = changes.union(definition.conform(retired).withColumn("retired", F.lit(True)))
         version = max(self._amendments(), default=0) + 1
         changes.write.parquet(f"{self.path}/_amendments/version={version}", "overwrite")
+        self._folder(f"_amendments/version={version}/_complete").make()
         if version >= int(self.spark.conf.get(AMENDMENTS_SETTING, str(_MOST_AMENDMENTS))):
             self.settle()
 
@@ -187,7 +188,7 @@ class ParquetTable:
         return self._folder("_staged").partition_values(self.definition.layout.column)
 
     def _amendments(self) -> list[int]:
-        return list(map(int, self._folder("_amendments").partition_values("version", "_SUCCESS")))
+        return list(map(int, self._folder("_amendments").partition_values("version", "_complete")))
 
     def _changes(self, versions: list[int]) -> DataFrame:
         folder = f"{self.path}/_amendments"

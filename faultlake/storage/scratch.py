@@ -47,12 +47,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove on exit the scratch data made inside, so that an endless job leaves none behind."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit the scratch data made inside, so that an endless job leaves none behind.
+
+    Yields a function that takes a snapshot which outlives the scope.
+    """
+    outer = _scope_folder.get() or _application_folder(spark)
     folder = TemporaryFolder(spark, _application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
-        yield
+        yield lambda rows: _written(rows, spark, unique_path(outer, "rows"))
     finally:
         _scope_folder.reset(token)
         folder.remove()
@@ -60,9 +64,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """A snapshot of what ``build`` returns. The scratch data that it took is removed."""
-    path = scratch_path(spark, "rows")
-    with scratch_scope(spark):
-        return _written(build(), spark, path)
+    with scratch_scope(spark) as keep:
+        return keep(build())
 
 
 def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
