@@ -38,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read a very long one.
+_OUTSIZED_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _RAW_TEXT | _WIDGETS}
 
@@ -60,7 +62,7 @@ def tokens_of(page: str) -> Iterator[Token]:
     stack, pieces, linked, link_depth = [], [], 0, None
     for text, tag, closing, attributes in _markup(page):
         if text:
-            pieces.append(html.unescape(text))
+            pieces.append(html.unescape(_OUTSIZED_REFERENCE.sub("\ufffd", text)))
             linked += 0 if link_depth is None else len(pieces[-1].strip())
         if tag == "a":
             link_depth = len(stack) if "href" in attributes.lower() else None

@@ -2,8 +2,8 @@
 
 Every member is first compared with one pivot of its bucket, which joins a family of near copies in
 linear time. Members of one group need no comparison, so a bucket closes once it holds only one.
-Pivot rounds go on while they pay. What is still open then is screened in tiles of bounded size,
-so no link is lost and no bucket falls to one task.
+New pivots are tried while that pays. What is still open then is screened in tiles of bounded
+size, so no link is lost and no bucket falls to one task.
 """
 
 from itertools import count
@@ -17,9 +17,9 @@ from faultlake.operators.graph import connected_components
 from faultlake.operators.joins import HOT_SHARE, salted_join
 from faultlake.operators.sizing import sized_for
 
-# With no more open pairs per member than this, screening them costs less than another round.
+# With no more open pairs per member than this, screening them costs less than another pivot.
 _FEW_PAIRS = 16
-# A pivot round has paid if it closed this share of the open pairs, or this many for each member.
+# A turn of pivots has paid if it closed this share of the open pairs, or this many for each member.
 _PAYING_SHARE, _PAYING_PAIRS = 0.3, 2048
 _TILE_SIDE = 512
 _MOST_HOT_KEYS = int(1 / HOT_SHARE)

@@ -24,7 +24,7 @@ _NO_PIECE = -1
 # An agenda entry is a piece's rank above the place of its first character.
 _PLACE_BITS = 32
 _NO_ENTRY = 1 << 62
-# A run takes as many rounds as it has merges, so a longer one gets a heap of its own.
+# A run takes as many steps as it has merges, so a longer one gets a heap of its own.
 _LONG_RUN = 64
 
 

@@ -97,8 +97,9 @@ def test_alignment_puts_every_text_of_any_page_in_one_slot(pages):
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
         ("no markup", "no markup"),
+        (f"<h2 id=related-work>&#{'9' * 5000};", "\ufffd"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_markup_is_read_as_a_browser_would(page, expected):
     assert main_text(page, wrapper_of(page)) == expected
