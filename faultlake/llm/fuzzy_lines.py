@@ -25,14 +25,18 @@ from faultlake.llm.linking import linked_groups, shared_buckets
 from faultlake.operators.sizing import spread
 from faultlake.storage.scratch import distilled
 
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _DIGEST = ["high", "low"]
 # Shorter words are mostly the same few in every line, and would make all fingerprints alike.
 _VOTING_BYTES = 4
-# The votes on three bits are summed in one number. A lane holds a line of two million words.
+# The votes on three bits are summed in one number. A line with more words than a lane can count,
+# two million, gets a fingerprint for each such stretch.
 _LANES, _LANE_BITS = 3, 21
 _BITS = _LANES * _LANE_BITS
 # Measuring an edit distance takes time in proportion to its bound, so small bounds go first.
-_TRIAL_BOUNDS = (16, 256)
+_TRIAL_BOUNDS = (16, 64)
+# Characters that stand for whole words, so that Spark's edit distance can count word edits.
+_WORD_SIGNS = "".join(map(chr, range(0x4E00, 0x4E00 + 2**12)))
 
 
 @dataclass(frozen=True)
@@ -49,17 +53,13 @@ class LineMatching:
     key_blocks: int = 3
 
 
-def normalised(line: Column) -> Column:
-    """A line in lower case, with one space for whatever lies between its letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
-
-
 def remove_fuzzy_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``docs`` with only the first occurrence of each group of linked lines left in ``text``.
 
     ``removed_lines`` has the numbers, from 0, of the lines that went, and ``n_removed_lines``
-    counts them; these replace any columns of the same name. Lines without a letter or digit always
-    stay, and those without a word of four bytes match only their equals.
+    counts them; these replace any columns of the same name. Lines are compared in lower case, with
+    one space for whatever lies between their letters and digits. Those without a letter or digit
+    always stay, and those without a word of four bytes match only their equals.
 
     Every row is returned. Null and empty texts stay as they are, and long lines are read whole.
     Null ids come last, and rows equal in id and text are one document, not repeats of each other.
@@ -70,15 +70,16 @@ def remove_fuzzy_lines(docs: DataFrame, matching: LineMatching = LineMatching())
 
 def fingerprints(lines: DataFrame) -> DataFrame:
     """The ``fingerprint`` of each ``item`` and ``line``: the bits that most of its words have."""
-    words = lines.select("item", F.explode(F.split("line", " ")).alias("word"))
+    words = lines.select("item", F.posexplode(F.split("line", " ")).alias("place", "word"))
     voters = words.where(F.octet_length("word") >= _VOTING_BYTES)
     lanes = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
     tallies = [
-        F.expr(f"try_sum(shiftright(hash, {shift}) & {lanes}) AS tally_{shift}")
+        F.expr(f"sum(shiftright(hash, {shift}) & {lanes}) AS tally_{shift}")
         for shift in range(_LANE_BITS)
     ]
-    hashed = voters.select("item", F.xxhash64("word").alias("hash"))
-    tallied = hashed.groupBy("item").agg(F.count("*").alias("voters"), *tallies)
+    hashed = voters.withColumn("hash", F.xxhash64("word"))
+    stretch = F.shiftright("place", _LANE_BITS)
+    tallied = hashed.groupBy("item", stretch).agg(F.count("*").alias("voters"), *tallies)
     majorities = (
         f"if(2 * (shiftright(tally_{bit % _LANE_BITS}, {bit - bit % _LANE_BITS})"
         f" & {2**_LANE_BITS - 1}) > voters, {1 << bit}L, 0L)"
@@ -123,8 +124,15 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """Every line with a letter or digit: its place, its plain form, a digest and a row number."""
     split = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = keyed_texts(spread(docs)).select(*DOCUMENT_KEY, split)
-    lines = lines.withColumns(
-        {"line": normalised(F.col("line")), "row": F.monotonically_increasing_id()}
+    # Plain replacements finish most lines, at a fraction of the cost of the general rule.
+    tidied = F.concat(F.lower("line"), F.lit(" "))
+    for mark in (". ", ", "):
+        tidied = F.replace(tidied, F.lit(mark), F.lit(" "))
+    line = F.col("line")
+    is_plain = line.rlike(rf"\A[a-z {_WORD_CHARACTERS}]*+\z") & ~line.contains("  ")
+    general = F.trim(F.regexp_replace(line, f"[^{_WORD_CHARACTERS}]+", " "))
+    lines = lines.withColumn("line", F.trim(tidied)).withColumns(
+        {"line": F.when(is_plain, line).otherwise(general), "row": F.monotonically_increasing_id()}
     )
     digest = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
     return lines.where("line != ''").withColumns(digest)
@@ -142,13 +150,27 @@ def _without_lines(text: Column, gone: Column) -> dict[str, Column]:
     }
 
 
+def _signs(line: str) -> Column:
+    """A line with one character for each word, chosen by its hash."""
+    signs = F.split(F.lit(_WORD_SIGNS), "")
+    words = F.transform(
+        F.split(line, " "), lambda word: signs[F.pmod(F.hash(word), len(_WORD_SIGNS))]
+    )
+    return F.array_join(words, "")
+
+
 @dataclass(frozen=True)
 class _EditSimilarity:
     similarity: float
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         bound = self._most_edits(F.length("one"), F.length("other"))
-        alike = F.lit(False)
+        # Each word edit is at most the longest word and a space. That settles most long lines.
+        dearest = F.array_max(
+            F.transform(F.split(F.concat_ws(" ", "one", "other"), " "), F.length)
+        ) + 1
+        word_edits = (bound / dearest).cast("int")
+        alike = F.call_function("levenshtein", _signs("one"), _signs("other"), word_edits) >= 0
         for trial in (*(F.least(bound, F.lit(small)) for small in _TRIAL_BOUNDS), bound):
             alike |= F.call_function("levenshtein", "one", "other", trial) >= 0
         return pairs.where(alike).select("source", "target")

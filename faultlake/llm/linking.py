@@ -112,7 +112,8 @@ def _with_buckets(members: DataFrame, buckets: DataFrame, total: int) -> DataFra
     hot = [row for row in largest if row["size"] > max(HOT_SHARE * total, _TILE_SIDE)]
     listed = ", ".join(str(row["bucket"]) for row in hot or largest[:1])
     is_hot = F.expr(f"bucket IN ({listed})" if listed else "false")
-    return salted_join(members, growing(buckets), ["bucket"], is_hot)
+    # There are far fewer buckets than members, so hashing those spares these a sort.
+    return salted_join(members, buckets.hint("shuffle_hash"), ["bucket"], is_hot)
 
 
 def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
