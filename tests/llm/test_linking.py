@@ -25,7 +25,7 @@ class Nearby:
         return values.toDF("item", "trait")
 
     def plausible(self, one, other, bucket):
-        return F.lit(True)
+        return F.abs(one - other) <= 20 * self.within
 
 
 def values_of(members):
