@@ -26,6 +26,7 @@ from faultlake.operators.sizing import spread
 from faultlake.storage.scratch import distilled
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+_SIDES = ("one", "other")
 _DIGEST = ["high", "low"]
 # Shorter words are mostly the same few in every line, and would make all fingerprints alike.
 _VOTING_BYTES = 4
@@ -33,8 +34,6 @@ _VOTING_BYTES = 4
 # two million, gets a fingerprint for each such stretch.
 _LANES, _LANE_BITS = 3, 21
 _BITS = _LANES * _LANE_BITS
-# Measuring an edit distance takes time in proportion to its bound, so small bounds go first.
-_TRIAL_BOUNDS = (16, 64)
 # Characters that stand for whole words, so that Spark's edit distance can count word edits.
 _WORD_SIGNS = "".join(map(chr, range(0x4E00, 0x4E00 + 2**12)))
 
@@ -150,13 +149,22 @@ def _without_lines(text: Column, gone: Column) -> dict[str, Column]:
     }
 
 
-def _signs(line: str) -> Column:
-    """A line with one character for each word, chosen by its hash."""
+def _reversed_after_common_start(words: DataFrame) -> DataFrame:
+    """Two different lists of words without the words that both start with, each in reverse."""
+    first_difference = F.array_position(F.zip_with(*_SIDES, F.equal_null), False).cast("int")
+    rests = {side: F.reverse(F.slice(side, F.col("start"), F.size(side))) for side in _SIDES}
+    return words.withColumn("start", first_difference).withColumns(rests)
+
+
+def _signs(words: Column) -> Column:
+    """A text with one character for each word, chosen by its hash."""
     signs = F.split(F.lit(_WORD_SIGNS), "")
-    words = F.transform(
-        F.split(line, " "), lambda word: signs[F.pmod(F.hash(word), len(_WORD_SIGNS))]
-    )
-    return F.array_join(words, "")
+    chosen = F.transform(words, lambda word: signs[F.pmod(F.hash(word), len(_WORD_SIGNS))])
+    return F.array_join(chosen, "")
+
+
+def _within(one: Column, other: Column, edits: Column) -> Column:
+    return F.call_function("levenshtein", one, other, edits) >= 0
 
 
 @dataclass(frozen=True)
@@ -164,16 +172,22 @@ class _EditSimilarity:
     similarity: float
 
     def alike(self, pairs: DataFrame) -> DataFrame:
-        bound = self._most_edits(F.length("one"), F.length("other"))
+        """Edit distance takes quadratic time, so it gets only the words between equal ends."""
+        ours, theirs, bound = F.col("one"), F.col("other"), F.col("bound")
+        words = pairs.withColumns(
+            {
+                "bound": self._most_edits(F.length(ours), F.length(theirs)),
+                **{side: F.split(side, " ") for side in _SIDES},
+            }
+        )
+        cores = _reversed_after_common_start(_reversed_after_common_start(words))
         # Each word edit is at most the longest word and a space. That settles most long lines.
-        dearest = F.array_max(
-            F.transform(F.split(F.concat_ws(" ", "one", "other"), " "), F.length)
-        ) + 1
-        word_edits = (bound / dearest).cast("int")
-        alike = F.call_function("levenshtein", _signs("one"), _signs("other"), word_edits) >= 0
-        for trial in (*(F.least(bound, F.lit(small)) for small in _TRIAL_BOUNDS), bound):
-            alike |= F.call_function("levenshtein", "one", "other", trial) >= 0
-        return pairs.where(alike).select("source", "target")
+        dearest = F.array_max(F.transform(F.concat(ours, theirs), F.length)) + 1
+        by_words = _within(_signs(ours), _signs(theirs), (bound / dearest).cast("int"))
+        texts = (F.array_join(F.array_append(side, ""), " ") for side in _SIDES)
+        # A filter would get its own copy of every step above; a generator takes their results.
+        kept = F.explode(F.when(by_words | _within(*texts, bound), F.array("target")))
+        return cores.select("source", kept.alias("target"))
 
     def traits(self, values: DataFrame) -> DataFrame:
         return values.select("item", F.length("value").alias("trait"))
