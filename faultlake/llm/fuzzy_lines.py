@@ -31,7 +31,7 @@ _DIGEST = ["high", "low"]
 # Shorter words are mostly the same few in every line, and would make all fingerprints alike.
 _VOTING_BYTES = 4
 # The votes on three bits are summed in one number. A line with more words than a lane can count,
-# two million, gets a fingerprint for each such stretch.
+# a million, gets a fingerprint for each such stretch.
 _LANES, _LANE_BITS = 3, 21
 _BITS = _LANES * _LANE_BITS
 # Characters that stand for whole words, so that Spark's edit distance can count word edits.
@@ -72,19 +72,21 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     words = lines.select("item", F.posexplode(F.split("line", " ")).alias("place", "word"))
     voters = words.where(F.octet_length("word") >= _VOTING_BYTES)
     lanes = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+    top = _LANE_BITS - 1
     tallies = [
         F.expr(f"sum(shiftright(hash, {shift}) & {lanes}) AS tally_{shift}")
         for shift in range(_LANE_BITS)
     ]
     hashed = voters.withColumn("hash", F.xxhash64("word"))
-    stretch = F.shiftright("place", _LANE_BITS)
+    stretch = F.shiftright("place", top)
     tallied = hashed.groupBy("item", stretch).agg(F.count("*").alias("voters"), *tallies)
+    # With this added, a lane carries into its top bit just if over half of the voters are in it.
+    biased = tallied.withColumn("bias", (2**top - 1 - F.shiftright("voters", 1)) * lanes)
     majorities = (
-        f"if(2 * (shiftright(tally_{bit % _LANE_BITS}, {bit - bit % _LANE_BITS})"
-        f" & {2**_LANE_BITS - 1}) > voters, {1 << bit}L, 0L)"
-        for bit in range(_BITS)
+        f"shiftright((ifnull(tally_{shift}, 0) + bias) & {lanes << top}, {top - shift})"
+        for shift in range(_LANE_BITS)
     )
-    return tallied.select("item", F.expr(" | ".join(majorities)).alias("fingerprint"))
+    return biased.select("item", F.expr(" | ".join(majorities)).alias("fingerprint"))
 
 
 def buckets(matching: LineMatching) -> Column:
