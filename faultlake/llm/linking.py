@@ -9,19 +9,20 @@ size, so no link is lost and no bucket falls to one task.
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlake.llm.corpus import growing, stored, stored_with
 from faultlake.operators.graph import connected_components
-from faultlake.operators.joins import HOT_SHARE, salted_join
-from faultlake.operators.sizing import sized_for
+from faultlake.operators.joins import HOT_SHARE, has_hot_key, salted_join
+from faultlake.operators.sizing import shuffle_width, sized_for
 
 # With no more open pairs per member than this, screening them costs less than another pivot.
 _FEW_PAIRS = 16
 # A turn of pivots has paid if it closed this share of the open pairs, or this many for each member.
 _PAYING_SHARE, _PAYING_PAIRS = 0.3, 2048
 _TILE_SIDE = 512
+_SAMPLED_SHARE = 0.01
 _MOST_HOT_KEYS = int(1 / HOT_SHARE)
 
 
@@ -39,10 +40,16 @@ class Similarity(Protocol):
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``bucket`` and ``item`` whose bucket holds more than one."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sizes, total = stored_with(sizes, F.sum("size"))
-    return stored(_with_buckets(members, sizes, total or 0).drop("size"))
+    """The rows of ``bucket`` and ``item``, less nearly all that are alone in their bucket.
+
+    Most are, so counting before the shuffle would save nothing. A sample shows which buckets are
+    hot; those are salted, and kept whole.
+    """
+    is_hot = has_hot_key(members.sample(_SAMPLED_SHARE, seed=0), ["bucket"])
+    salt = F.when(is_hot, F.pmod(F.hash("item"), shuffle_width(members))).otherwise(0)
+    share = Window.partitionBy(F.col("bucket").bitwiseXOR(salt))
+    counted = members.withColumn("size", F.count("*").over(share))
+    return stored(counted.where(is_hot | (F.col("size") > 1)).drop("size"))
 
 
 def linked_groups(members: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
