@@ -57,32 +57,46 @@ class Token(NamedTuple):
     linked: int = 0
 
 
+_END_TAG = Token(CLOSE)
+
+
 def tokens_of(page: str) -> Iterator[Token]:
     """The tokens of a page. Every start tag gets its end tag, and stray end tags are dropped."""
     stack, pieces, linked, link_depth = [], [], 0, None
     for text, tag, closing, attributes in _markup(page):
         if text:
-            pieces.append(html.unescape(_OUTSIZED_REFERENCE.sub("\ufffd", text)))
+            pieces.append(_decoded(text))
             linked += 0 if link_depth is None else len(pieces[-1].strip())
         if tag == "a":
             link_depth = len(stack) if "href" in attributes.lower() else None
         elif tag == "br":
             pieces.append(" ")
         elif tag in _BLOCKS or tag in ("hr", None):
-            if block := " ".join("".join(pieces).split()):
+            if pieces and (block := _spaced("".join(pieces))):
                 yield Token(TEXT, block, min(linked, len(block)))
             pieces, linked = [], 0
             depth = _depth_after(stack, tag, closing)
-            yield from [Token(CLOSE)] * (min(len(stack), _DEEPEST) - min(depth, _DEEPEST))
+            while len(stack) > depth:
+                if len(stack) <= _DEEPEST:
+                    yield _END_TAG
+                stack.pop()
             if link_depth is not None and depth < link_depth:
                 link_depth = None
-            del stack[depth:]
             if tag in _BLOCKS and not closing:
                 stack.append(tag)
                 if len(stack) <= _DEEPEST:
                     yield Token(OPEN, _label(tag, attributes))
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OUTSIZED_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
+def _spaced(text: str) -> str:
+    """The text trimmed, with one space for any white space; most texts have no other."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _markup(page: str) -> Iterator[tuple[str, str | None, bool, str]]:
     """Each tag with the text before it; the end of the page is the tag None."""
     place, never_closed = 0, set()

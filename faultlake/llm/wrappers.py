@@ -36,8 +36,13 @@ class Fill(NamedTuple):
 
     def plus(self, other: "Fill") -> "Fill":
         """The fill of both together."""
-        sums = (mine + theirs for mine, theirs in zip(self[:3], other[:3], strict=True))
-        return Fill(*sums, min(self.lowest, other.lowest), max(self.highest, other.highest))
+        return Fill(
+            self.texts + other.texts,
+            self.chars + other.chars,
+            self.linked + other.linked,
+            min(self.lowest, other.lowest),
+            max(self.highest, other.highest),
+        )
 
 
 class Term(NamedTuple):
@@ -133,6 +138,8 @@ def without_rarest(wrapper: Term, most_terms: int) -> Term:
 
 def _fold_squares(terms: Sequence[Term]) -> tuple[Term, ...]:
     """Siblings with each stretch that says the same again and again as one repeated term."""
+    if len(terms) < 2:
+        return tuple(terms)
     labels, folded, at = _labels(terms), [], 0
     while at < len(terms):
         term, end = terms[at], at + 1
@@ -159,7 +166,8 @@ def _repetition(terms: Sequence[Term], width: int) -> Term:
 
 def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> tuple[Term, ...]:
     """Match terms that start alike, then those with one label, and resolve what is left over."""
-    if _openings(ours) == _openings(theirs):
+    are_slots = len(ours) == len(theirs) == 1 and ours[0].label == theirs[0].label == SLOT
+    if are_slots or not (ours or theirs) or _openings(ours) == _openings(theirs):
         return tuple(map(generalise, ours, theirs))
     ours, theirs = _with_groups_of(theirs, ours), _with_groups_of(ours, theirs)
     aligned = []
