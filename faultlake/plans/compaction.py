@@ -25,5 +25,6 @@ def compact_readings(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES)
     )
     for name, counts in (("files_before", before), ("files_after", table.file_counts())):
         entries = (F.lit(part) for value, (files, _) in counts.items() for part in (value, files))
-        months = months.withColumn(name, F.create_map(*entries)[F.col("folder")].cast("bigint"))
+        by_folder = F.create_map(*entries).cast("map<string, bigint>")
+        months = months.withColumn(name, by_folder[F.col("folder")])
     return months.drop("folder")
