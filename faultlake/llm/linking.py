@@ -140,7 +140,10 @@ def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.pmod(F.xxhash64("item"), columns).alias("column"),
         member.alias("other"),
     )
-    met = outsiders.join(growing(everyone), ["bucket", "row", "column"]).where(
+    # Tiles have the right size already, so adaptive execution should neither merge nor split them.
+    tile, width = ["bucket", "row", "column"], shuffle_width(members)
+    outsiders, everyone = (side.repartition(width, *tile) for side in (outsiders, everyone))
+    met = outsiders.join(growing(everyone), tile).where(
         (F.col("other.inside") | (F.col("one.group") < F.col("other.group")))
         & similarity.plausible(F.col("one.trait"), F.col("other.trait"), F.col("bucket"))
     )
