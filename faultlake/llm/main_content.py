@@ -1,10 +1,11 @@
 """Choosing the slots of a wrapper that hold a page's article.
 
 A slot weighs what it holds on the host's average page, not counting links and text that never
-changes. The article is the element in which that weight gathers.
+changes. The article is the innermost element that holds all of the changing prose.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 from faultlake.llm.html_tokens import HEADINGS, tokens_of
 from faultlake.llm.wrappers import GROUP, SLOT, Term, expression_of, generalise, terms_in
@@ -23,8 +24,11 @@ _PROSE = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", GROUP
 _CONTENT = frozenset("article blockquote caption dd dt figcaption p pre td th".split())
 # A text belongs to the template once a slot has held nothing else this many times.
 _TEMPLATE_SIGHTINGS = 3
-# The share of an element's weight that leads on into one child, and into one with the headline.
-_MAIN_SHARE, _HEADLINE_SHARE = 0.6, 0.2
+# A heading of these words alone announces a discussion, whatever number stands beside them.
+_DISCUSSION = frozenset({"comments", "replies"})
+# What a fixed heading may say besides the name of the furniture that it announces.
+_FILLERS = frozenset("a articles leave links our posts reader stories this to your".split())
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def main_text(page: str, wrapper: Term) -> str:
@@ -38,7 +42,7 @@ def main_text(page: str, wrapper: Term) -> str:
     body = body and _without_furniture(body, _weight(body))
     if not body:
         return ""
-    article = _article(body)
+    article = _article(body, texts)
     blocks = _blocks(article, parent=article, varies=_weight(article) > 0)
     return "\n\n".join(texts[number] for number in sorted(blocks))
 
@@ -55,6 +59,10 @@ def _is_template(slot: Term) -> bool:
     return slot.fill.texts >= _TEMPLATE_SIGHTINGS and slot.fill.lowest == slot.fill.highest
 
 
+def _is_links(slot: Term) -> bool:
+    return 10 * slot.fill.linked > 8 * slot.fill.chars
+
+
 def _weight(term: Term) -> float:
     """The changing, unlinked characters in one occurrence of a term."""
     slots = (part for part in terms_in(term) if part.fill and not _is_template(part))
@@ -89,23 +97,46 @@ def _wraps_article(term: Term, page_weight: float) -> bool:
     return _holds(term, "main") or (_holds(term, "h1") and 2 * _weight(term) > page_weight)
 
 
-def _article(term: Term) -> Term:
-    """Go down to an ``article`` element, or else while one child has most of the weight."""
+def _article(term: Term, texts: Sequence[str]) -> Term:
+    """Go down to an ``article`` element, or else as far as no changing prose is left behind."""
     if _tag(term) == "article":
         return term
     marked = [child for child in term.children if _holds(child, "article", "main")]
     if marked:
-        return _article(max(marked, key=lambda child: (_holds(child, "h1"), _weight(child))))
+        return _article(max(marked, key=lambda child: (_holds(child, "h1"), _weight(child))), texts)
     if any(_tag(child) == "h1" and _weight(child) for child in term.children):
         return term
-    whole = sum(_weight(child) * child.seen for child in term.children)
-    containers = [child for child in term.children if _tag(child) not in _PROSE]
-    titled = [child for child in containers if _holds(child, "h1") and len(child.children) > 1]
-    for candidates, share in ((titled, _HEADLINE_SHARE), (containers, _MAIN_SHARE)):
-        for child in candidates:
-            if _weight(child) * child.seen > share * whole:
-                return _article(child)
-    return term
+    prose = [
+        at
+        for at, child in enumerate(term.children)
+        if _has_prose(child) and not _is_headed_as_furniture(child, texts)
+    ]
+    if not prose:
+        return term
+    first, last = prose[0], prose[-1]
+    if first == last and _tag(term.children[first]) not in _PROSE:
+        return _article(term.children[first], texts)
+    parts = enumerate(term.children)
+    kept = (child for at, child in parts if first <= at <= last or _tag(child) in _PROSE)
+    return term._replace(children=tuple(kept))
+
+
+def _has_prose(term: Term) -> bool:
+    return any(part.fill and not (_is_template(part) or _is_links(part)) for part in terms_in(term))
+
+
+def _is_headed_as_furniture(term: Term, texts: Sequence[str]) -> bool:
+    """Whether a container opens with a heading like "3 comments", or a fixed "Related posts"."""
+    if _tag(term) in _PROSE or term.repeated or _holds(term, "h1"):
+        return False
+    while term.children[0].children:
+        term = term.children[0]
+    slot = term.children[0]
+    if _tag(term) not in HEADINGS:
+        return False
+    words = {word for number in slot.blocks for word in _WORD.findall(texts[number].lower())}
+    names = words - _FILLERS
+    return bool(names) and names <= (_FURNITURE if _is_template(slot) else _DISCUSSION)
 
 
 def _blocks(term: Term, parent: Term, varies: bool) -> Iterator[int]:
@@ -115,6 +146,5 @@ def _blocks(term: Term, parent: Term, varies: bool) -> Iterator[int]:
             yield from _blocks(child, term, varies)
         return
     is_notice = varies and _is_template(term)
-    is_links = 10 * term.fill.linked > 8 * term.fill.chars
-    if parent.label in _CONTENT or _tag(parent) in HEADINGS or not (is_notice or is_links):
+    if parent.label in _CONTENT or _tag(parent) in HEADINGS or not (is_notice or _is_links(term)):
         yield from term.blocks

@@ -118,6 +118,27 @@ def test_it_takes_the_wrapper_to_know_a_long_notice_from_the_article():
     assert main_text(page, wrapper_of(*(other[2] for other in built[1:]))) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h1>{}</h1><p>{}</section><section><p>{}</section><section><p>{}</main>",
+        "<div><h1>{}</h1><p>{}</div><div><p>{}<p>{}</div>",
+        '<div class="top"><h2>{}</h2></div><div class="text"><p>{}<p>{}<p>{}</div>',
+    ],
+    ids=["sections", "lead and body", "no h1"],
+)
+def test_an_article_in_several_containers_is_whole(layout):
+    # Made-up pages, with a menu before the article, and replies and a fixed notice after it.
+    articles = [[f"Story {at}", *(prose(3 * at + part) for part in range(3))] for at in range(5)]
+    pages = [
+        f'<div><a href="/">{prose(50 + at, 9)}</a></div>{layout.format(*blocks)}'
+        f"<div><h3>{at} replies</h3><p>{prose(60 + at)}</div><div><p>{prose(99)}</div>"
+        for at, blocks in enumerate(articles)
+    ]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper).split("\n\n") for page in pages] == articles
+
+
 def test_wrappers_do_not_depend_on_the_partitioning(spark):
     pages = frame_of(spark, [page[:3] for page in built_pages()], PAGES)
     assert rows_of(infer_wrappers(pages)) == rows_of(infer_wrappers(pages.repartition(7)))
