@@ -2,12 +2,16 @@
 
 Equal lines are folded into one item. Each item gets a SimHash of its words (Charikar, 2002), cut
 into blocks. Two fingerprints that differ in few bits must agree in some choice of blocks (Manku et
-al., 2007), so every choice is a bucket. Items that share a bucket are linked if their edit
-similarity is high enough, and of each connected group the first occurrence stays.
+al., 2007), so every choice is a bucket. That alone brings only the closest copies together, so each
+item also gets min-hashes of its n-grams (Broder, 1997), and every band of those is a bucket too.
+Items that share a bucket are linked if their edit similarity is high enough, and of each connected
+group the first occurrence stays.
 """
 
+import random
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +25,8 @@ from faultlake.llm.corpus import (
     stored,
     with_findings,
 )
-from faultlake.llm.linking import linked_groups, shared_buckets
-from faultlake.operators.sizing import spread
+from faultlake.llm.linking import linked_groups, shared_buckets, with_values
+from faultlake.operators.sizing import shuffle_width, spread
 from faultlake.storage.scratch import distilled
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
@@ -36,15 +40,26 @@ _LANES, _LANE_BITS = 3, 21
 _BITS = _LANES * _LANE_BITS
 # Characters that stand for whole words, so that Spark's edit distance can count word edits.
 _WORD_SIGNS = "".join(map(chr, range(0x4E00, 0x4E00 + 2**12)))
+# The bytes in an n-gram, for lines from each length on. Short n-grams survive more edits, but long
+# lines share too many of them by chance.
+_GRAM_BYTES = {0: 2, 25: 4, 60: 5, 150: 7}
+# Min-hashes are taken in parts, because one wide aggregate is slower than several narrow ones.
+_PARTS, _PART_HASHES, _BAND_ROWS = 4, 24, 3
+# A sketch has this many bits of each min-hash; one number holds the same bit of a whole part.
+_SKETCH_BITS = 4
+# Unrelated lines that share a band agree in about 10 places of their sketches. Those with half of
+# their n-grams in common agree in about 36.
+_FEWEST_AGREEMENTS = 22
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two lines are linked: they agree in ``key_blocks`` of ``blocks``, and are similar.
+    """When two lines are linked: they share a bucket, and have at least this ``similarity``.
 
-    Fingerprints up to ``blocks - key_blocks`` bits apart always meet, and many further apart do.
-    Similarity is 1 minus the edit distance over the longer length. Unrelated lines meet by chance
-    once there are about 2 ** (54 * key_blocks / blocks) of them; beyond that, take more of both.
+    Similarity is 1 minus the edit distance over the longer length. Lines share a bucket if their
+    fingerprints agree in ``key_blocks`` of ``blocks``, or their min-hashes in one band. For n-grams
+    of Jaccard similarity J, a band agrees with probability 1 - (1 - J ** 3) ** 32: 99% at 0.5, but
+    only 58% at 0.3, which single letters changed all over a long line can bring about.
     """
 
     similarity: float = 0.8
@@ -58,7 +73,7 @@ def remove_fuzzy_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     ``removed_lines`` has the numbers, from 0, of the lines that went, and ``n_removed_lines``
     counts them; these replace any columns of the same name. Lines are compared in lower case, with
     one space for whatever lies between their letters and digits. Those without a letter or digit
-    always stay, and those without a word of four bytes match only their equals.
+    always stay.
 
     Every row is returned. Null and empty texts stay as they are, and long lines are read whole.
     Null ids come last, and rows equal in id and text are one document, not repeats of each other.
@@ -99,6 +114,52 @@ def buckets(matching: LineMatching) -> Column:
     return F.array(*(F.expr(f"xxhash64({mask}L, fingerprint & {mask}L)") for mask in masks))
 
 
+def _min_hashes(lines: DataFrame, similarity: float) -> DataFrame:
+    """Each ``item`` with its ``length``, and ``bands`` and ``sketch`` by ``gram`` and ``part``.
+
+    Two lines meet at the gram size of the longer, so a line also takes those of longer partners.
+    """
+    length, sizes = F.col("length"), []
+    for shortest, end in pairwise([*_GRAM_BYTES, 2**31]):
+        in_reach = (length >= int(shortest * similarity)) & (length < end)
+        sizes.append(F.when(in_reach, _GRAM_BYTES[shortest]))
+    padded = F.concat(F.lit(" "), "line", F.lit(" ")).cast("binary")
+    sized = lines.select("item", F.length("line").alias("length"), padded.alias("bytes"))
+    sized = sized.withColumn("gram", F.explode(F.array(*sizes))).where("gram IS NOT NULL")
+    sized = sized.withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+    starts = F.expr("explode(sequence(1, greatest(length(bytes) - gram + 1, 1)))")
+    hashed = sized.withColumn("start", starts).withColumn(
+        "hash", F.expr("bigint(hash(substring(bytes, start, gram), part))")
+    )
+    names, chance = [f"least_{at}" for at in range(_PART_HASHES)], random.Random(0)
+    minima = (f"min((hash * {chance.getrandbits(31) | 1}) & {2**32 - 1}) {name}" for name in names)
+    least = hashed.groupBy("item", "length", "gram", "part").agg(*map(F.expr, minima))
+    bands = ", ".join(
+        f"xxhash64(gram, part, {at}, {', '.join(names[at : at + _BAND_ROWS])})"
+        for at in range(0, _PART_HASHES, _BAND_ROWS)
+    )
+    sketch = ", ".join(
+        " | ".join(
+            f"shiftleft(shiftright({name}, {bit}) & 1, {at})" for at, name in enumerate(names)
+        )
+        for bit in range(_SKETCH_BITS)
+    )
+    return least.selectExpr(
+        "item", "length", "gram", "part", f"array({bands}) AS bands", f"array({sketch}) AS sketch"
+    )
+
+
+def _agreements(one: Column, other: Column, gram: Column) -> Column:
+    """The number of min-hashes in which the sketches of two lines agree at a gram size."""
+    agreeing = F.lit(_PARTS * _PART_HASHES)
+    for part in range(_PARTS):
+        key, differing = gram * _PARTS + part, F.lit(0)
+        for bit in range(_SKETCH_BITS):
+            differing = differing.bitwiseOR(one[key][bit].bitwiseXOR(other[key][bit]))
+        agreeing -= F.bit_count(differing)
+    return agreeing
+
+
 def _later_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each document, the numbers of its lines that are not the first of their group."""
     occurrences = stored(_occurrences(docs))
@@ -106,10 +167,25 @@ def _later_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         occurrences.groupBy(*_DIGEST).agg(F.min("row").alias("item"), F.count("*").alias("copies"))
     )
     lines = occurrences.select(F.col("row").alias("item"), "line")
+    # Dealt out by item, the lines are summed up where they are and their n-grams never move.
+    distinct = lines.repartition(shuffle_width(lines), "item")
+    distinct = distinct.join(growing(items), "item", "left_semi")
+    hashes = stored(_min_hashes(distinct, matching.similarity))
     prints = stored(fingerprints(lines).join(growing(items), "item", "left_semi"))
-    members = shared_buckets(prints.select(F.explode(buckets(matching)).alias("bucket"), "item"))
-    values = stored(lines.join(growing(members), "item", "left_semi").toDF("item", "value"))
-    groups = linked_groups(members, values, _EditSimilarity(matching.similarity))
+    keyed = [prints.withColumn("bands", buckets(matching))]
+    keyed += (hashes.where(F.col("part") == part) for part in range(_PARTS))
+    # One set of buckets at a time, so that only its shuffle is on disk.
+    bucket = F.explode("bands").alias("bucket")
+    members = reduce(DataFrame.union, (shared_buckets(k.select(bucket, "item")) for k in keyed))
+
+    sharing = growing(stored(members.select("item").distinct()))
+    texts = stored(lines.join(sharing, "item", "left_semi"))
+    entry = F.struct(F.col("gram") * _PARTS + F.col("part"), "sketch")
+    sketches = F.map_from_entries(F.collect_list(entry)).alias("sketches")
+    outline = F.struct("length", F.min("gram").alias("gram"), sketches).alias("value")
+    outlines = hashes.join(sharing, "item", "left_semi").groupBy("item", "length").agg(outline)
+    similarity = _EditSimilarity(matching.similarity, texts)
+    groups = linked_groups(members, stored(outlines.drop("length")), similarity)
 
     grouped = items.join(growing(groups), "item", "left").where("copies > 1 OR `group` IS NOT NULL")
     grouped = grouped.select(*_DIGEST, F.coalesce("group", "item").alias("group"))
@@ -171,9 +247,16 @@ def _within(one: Column, other: Column, edits: Column) -> Column:
 
 @dataclass(frozen=True)
 class _EditSimilarity:
+    """Items are screened by length and sketch, and only then is their line taken from ``texts``."""
+
     similarity: float
+    texts: DataFrame
 
     def alike(self, pairs: DataFrame) -> DataFrame:
+        close = pairs.where(self._close(*map(F.col, _SIDES))).select("source", "target")
+        return self._within_edits(with_values(stored(close), self.texts))
+
+    def _within_edits(self, pairs: DataFrame) -> DataFrame:
         """Edit distance takes quadratic time, so it gets only the words between equal ends."""
         ours, theirs, bound = F.col("one"), F.col("other"), F.col("bound")
         words = pairs.withColumns(
@@ -192,10 +275,16 @@ class _EditSimilarity:
         return cores.select("source", kept.alias("target"))
 
     def traits(self, values: DataFrame) -> DataFrame:
-        return values.select("item", F.length("value").alias("trait"))
+        return values.toDF("item", "trait")
 
     def plausible(self, one: Column, other: Column, bucket: Column) -> Column:
-        return F.abs(one - other) <= self._most_edits(one, other)
+        return self._close(one, other)
+
+    def _close(self, one: Column, other: Column) -> Column:
+        lengths, gram = (one["length"], other["length"]), F.greatest(one["gram"], other["gram"])
+        return (F.abs(lengths[0] - lengths[1]) <= self._most_edits(*lengths)) & (
+            _agreements(one["sketches"], other["sketches"], gram) >= _FEWEST_AGREEMENTS
+        )
 
     def _most_edits(self, one: Column, other: Column) -> Column:
         return (F.greatest(one, other) * (1 - self.similarity) + 1e-9).cast("int")

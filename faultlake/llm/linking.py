@@ -74,7 +74,7 @@ def linked_groups(members: DataFrame, values: DataFrame, similarity: Similarity)
         pairs_before = open_pairs
         strangers = members.where("`group` != pivot.group").select("item", "pivot.item")
         pairs = sized_for(strangers.toDF("source", "target").distinct(), size)
-        groups = _joined(groups, similarity.alike(_with_values(stored(pairs), values)))
+        groups = _joined(groups, similarity.alike(with_values(stored(pairs), values)))
         # A pivot has now met everyone in its bucket whom it could add to its group.
         waiting = members.where("item != pivot.item").select("bucket", "item")
         regrouped = waiting.join(growing(groups), "item", "left")
@@ -86,7 +86,7 @@ def linked_groups(members: DataFrame, values: DataFrame, similarity: Similarity)
     if not size:
         return groups
     pairs = stored(_screened_pairs(_with_buckets(members, buckets, size), similarity))
-    return _joined(groups, similarity.alike(_with_values(pairs, values)))
+    return _joined(groups, similarity.alike(with_values(pairs, values)))
 
 
 def _open_buckets(members: DataFrame, size: int, turn: int = 0) -> tuple[DataFrame, int, float]:
@@ -150,7 +150,7 @@ def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return met.select("one.item", "other.item").toDF("source", "target").distinct()
 
 
-def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """The pairs with both values. The items with the most partners are salted in proportion."""
     joined = pairs
     for end, far_end, name in (("source", "target", "one"), ("target", "source", "other")):

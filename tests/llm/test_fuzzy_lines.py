@@ -32,10 +32,7 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def linked(one: str, other: str) -> bool:
-    if None in (simhash(one), simhash(other)):
-        return False
-    spoilt_blocks = {bit % 6 for bit in range(63) if (simhash(one) ^ simhash(other)) >> bit & 1}
-    return len(spoilt_blocks) <= 3 and 5 * edit_distance(one, other) <= max(len(one), len(other))
+    return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
 
 def cleaned(spark, texts):
@@ -75,6 +72,22 @@ def test_most_paragraphs_with_one_other_word_are_found_and_no_unrelated_one_goes
     assert first.n_removed_lines == 0 and second.n_removed_lines >= 160
 
 
+def test_recall_is_judged_by_edit_similarity_alone(spark):
+    # The lines and their corruptions are made up for the test.
+    chance, pairs = random.Random(3), [("it is as it was", "it is as it has")]
+    for seed in range(300):
+        size = (2, 5, 9, 20, 40)[seed % 5]
+        line = plain(prose(seed, size))
+        typos = chance.sample(range(len(line)), max(len(line) // 20, 1))
+        mistyped = "".join("0" if at in typos else char for at, char in enumerate(line))
+        reworded = edited(line, *chance.sample(range(size), -(-size // 7)))
+        pairs.append((line, mistyped if seed % 2 else reworded))
+    similar = {at for at, pair in enumerate(pairs) if linked(*pair)}
+    first, second = cleaned(spark, map("\n".join, zip(*pairs, strict=True)))
+    assert first.n_removed_lines == 0 and {0} <= set(second.removed_lines) <= similar
+    assert second.n_removed_lines >= 0.99 * len(similar) > 200
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark, "line", "gone", "removed_lines")
     before, rows = docs.collect(), remove_fuzzy_lines(docs).collect()
