@@ -27,6 +27,7 @@ _SENTENCE = re.compile(
     [.!?。！？]*+ ["'”’»)]*+ \s*+""",
     re.VERBOSE | re.DOTALL,
 )
+_END_MARKS, _CLOSERS = tuple(".!?。！？"), "\"'”’»)"
 _WORD = re.compile(r"\S+")
 _RANKED_WORDS = 3
 _HASH = ["high", "low"]
@@ -42,7 +43,8 @@ class Spans:
 
     A passage that was pasted into the middle of long sentences may hold no whole span. Such
     stretches get spans of half ``passage_words`` words instead, so that no repeated passage of
-    over ``passage_words`` goes unnoticed. With None, only whole sentences are ever removed.
+    over ``passage_words`` goes unnoticed. They are told by punctuation alone, so it does not matter
+    how a passage is wrapped. With None, only whole sentences are ever removed.
     """
 
     sentences: int = 3
@@ -57,7 +59,11 @@ class Spans:
         words, bounds = list(chain.from_iterable(split)), offsets_of(list(map(len, split)))
         runs = self._sentence_runs(bounds)
         if self.passage_words and len(words) > self.passage_words:
-            runs = np.concatenate([runs, self._runs_between(runs, words)])
+            # A copy may break its lines elsewhere, so both get the spans of the unwrapped text too.
+            marked = [each.rstrip().rstrip(_CLOSERS).endswith(_END_MARKS) for each in sentences]
+            unwrapped = self._sentence_runs(bounds[[True, *marked[:-1], True]])
+            runs = np.concatenate([runs, unwrapped, self._runs_between(unwrapped, words)])
+            runs = runs[np.unique(runs @ [len(words) + 1, 1], return_index=True)[1]]
         hashes = b"".join(
             xxhash.xxh3_128_digest(" ".join(words[first:end]).encode())
             for first, end in runs.tolist()
@@ -112,9 +118,10 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     """``docs`` without the sentences that any repeat of an earlier span covers.
 
     Earlier means in an earlier document, or earlier in the same one; case and the kind of white
-    space do not count. ``text`` becomes what remains, to the character. ``removed`` lists the
-    ``start`` and ``end`` of each cut in code points of the old text, and ``n_removed_sentences``
-    and ``n_removed_chars`` sum them up; these replace any columns of the same name.
+    space do not count, except that a line break also ends a sentence. ``text`` becomes what
+    remains, to the character. ``removed`` lists the ``start`` and ``end`` of each cut in code
+    points of the old text, and ``n_removed_sentences`` and ``n_removed_chars`` sum them up; these
+    replace any columns of the same name.
 
     Every row is returned. Null and empty texts stay as they are, and long ones are read whole.
     Null ids come last, and rows equal in id and text are one document, not repeats of each other.

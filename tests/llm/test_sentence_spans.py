@@ -59,6 +59,18 @@ def test_every_passage_of_over_fifty_words_is_cut_wherever_it_was_pasted(spark):
         assert frame <= set(row.text.split()) and len(row.text.split()) <= 102 - 15
 
 
+def test_a_long_passage_is_cut_however_its_lines_are_wrapped(spark):
+    texts = []
+    for seed, widths in enumerate([(12, 60), (60, 12), (12, 7)] * 2):
+        passage = words(seed, 60) if seed < 3 else prose(seed).split()
+        for width in widths:
+            lines = (" ".join(passage[at : at + width]) for at in range(0, 60, width))
+            texts.append("\n".join(lines))
+    rows = cleaned(spark, texts)
+    assert [row.text for row in rows[::2]] == texts[::2]
+    assert all(len(row.text.split()) <= 60 - 25 for row in rows[1::2])
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark, "cuts", "removed", "first")
     before, rows = docs.collect(), remove_repeated_spans(docs).collect()
