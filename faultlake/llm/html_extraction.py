@@ -7,7 +7,7 @@ shapes alone.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.llm.arrays import portions
-from faultlake.llm.corpus import stored, text_or_empty
+from faultlake.llm.corpus import growing, stored, text_or_empty
 from faultlake.llm.html_tokens import tokens_of
 from faultlake.llm.main_content import main_text
 from faultlake.llm.wrappers import (
@@ -26,7 +26,7 @@ from faultlake.llm.wrappers import (
     from_json,
     generalise,
     to_json,
-    without_rarest,
+    without_one_offs,
 )
 from faultlake.operators.joins import lookup
 from faultlake.operators.sizing import spread
@@ -34,22 +34,25 @@ from faultlake.operators.sizing import spread
 _LANES = (4096, 64, 1)
 _PARTIAL_WRAPPERS = "host string, shape bigint, wrapper string"
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+# In a stored wrapper, a label with words from a class, id or role.
+_NAMED_LABEL = r'\["([^" ]+ [^"]+)"'
 _WRAPPERS_PER_BATCH = 256
 
 
-def infer_wrappers(pages: DataFrame, most_terms: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with its ``wrapper``, as :func:`faultlake.llm.wrappers.to_json` writes it.
 
-    A wrapper that outgrows ``most_terms`` forgets its rarest terms. No text is lost by that: the
-    parts of a page that its wrapper lacks are judged by the page alone.
+    A wrapper has every layout of its host, however large or rare. It lacks only the elements whose
+    name occurs once on the whole host, since no other page could be aligned with those.
     """
-    wrappers = _hosted(pages).select("host", "html").mapInArrow(_shapes, _PARTIAL_WRAPPERS)
+    shapes = _hosted(pages).select("host", "html").mapInArrow(_shapes, _PARTIAL_WRAPPERS)
+    wrappers = _with_own_labels(shapes).mapInArrow(_recurring, _PARTIAL_WRAPPERS)
     for lanes in _LANES:
         wrappers = (
             wrappers.withColumn("lane", F.col("shape") % lanes)
             .repartition("host", "lane")
             .sortWithinPartitions("host", "lane", "shape")
-            .mapInArrow(partial(_align_lanes, most_terms), _PARTIAL_WRAPPERS)
+            .mapInArrow(_align_lanes, _PARTIAL_WRAPPERS)
         )
     return stored(wrappers.drop("shape"))
 
@@ -89,14 +92,34 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_batch(merged)
 
 
-def _align_lanes(most_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_own_labels(shapes: DataFrame) -> DataFrame:
+    """Each expression with its ``own`` named labels, which stand nowhere else on its host."""
+    shapes = stored(shapes.withColumn("row", F.monotonically_increasing_id()))
+    label = F.explode(F.regexp_extract_all("wrapper", F.lit(_NAMED_LABEL))).alias("label")
+    uses = shapes.select("host", "row", label).groupBy("host", "label")
+    single = uses.agg(F.count("*").alias("uses"), F.min("row").alias("row")).where("uses = 1")
+    own = single.groupBy("row").agg(F.collect_list("label").alias("own"))
+    return shapes.join(growing(own), "row", "left")
+
+
+def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The expressions without their one-off elements, by which a wrapper would grow per page."""
+    for batch in batches:
+        wrappers = [
+            to_json(without_one_offs(from_json(wrapper), set(own))) if own else wrapper
+            for own, wrapper in _rows([batch], "own", "wrapper")
+        ]
+        column = pa.array(wrappers, pa.string())
+        yield batch.select(["host", "shape"]).append_column("wrapper", column)
+
+
+def _align_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One expression for each host and lane; the lane is its shape in the next step."""
     aligned = {}
     for key, rows in groupby(_rows(batches, "host", "lane", "shape", "wrapper"), itemgetter(0, 1)):
         for _, alike in groupby(rows, itemgetter(2)):
             shape = reduce(generalise, (from_json(row[3]) for row in alike))
-            grown = generalise(aligned[key], shape) if key in aligned else shape
-            aligned[key] = without_rarest(grown, most_terms)
+            aligned[key] = generalise(aligned[key], shape) if key in aligned else shape
         if len(aligned) == _WRAPPERS_PER_BATCH:
             yield _as_batch(aligned)
             aligned = {}

@@ -8,20 +8,23 @@ what filled them, which later tells an article from the template around it.
 
 import json
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
+from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
 from faultlake.llm.html_tokens import OPEN, TEXT, Token
 
 SLOT, GROUP = "#text", "#group"
 
+_ONE_OFF = "#once"
 _LONGEST_SQUARE = 4
 # Nameless containers side by side are usually the parts of a layout, unless there are this many.
 _LAYOUT_LABELS = frozenset({"div", "section", "table", "td", "tr"})
 _LAYOUT_PARTS = 8
-# Long sequences are aligned this many terms at a time, which keeps the work linear.
+# Long sequences are aligned this many shared terms at a time, which keeps the work linear.
 _LOOK_AHEAD = 128
 
 
@@ -125,15 +128,16 @@ def terms_in(term: Term) -> Iterator[Term]:
         waiting += current.children
 
 
-def without_rarest(wrapper: Term, most_terms: int) -> Term:
-    """The wrapper without its least seen terms, if it has over ``most_terms``."""
-    counts = sorted((term.seen for term in terms_in(wrapper)), reverse=True)
-
-    def pruned(term: Term) -> Term:
-        common = (child for child in term.children if child.seen > counts[most_terms])
-        return term._replace(children=tuple(map(pruned, common)))
-
-    return pruned(wrapper) if len(counts) > most_terms else wrapper
+def without_one_offs(term: Term, labels: Container[str]) -> Term:
+    """The expression without the terms that have one of these labels and were seen just once."""
+    children = []
+    for child in term.children:
+        if child.seen > 1 or child.label not in labels:
+            children.append(without_one_offs(child, labels))
+        elif not children:
+            # Terms are matched by how they open, so the next child must not move up.
+            children.append(Term(_ONE_OFF))
+    return term._replace(children=tuple(children))
 
 
 def _fold_squares(terms: Sequence[Term]) -> tuple[Term, ...]:
@@ -176,7 +180,20 @@ def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> tuple[Term, ...]:
             aligned += map(generalise, our_run, their_run)
         else:
             _resolve_mismatch(aligned, our_run or their_run)
-    return tuple(aligned)
+    return _with_moved_joined(aligned, _named_once(ours) & _named_once(theirs))
+
+
+def _named_once(terms: Sequence[Term]) -> set[str]:
+    return {label for label, uses in Counter(_labels(terms)).items() if uses == 1 and " " in label}
+
+
+def _with_moved_joined(aligned: Sequence[Term], labels: Container[str]) -> tuple[Term, ...]:
+    """One term for each of these labels, though two sides list them, as layouts, in any order."""
+    joined = {}
+    for at, term in enumerate(aligned):
+        key = term.label if term.label in labels else at
+        joined[key] = generalise(joined[key], term) if key in joined else term
+    return tuple(joined.values())
 
 
 def _runs(
@@ -186,14 +203,21 @@ def _runs(
     if not (ours and theirs and keys):
         yield from ((run, ()) for run in (ours, theirs) if run)
         return
-    for first in range(0, max(len(ours), len(theirs)), _LOOK_AHEAD):
-        left, right = ours[first : first + _LOOK_AHEAD], theirs[first : first + _LOOK_AHEAD]
+    for left, right in zip_longest(_pieces(ours, theirs), _pieces(theirs, ours), fillvalue=()):
         matcher = SequenceMatcher(None, keys[0](left), keys[0](right), autojunk=False)
         for verdict, left_start, left_end, right_start, right_end in matcher.get_opcodes():
             runs = left[left_start:left_end], right[right_start:right_end]
             yield from [runs] if verdict == "equal" else _runs(*runs, keys[1:])
 
 
+def _pieces(terms: Sequence[Term], others: Sequence[Term]) -> list[Sequence[Term]]:
+    """``terms`` in stretches. Those that ``others`` cannot match, as of other layouts, are free."""
+    labels = set(_labels(others))
+    shared = [at for at, term in enumerate(terms) if term.label in labels]
+    cuts = [0, *shared[_LOOK_AHEAD::_LOOK_AHEAD], len(terms)]
+    return [terms[start:end] for start, end in pairwise(cuts)]
+
+
 def _resolve_mismatch(aligned: list[Term], run: Sequence[Term]) -> None:
     """Add a run that only one side has: as repeats of the terms before it, or else as optional."""
     for width in range(1, min(_LONGEST_SQUARE, len(aligned), len(run)) + 1):

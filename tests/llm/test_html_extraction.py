@@ -14,8 +14,8 @@ from faultlake.llm.corpus import corpus_table
 from faultlake.llm.html_extraction import extract_main_text, infer_wrappers
 from faultlake.llm.html_tokens import tokens_of
 from faultlake.llm.main_content import main_text
-from faultlake.llm.wrappers import Term, expression_of, generalise, terms_in
-from tests.llm.support import prose
+from faultlake.llm.wrappers import Term, expression_of, from_json, generalise, terms_in
+from tests.llm.support import prose, words
 from tests.support import frame_of, rows_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -139,6 +139,24 @@ def test_an_article_in_several_containers_is_whole(layout):
     assert [main_text(page, wrapper).split("\n\n") for page in pages] == articles
 
 
+def test_large_templates_and_rare_layouts_keep_their_whole_wrapper(spark):
+    # Made-up hosts: one with a huge footer, and one with 300 layouts of three pages each.
+    footer = "<footer>" + "".join(f'<p class="{name}">{name}' for name in words(0, 600))
+    layouts = [("large", "story", footer)] + [("varied", f"x{name}", "") for name in words(1, 300)]
+    rows, expected = [], []
+    for at, (host, name, end) in enumerate(layouts * 3):
+        story = f'<div><h2 id="own-{"-".join(words(at, 2))}">Story {at}</h2><p>{prose(at)}</div>'
+        page = f'<div class="{name}">{story}<div><p>{prose(9999, 200)}</div></div>{end}'
+        rows.append((at, f"https://{host}.example/{at}", page))
+        expected.append(f"Story {at}\n\n{prose(at)}")
+    pages = frame_of(spark, rows, PAGES)
+    wrappers = infer_wrappers(pages)
+    for row in wrappers.collect():
+        labels = [term.label for term in terms_in(from_json(row.wrapper))]
+        assert len(labels) > 1000 and not any("own" in label.split() for label in labels)
+    assert [row.text for row in sorted(extract_main_text(pages, wrappers).collect())] == expected
+
+
 def test_wrappers_do_not_depend_on_the_partitioning(spark):
     pages = frame_of(spark, [page[:3] for page in built_pages()], PAGES)
     assert rows_of(infer_wrappers(pages)) == rows_of(infer_wrappers(pages.repartition(7)))
