@@ -4,8 +4,10 @@ import random
 import re
 from functools import cache
 
+import pytest
 import xxhash
 
+from faultlake.llm import fuzzy_lines, linking
 from faultlake.llm.fuzzy_lines import fingerprints, remove_fuzzy_lines
 from tests.llm.support import awkward_documents, components, documents, edited, prose
 from tests.support import frame_of
@@ -88,6 +90,57 @@ def test_recall_is_judged_by_edit_similarity_alone(spark):
     assert second.n_removed_lines >= 0.99 * len(similar) > 200
 
 
+@pytest.fixture
+def buckets_to_link(spark, monkeypatch):
+    """The sizes of the buckets that some lines bring to the linking, which is itself left out."""
+    sizes = []
+
+    def link_nothing(members, values, similarity):
+        sizes.extend(size for _, size in members.groupBy("bucket").count().collect())
+        raise InterruptedError
+
+    def of_lines(lines):
+        monkeypatch.setattr(fuzzy_lines, "linked_groups", link_nothing)
+        with pytest.raises(InterruptedError):
+            cleaned(spark, lines)
+        return sizes
+
+    return of_lines
+
+
+def test_near_copies_reach_the_linking_once_and_hopeless_lines_never(buckets_to_link, monkeypatch):
+    # Among so few lines, any bucket in the sample would count as hot and be kept whole.
+    monkeypatch.setattr(linking, "_SAMPLED_SHARE", 0.0)
+    # Made up for the test: lines with the same words and n-grams, but of very different lengths.
+    hopeless = [" ".join([prose(1, 30)] * times) for times in (2, 4, 8)]
+    assert buckets_to_link([prose(2), edited(prose(2), 5), *hopeless]) == [2]
+
+
+def test_large_buckets_reach_the_linking_whole(buckets_to_link, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_SMALL_BUCKET", 2)
+    assert buckets_to_link([" ".join([prose(1, 30)] * times) for times in (2, 4, 8)]) == [3] * 52
+
+
+def test_the_quick_bounds_enclose_the_edit_distance_and_settle_long_lines(spark):
+    # The lines and their corruptions are made up for the test.
+    chance, pairs = random.Random(5), [("", "ab"), ("ab", ""), ("ab " * 60, "ab " * 70)]
+    for seed in range(30):
+        line = plain(prose(seed, chance.randint(1, 40))).replace("e", "é").replace("q", "𠀀")
+        changed = list(line)
+        for _ in range(seed):
+            at = chance.randrange(len(line))
+            changed[at : at + chance.randint(0, 9)] = "ñx"[seed % 2] * chance.randint(0, 9)
+        pairs.append((line, "".join(changed)))
+    long = plain(prose(0, 1000))
+    settled = [(long, edited(long, *range(3, 1000, 10))), ("orat " * 1000, "rend " * 1000)]
+    frame = frame_of(spark, pairs + settled, "one string, other string")
+    bounds = fuzzy_lines._edits_by_counts, fuzzy_lines._edits_by_pieces
+    rows = frame.select("*", *(bound(frame.one, frame.other) for bound in bounds)).collect()
+    found = {row[:2]: row[2:] for row in rows}
+    assert all(found[pair][0] <= edit_distance(*pair) <= found[pair][1] for pair in pairs)
+    assert found[settled[0]][1] <= len(long) / 5 and found[settled[1]][0] == 3000
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark, "line", "gone", "removed_lines")
     before, rows = docs.collect(), remove_fuzzy_lines(docs).collect()
