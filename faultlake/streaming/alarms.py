@@ -8,7 +8,7 @@ A batch's rows are keyed by its id, so one that is replayed counts once.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlake.analytics.precursors import escalations
@@ -106,7 +106,7 @@ def chattering_sensors(
     """Keep each sensor's bursts: ``min_messages`` or more with gaps of at most a minute.
 
     The bursts that reach near a batch's rows are replaced, because a late row may have joined
-    them. The journal is read for the days that those rows and bursts span.
+    them. The minutes of other batches are recalled for the days that those rows and bursts span.
     """
     journal, bursts = warehouse.table(BURST_JOURNAL), warehouse.table(BURSTS)
     start, end = F.col("started_at"), F.col("ended_at")
@@ -121,15 +121,21 @@ def chattering_sensors(
         )
         if first_month is None:
             return
+        earlier = journal.has_data()
         journal.amend(arrived.withColumn("batch_id", F.lit(batch_id)))
+        if not earlier:
+            bursts.amend(_bursts(arrived, min_messages))
+            return
         near = snapshot(_stretches(arrived, start - reach, end + reach))
         outdated = snapshot(_reaching(bursts.read(range(first_month, _NO_LAST_MONTH)), near))
         needed, days = measured_snapshot(
             _stretches(_spans(arrived).union(_spans(outdated)), start - reach, end + reach),
             F.collect_set(F.unix_date("day")),
         )
-        runs = _runs(_reaching(journal.read(days), needed))
-        bursts.amend(_reaching(runs.where(F.col("messages") >= min_messages), near), outdated)
+        others = journal.read(days).where(F.col("batch_id") != batch_id)
+        # A minute lies within one day, so it meets one stretch at most.
+        recalled = _overlaps(others.select(*arrived.columns), needed)
+        bursts.amend(_reaching(_bursts(arrived.union(recalled), min_messages), near), outdated)
 
     return StreamJob("chattering_sensors", warehouse, _events(readings), apply)
 
@@ -162,11 +168,30 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("messages", "errors")]
 
 
-def _runs(journalled: DataFrame) -> DataFrame:
-    """Each sensor's runs of any length, from the minutes that its batches recorded."""
-    minutes = snapshot(merge_spans(journalled, ["sensor_id", "slot"], *_sums()))
-    labelled = label_sessions(minutes, ["sensor_id"], BURST_GAP)
-    return merge_spans(labelled, ["sensor_id", "session"], *_sums())
+def _bursts(minutes: DataFrame, min_messages: int) -> DataFrame:
+    """Each sensor's runs of at least ``min_messages``, from the minutes of any of its batches.
+
+    Nearly all runs are short and lie well within their day. Only the others are stored and put in
+    order across days.
+    """
+    is_burst, gap = F.col("messages") >= min_messages, span(BURST_GAP)
+    near_midnight = day_of(F.col("started_at") - gap) != day_of(F.col("ended_at") + gap)
+    pieces = snapshot(_daily_runs(minutes).where(is_burst | near_midnight))
+    labelled = label_sessions(pieces, ["sensor_id"], BURST_GAP)
+    return merge_spans(labelled, ["sensor_id", "session"], *_sums()).where(is_burst)
+
+
+def _daily_runs(minutes: DataFrame) -> DataFrame:
+    """Each sensor's runs, cut at midnight, with their first ``slot``. This takes one shuffle."""
+    key = ["sensor_id", "day"]
+    dealt = minutes.withColumn("day", day_of("started_at")).dropna(subset=key).repartition(*key)
+    so_far = Window.partitionBy(*key).orderBy("started_at", "ended_at")
+    # Several batches may have recorded the same minute, so spans can overlap.
+    last_end = F.max("ended_at").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") - last_end <= span(BURST_GAP)
+    opened = dealt.withColumn("slot", F.when(continues, None).otherwise(F.col("slot")))
+    labelled = opened.withColumn("slot", F.max("slot").over(so_far))
+    return merge_spans(labelled, [*key, "slot"], *_sums()).drop("day")
 
 
 def _spans(rows: DataFrame) -> DataFrame:
@@ -183,11 +208,16 @@ def _stretches(rows: DataFrame, since: Column, until: Column) -> DataFrame:
 
 def _reaching(spans: DataFrame, stretches: DataFrame) -> DataFrame:
     """The spans that overlap a stretch of their sensor."""
+    return _overlaps(spans, stretches).distinct()
+
+
+def _overlaps(spans: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each span once for every day on which it overlaps the stretch of its sensor."""
     daily = spans.withColumn("day", _days_spanned(F.col("started_at"), F.col("ended_at")))
     overlapping = lookup(daily, stretches, ["sensor_id", "day"]).where(
         "started_at <= until AND ended_at >= since"
     )
-    return overlapping.select(*spans.columns).distinct()
+    return overlapping.select(*spans.columns)
 
 
 def _record_and_recall(

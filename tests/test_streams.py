@@ -11,6 +11,7 @@ from faultlake.plans.medallion import run_stages
 from faultlake.quality.layers import reconcile
 from faultlake.settings import Settings
 from faultlake.statements import statement
+from faultlake.storage import scratch
 from faultlake.storage.arrivals import BATCH_BYTES_SETTING
 from faultlake.storage.catalog import EQUIPMENT, ORPHANS, READINGS, SENSORS
 from faultlake.storage.parquet import ParquetTable
@@ -158,6 +159,36 @@ def test_a_late_row_joins_two_bursts_across_the_turn_of_a_month(feed):
     assert rows_of(joined.read()) == [(1, *ends, 11, 11)]
 
 
+def test_short_pieces_and_shared_minutes_add_up_to_bursts(feed):
+    def rows(sensor, *offsets):
+        return [reading(sensor, at(TURN_OF_MONTH, seconds=offset)) for offset in offsets]
+
+    def burst(sensor, *ends):
+        return (sensor, *(at(TURN_OF_MONTH, seconds=end) for end in ends), 5, 5)
+
+    across, broken = rows(1, -180, -120, -60, 0, 60), rows(2, -121, -61, -1, 60, 120)
+    table = feed("chattering_sensors", *across, *broken, *rows(3, 600, 659))
+    assert rows_of(table.read()) == [burst(1, -180, 60)]
+    table = feed("chattering_sensors", *rows(3, 601, 602, 719))
+    assert rows_of(table.read()) == [burst(1, -180, 60), burst(3, 600, 719)]
+
+
+def test_lone_readings_are_set_aside_once_on_the_way_to_bursts(feed, monkeypatch):
+    set_aside, write = [], scratch._written
+
+    def counting_write(*arguments):
+        rows = write(*arguments)
+        set_aside.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_written", counting_write)
+    for shift in (2, 4):
+        lone = [reading(1, at(TURN_OF_MONTH, minutes=5 * step + shift)) for step in range(500)]
+        set_aside.clear()
+        assert feed("chattering_sensors", *lone).read().isEmpty()
+        assert len(lone) <= sum(set_aside) <= 1.1 * len(lone)
+
+
 def test_a_late_error_revises_an_outcome_and_leaves_other_months_alone(feed):
     warning = reading(1, at(TURN_OF_MONTH, minutes=-10), "WARNING")
     far, near = (reading(1, at(TURN_OF_MONTH, minutes=offset)) for offset in (50, 5))
