@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from faultlake.llm import fuzzy_lines, linking
+from faultlake.llm.corpus import stored
 from faultlake.llm.fuzzy_lines import fingerprints, remove_fuzzy_lines
 from tests.llm.support import awkward_documents, components, documents, edited, prose
 from tests.support import frame_of
@@ -47,6 +48,36 @@ def test_fingerprints_hold_the_majority_of_each_bit(spark):
     assert dict(found.collect()) == dict(enumerate(map(simhash, lines)))
 
 
+def test_min_hashes_are_the_least_unsigned_products_and_need_no_wider_numbers(spark):
+    line = plain(prose(0, 40))
+    lines = frame_of(spark, [(0, line)], "item bigint, line string")
+    hashes = fuzzy_lines._min_hashes(lines, 0.8)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+    grams = [(f" {line} "[at : at + 7],) for at in range(len(line) - 4)]
+    seeded = (f"hash(binary(gram), {part})" for part in range(4))
+    hashed = frame_of(spark, grams, "gram string").selectExpr(*seeded).collect()
+    chance, expected = random.Random(0), []
+    factors = [chance.getrandbits(31) | 1 for _ in range(24)]
+    for values in zip(*hashed, strict=True):
+        minima = [min(value * factor % 2**32 for value in values) for factor in factors]
+        planes = (sum((low >> bit & 1) << at for at, low in enumerate(minima)) for bit in range(4))
+        expected.append(tuple(planes))
+    assert [row[-4:] for row in hashes.sort("part").collect()] == expected
+    assert "cast(hash(" not in hashes._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_both_sides_of_the_screen_share_one_shuffle(spark):
+    texts = [plain(text) for text in (prose(2), edited(prose(2), 5), prose(3))]
+    lines = frame_of(spark, list(enumerate(texts)), "item bigint, line string")
+    sketches = stored(fuzzy_lines._sketches(fuzzy_lines._min_hashes(lines, 0.8)))
+    members = stored(lines.selectExpr("7L AS bucket", "item"))
+    hopeful = fuzzy_lines._hopeful_items(members, sketches, 0.8)
+    assert hopeful.collect() == [([0, 1],)]
+    plan = hopeful._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(bucket", plan)
+
+
 def test_removals_equal_those_of_all_pairs(either_spark):
     chance = random.Random(7)
     stock = [edited(prose(at % 6, 24), *chance.sample(range(24), at % 4)) for at in range(70)]
