@@ -6,6 +6,7 @@ from functools import cache
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from faultlake.llm import fuzzy_lines, linking
 from faultlake.llm.corpus import stored
@@ -172,6 +173,25 @@ def test_the_quick_bounds_enclose_the_edit_distance_and_settle_long_lines(spark)
     assert found[settled[0]][1] <= len(long) / 5 and found[settled[1]][0] == 3000
 
 
+def test_near_copies_are_screened_in_one_bucket_however_many_they_share(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_SAMPLED_SHARE", 0.0)
+    texts = [plain(text) for text in (prose(2), edited(prose(2), 5), prose(3))]
+    lines = frame_of(spark, list(enumerate(texts)), "item bigint, line string")
+    shared, _ = fuzzy_lines._bucketed(lines, lines.select("item"), fuzzy_lines.LineMatching())
+    members = shared.select("bucket", "item").collect()
+    assert len(members) > 20 and sorted(item for _, item in set(members)) == [0, 1]
+
+
+def test_only_small_buckets_with_equal_members_become_one(spark):
+    # Everyone shares bucket -1. Each couple shares two buckets, and a third with the next couple.
+    keyed = spark.range(60_000).toDF("item")
+    keys = F.expr("array(-1, item div 2 * 3, item div 2 * 3 + 1, item div 4 * 3 + 2, -2 - item)")
+    members = fuzzy_lines._shared(keyed, keys).distinct()
+    buckets = members.groupBy("bucket", "size").agg(F.count("*").alias("members"))
+    found = buckets.groupBy("size", "members").count().collect()
+    assert set(found) == {(None, 60_000, 1), (2, 2, 30_000), (4, 4, 15_000)}
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = awkward_documents(spark, "line", "gone", "removed_lines")
     before, rows = docs.collect(), remove_fuzzy_lines(docs).collect()
