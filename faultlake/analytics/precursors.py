stream_warning_escalation: stop joining a batch with itself

Symptom: Catching up on stored readings read about eleven rows for each reading.
Evidence: Each batch was joined with its own time bounds, which cannot exclude any of its rows, written out again, and scanned twice more to range-sort a busy sensor. On 2,998,024 readings that took 14 Parquet scans and 14 exchanges.
Fix: Only rows of other batches go through the join, also for alarm floods. The batch is matched as it is filed, per sensor and day, so only a crowded single day still needs the range sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 528 s, shuffle 3.92 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.68 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3008 -> 2244 s, shuffle 24.20 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 32.89 -> 16.28 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 671 MB; with hot keys, at 1 GB of input CPU 752 -> 503 s, shuffle 3.93 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 2.66 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,5 +1,6 @@
 """How warnings and failures follow one another."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,14 @@ def lead_times(readings: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
     return matched.toDF("id", "sensor_id", "ts_utc", "warning_id", "lead_seconds")
 
 
-def escalations(readings: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
-    """Each warning with its sensor's next error within ``horizon``, and the delay until then."""
-    matched = _nearest_within(readings, is_error(), horizon, forward=True)
+def escalations(
+    readings: DataFrame, horizon: timedelta = HOUR, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each warning with its sensor's next error within ``horizon``, and the delay until then.
+
+    The columns in ``within`` cut a sensor's readings into parts that are matched on their own.
+    """
+    matched = _nearest_within(readings, is_error(), horizon, forward=True, within=within)
     return matched.toDF("warning_id", "sensor_id", "warned_at", "error_id", "delay_seconds")
 
 
@@ -75,14 +81,19 @@ def conditions_before_episodes(bronze: Bronze, lookback: timedelta = DAY) -> Dat
 
 
 def _nearest_within(
-    readings: DataFrame, is_partner: Column, horizon: timedelta, forward: bool
+    readings: DataFrame,
+    is_partner: Column,
+    horizon: timedelta,
+    forward: bool,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The messages of one level, with the id of and the seconds to the nearest of the other."""
+    key = ["sensor_id", *within]
     events = readings.where(has_known_level()).select(
-        "id", "sensor_id", "ts_utc", is_partner.alias("is_partner")
+        "id", *key, "ts_utc", is_partner.alias("is_partner")
     )
     matched = nearest_offers(
-        events, ["sensor_id"], "ts_utc", F.col("is_partner"), forward=forward, strict=True
+        events, key, "ts_utc", F.col("is_partner"), forward=forward, strict=True
     )
     gap = F.abs(elapsed("ts_utc", "nearest.ts_utc"))
     close = gap <= horizon.total_seconds()

@@ -147,9 +147,13 @@ def warning_escalations(
     journal, outcomes = warehouse.table(ESCALATION_JOURNAL), warehouse.table(ESCALATIONS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        earlier = journal.has_data()
         recalled = _record_and_recall(journal, batch_id, batch, "sensor_id", horizon)
         relevant = recalled.where(is_error() | _is_affected(F.col("ts_utc")))
-        outcomes.amend(escalations(snapshot(relevant.select(batch.columns)), horizon))
+        daily = relevant.select(*batch.columns, "filed_in")
+        # With nothing to recall, these rows are only a filter on the snapshot of the batch.
+        daily = snapshot(daily) if earlier else daily
+        outcomes.amend(escalations(daily, horizon, within=["filed_in"]))
 
     events = _events(readings.where(has_known_level()), "id")
     return StreamJob("warning_escalations", warehouse, events, apply)
@@ -226,7 +230,8 @@ def _record_and_recall(
     """Record a batch, and return the journal rows needed to redo the results it affects.
 
     A result depends on its key's rows from its own time to ``reach`` later. A row just after
-    midnight is filed in both days, so each day's folder is complete in itself.
+    midnight is filed in both days, so each day's folder is complete in itself. The batch's own
+    rows are all needed, so only those of other batches are joined with the times that it affects.
     """
     time = F.col("ts_utc")
     filed, days = measured_snapshot(
@@ -236,12 +241,15 @@ def _record_and_recall(
     )
     arrived = filed.groupBy(key, "filed_in")
     affected = arrived.agg((F.min(time) - span(reach)).alias("since"), F.max(time).alias("until"))
-    earlier = journal.has_data()
-    journal.amend(filed.withColumn("batch_id", F.lit(batch_id)))
-    history = lookup(
-        journal.read(days) if earlier else filed, snapshot(affected), [key, "filed_in"]
-    )
-    return history.where(time.between(F.col("since"), F.col("until") + span(reach)))
+    earlier, history = journal.has_data(), filed.withColumn("batch_id", F.lit(batch_id))
+    journal.amend(history)
+    if earlier:
+        history, affected = journal.read(days), snapshot(affected)
+    is_own = F.col("batch_id") == batch_id
+    own = history.where(is_own & F.isnotnull(key))
+    others = lookup(history.where(~is_own), affected, [key, "filed_in"])
+    near = others.where(time.between(F.col("since"), F.col("until") + span(reach)))
+    return own.withColumns({"since": time - span(reach), "until": time}).unionByName(near)
 
 
 def _is_affected(result_time: Column) -> Column:

@@ -7,14 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faultlake.operators.series import BLOCK_ROWS_SETTING
 from faultlake.plans.medallion import run_stages
 from faultlake.quality.layers import reconcile
+from faultlake.session import overridden
 from faultlake.settings import Settings
 from faultlake.statements import statement
 from faultlake.storage import scratch
 from faultlake.storage.arrivals import BATCH_BYTES_SETTING
 from faultlake.storage.catalog import EQUIPMENT, ORPHANS, READINGS, SENSORS
 from faultlake.storage.parquet import ParquetTable
+from faultlake.streaming import alarms
 from faultlake.streaming.jobs import STREAMS
 from faultlake.streaming.layers import INGESTED_BATCHES, REFUSED_LIVE_LINES
 from faultlake.streaming.monitors import LATE_LINES
@@ -200,6 +203,66 @@ def test_a_late_error_revises_an_outcome_and_leaves_other_months_alone(feed):
     assert january and files_in(f"{table.path}/month=202401") == january
 
 
+def test_the_backlog_of_a_busy_sensor_is_set_aside_once(spark, feed, monkeypatch):
+    set_aside, write = [], scratch._written
+
+    def counting_write(*arguments):
+        rows = write(*arguments)
+        set_aside.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_written", counting_write)
+    backlog = [
+        reading(1, at(TURN_OF_MONTH, days=day, hours=hour), level)
+        for day in range(10)
+        for hour, level in ((8, "WARNING"), (9, "ERROR"))
+    ]
+    with overridden(spark, {BLOCK_ROWS_SETTING: "7"}):
+        table = feed("warning_escalation", *backlog)
+    assert rows_of(table.read().select("delay_seconds")) == [(3600.0,)] * 10
+    assert sum(set_aside) == len(backlog)
+
+
+def test_only_the_rows_of_other_batches_are_looked_up(feed, monkeypatch):
+    looked_up, lookup = [], alarms.lookup
+
+    def counting_lookup(facts, *rest):
+        looked_up.append(facts.count())
+        return lookup(facts, *rest)
+
+    monkeypatch.setattr(alarms, "lookup", counting_lookup)
+    for minutes in ([0, 1], [2, 3, 4]):
+        times = (at(TURN_OF_MONTH, hours=8, minutes=minute) for minute in minutes)
+        feed("warning_escalation", *(reading(1, time, "WARNING") for time in times))
+    assert looked_up == [0, 2]
+
+
+def test_escalations_of_unfilled_and_repeated_readings(either_spark, tmp_path):
+    def outcomes():
+        job = STREAMS["warning_escalation"].job(either_spark, settings)
+        job.catch_up()
+        table = job.warehouse.table(alarms.ESCALATIONS).read()
+        return table.select("warning_id", "error_id", "delay_seconds").collect()
+
+    def row(name, level, sensor, minutes):
+        time = None if minutes is None else at(TURN_OF_MONTH, minutes=minutes)
+        return (name, level, sensor, 1.0, 1.0, time)
+
+    # The gaps and repeats are made up for the test; a load would refuse them.
+    unfilled = [
+        row("no sensor", "WARNING", None, -5),
+        row("no sensor either", "ERROR", None, -4),
+        row("no time", "WARNING", 1, None),
+        row("no level", None, 1, -1),
+    ]
+    first = [row("w", "WARNING", 1, -5), row("e", "ERROR", 1, 5)] * 4
+    first += [row(None, "WARNING", 2, 600), *unfilled]
+    settings = Settings.temporary(either_spark, make_data_dir(tmp_path, bronze_readings=first))
+    assert_same_rows(outcomes(), [("w", "e", 600.0)] * 4 + [(None, None, None)])
+    add_rows(tmp_path, "bronze_readings", [row("v", "WARNING", 1, -2)] * 2 + unfilled)
+    assert_same_rows(outcomes(), [("w", "e", 600.0), ("v", "e", 420.0), (None, None, None)])
+
+
 @pytest.mark.parametrize(
     "name", ["warning_escalation", "alarm_floods", "chattering_sensors", "sensor_status"]
 )
