medallion_restart: cut repeated reads in the bronze and silver loads

Symptom: A run that stopped and was started again read about ten rows for each row of input.
Evidence: With a filled quarantine, refused rows were worked out once to write them and again to count them. Unusable and losing records took a scan each. Silver opened every bronze split to see whether there was a row, then read all loaded warnings twice to get at the errors.
Fix: Refused rows are worked out once, in one scan. Large appends of readings give errors files of their own, so silver skips most loaded warnings, and the test for an empty bronze stops at the first row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 1369 s, shuffle 5.57 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 7.19 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7689 -> 5758 s, shuffle 39.67 -> 39.40 GB, spill 0.00 -> 0.00 GB, read 44.17 -> 41.12 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1399 -> 1450 s, shuffle 5.53 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 7.19 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -169,9 +169,10 @@ def _prepare_records(records: DataFrame, table: Table) -> tuple[Load, DataFrame]
     usable = records.where(is_ok()).drop("status")
     load = prepare_insert(table, usable, ["landed_at", "file_id", *columns])
     winners = load.rows.select(*key, F.struct(*columns).alias("winner"))
-    losers = lookup(usable, winners, key).where(F.struct(*columns) != F.col("winner"))
-    losers = losers.drop("winner").withColumn("reason", F.lit(LOSING_CONFLICT))
-    return load, _unusable(records).unionByName(losers)
+    loses = is_ok() & (F.struct(*columns) != F.col("winner"))
+    status = F.when(loses, LOSING_CONFLICT).otherwise(F.col("status"))
+    judged = lookup(records, winners, key, "left").withColumn("status", status)
+    return load, _unusable(judged.drop("winner"))
 
 
 def _log_ledgers(warehouse: Warehouse) -> list[Table]:

@@ -29,7 +29,8 @@ def load_silver(warehouse: Warehouse, strict: bool = False) -> Load:
     With ``strict`` they also stop the load.
     """
     bronze, silver, quarantine = warehouse.bronze(), warehouse.silver, warehouse.table(ORPHANS)
-    if bronze.readings.isEmpty():
+    # Unlike isEmpty, this stops at the first row instead of starting a task on every split.
+    if not bronze.readings.select("id").take(1):
         log.info("%s: skipped, bronze is empty", SILVER.name)
         return Load(silver, bronze.failures(), 0)
     if silver.has_data():

@@ -20,7 +20,7 @@ READINGS = Definition(
     " ts_utc timestamp_ntz",
     key=("id",),
     domains={"type_msg": LEVELS},
-    layout=by_id_month(),
+    layout=by_id_month(split_by=("type_msg",)),
 )
 SILVER = Definition(
     "silver.equipment_failure_sensors",

@@ -23,7 +23,8 @@ class Layout:
     """A partition column and the SQL that works it out. A key must always give the same value.
 
     ``buckets`` fills the template of a hash layout. ``prefix_of`` names a text column that always
-    starts with its row's value.
+    starts with its row's value. A large write also deals rows by the ``split_by`` columns, so that
+    their values mostly get files of their own, which a filter on them can skip.
     """
 
     column: str
@@ -31,6 +32,7 @@ class Layout:
     template: str
     buckets: int | None = None
     prefix_of: str | None = None
+    split_by: tuple[str, ...] = ()
 
     @property
     def expression(self) -> str:
@@ -48,9 +50,10 @@ def by_day(day: str) -> Layout:
     return Layout("day", "int", f"unix_date({day})")
 
 
-def by_id_month() -> Layout:
+def by_id_month(split_by: tuple[str, ...] = ()) -> Layout:
     """One folder per month that message ids start with, like ``month=2024-03``."""
-    return Layout("month", "string", "substring_index(id, '-', 2)", prefix_of="id")
+    month = "substring_index(id, '-', 2)"
+    return Layout("month", "string", month, prefix_of="id", split_by=split_by)
 
 
 def by_hash(column: str) -> Layout:

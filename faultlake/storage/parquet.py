@@ -20,7 +20,7 @@ from faultlake.operators.ranking import first_per_key
 from faultlake.storage.arrivals import arriving_files
 from faultlake.storage.definition import ConstraintError, Definition
 from faultlake.storage.folders import Folder
-from faultlake.storage.scratch import snapshot
+from faultlake.storage.scratch import counted_snapshot, snapshot
 
 BUCKETS_SETTING = "spark.faultlake.buckets"
 AMENDMENTS_SETTING = "spark.faultlake.amendments"
@@ -88,10 +88,11 @@ class ParquetTable:
         """Add those ``rows`` that equal no stored row, so a rerun adds nothing; count them all."""
         if not self.has_data():
             return self.append(rows)
+        rows, row_count = counted_snapshot(rows.select(self.definition.columns))
         offered, stored = rows.alias("offered"), self.read_near(rows).distinct().alias("stored")
         equal = [F.expr(f"offered.{name} <=> stored.{name}") for name in self.definition.columns]
         self.append(offered.join(stored, equal, "left_anti"))
-        return rows.count()
+        return row_count
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content. The old rows stay until all new ones are computed."""
@@ -263,7 +264,7 @@ class ParquetTable:
         rows, layout = self._with_partition(self.definition.conform(rows)), self.definition.layout
         if layout:
             # Unlike repartition, rebalance splits a crowded folder over many tasks.
-            rows = rows.hint("rebalance", layout.column)
+            rows = rows.hint("rebalance", layout.column, *layout.split_by)
         if layout and layout.buckets:
             self._folder(f"_layout/buckets={layout.buckets}").make()
         written = Observation()

@@ -12,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultlake.sources.dataset import SCHEMAS, table_path
 
@@ -73,6 +75,17 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read, in all passes together."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        reads.add(1)
+        return True
+
+    return frame.where(F.udf(count_row, "boolean").asNondeterministic()()), reads
+
+
 def add_rows(data_dir: Path | str, name: str, rows: Sequence[tuple]) -> None:
     """Add one Parquet file to a table of a data folder."""
     folder = Path(table_path(str(data_dir), name))

@@ -22,9 +22,20 @@ from faultlake.storage import catalog
 from faultlake.storage.database import Database
 from faultlake.storage.definition import ConstraintError
 from faultlake.warehouse import Warehouse
-from tests.support import at, deliver, files_in, frame_of, log_line, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    files_in,
+    frame_of,
+    log_line,
+    make_data_dir,
+    rows_of,
+    sensor_map,
+)
 
 JANUARY, FEBRUARY = at("2025-01-05 10:00"), at("2025-02-05 10:00")
+LOG_NAME = "equipment_failure_sensors.txt"
 GOLD_ROWS = [
     (1, "Pump", "GAS", 3, 2.0, 10, 2, 1, 1),
     (1, "Pump", "GAS", 3, 2.0, 11, 1, 2, 2),
@@ -133,6 +144,32 @@ def test_a_log_is_read_again_only_if_it_lands_anew(deliveries, loaded):
         load_logs(Deliveries(landed_anew, unreadable), loaded)
 
 
+def test_unfilled_and_repeated_input_is_judged_alike_by_every_run(either_spark, tmp_path):
+    # The gaps and repeats are made up for the test.
+    mapped = sensor_map((1, 10), (1, 10), (2, 10), (2, 10), ("", 10), (3, ""))
+    files = [
+        (1, "site", "equipment_sensors.csv", JANUARY, mapped),
+        (2, "blank", "equipment_sensors.csv", JANUARY, None),
+        (3, "site", LOG_NAME, None, None),
+        (3, "crowded", LOG_NAME, JANUARY, None),
+        (4, "crowded", f"old_{LOG_NAME}", JANUARY, None),
+        (5, None, LOG_NAME, JANUARY, None),
+        (None, "nameless", LOG_NAME, JANUARY, None),
+    ]
+    logged = [(log, JANUARY, log_line(log, JANUARY)) for log in (3, 3, 4, 5, 6)]
+    logged += [(3, JANUARY, None)] * 2
+    data_dir = make_data_dir(tmp_path, landing_files=files, log_lines=logged)
+    landed, warehouse = Deliveries.open(either_spark, data_dir), Warehouse.temporary(either_spark)
+    for counts in ([(1, 5), (2, 2)], [(0, 3), (0, 2)]):
+        loads = run_stages(landed, warehouse, ["sensor_maps", "logs"]).values()
+        assert [(load.row_count, load.quarantined) for load in loads] == counts
+    assert rows_of(warehouse.readings.read().select("sensor_id")) == [(3,), (5,)]
+    assert rows_of(warehouse.table(catalog.REFUSED_LINES).read()) == [(3, None, "blank")] * 2
+    refused = [(1, 10, 2, "losing_conflict")] * 2 + [(2, None, None, "bad_file")]
+    refused += [(1, 10, None, "incomplete"), (1, None, 3, "incomplete")]
+    assert_same_rows(warehouse.table(catalog.REFUSED_SENSORS).read().collect(), refused)
+
+
 def test_a_run_that_dies_in_the_middle_of_an_append_is_finished_by_the_next(
     deliveries, first_run, warehouse, monkeypatch
 ):

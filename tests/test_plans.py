@@ -8,9 +8,10 @@ from faultlake.plans import bronze_loads, gold
 from faultlake.registry import QUERIES
 from faultlake.sources.bronze import Bronze
 from faultlake.sources.dataset import REPORT_DATE
+from faultlake.storage.catalog import SENSORS
 from faultlake.storage.definition import Definition
 from faultlake.warehouse import Warehouse
-from tests.support import at, frame_of, log_line, plan_of
+from tests.support import at, frame_of, log_line, metered, plan_of
 
 
 def scans_of(frame, table):
@@ -58,6 +59,17 @@ def test_a_log_load_pushes_its_ids_into_the_scan_and_checks_without_a_shuffle(
         assert pushed in scans[0]
 
 
+def test_unusable_and_losing_records_are_found_in_one_pass(spark, warehouse):
+    landed = at("2025-01-05")
+    rows = [(1, landed, 10, 1, "ok"), (2, landed, 10, 2, "ok"), (2, landed, 11, None, "incomplete")]
+    ddl = f"file_id bigint, landed_at timestamp_ntz, {SENSORS.ddl}, status string"
+    records, reads = metered(frame_of(spark, rows, ddl))
+    _, refused = bronze_loads._prepare_records(records, warehouse.sensors)
+    reads.value = 0
+    assert sorted(row.reason for row in refused.collect()) == ["incomplete", "losing_conflict"]
+    assert reads.value == len(rows)
+
+
 def test_time_bounds_reach_the_scan_without_a_cast(spark, sample_dir):
     plan = plan_of(Bronze.open(spark, sample_dir).as_of(REPORT_DATE).readings)
     assert re.search(r"\(ts_utc#\d+ < 2025-01-01 00:00:00\)", plan) and "cast" not in plan

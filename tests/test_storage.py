@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -20,7 +21,7 @@ from faultlake.storage.parquet import (
     ParquetTable,
 )
 from faultlake.storage.scratch import scratch_scope, shared_folder, snapshot
-from tests.support import at, files_in, frame_of, reading, rows_of
+from tests.support import at, files_in, frame_of, metered, reading, rows_of
 
 NOTES = Definition(
     "test.notes",
@@ -105,6 +106,30 @@ def test_append_unseen_keeps_repeats_but_a_rerun_adds_nothing(table, notes):
         assert table.read().count() == 5
 
 
+def test_append_unseen_works_out_the_offered_rows_once(table, notes):
+    offered, reads = metered(notes((1, "a", MAY), (5, "b", JUNE)))
+    assert table.append_unseen(offered) == reads.value == 2
+    assert table.append_unseen(notes()) == 0
+    assert table.read().count() == 4
+
+
+@pytest.mark.parametrize(
+    ("task_bytes", "levels"), [("1", [["ERROR"], ["WARNING"]]), ("1m", [["ERROR", "WARNING"]])]
+)
+def test_a_large_append_gives_errors_files_of_their_own(spark, warehouse, task_bytes, levels):
+    rows = [reading(sensor, MAY, level) for sensor, level in enumerate(["ERROR", "WARNING"] * 5)]
+    sizes = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": task_bytes,
+    }
+    with overridden(spark, sizes):
+        warehouse.readings.append(frame_of(spark, rows, READINGS.ddl).coalesce(1))
+    files = (pq.read_table(path).to_pydict() for path in files_in(warehouse.readings.path))
+    assert sorted(sorted(set(file["type_msg"])) for file in files) == levels
+    assert sorted(rows_of(warehouse.readings.read())) == sorted(rows)
+
+
 def test_compaction_merges_only_crowded_folders(table, notes):
     for number in (4, 5):
         table.append(notes((number, "b", JUNE)))
