@@ -12,7 +12,7 @@ from faultlake.operators.ranking import first_per_key
 from faultlake.plans.bronze_loads import WINNING_LINE
 from faultlake.plans.gold import rebuild_gold
 from faultlake.sources.deliveries import LOG, Deliveries
-from faultlake.sources.logs import screen_lines
+from faultlake.sources.logs import could_be_from, screen_lines
 from faultlake.storage.catalog import ORPHANS, READINGS, SILVER, WITHDRAWN_LOGS
 from faultlake.storage.scratch import measured_snapshot, snapshot
 from faultlake.warehouse import Table, Warehouse
@@ -44,32 +44,44 @@ def withdraw_logs(deliveries: Deliveries, warehouse: Warehouse, logs: DataFrame)
     if warehouse.is_streamed():
         raise SettingsError("streams have counted these readings, and cannot take any back")
     readings = warehouse.readings if warehouse.database else warehouse.table(READINGS)
-    ledger = warehouse.table(WITHDRAWN_LOGS)
-    ledger.append_unseen(WITHDRAWN_LOGS.conform(logs))
+    ledger, logs = warehouse.table(WITHDRAWN_LOGS), snapshot(WITHDRAWN_LOGS.conform(logs))
+    ledger.append_unseen(logs)
     sound = deliveries.selected_files(LOG).join(ledger.read(), WITHDRAWN_LOGS.columns, "left_anti")
 
-    affected = _stored(readings, snapshot(_messages(deliveries, logs)))
-    rivals = _messages(deliveries, sound).join(affected.select("id"), "id", "left_semi")
+    withdrawn, months = measured_snapshot(
+        _messages(deliveries.lines_of(logs)).select("id"), READINGS.partitions()
+    )
+    affected, months = measured_snapshot(
+        _stored(readings, withdrawn, months), READINGS.partitions()
+    )
+    # An id starts with its month, so lines from other months need not be parsed.
+    nearby = _messages(deliveries.lines_of(sound).where(could_be_from(months)))
+    rivals = nearby.join(affected.select("id"), "id", "left_semi")
     old = affected.select("id", F.struct("*").alias("old"))
     new = first_per_key(rivals, ["id"], WINNING_LINE).select("id", F.struct("*").alias("new"))
-    changes, counts = measured_snapshot(
+    changes, counts, silver_months, orphan_months = measured_snapshot(
         old.join(new, "id", "left")
         .where("NOT old <=> new")
-        .withColumn("change_type", F.when(F.isnull("new"), REMOVED).otherwise(REPLACED)),
+        .withColumn("change_type", F.when(F.isnull("new"), REMOVED).otherwise(REPLACED))
+        .withColumn("ts_utc", F.col("old.ts_utc")),
         tally("change_type", [REMOVED, REPLACED]),
+        SILVER.partitions(),
+        ORPHANS.partitions(),
     )
+    changes = changes.drop("ts_utc")
     retired, replacing = changes.select("old.*"), changes.where("new IS NOT NULL").select("new.*")
 
     judged = snapshot(warehouse.bronze().with_readings(replacing).judged_errors())
     failures, orphans = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
     stays = failures.select("id", F.lit(REPLACED).alias("fate"))
+    outdated = snapshot(_stored(warehouse.silver, retired, silver_months))
     in_silver, silver_counts = measured_snapshot(
-        _stored(warehouse.silver, retired).join(stays, "id", "left").fillna({"fate": REMOVED}),
+        outdated.join(stays, "id", "left").fillna({"fate": REMOVED}),
         tally("fate", [REMOVED, REPLACED]),
     )
     if any(counts.values()):
         quarantine = warehouse.table(ORPHANS)
-        quarantine.upsert(orphans, _stored(quarantine, retired))
+        quarantine.upsert(orphans, snapshot(_stored(quarantine, retired, orphan_months)))
         warehouse.silver.upsert(failures, in_silver)
         rebuild_gold(warehouse)
         readings.upsert(replacing, retired)
@@ -80,11 +92,10 @@ def withdraw_logs(deliveries: Deliveries, warehouse: Warehouse, logs: DataFrame)
     return Withdrawal(changes.join(left, "id", "left").fillna({"left_silver": False}), report)
 
 
-def _messages(deliveries: Deliveries, logs: DataFrame) -> DataFrame:
-    lines = deliveries.lines_of(logs).select("raw_line")
-    return READINGS.conform(screen_lines(lines).where("reason IS NULL"))
+def _messages(lines: DataFrame) -> DataFrame:
+    return READINGS.conform(screen_lines(lines.select("raw_line")).where("reason IS NULL"))
 
 
-def _stored(table: Table, messages: DataFrame) -> DataFrame:
-    """The rows of a table that have the id of one of the messages."""
-    return snapshot(table.read_near(messages).join(messages.select("id"), "id", "left_semi"))
+def _stored(table: Table, messages: DataFrame, months: list) -> DataFrame:
+    """The rows of a table that have the id of one of the messages, which lie in its ``months``."""
+    return table.read_near(messages, months).join(messages.select("id"), "id", "left_semi")

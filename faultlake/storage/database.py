@@ -155,11 +155,13 @@ class DatabaseTable:
         rows = rows.withColumns(times).select(*names).toDF(*names)
         return rows if partitions is None else rows.where(self.definition.could_lie_in(partitions))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``."""
+    def read_near(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
+        """The stored rows that could share a key with ``rows``, which lie in ``partitions``."""
         if not self.definition.layout:
             return self.read()
-        return self.read(rows.agg(self.definition.partitions()).first()[0])
+        if partitions is None:
+            partitions = rows.agg(self.definition.partitions()).first()[0]
+        return self.read(partitions)
 
     def append(self, rows: DataFrame) -> int:
         """Insert those ``rows`` whose keys are new, and return their number."""

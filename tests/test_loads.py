@@ -209,6 +209,62 @@ def test_a_withdrawn_log_leaves_what_the_others_gave_and_is_not_loaded_again(
     assert warehouse.table(catalog.ORPHANS).read().isEmpty() and reconcile(warehouse).count() == 1
 
 
+def withdraw_first_log(spark, folder, wrong, sound):
+    """Load two logs and withdraw the first; return the warehouse and the withdrawal."""
+    data_dir = make_data_dir(
+        folder,
+        landing_files=[(log, f"site-{log}", LOG_NAME, FEBRUARY, None) for log in (1, 2)],
+        log_lines=[(1, FEBRUARY, line) for line in wrong] + [(2, None, line) for line in sound],
+        bronze_equipment=[(1, "Pump", "GAS")],
+        bronze_sensors=[(10, 1)],
+    )
+    landed, warehouse = Deliveries.open(spark, data_dir), Warehouse.temporary(spark, data_dir)
+    run_stages(landed, warehouse, ["logs", "silver"])
+    return warehouse, rollback.withdraw_logs(landed, warehouse, landed.files.where("file_id = 1"))
+
+
+def test_a_withdrawal_parses_other_logs_only_in_the_months_it_affects(spark, tmp_path, monkeypatch):
+    parsed, screen = [], rollback.screen_lines
+
+    def counting_screen(lines):
+        parsed.append(lines.count())
+        return screen(lines)
+
+    monkeypatch.setattr(rollback, "screen_lines", counting_screen)
+    sound = [log_line(10, FEBRUARY, "WARNING"), *(log_line(n, JANUARY) for n in range(20))]
+    _, withdrawal = withdraw_first_log(spark, tmp_path, [log_line(10, FEBRUARY)], sound)
+    assert withdrawal.changes.columns == ["id", "old", "new", "change_type", "left_silver"]
+    assert rows_of(withdrawal.changes.select("change_type", "left_silver")) == [("replaced", True)]
+    assert parsed == [1, 1]
+
+
+def test_a_withdrawal_finds_rivals_however_their_time_is_spelt(either_spark, tmp_path):
+    # The odd spellings, gaps and repeats are made up for the test.
+    spelt = {
+        "2025/2/5 7:00:00": at("2025-02-05 07:00"),
+        "2024-10/05T10:0:0": at("2024-10-05 10:00"),
+        "2024-1-1": at("2024-01-01"),
+        "0001/01/01": at("0001-01-01"),
+    }
+    unreadable = [None, "", "[2025-02-30] noise"]
+    wrong = [log_line(10, time) for time in [*spelt.values(), JANUARY]] + [log_line(99, JANUARY)]
+    sound = [f" \t{log_line(10, stamp, 'WARNING')}" for stamp in spelt]
+    warehouse, withdrawal = withdraw_first_log(
+        either_spark, tmp_path, wrong * 2 + unreadable, sound * 2 + unreadable
+    )
+    counts = list(withdrawal.counts.values())
+    assert counts == [{"removed": 2, "replaced": 4}, {"removed": 5, "replaced": 0}]
+    left = warehouse.readings.read().select("type_msg", "ts_utc").collect()
+    assert_same_rows(left, [("WARNING", time) for time in spelt.values()])
+    assert warehouse.silver.read().isEmpty() and warehouse.table(catalog.ORPHANS).read().isEmpty()
+
+
+def test_withdrawing_a_log_without_messages_changes_nothing(either_spark, tmp_path):
+    sound = [log_line(10, JANUARY)]
+    warehouse, withdrawal = withdraw_first_log(either_spark, tmp_path, [None], sound)
+    assert withdrawal.changes.isEmpty() and warehouse.silver.read().count() == 1
+
+
 @pytest.mark.parametrize(
     ("maps", "passes"), [([[(1, 10), (1, 10)]], False), ([[(1, 10)], [(2, 10)]], True)]
 )

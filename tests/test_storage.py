@@ -99,6 +99,13 @@ def test_upsert_can_take_rows_of_the_table_and_retire_a_whole_folder(table):
     assert rows_of(table.read()) == [(2, "b", JUNE), (3, "a", JUNE)]
 
 
+def test_rows_whose_folders_are_known_are_not_read_to_find_them(table, notes):
+    rows, reads = metered(notes((2, "b", JUNE)))
+    near = rows_of(table.read_near(rows, [202406]))
+    assert reads.value == 0
+    assert near == rows_of(table.read_near(rows)) == [(2, "a", JUNE), (3, "a", JUNE)]
+
+
 def test_append_unseen_keeps_repeats_but_a_rerun_adds_nothing(table, notes):
     offered = notes((1, "a", MAY), (5, None, MAY), (5, None, MAY))
     for _ in range(2):
